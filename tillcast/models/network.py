@@ -1,0 +1,282 @@
+"""Data-parallel training of regression networks, which MLlib does not offer.
+
+This is iterative parameter mixing (McDonald, Hall and Mann, NAACL 2010). Every epoch is one Spark job in which
+each task streams its shard of the rows through Adam, starting from the same weights; the results are then
+averaged by row count. Tasks keep nothing between epochs, so a lost one is simply run again.
+
+*Examples* are tables with ``features``, an array of floats, a ``label``, and the columns that identify a row.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass, replace
+from functools import partial
+from typing import Literal, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillcast.errors import DataCheckError
+from tillcast.models.layers import Architecture
+from tillcast.models.training import deal, task_count
+from tillcast.session import ship_with_tasks
+from tillcast.sources import files
+from tillcast.sources.scratch import cached, small_table
+
+log = logging.getLogger(__name__)
+
+Batches = Iterator[pa.RecordBatch]
+
+ADAM_DECAY, ADAM_SQUARE_DECAY, ADAM_EPSILON = 0.9, 0.999, 1e-7
+MIN_ROWS_PER_SHARD = 10_000
+ROWS_PER_PREDICTION = 1_024
+MAX_COLLECTED_SUMS = 64
+
+
+@dataclass(frozen=True)
+class NetworkSpec:
+    """A network and the schedule on which Adam trains it.
+
+    Training stops once the ``watch`` figure of :class:`Epoch` has not fallen by the share ``min_gain`` for
+    ``patience`` epochs. With ``halve_after``, the rate is halved after so many epochs without a gain or halving.
+    """
+
+    architecture: Architecture
+    loss: Literal["squared", "absolute"]
+    batch_size: int
+    max_epochs: int
+    watch: Literal["train_mse", "val_mse", "val_mape"]
+    patience: int = 10
+    min_gain: float = 0.0
+    learning_rate: float = 1e-3
+    halve_after: int | None = None
+    min_learning_rate: float = 1e-6
+    seed: int = 42
+
+
+class Epoch(NamedTuple):
+    """The training errors during an epoch, the validation errors after it, and the rate that it used."""
+
+    epoch: int
+    train_mae: float
+    train_mse: float
+    val_mae: float | None
+    val_mse: float | None
+    val_mape: float | None
+    learning_rate: float
+
+
+@dataclass(frozen=True)
+class Network:
+    """A network's weights. It learns the standardised label, which suits the size of Adam's steps."""
+
+    architecture: Architecture
+    inputs: int
+    label_mean: float
+    label_scale: float
+    weights: np.ndarray
+
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        """The predictions for a matrix of features, inside a task."""
+        layers = self.architecture.unpack(self.weights, self.inputs)
+        chunks = np.array_split(features, len(features) // ROWS_PER_PREDICTION + 1)
+        outputs = np.concatenate([self.architecture.predict(layers, chunk) for chunk in chunks])
+        return outputs.astype(float) * self.label_scale + self.label_mean
+
+    def prediction(self) -> Column:
+        """The prediction for the column ``features``."""
+
+        @F.arrow_udf("double")
+        @ship_with_tasks
+        def score(features: pa.Array) -> pa.Array:
+            return pa.array(self.predict(_as_matrix(features, self.inputs)))
+
+        return score("features")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the network as one JSON document."""
+        files.write_json(spark, path, asdict(self) | {"weights": self.weights.tolist()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Network:
+        """Read a saved network. It scores exactly as it did before saving."""
+        files.require(spark, path, "the saved network")
+        saved = files.read_json(spark, path)
+        shape = saved["architecture"]
+        architecture = Architecture(tuple(shape["hidden"]), tuple(shape["dropout"]), shape["batch_norm"])
+        return cls(**saved | {"architecture": architecture, "weights": np.array(saved["weights"], np.float32)})
+
+
+@dataclass(frozen=True)
+class TrainedNetwork:
+    """The network as it was after its best epoch, and the course of all epochs."""
+
+    network: Network
+    epochs: list[Epoch]
+    best_epoch: int
+
+    def history(self, spark: SparkSession) -> DataFrame:
+        """One row per epoch, with the best one marked ``is_best``."""
+        figures = ", ".join(f"{name} double" for name in Epoch._fields[1:])
+        rows = ((*epoch, epoch.epoch == self.best_epoch) for epoch in self.epochs)
+        return small_table(spark, rows, f"epoch int, {figures}, is_best boolean").coalesce(1)
+
+
+class Schedule:
+    """Follows the watched error from epoch to epoch, to set the learning rate and to tell when to stop."""
+
+    def __init__(self, spec: NetworkSpec) -> None:
+        self.spec = spec
+        self.rate = spec.learning_rate
+        self.lowest = math.inf
+        self.epoch = self.best_epoch = self._last_gain = self._last_halving = 0
+
+    @property
+    def is_over(self) -> bool:
+        """Whether no further epoch should run."""
+        return self.epoch >= self.spec.max_epochs or self.epoch - self._last_gain >= self.spec.patience
+
+    def record(self, error: float) -> None:
+        """Take note of the watched error after one more epoch."""
+        if not math.isfinite(error):
+            raise DataCheckError("The network's error is not finite; check its features and labels")
+        self.epoch += 1
+        if error < self.lowest * (1 - self.spec.min_gain):
+            self._last_gain = self.epoch
+        if error < self.lowest:
+            self.lowest, self.best_epoch = error, self.epoch
+        if self.epoch - max(self._last_gain, self._last_halving) == self.spec.halve_after:
+            self.rate, self._last_halving = max(self.rate / 2, self.spec.min_learning_rate), self.epoch
+
+
+def train_network(spec: NetworkSpec, training: DataFrame, validation: DataFrame | None = None) -> TrainedNetwork:
+    """Train on all training examples. If validation yields no figure to watch, the training error is watched."""
+    rows, inputs, mean, deviation = training.agg(
+        F.count("*"), F.max(F.size("features")), F.avg("label"), F.stddev_pop("label")
+    ).first()
+    if not rows:
+        raise DataCheckError("There are no rows to train the network on")
+    weights = spec.architecture.initial_weights(inputs, spec.seed)
+    # Single precision hides the order in which the label was summed, so that a rerun trains alike.
+    network = Network(spec.architecture, inputs, float(np.float32(mean)), float(np.float32(deviation or 1)), weights)
+    optimizer = _Adam(np.zeros_like(weights), np.zeros_like(weights))
+    schedule, epochs, best = Schedule(spec), [], network
+
+    validation = training.limit(0) if validation is None else validation
+    train_shards, val_shards = _Shards.of(training, rows), _Shards.of(validation, validation.count())
+    with cached(train_shards.examples), cached(val_shards.examples):
+        while not schedule.is_over:
+            sums = train_shards.add_up(partial(_train_shard, spec, network, optimizer, schedule))
+            means = sums / rows
+            train_mae, train_mse, steps = means[:3].tolist()
+            weights, *moments = means[3:].astype(np.float32).reshape(3, -1)
+            network, optimizer = replace(network, weights=weights), _Adam(*moments, steps)
+
+            epoch = Epoch(schedule.epoch + 1, train_mae, train_mse, *_errors(network, val_shards), schedule.rate)
+            log.debug("%s", epoch)
+            epochs.append(epoch)
+            watched = getattr(epoch, spec.watch)
+            schedule.record(train_mse if watched is None else watched)
+            if schedule.best_epoch == schedule.epoch:
+                best = network
+    return TrainedNetwork(best, epochs, schedule.best_epoch)
+
+
+@dataclass(frozen=True)
+class _Shards:
+    """Examples, dealt to a fixed number of tasks."""
+
+    examples: DataFrame
+    rows: int
+    count: int
+
+    @classmethod
+    def of(cls, examples: DataFrame, rows: int) -> _Shards:
+        count = task_count(examples, rows, MIN_ROWS_PER_SHARD)
+        keys = examples.drop("features", "label").columns
+        return cls(deal(examples, keys, count).select("features", "label"), rows, count)
+
+    def add_up(self, work: Callable[[Batches], np.ndarray]) -> np.ndarray:
+        """The sum of the vectors that ``work`` gives for the shards. Many are first added up on the executors."""
+        sums = self.examples.mapInArrow(partial(_as_single_row, work), "sums binary")
+        if self.count > MAX_COLLECTED_SUMS:
+            sums = sums.repartition(MAX_COLLECTED_SUMS).mapInArrow(partial(_as_single_row, _merge), "sums binary")
+        return _merge(iter(sums.toArrow().to_batches()))
+
+
+@dataclass
+class _Adam:
+    mean: np.ndarray
+    square: np.ndarray
+    steps: float = 0.0
+
+    def update(self, weights: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        self.steps += 1
+        self.mean += (1 - ADAM_DECAY) * (gradient - self.mean)
+        self.square += (1 - ADAM_SQUARE_DECAY) * (gradient * gradient - self.square)
+        unbiased_rate = rate * math.sqrt(1 - ADAM_SQUARE_DECAY**self.steps) / (1 - ADAM_DECAY**self.steps)
+        weights -= unbiased_rate * self.mean / (np.sqrt(self.square) + ADAM_EPSILON)
+
+    def without_vanishing_values(self) -> _Adam:
+        """A copy in which the moments of dead units cannot decay into subnormal numbers, which are slow."""
+        return _Adam(*(np.where(np.abs(moment) < 1e-18, 0, moment) for moment in (self.mean, self.square)), self.steps)
+
+
+def _train_shard(
+    spec: NetworkSpec, network: Network, optimizer: _Adam, schedule: Schedule, batches: Batches
+) -> np.ndarray:
+    """One pass over a shard: its summed errors, then Adam's steps, the weights and Adam's moments times its rows."""
+    generator = np.random.default_rng([spec.seed, schedule.epoch, TaskContext.get().partitionId()])
+    shape, weights, gradient = spec.architecture, network.weights.copy(), np.zeros_like(network.weights)
+    layers, gradients = shape.unpack(weights, network.inputs), shape.unpack(gradient, network.inputs)
+    rows, error_sums = 0, np.zeros(2)
+    for batch in batches:
+        features = _as_matrix(batch["features"], network.inputs)
+        labels = ((batch["label"].to_numpy() - network.label_mean) / network.label_scale).astype(np.float32)
+        optimizer, errors = optimizer.without_vanishing_values(), np.empty(len(labels))
+        for chosen in np.array_split(generator.permutation(len(labels)), math.ceil(len(labels) / spec.batch_size)):
+            outputs, trace = shape.forward(layers, features[chosen], generator)
+            errors[chosen] = error = outputs - labels[chosen]
+            slope = 2 * error if spec.loss == "squared" else np.sign(error)
+            shape.backward(layers, trace, slope / len(chosen), gradients)
+            optimizer.update(weights, gradient, schedule.rate)
+        errors *= network.label_scale
+        rows, error_sums = rows + len(labels), error_sums + [np.abs(errors).sum(), errors @ errors]
+    state = np.concatenate([[optimizer.steps], weights, optimizer.mean, optimizer.square])
+    return np.concatenate([error_sums, state * rows])
+
+
+def _errors(network: Network, shards: _Shards) -> tuple[float | None, float | None, float | None]:
+    """Mean absolute, mean squared and mean absolute percentage error, the last over non-zero labels."""
+    if not shards.rows:
+        return None, None, None
+    absolute, squared, relative, non_zero = shards.add_up(partial(_score_shard, network)).tolist()
+    return absolute / shards.rows, squared / shards.rows, 100 * relative / non_zero if non_zero else None
+
+
+def _score_shard(network: Network, batches: Batches) -> np.ndarray:
+    sums = np.zeros(4)
+    for batch in batches:
+        labels = batch["label"].to_numpy()
+        errors, non_zero = np.abs(network.predict(_as_matrix(batch["features"], network.inputs)) - labels), labels != 0
+        sums += [errors.sum(), errors @ errors, np.abs(errors[non_zero] / labels[non_zero]).sum(), non_zero.sum()]
+    return sums
+
+
+@ship_with_tasks
+def _as_single_row(work: Callable[[Batches], np.ndarray], batches: Batches) -> Batches:
+    yield pa.record_batch({"sums": [work(batches).tobytes()]})
+
+
+def _merge(batches: Batches) -> np.ndarray:
+    return sum((np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["sums"]), np.zeros(1))
+
+
+def _as_matrix(features: pa.ListArray, width: int) -> np.ndarray:
+    return features.flatten().to_numpy(zero_copy_only=False).astype(np.float32, copy=False).reshape(len(features), width)

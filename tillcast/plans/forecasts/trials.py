@@ -1,0 +1,53 @@
+"""Trial runs of the jobs that train trees: the same steps on all rows, but with fewer and shallower trees.
+
+MLlib needs a Spark job for every level of every boosted tree, whatever the size of the data; the six-model
+forecaster at its full settings comes to over 30,000. A trial shows much sooner whether a job works on new data
+and roughly how well, before the cluster is booked for the full run.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillcast.models.trees import TreeBudget
+from tillcast.plans.forecasts import ensembles, history_models
+
+TRIAL_BUDGET = TreeBudget(share=0.1, max_depth=7)
+
+# A backtest trains every model six times.
+BACKTEST_TRIAL_BUDGET = TreeBudget(share=0.03, max_depth=5)
+
+
+def forest_validation_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``forest_validation`` with 20 trees of depth 7."""
+    return history_models.forest_validation(spark, data_dir, TRIAL_BUDGET)
+
+
+def boosted_validation_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``boosted_validation`` with 20 trees."""
+    return history_models.boosted_validation(spark, data_dir, TRIAL_BUDGET)
+
+
+def mean_ensemble_trial(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run ``mean_ensemble_forecast`` with a tenth of the trees, at most 7 deep."""
+    return ensembles.mean_ensemble_forecast(spark, data_dir, output_dir, TRIAL_BUDGET)
+
+
+def history_importance_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``history_importance_share`` with a tenth of the trees, at most 7 deep."""
+    return ensembles.history_importance_share(spark, data_dir, TRIAL_BUDGET)
+
+
+def feature_importance_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``feature_importance_ranking`` with a tenth of the trees, at most 7 deep."""
+    return ensembles.feature_importance_ranking(spark, data_dir, TRIAL_BUDGET)
+
+
+def model_ranking_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``cross_validated_model_ranking`` with 3% of the trees, at most 5 deep."""
+    return ensembles.cross_validated_model_ranking(spark, data_dir, BACKTEST_TRIAL_BUDGET)
+
+
+def weighted_ensemble_trial(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run ``weighted_ensemble_forecast`` with 3% of the trees, at most 5 deep."""
+    return ensembles.weighted_ensemble_forecast(spark, data_dir, output_dir, BACKTEST_TRIAL_BUDGET)

@@ -22,7 +22,7 @@ from tillcast.session import ship_with_tasks
 # Standardised features are linearly dependent along a direction with less variance than this.
 RANK_TOLERANCE = 1e-11
 LASSO_TOLERANCE = 1e-9
-MAX_LASSO_SWEEPS = 50_000
+MAX_LASSO_SWEEPS = 10_000
 
 
 @dataclass(frozen=True)
@@ -159,6 +159,7 @@ def lasso(moments: Moments, penalty: float = 1.0) -> LinearModel:
             slopes[j] = (pull - min(max(pull, -threshold), threshold)) / gram[j, j]
         if _lasso_is_solved(moments, slopes, threshold):
             break
+        slopes = _leap(moments, slopes, threshold)
     return moments.model(slopes)
 
 
@@ -190,6 +191,24 @@ def prediction_per_key(features: Sequence[str]) -> Column:
     return add_up(F.col(name) * F.col("slopes")[i] for i, name in enumerate(features)) + F.col("intercept")
 
 
+def _leap(moments: Moments, slopes: np.ndarray, threshold: float) -> np.ndarray:
+    """Head for the best slopes with the present signs, dropping each that reaches 0 on the way.
+
+    Lags and rolling means are so alike that coordinate steps alone would take thousands of sweeps.
+    """
+    slopes = slopes.copy()
+    while (active := np.flatnonzero(slopes)).size:
+        gram, now = moments.gram[np.ix_(active, active)], slopes[active]
+        pull = moments.with_target[active] - gram @ now - threshold * np.sign(now)
+        step = np.linalg.solve(gram + RANK_TOLERANCE * np.diag(np.diag(gram)), pull)
+        approach = -step / now
+        slopes[active] += step / max(1.0, approach.max())
+        if approach.max() < 1:
+            break
+        slopes[active[approach.argmax()]] = 0.0
+    return slopes
+
+
 def _lasso_is_solved(moments: Moments, slopes: np.ndarray, threshold: float) -> bool:
     squared_error = moments.squared_error(slopes)
     strongest_pull = np.abs(moments.with_target - moments.gram @ slopes).max()

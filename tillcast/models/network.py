@@ -45,6 +45,7 @@ class NetworkSpec:
 
     Training stops once the ``watch`` figure of :class:`Epoch` has not fallen by the share ``min_gain`` for
     ``patience`` epochs. With ``halve_after``, the rate is halved after so many epochs without a gain or halving.
+    ``weight_penalty`` times the summed squared kernel weights is added to each batch's summed loss.
     """
 
     architecture: Architecture
@@ -57,6 +58,7 @@ class NetworkSpec:
     learning_rate: float = 1e-3
     halve_after: int | None = None
     min_learning_rate: float = 1e-6
+    weight_penalty: float = 0.0
     seed: int = 42
 
 
@@ -245,6 +247,8 @@ def _train_shard(
             errors[chosen] = error = outputs - labels[chosen]
             slope = 2 * error if spec.loss == "squared" else np.sign(error)
             shape.backward(layers, trace, slope / len(chosen), gradients)
+            for layer, part in zip(layers, gradients) if spec.weight_penalty else ():
+                part["kernel"] += 2 * spec.weight_penalty / len(chosen) * layer["kernel"]
             optimizer.update(weights, gradient, schedule.rate)
         errors *= network.label_scale
         rows, error_sums = rows + len(labels), error_sums + [np.abs(errors).sum(), errors @ errors]

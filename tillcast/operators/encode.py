@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import DataCheckError
+from tillcast.operators.quantiles import melt
 
 MAX_LEVELS = 10_000
 
@@ -47,9 +48,11 @@ class Scaler:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Scaler:
         """Learn from the non-null values. A constant column gets scale 1, and an empty one scales to null."""
-        scales = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(1.0) for name in columns)
-        found = df.agg(*(F.avg(name) for name in columns), *scales).first()
-        return cls(dict(zip(columns, found)), dict(zip(columns, found[len(columns) :])))
+        scale = F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).otherwise(1.0)
+        means, scales = dict.fromkeys(columns), dict.fromkeys(columns, 1.0)
+        for number, *figures in melt(df, columns).groupBy("column_no").agg(F.avg("value"), scale).collect():
+            means[columns[number]], scales[columns[number]] = figures
+        return cls(means, scales)
 
     def columns(self) -> dict[str, Column]:
         """The standardised columns, under their own names."""

@@ -29,9 +29,9 @@ def fit_modes(
     df: DataFrame, columns: Sequence[str], weight: str | None = None, default: float | None = 0.0
 ) -> dict[str, float]:
     """The most frequent value of each numeric column, the smallest on ties."""
-    counts = tally(melt(df, columns, weight), ["column_name"])
-    modes = top_k(counts, [F.desc("weight"), "value"], 1, by=["column_name"])
-    return _with_default(dict(modes.select("column_name", "value").collect()), columns, default)
+    counts = tally(melt(df, columns, weight), ["column_no"])
+    modes = top_k(counts, [F.desc("weight"), "value"], 1, by=["column_no"]).collect()
+    return _with_default({columns[mode.column_no]: mode.value for mode in modes}, columns, default)
 
 
 def fill_group_mean(

@@ -22,10 +22,14 @@ MAX_PASSES = 110
 
 
 def melt(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
-    """The non-null values of numeric columns as a value table grouped by ``column_name``."""
+    """The non-null values of numeric columns as a value table.
+
+    It can be grouped by ``column_name`` or, several times faster, by ``column_no``, the place in ``columns``.
+    """
     counted = (F.col(weight) if weight else F.lit(1)).cast("long").alias("weight")
-    wide = df.select(counted, *(F.col(name).cast("double").alias(name) for name in columns))
-    return wide.unpivot("weight", list(columns), "column_name", "value").where(F.col("value").isNotNull())
+    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in columns))).alias("column_no", "value")
+    long = df.select(counted, values).where(F.col("value").isNotNull())
+    return long.withColumn("column_name", F.get(F.lit(list(columns)), "column_no"))
 
 
 def tally(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -69,8 +73,8 @@ def column_quantiles(
     df: DataFrame, columns: Sequence[str], probability: float, weight: str | None = None
 ) -> dict[str, float]:
     """One exact quantile of each column that has any non-null value."""
-    found = exact_quantiles(melt(df, columns, weight), ["column_name"], {"quantile": probability})
-    return dict(found.collect())
+    found = exact_quantiles(melt(df, columns, weight), ["column_no"], {"quantile": probability})
+    return {columns[number]: quantile for number, quantile in found.collect()}
 
 
 def _leading_bits(value: Column) -> Column:

@@ -1,6 +1,7 @@
 """DuckDB SQL for the effects of holidays and festivals."""
 
-from tillcast.plans.inputs_sql import BOOKINGS_WITH_EVENTS, DAYS_TO_FESTIVAL, LABELLED
+from tillcast.plans.ingest.master_sql import MASTER_TABLE
+from tillcast.plans.inputs_sql import BOOKINGS_WITH_EVENTS, DAYS_TO_FESTIVAL, LABELLED, WEATHER
 
 _TAKINGS = f"FROM ({BOOKINGS_WITH_EVENTS}) WHERE revenue IS NOT NULL AND {LABELLED}"
 
@@ -51,3 +52,19 @@ FESTIVAL_DISTANCE_PROFILE = f"""
 SELECT product_group, days_to_festival, count(*) AS n, avg(revenue) AS mean_revenue
 FROM (SELECT *, {DAYS_TO_FESTIVAL} AS days_to_festival FROM turnover t WHERE revenue IS NOT NULL) GROUP BY ALL
 """
+
+REVENUE_TIMELINE = f"""
+SELECT town_id, sale_date, round(sum(revenue), 2) AS total, count(*) AS n_rows, avg(temperature) AS temperature,
+       max(is_holiday) AS is_holiday, max(is_festival) AS is_festival
+FROM ({BOOKINGS_WITH_EVENTS}) LEFT JOIN ({WEATHER}) USING (town_id, sale_date) WHERE {LABELLED} GROUP BY ALL
+"""
+
+REVENUE_BY_HOLIDAY = f"""
+WITH takings AS (FROM ({MASTER_TABLE}) WHERE revenue IS NOT NULL AND {LABELLED})
+SELECT product_group, holiday_name, count(*) AS n, avg(revenue) AS mean_revenue,
+       100 * (avg(revenue) - ordinary) / nullif(ordinary, 0) AS change_pct
+FROM takings
+LEFT JOIN (SELECT product_group, avg(revenue) AS ordinary FROM takings WHERE holiday_name IS NULL GROUP BY ALL)
+USING (product_group)
+WHERE holiday_name IS NOT NULL GROUP BY product_group, holiday_name, ordinary
+"""

@@ -27,6 +27,17 @@ SELECT days.*, total = 0 AS is_closed,
 FROM days LEFT JOIN shops USING (shop_id)
 """
 
+DAY_KINDS = f"""
+WITH classified AS ({CLASSIFIED_DAYS})
+SELECT shop_id, lower_fence, upper_fence, count(*) FILTER (NOT is_closed) AS n_open,
+       count(*) FILTER (is_closed) AS n_closed, count(*) FILTER (is_holiday) AS n_holidays,
+       count(*) FILTER (outlier_type <> 'none') AS n_outliers, count(*) FILTER (is_z_outlier) AS n_z_outliers,
+       count(*) FILTER (is_holiday AND outlier_type = 'low') AS n_low_holidays,
+       count(*) FILTER (is_holiday AND outlier_type = 'high') AS n_high_holidays
+FROM classified LEFT JOIN (SELECT shop_id, {FENCES} FROM classified WHERE NOT is_closed GROUP BY ALL) USING (shop_id)
+GROUP BY ALL
+"""
+
 OUTLIER_BREAKDOWN = f"""
 SELECT shop_id, dimension, level, count(*) FILTER (outlier_type = 'low') AS n_low,
        count(*) FILTER (outlier_type = 'high') AS n_high, count(*) AS n_outliers

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import comparable, floor_at_zero
 from tillcast.operators import evaluate
+from tillcast.operators.distribution import grid_counts
 from tillcast.operators.ordering import add_position, rank_within
 from tillcast.operators.profile import describe
 from tillcast.plans.inputs import SHOP_SERIES, Inputs
@@ -64,6 +65,13 @@ def forecast_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered.withColumns(evaluate.residual_columns(BASELINE, RIVAL))
 
 
+def prediction_grid(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+    """Count each model's bookings in a grid of predicted against actual revenue, to show where it is biased."""
+    points = _scored(Inputs(spark, data_dir)).select("model", "actual", "predicted").toDF("model", "x", "y")
+    grid = grid_counts(materialize(points), "model", bins)
+    return grid.toDF("model", "actual_bin", "predicted_bin", "actual_from", "predicted_from", "n")
+
+
 def blend_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the handed-in forecasts, floored at 0, by plain mean and by weights inverse to each model's error."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,7 @@
 """DuckDB SQL for the scores, blends and exports of the handed-in forecasts."""
 
 from tillcast.plans.inputs_sql import ERRORS
+from tillcast.plans.reports.relations_sql import GRID
 
 _PREDICTIONS = "SELECT DISTINCT * FROM past_forecasts WHERE predicted IS NOT NULL"
 _FLOORED = f"SELECT row_id, model, greatest(predicted, 0) AS predicted FROM ({_PREDICTIONS})"
@@ -58,6 +59,12 @@ SELECT row_id, shop_id, product_group, sale_date,
 FROM ({_DUELS})
 """
 
+PREDICTION_GRID = f"""
+WITH points AS (SELECT model AS name, actual AS x, predicted AS y FROM ({SCORED_BOOKINGS}))
+SELECT name AS model, x_bin AS actual_bin, y_bin AS predicted_bin, x_from AS actual_from, y_from AS predicted_from, n
+FROM ({GRID})
+"""
+
 BLENDS = f"""
 WITH weights AS (
     SELECT model, 1 / nullif(avg(abs((actual - predicted) / actual)), 0) AS weight

@@ -12,15 +12,22 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these settings. They make Spark split every skewed join, even where that costs another
-# shuffle, and spread small files over all cores.
+# No result depends on these settings, only speed.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Split every skewed join, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The tables take about ten times their Parquet size in memory, which the check before a broadcast should know.
+    "spark.sql.sources.fileCompressionFactor": "10",
+    # Join by hashing instead of sorting once all partitions of one side have proved to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Spread small inputs and shuffles over all cores.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Recording where each column expression was written doubles the time it takes to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -11,23 +11,29 @@ from pyspark.sql import functions as F
 from tillcast.functions.parsing import csv_fields, field_text
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+LINES_PER_CHUNK = 5_000
 
 
-def csv_lines(files: DataFrame, text: str) -> DataFrame:
-    """One row per non-empty line after the header, without a shuffle.
+def csv_lines(files: DataFrame, text: str, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """One row per non-empty line after the header.
 
-    Beside the other columns of its file, a row has ``line_no`` (the header is 1), ``raw_line``, and the
-    arrays ``header`` and ``fields`` that :func:`field` and :func:`has_header_shape` read.
+    Beside the other columns of its file, a row has ``line_no`` (the header is 1), ``raw_line``, and the arrays
+    ``header`` and ``fields`` that :func:`field` and :func:`has_header_shape` read. Files are cut into chunks that
+    are spread over the cluster, so that a very long file is not parsed by a single task.
     """
     keep = files.drop(text).columns
     first_line = F.regexp_replace(F.get("lines", 0), rf"\A{BYTE_ORDER_MARK}", "")
+    starts = F.sequence(F.lit(2), F.size("lines"), F.lit(lines_per_chunk))
+    chunks = F.when(F.size("lines") > 1, F.transform(starts, lambda start: F.slice("lines", start, lines_per_chunk)))
+    line_no = 2 + F.col("chunk_no") * lines_per_chunk + F.col("offset")
     return (
         files.select(*keep, F.split(text, r"\r?\n").alias("lines"))
         .withColumn("header", F.transform(csv_fields(first_line), field_text))
-        .select(*keep, "header", F.posexplode("lines").alias("index", "raw_line"))
-        .where((F.col("index") > 0) & (F.col("raw_line") != ""))
-        .withColumns({"line_no": F.col("index") + 1, "fields": csv_fields(F.col("raw_line"))})
-        .drop("index")
+        .select(*keep, "header", F.posexplode(chunks).alias("chunk_no", "chunk"))
+        .repartition(*keep, "chunk_no")
+        .select(*keep, "header", "chunk_no", F.posexplode("chunk").alias("offset", "raw_line"))
+        .where(F.col("raw_line") != "")
+        .select(*keep, "header", line_no.alias("line_no"), "raw_line", csv_fields(F.col("raw_line")).alias("fields"))
     )
 
 

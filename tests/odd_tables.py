@@ -98,9 +98,12 @@ def _requests(turnover):
 
 
 def _past_forecasts(chance, turnover):
+    def guess(revenue):
+        return chance.choices([round((revenue or 5) * chance.uniform(0.7, 1.3), 2), None, -4.0], [94, 3, 3])[0]
+
     recent = sorted({(row[0], row[5]) for row in turnover if row[3].year == 2018})
     rows = [
-        (row_id, model, chance.choices([round((revenue or 5) * chance.uniform(0.7, 1.3), 2), None, -4.0], [94, 3, 3])[0])
+        (row_id, model, guess(revenue))
         for row_id, revenue in recent
         for model in ("linear", "network", "Linear", "bäume/v=1 %", "")
         if chance.random() < 0.9 or row_id < FIRST_ROW_ID
@@ -153,6 +156,7 @@ def _festival_days():
     return yearly + single + yearly[-3:]
 
 
+_NO_DATES = ("31.02.2017", "2017-09-14", "1.5.2017", "02.05.2017\n", "", "soon")
 HOLIDAYS = [
     *((f"01.01.{year}", None, "New Year", "Neujahr") for year in range(2013, 2020)),
     ("01.01.2018", "Monday", "Ämtertag*", None),
@@ -161,7 +165,7 @@ HOLIDAYS = [
     ("03.10.2017", "Tuesday", None, "Ohne Namen"),
     ("05.05.2017", "Friday", "good friday", "klein"),
     ("05.05.2017", "Friday", "good friday", "klein"),
-    *((text, None, "Unreadable", None) for text in ("31.02.2017", "2017-09-14", "1.5.2017", "02.05.2017\n", "", "soon")),
+    *((text, None, "Unreadable", None) for text in _NO_DATES),
 ]
 
 # Deliberately corrupted files, made up for the tests.
@@ -195,10 +199,12 @@ TURNOVER_FILES = [
 ]
 
 _MAIN_HEADER = "Datum,Bewoelkung,Temperatur,Windgeschwindigkeit,Wettercode\n"
+_SECOND_HEADER = "\ufeffDate,Wind Speed,Precipitation,Wettercode\r\n"
+_SAME_DAY_TWICE = "2019-08-01,1,2.5,3,4\n2019-08-01,,n/a,-7,4.0\n2019-09-01,1,2,3,4"
 WEATHER_FILES = [
-    (1, 1, "m.csv", at(date(2019, 9, 2)), _MAIN_HEADER + "2019-08-01,1,2.5,3,4\n2019-08-01,,n/a,-7,4.0\n2019-09-01,1,2,3,4"),
+    (1, 1, "m.csv", at(date(2019, 9, 2)), _MAIN_HEADER + _SAME_DAY_TWICE),
     (2, 1, "m.csv", at(date(2019, 9, 1)), _MAIN_HEADER + "2019-08-01,8,8,8,8\n2019-08-02,8,8,8,8\n2019-08-03,8,8,8\n"),
     (3, 1, "n.csv", at(date(2019, 9, 1)), "Temperatur,Datum,Precipitation\n9,2019-08-02,1\n9,2015-02-29,1\n"),
-    (4, 9, "s.csv", at(date(2019, 9, 1)), '\ufeffDate,Wind Speed,Precipitation,Wettercode\r\n2019-08-01,"4", 0.5 ,3\r\n'),
+    (4, 9, "s.csv", at(date(2019, 9, 1)), _SECOND_HEADER + '2019-08-01,"4", 0.5 ,3\r\n'),
     (5, 9, "t.csv", at(date(2019, 9, 1)), None),
 ]

@@ -10,7 +10,8 @@ from tillcast.sources.scratch import small_table
 
 
 def evaluate(spark, expression, kind, values):
-    return [result for (result,) in small_table(spark, zip(values), f"x {kind}").select(expression(F.col("x"))).collect()]
+    results = small_table(spark, zip(values), f"x {kind}").select(expression(F.col("x")))
+    return [result for (result,) in results.collect()]
 
 
 def test_easter_sunday_also_in_the_years_that_need_a_correction(spark):
@@ -20,8 +21,9 @@ def test_easter_sunday_also_in_the_years_that_need_a_correction(spark):
 
 
 def test_new_years_eve_belongs_to_the_next_iso_year(spark):
-    day = small_table(spark, [(date(2018, 12, 31), 2)], "day_x date, product_group int")
-    row = day.withColumns(calendar.calendar_columns("day_x") | {"id": calendar.text_id("day_x", "product_group")}).first()
+    day = small_table(spark, [(date(2018, 12, 31), 2)], "sale_date date, product_group int")
+    derived = calendar.calendar_columns("sale_date") | {"id": calendar.text_id("sale_date", "product_group")}
+    row = day.withColumns(derived).first()
     assert (row.day_of_week, row.iso_week, row.is_month_end, row.season, row.id) == (0, 1, 1, 1, "1812312")
 
 

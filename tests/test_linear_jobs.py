@@ -52,7 +52,8 @@ class TestHistoryModels:
             return np.mean((training.revenue - x @ candidate) ** 2) / 2 + np.abs(candidate[1:]).sum()
 
         assert_close(found.objective, [objective(model)] * 13)
-        assert all(objective(model + nudge * sign) >= objective(model) for nudge in np.eye(13) for sign in (1e-3, -1e-3))
+        nudges = 1e-3 * np.vstack([np.eye(13), -np.eye(13)])
+        assert all(objective(model + nudge) >= objective(model) for nudge in nudges)
         assert list(found.is_selected) == list(model != 0) and not found.is_selected.all()
 
     def test_validation_errors_by_group(self, spark, odd_dir, history):
@@ -121,7 +122,8 @@ class PlainSpecSearch:
 
     def design(self, spec, rows, fitted_on):
         groups = {f"group_{level}": rows.product_group == level for level in sorted(set(fitted_on.product_group))[1:]}
-        products = {f"{flag}_x_{name}": rows[flag] * groups[name] for flag in ("is_holiday", "is_festival") for name in groups}
+        flags = ("is_holiday", "is_festival")
+        products = {f"{flag}_x_{name}": rows[flag] * groups[name] for flag in flags for name in groups}
         return rows[linear.SPECS[spec]].assign(const=1, **groups, **products).astype(float)
 
     def predict(self, spec, rows, fitted_on):
@@ -220,7 +222,8 @@ class TestWeatherBaseline:
         assert_close(metrics[["MAE", "RMSE"]], plain.errors(test.revenue, test.predicted)[:2])
 
     def test_it_answers_a_stream_of_requests(self, spark, odd_dir, rows):
-        found, requests = frame(stream_score_requests(spark, odd_dir)).sort_values("row_id"), rows[rows.source == "test"]
+        found = frame(stream_score_requests(spark, odd_dir)).sort_values("row_id")
+        requests = rows[rows.source == "test"]
         model = plain.fit_standardised(rows.dropna(subset="revenue"), baseline.FEATURES)
         assert list(zip(found.row_id, found.n_filled)) == list(zip(requests.row_id, requests.n_filled))
         assert_close(found.forecast, plain.forecast(requests, baseline.FEATURES, model))

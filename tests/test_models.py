@@ -122,7 +122,8 @@ class TestBacktests:
         assert backtest.n_scored == 500
 
     def test_weights_are_inverse_to_the_error(self):
-        assert backtest_weights({"a": Backtest([10], 1), "b": Backtest([20, 40], 2)}) == pytest.approx({"a": 0.75, "b": 0.25})
+        weights = backtest_weights({"a": Backtest([10], 1), "b": Backtest([20, 40], 2)})
+        assert weights == pytest.approx({"a": 0.75, "b": 0.25})
         assert backtest_weights({"a": Backtest([0], 1), "b": Backtest([30], 1)}) == {"a": 1, "b": 0}
 
 
@@ -158,7 +159,7 @@ class TestNetwork:
     def test_mixed_shards_beat_a_linear_model_and_keep_the_best_weights(self, spark, planted, tmp_path, monkeypatch):
         monkeypatch.setattr(network, "MIN_ROWS_PER_SHARD", 800)
         monkeypatch.setattr(network, "MAX_COLLECTED_SUMS", 3)
-        examples = planted.select("id", F.array("a", "b").cast("array<float>").alias("features"), F.col("y").alias("label"))
+        examples = planted.select("id", F.array("a", "b").cast("array<float>"), "y").toDF("id", "features", "label")
         held_out = examples.where("id >= 3000")
         trained = train_network(self.SPEC, examples.where("id < 3000"), held_out)
         trained.network.save(spark, f"{tmp_path}/network.json")

@@ -63,7 +63,8 @@ def test_a_published_document_is_never_replaced(spark, tmp_path):
 class TestScratch:
     @staticmethod
     def cluster_session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     def test_the_folder_comes_from_the_session(self):
         assert scratch.shared_folder(self.cluster_session({"spark.checkpoint.dir": "hdfs:///s"})) == "hdfs:///s"
@@ -72,10 +73,10 @@ class TestScratch:
         with pytest.raises(TillcastError, match="spark.checkpoint.dir"):
             scratch.shared_folder(self.cluster_session({}))
 
-    @pytest.mark.parametrize(("rows", "is_stored"), [(scratch.MAX_PINNED_ROWS, False), (scratch.MAX_PINNED_ROWS + 1, True)])
-    def test_a_summary_too_large_to_collect_is_stored_whole(self, spark, rows, is_stored):
+    @pytest.mark.parametrize("rows", [scratch.MAX_PINNED_ROWS, scratch.MAX_PINNED_ROWS + 1])
+    def test_a_summary_too_large_to_collect_is_stored_whole(self, spark, rows):
         pinned = scratch.pin(spark.range(rows))
-        assert (pinned.count(), bool(pinned.inputFiles())) == (rows, is_stored)
+        assert (pinned.count(), bool(pinned.inputFiles())) == (rows, rows > scratch.MAX_PINNED_ROWS)
 
 
 class TestMergeTable:

@@ -29,7 +29,8 @@ def test_a_rerun_replaces_staged_and_quarantined_lines(spark, sample_dir, odd_di
         lines = frame(staging.stage_turnover_files(spark, data_dir, tmp_path))
         readings = frame(staging.stage_weather_files(spark, data_dir, tmp_path))
     quarantined = pd.read_parquet(tmp_path / "quarantine/turnover_lines")
-    assert len(pd.read_parquet(tmp_path / "staged_turnover")) == (lines.status == "ok").sum() == len(lines) - len(quarantined)
+    staged = pd.read_parquet(tmp_path / "staged_turnover")
+    assert len(staged) == (lines.status == "ok").sum() == len(lines) - len(quarantined)
     assert dict(zip(quarantined.raw_line, quarantined.status))["1,,2018-01-06,NaN"] == "bad_revenue"
     for station, count in readings.station.value_counts().items():
         assert len(pd.read_parquet(tmp_path / f"staged_weather_{station}")) == count
@@ -75,10 +76,12 @@ def test_the_cleaned_table_is_stored_in_date_order_with_its_reports(spark, odd_d
     nulls = read_csv_folder(tmp_path / "reports/clean_table_nulls").set_index("column_name")
     assert stored.sale_date.is_monotonic_increasing
     assert list(nulls.after) == list(stored[nulls.index].isna().sum())
-    assert nulls.before["temperature"] > nulls.after["temperature"] and nulls.before["revenue"] == nulls.after["revenue"]
+    assert nulls.before["temperature"] > nulls.after["temperature"]
+    assert nulls.before["revenue"] == nulls.after["revenue"]
     shared = read_csv_folder(tmp_path / "reports/shared_by_bookings_and_requests")
     for column, count in zip(shared.column_name, shared["count"]):
-        assert count == len(run_sql(odd_dir, f"SELECT {column} FROM turnover INTERSECT SELECT {column} FROM forecast_requests"))
+        in_both = f"SELECT {column} FROM turnover INTERSECT SELECT {column} FROM forecast_requests"
+        assert count == len(run_sql(odd_dir, in_both))
 
 
 def test_all_bookings_are_stored_in_order(spark, odd_dir, tmp_path, configure):

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from tillcast.errors import DataCheckError
 from tillcast.models.layers import Architecture
-from tillcast.models.training import deal, task_count
-from tillcast.session import ship_with_tasks
+from tillcast.models.training import deal
+from tillcast.session import ship_with_tasks, task_count
 from tillcast.sources import files
 from tillcast.sources.scratch import cached, small_table
 
@@ -200,7 +200,7 @@ class _Shards:
 
     @classmethod
     def of(cls, examples: DataFrame, rows: int) -> _Shards:
-        count = task_count(examples, rows, MIN_ROWS_PER_SHARD)
+        count = task_count(examples.sparkSession, rows, MIN_ROWS_PER_SHARD)
         keys = examples.drop("features", "label").columns
         return cls(deal(examples, keys, count).select("features", "label"), rows, count)
 
@@ -283,4 +283,5 @@ def _merge(batches: Batches) -> np.ndarray:
 
 
 def _as_matrix(features: pa.ListArray, width: int) -> np.ndarray:
-    return features.flatten().to_numpy(zero_copy_only=False).astype(np.float32, copy=False).reshape(len(features), width)
+    values = features.flatten().to_numpy(zero_copy_only=False)
+    return values.astype(np.float32, copy=False).reshape(len(features), width)

@@ -1,6 +1,6 @@
 """Table transformations that take their column names as arguments.
 
-Raw rows may be skewed in any way, so they are only ever aggregated, or joined in a way that Spark can split.
+Raw rows may be skewed in any way, so they are only ever aggregated, or joined with their hot keys salted.
 Windows run on *daily* tables, which have one row per key and date: a key then has no more rows than the
 calendar has days, however many bookings stand behind them.
 """

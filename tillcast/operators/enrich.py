@@ -1,42 +1,57 @@
-"""Attaching lookups to rows. No function here ever adds or loses a row, and all of them accept streams."""
+"""Attaching lookups to rows. No function here ever adds or loses a row.
+
+With ``skewed``, the rows' keys are counted first and the hot ones are salted. Without it, the rows may be a stream.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.operators.skew import SALT, Salting
+
 UNLIMITED_PARTITIONS = 1_000_000
 DAYS_PER_BLOCK = 16
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Add the columns of a dimension that has one row per key; they are null where it has none.
+def lookup(
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    salting: Salting | None = None,
+    provided: Column | bool = True,
+) -> DataFrame:
+    """Add the columns of a dimension in which at most one row has a row's keys and meets ``provided``, or nulls.
 
-    Spark broadcasts the dimension if it is small enough. Otherwise it splits the partitions of hot keys, but
-    only if both sides come straight from a shuffle. Coalescing to more partitions than there are moves no
-    data, yet stops the join from reusing the partitioning of the aggregate that made the keys unique.
+    Spark broadcasts the dimension if it is small enough. Otherwise it splits oversized partitions, but only if
+    both sides come straight from a shuffle. Coalescing to more partitions than there are moves no data, yet stops
+    the join from reusing the partitioning of the aggregate that made the keys unique.
     """
-    joined = rows.join(dimension.coalesce(UNLIMITED_PARTITIONS), list(on), "left")
-    return joined.select(*rows.columns, *(name for name in dimension.columns if name not in on))
+    columns = [*rows.columns, *dimension.drop(*on).columns]
+    if salting:
+        rows, dimension, on = salting.divide(rows), salting.repeat(dimension), [*on, SALT]
+    dimension = dimension.coalesce(UNLIMITED_PARTITIONS).withColumnsRenamed({key: f"_its_{key}" for key in on})
+    matches = [*(F.col(key) == F.col(f"_its_{key}") for key in on), F.lit(provided)]
+    return rows.join(dimension, matches, "left").select(columns)
 
 
-def flag_events(rows: DataFrame, events: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+def flag_events(rows: DataFrame, events: DataFrame, on: Sequence[str], name: str, skewed: bool = False) -> DataFrame:
     """Add the flag ``name``: 1 where ``events`` lists the row's keys, however often, else 0."""
     listed = events.select(*on).distinct().withColumn(name, F.lit(1))
-    return lookup(rows, listed, on).fillna({name: 0})
+    return lookup(rows, listed, on, Salting.fit(rows, on) if skewed else None).fillna({name: 0})
 
 
 def add_event_distance(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], date: str, name: str, cap: int = 365
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], date: str, name: str, cap: int = 365, skewed: bool = False
 ) -> DataFrame:
     """Add the days to the nearest event with the same keys, before or after; ``cap`` if none is closer.
 
     Each event owns the days up to halfway to its neighbours. These stretches do not overlap, so cutting them
     into blocks turns the search into an equi-join with at most one match per row.
     """
-    day, event = F.unix_date(date), F.col("_event")
+    day, event, on = F.unix_date(date), F.col("_event"), [*keys, "_block"]
     in_order = Window.partitionBy(*keys).orderBy("_event")
     first = F.greatest(event - cap, F.floor((F.lag(event).over(in_order) + event) / 2) + 1)
     last = F.least(event + cap, F.floor((event + F.lead(event).over(in_order)) / 2))
@@ -46,12 +61,8 @@ def add_event_distance(
         .distinct()
         .withColumns({"_first": first, "_last": last})
         .withColumn("_block", F.explode(blocks))
-        .withColumnsRenamed({key: f"_key_{key}" for key in keys})
     )
-    matches = [
-        *(F.col(key) == F.col(f"_key_{key}") for key in keys),
-        F.floor(day / DAYS_PER_BLOCK) == F.col("_block"),
-        day.between(F.col("_first"), F.col("_last")),
-    ]
-    distance = F.coalesce(F.abs(day - event), F.lit(cap))
-    return rows.join(stretches, matches, "left").select(*rows.columns, distance.alias(name))
+    placed = rows.withColumn("_block", F.floor(day / DAYS_PER_BLOCK))
+    salting = Salting.fit(placed, on) if skewed else None
+    nearest = lookup(placed, stretches, on, salting, provided=day.between(F.col("_first"), F.col("_last")))
+    return nearest.select(*rows.columns, F.coalesce(F.abs(day - event), F.lit(cap)).alias(name))

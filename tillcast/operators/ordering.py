@@ -8,14 +8,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.panel import Series, stack
+from tillcast.session import task_count
 from tillcast.sources.scratch import materialize, pin
 
 ROWS_PER_BLOCK = 20_000
 
 
-def sort_rows(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort a whole table. Equal rows from different input partitions may go to different output partitions."""
-    return df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+def sort_rows(df: DataFrame, order: Sequence[str], expected_rows: int) -> DataFrame:
+    """Sort a whole table into partitions of similar row counts, even if many of its rows are equal.
+
+    Equal rows are told apart by the partition they come from. The number of partitions is fixed, because equal rows
+    compress so well that adaptive execution would merge them again.
+    """
+    marked, full_order = df.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
+    ranges = marked.repartitionByRange(task_count(df.sparkSession, expected_rows), *full_order)
+    return ranges.sortWithinPartitions(full_order).drop("_origin")
 
 
 def add_position(df: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

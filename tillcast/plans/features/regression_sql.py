@@ -22,7 +22,7 @@ SELECT town_id, shop_id, product_group, sale_date, {SPLIT} AS split, revenue, da
 FROM panel JOIN ({ANOMALIES}) USING (town_id, sale_date) WINDOW {TOWN_SERIES}
 """
 
-_WEATHER = ["cloud_cover", "temperature", "wind_speed", "temperature_2", "wind_speed_2", "cloud_cover_2", "precipitation_2"]
+_WEATHER = "cloud_cover temperature wind_speed temperature_2 wind_speed_2 cloud_cover_2 precipitation_2".split()
 _HISTORY = ["lag_1", "lag_7", "lag_14", "roll_mean_7", "roll_mean_28", "roll_std_28"]
 _SCALED = ", ".join(
     f"coalesce(({value} - (SELECT avg({value}) FROM training))"

@@ -10,7 +10,7 @@ from tillcast.operators.ordering import sort_rows, table_ends
 from tillcast.operators.panel import to_panel
 from tillcast.operators.split import folds_per_series, split_by_dates, split_fraction
 from tillcast.periods import SPLITS
-from tillcast.plans.inputs import SHOP_SERIES, SHOPS, Inputs
+from tillcast.plans.inputs import BOOKING_ORDER, SHOP_SERIES, SHOPS, Inputs
 from tillcast.sources.outputs import Outputs
 from tillcast.sources.scratch import materialize
 
@@ -50,8 +50,7 @@ def expanding_folds(spark: SparkSession, data_dir: str, folds: int = 5) -> DataF
 
 def sorted_table_ends(spark: SparkSession, data_dir: str, output_dir: str | None = None, rows: int = 10) -> DataFrame:
     """Store all bookings in date order as ``sorted_turnover`` and show the first and last ten."""
-    order = [*TIME_ORDER, "row_id"]
     turnover = Inputs(spark, data_dir).table("turnover")
-    stored = Outputs(spark, output_dir).store("sorted_turnover", sort_rows(turnover, order))
+    stored = Outputs(spark, output_dir).store("sorted_turnover", sort_rows(turnover, BOOKING_ORDER, turnover.count()))
     shown = ["row_id", "shop_id", "sale_date", "product_group", "revenue"]
-    return table_ends(stored.select(shown), order, rows).select("side", "position", *shown)
+    return table_ends(stored.select(shown), BOOKING_ORDER, rows).select("side", "position", *shown)

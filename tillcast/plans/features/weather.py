@@ -40,7 +40,7 @@ def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     trains = F.col("sale_date") < STUDY_CUTOFF
-    days = inputs.with_weather(rows_per_day(inputs.bookings()))
+    days = inputs.with_weather(rows_per_day(inputs.bookings()), daily=True)
     days = days.withColumn("training_code", F.when(trains, F.col("weather_code"))).repartition("town_id")
     days = add_group_mode(days, ["town_id"], "training_code", "n_rows", "commonest_code")
 

@@ -12,10 +12,12 @@ from tillcast.operators.encode import indicators
 from tillcast.operators.enrich import add_event_distance, flag_events, lookup
 from tillcast.operators.holidays import GOOD_FRIDAY, add_feast, holiday_names
 from tillcast.operators.panel import Series, stack, union_all
+from tillcast.operators.skew import Salting
 from tillcast.periods import WORKING, Period
 from tillcast.sources.tables import read_table
 
 BOOKING = ["row_id", "town_id", "shop_id", "sale_date", "product_group", "revenue"]
+BOOKING_ORDER = ["sale_date", "shop_id", "product_group", "row_id"]
 TOWN_DAY = ["town_id", "sale_date"]
 WEATHER = ["cloud_cover", "temperature", "wind_speed", "weather_code"]
 WEATHER_MEASURES = ["cloud_cover", "temperature", "wind_speed"]
@@ -40,9 +42,25 @@ def rows_per_day(rows: DataFrame, *also_by: Column | str) -> DataFrame:
     return rows.groupBy(*TOWN_DAY, *also_by).agg(F.count("*").alias("n_rows"))
 
 
+def revenue_per_day(bookings: DataFrame, *also_by: str) -> DataFrame:
+    """Like :func:`rows_per_day`, with the sums from which :func:`mean_revenue_by` later takes the mean."""
+    sums = F.count("*").alias("n_rows"), F.count("revenue").alias("n_known"), F.sum("revenue").alias("revenue")
+    return bookings.groupBy(*TOWN_DAY, *also_by).agg(*sums)
+
+
+def mean_revenue_by(days: DataFrame, by: list[str]) -> DataFrame:
+    """The ``n_rows`` and ``mean_revenue`` of the bookings behind the rows of :func:`revenue_per_day`."""
+    mean = F.try_divide(F.sum("revenue"), F.sum("n_known"))
+    return days.groupBy(by).agg(F.sum("n_rows").alias("n_rows"), mean.alias("mean_revenue"))
+
+
 @dataclass(frozen=True)
 class Inputs:
-    """The raw tables in one folder. The ``with_`` methods add columns to rows and never add or lose a row."""
+    """The raw tables in one folder.
+
+    The ``with_`` methods add columns to rows and never add or lose a row. They first look for town days that hold
+    many of the rows and salt those, unless the rows are ``daily`` ones, already summed per day, or a stream.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -83,27 +101,28 @@ class Inputs:
         """The readable holidays, and the Good Fridays of the working years if the list knows of none."""
         return add_feast(self.listed_holidays(), GOOD_FRIDAY, WORKING.years).dropna(subset="holiday_date")
 
-    def with_weather(self, rows: DataFrame) -> DataFrame:
+    def with_weather(self, rows: DataFrame, daily: bool = False) -> DataFrame:
         """Add the main station's readings."""
-        return lookup(rows, self.weather(), TOWN_DAY)
+        return _by_town_day(rows, self.weather(), daily)
 
-    def with_festivals(self, rows: DataFrame) -> DataFrame:
+    def with_festivals(self, rows: DataFrame, daily: bool = False) -> DataFrame:
         """Add ``is_festival``."""
-        return flag_events(rows, self.festivals(), TOWN_DAY, "is_festival")
+        return flag_events(rows, self.festivals(), TOWN_DAY, "is_festival", _may_be_salted(rows, daily))
 
-    def with_festival_distance(self, rows: DataFrame) -> DataFrame:
+    def with_festival_distance(self, rows: DataFrame, daily: bool = False) -> DataFrame:
         """Add ``days_to_festival``, which is at most 365."""
-        return add_event_distance(rows, self.festivals(), ["town_id"], "sale_date", "days_to_festival")
+        skewed = _may_be_salted(rows, daily)
+        return add_event_distance(rows, self.festivals(), ["town_id"], "sale_date", "days_to_festival", skewed=skewed)
 
     def with_holidays(self, rows: DataFrame) -> DataFrame:
         """Add ``is_holiday`` by the hand-kept list alone."""
         return flag_events(rows, holiday_names(self.listed_holidays(), "sale_date"), ["sale_date"], "is_holiday")
 
     def with_events(self, rows: DataFrame) -> DataFrame:
-        """Add ``is_holiday`` and ``is_festival``."""
-        return self.with_festivals(self.with_holidays(rows))
+        """Add ``is_festival`` and ``is_holiday``."""
+        return self.with_holidays(self.with_festivals(rows))
 
-    def with_conditions(self, rows: DataFrame, second_station: bool = False) -> DataFrame:
+    def with_conditions(self, rows: DataFrame, daily: bool = False, second_station: bool = False) -> DataFrame:
         """Add the main station's readings, ``is_festival`` and, if asked, the second station's daily means.
 
         The sources are merged by one aggregate first, so that the rows are joined only once.
@@ -115,12 +134,20 @@ class Inputs:
             sources.append(self._readings("weather_second").withColumnsRenamed(renamed))
             values += [F.avg(name).alias(name) for name in SECOND_STATION]
         conditions = union_all(sources).groupBy(TOWN_DAY).agg(*values)
-        return lookup(rows, conditions, TOWN_DAY).fillna({"is_festival": 0})
+        return _by_town_day(rows, conditions, daily).fillna({"is_festival": 0})
 
     def _readings(self, station: str) -> DataFrame:
         return self.table(station).withColumnRenamed("obs_date", "sale_date")
 
 
+def _may_be_salted(rows: DataFrame, daily: bool) -> bool:
+    return not daily and not rows.isStreaming
+
+
+def _by_town_day(rows: DataFrame, dimension: DataFrame, daily: bool) -> DataFrame:
+    return lookup(rows, dimension, TOWN_DAY, Salting.fit(rows, TOWN_DAY) if _may_be_salted(rows, daily) else None)
+
+
 def _within(rows: DataFrame, period: Period | None) -> DataFrame:
     return rows.where(period.contains()) if period else rows
 

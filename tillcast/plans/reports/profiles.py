@@ -11,7 +11,7 @@ from tillcast.operators.correlation import as_square, correlations
 from tillcast.operators.distribution import histogram, kernel_density
 from tillcast.operators.profile import describe, describe_approximately, for_all_columns, null_patterns, profile
 from tillcast.operators.quantiles import melt, tally
-from tillcast.plans.inputs import WEATHER, WEATHER_MEASURES, Inputs, rows_per_day
+from tillcast.plans.inputs import TOWN_DAY, WEATHER, WEATHER_MEASURES, Inputs, rows_per_day
 from tillcast.session import run_together
 from tillcast.sources.outputs import Outputs
 from tillcast.sources.scratch import materialize, pin
@@ -48,15 +48,19 @@ def dataset_profile_report(spark: SparkSession, data_dir: str, output_dir: str |
     Also reports the ``column_types``.
     """
     inputs = Inputs(spark, data_dir)
-    combined = inputs.with_conditions(inputs.bookings())
-    Outputs(spark, output_dir).report_rows("column_types", combined.dtypes, "column_name string, type string")
-    return profile(combined)
+    bookings = inputs.bookings()
+    days = inputs.with_conditions(rows_per_day(bookings), daily=True)
+    types = dict(bookings.dtypes + days.drop("n_rows").dtypes)
+    Outputs(spark, output_dir).report_rows("column_types", types.items(), "column_name string, type string")
+    return profile(bookings.drop(*TOWN_DAY)).union(profile(days, weight="n_rows"))
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which of revenue and the weather readings tend to be missing together."""
     inputs = Inputs(spark, data_dir)
-    return null_patterns(inputs.with_weather(inputs.bookings()), ["revenue", *WEATHER])
+    revenue_marker = F.when(F.col("revenue").isNotNull(), True).alias("revenue")
+    days = inputs.with_weather(rows_per_day(inputs.bookings(), revenue_marker), daily=True)
+    return null_patterns(days, ["revenue", *WEATHER], weight="n_rows")
 
 
 def column_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,14 +80,14 @@ def approx_town_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_approximately(Inputs(spark, data_dir).takings(), ["town_id"], "revenue", distinct)
 
 
-def _with_day_columns(inputs: Inputs, rows: DataFrame) -> DataFrame:
-    return inputs.with_conditions(rows).withColumn("day_of_week", F.weekday("sale_date"))
+def _with_day_columns(inputs: Inputs, rows: DataFrame, daily: bool = False) -> DataFrame:
+    return inputs.with_conditions(rows, daily).withColumn("day_of_week", F.weekday("sale_date"))
 
 
 def _column_values(inputs: Inputs, own: Sequence[str], daily: Sequence[str]) -> DataFrame:
     """How many bookings have each value of their ``own`` columns and of the ``daily`` ones of their town."""
     bookings = inputs.bookings()
-    days = _with_day_columns(inputs, rows_per_day(bookings))
+    days = _with_day_columns(inputs, rows_per_day(bookings), daily=True)
     return materialize(tally(melt(bookings, own).unionByName(melt(days, daily, "n_rows")), BY_COLUMN))
 
 

@@ -1,7 +1,8 @@
-"""Starting a Spark session, and running several jobs or Python tasks on one."""
+"""Starting a Spark session, and spreading work over one."""
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +13,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+MIN_ROWS_PER_TASK = 40_000
+MAX_ROWS_PER_TASK = 4_000_000
+
 # No result depends on these settings, only speed.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,6 +42,12 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession, rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
+    """How many tasks should share so many rows: one per core, unless that makes them too small or too large."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, math.ceil(rows / min_rows)), math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent Spark actions side by side and return their results in the order given."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -10,13 +10,13 @@ from tillcast.models.ensemble import forecast_with
 from tillcast.operators.ordering import top_k
 from tillcast.plans.forecasts.baseline import WeatherBaseline, baseline_rows
 from tillcast.plans.ingest.staging import is_ok, parse_turnover_files, rejected_lines
-from tillcast.plans.inputs import BOOKING, EVENT_FLAGS, WEATHER, Inputs
+from tillcast.plans.inputs import WEATHER, Inputs
 from tillcast.sources import files
 from tillcast.sources.merge_table import MergeTable, by_hash, by_month
 from tillcast.sources.outputs import Outputs
 from tillcast.sources.scratch import cached
-from tillcast.sources.tables import stream_table
-from tillcast.streaming.sinks import append_to_tables, for_each_load
+from tillcast.sources.tables import column_names, stream_table
+from tillcast.streaming.sinks import append_load, append_to_table, for_each_load, read_loads
 
 FILE_NAME = ["shop_id", "file_name"]
 FILE_SCHEMA = "file_id bigint, shop_id bigint, file_name string, received_at timestamp"
@@ -24,6 +24,11 @@ LINE_SCHEMA = (
     "file_id bigint, line_no int, shop_id bigint, file_name string, sale_date date, product_group int, "
     "revenue double, received_at timestamp"
 )
+ENRICHED_SCHEMA = (
+    "row_id bigint, town_id bigint, shop_id bigint, sale_date date, product_group int, revenue double, "
+    "cloud_cover double, temperature double, wind_speed double, weather_code bigint, is_holiday int, is_festival int, "
+    "day_of_week int"
+)
 SAVED_BASELINE = "weather_baseline.json"
 
 
@@ -43,7 +48,7 @@ def stream_file_restage(
         known, offered = current.read(), arrived.select(current.schema.names)
         latest = top_k(known.union(offered), [F.desc("received_at"), F.desc("file_id")], 1, by=FILE_NAME)
         with cached(latest) as winners, cached(parse_turnover_files(arrived)) as parsed:
-            outputs.store(f"quarantine/restaged_lines/load={load}", rejected_lines(parsed))
+            append_load(outputs, "quarantine/restaged_lines", load, rejected_lines(parsed).hint("rebalance"))
             replaced, new = known.join(winners, "file_id", "left_anti"), winners.join(known, "file_id", "left_anti")
             touched = lines.partitions_of(replaced.union(new.select(replaced.columns)))
             kept = lines.read(touched).join(replaced, "file_id", "left_anti")
@@ -63,15 +68,16 @@ def stream_enrich_turnover(
 
     Bookings without revenue go to ``quarantine/null_revenue_stream``.
     """
-    inputs = Inputs(spark, data_dir)
-    bookings = stream_table(spark, data_dir, "turnover", files_per_batch)
-    enriched = inputs.with_holidays(inputs.with_conditions(bookings.where(F.col("revenue").isNotNull())))
-    weekday = F.weekday("sale_date").alias("day_of_week")
-    streams = {
-        "enriched_turnover": enriched.select(*BOOKING, *WEATHER, *EVENT_FLAGS.values(), weekday),
-        "quarantine/null_revenue_stream": bookings.where(F.isnull("revenue")),
-    }
-    return append_to_tables(Outputs(spark, output_dir), streams)["enriched_turnover"]
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+
+    def enrich(load: str, bookings: DataFrame) -> None:
+        enriched = inputs.with_holidays(inputs.with_conditions(bookings.where(F.col("revenue").isNotNull())))
+        enriched = enriched.withColumn("day_of_week", F.weekday("sale_date"))
+        append_load(outputs, "enriched_turnover", load, enriched.select(column_names(ENRICHED_SCHEMA)))
+        append_load(outputs, "quarantine/null_revenue_stream", load, bookings.where(F.isnull("revenue")))
+
+    for_each_load(outputs, "enriched_turnover", stream_table(spark, data_dir, "turnover", files_per_batch), enrich)
+    return read_loads(outputs, "enriched_turnover", ENRICHED_SCHEMA)
 
 
 def stream_score_requests(
@@ -90,5 +96,4 @@ def stream_score_requests(
     requests = inputs.with_conditions(stream_table(spark, data_dir, "forecast_requests", files_per_batch))
     counted = requests.withColumn("n_filled", sum(F.isnull(name).cast("int") for name in WEATHER))
     answers = forecast_with(counted, {"forecast": WeatherBaseline.load(spark, saved)})
-    tables = append_to_tables(outputs, {"request_forecasts": answers.select("row_id", "forecast", "n_filled")})
-    return tables["request_forecasts"]
+    return append_to_table(outputs, "request_forecasts", answers.select("row_id", "forecast", "n_filled"))

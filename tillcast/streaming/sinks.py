@@ -1,35 +1,43 @@
-"""The two ways in which streams end: appended to a table, or merged into one as named loads."""
+"""The ways in which streams end. Each keeps its checkpoint in the job's output folder."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillcast.sources import files
 from tillcast.sources.outputs import Outputs
+from tillcast.sources.scratch import small_table
 
 
-def append_to_tables(outputs: Outputs, streams: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Append each stream to the table of its name, exactly once, and return the tables as they then stand."""
-    paths = {name: outputs.path(name) for name in streams}
-    _drain(outputs, {name: streams[name].writeStream.format("parquet").option("path", paths[name]) for name in paths})
-    return {name: outputs.spark.read.schema(streams[name].schema).parquet(path) for name, path in paths.items()}
+def append_to_table(outputs: Outputs, name: str, stream: DataFrame) -> DataFrame:
+    """Append a stream's rows to a table, exactly once, and return the table as it then stands."""
+    _drain(outputs, name, stream.writeStream.format("parquet").option("path", outputs.path(name)))
+    return outputs.spark.read.schema(stream.schema).parquet(outputs.path(name))
 
 
 def for_each_load(outputs: Outputs, name: str, stream: DataFrame, apply: Callable[[str, DataFrame], None]) -> None:
     """Call ``apply(load, rows)`` for each batch. A batch that is repeated after a stop keeps its load name."""
-    _drain(outputs, {name: stream.writeStream.foreachBatch(lambda rows, number: apply(f"batch-{number}", rows))})
+    _drain(outputs, name, stream.writeStream.foreachBatch(lambda rows, number: apply(f"batch-{number}", rows)))
 
 
-def _drain(outputs: Outputs, writers: Mapping[str, DataStreamWriter]) -> None:
-    queries = []
+def append_load(outputs: Outputs, name: str, load: str, rows: DataFrame) -> None:
+    """Append rows to a table as the partition of their load, so that a repeated batch replaces itself."""
+    outputs.store(f"{name}/load={load}", rows)
+
+
+def read_loads(outputs: Outputs, name: str, schema: str) -> DataFrame:
+    """All rows that :func:`append_load` has added to a table."""
+    if not files.exists(outputs.spark, outputs.path(name)):
+        return small_table(outputs.spark, [], schema)
+    return outputs.spark.read.schema(schema).parquet(outputs.path(name)).drop("load")
+
+
+def _drain(outputs: Outputs, name: str, writer: DataStreamWriter) -> None:
+    query = writer.option("checkpointLocation", outputs.path(f"checkpoints/{name}")).trigger(availableNow=True).start()
     try:
-        for name, writer in writers.items():
-            checkpointed = writer.option("checkpointLocation", outputs.path(f"checkpoints/{name}"))
-            queries.append(checkpointed.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

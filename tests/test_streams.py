@@ -1,6 +1,8 @@
 """Streams that are fed in instalments, stopped and started again still end with the result of one pass."""
 
+import os
 import shutil
+import time
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -27,7 +29,10 @@ class Feed:
         self.inbox.mkdir()
 
     def deliver(self, rows):
-        pq.write_table(rows, self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
+        """Add a file that looks a month older than the one before, as a file copied from an archive may."""
+        number = len(list(self.inbox.iterdir()))
+        pq.write_table(rows, self.inbox / f"{number}.parquet")
+        os.utime(self.inbox / f"{number}.parquet", (0, time.time() - timedelta(days=30 * number).total_seconds()))
 
     def deliver_third(self, number):
         self.deliver(self.rows.take(list(range(number, len(self.rows), 3))))

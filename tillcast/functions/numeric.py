@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 # Values are compared at this precision, so that the order of summation cannot decide a tie.
 COMPARISON_DECIMALS = 6
+
+# Rankings of averages, which are far less noisy than their terms, go by this finer one.
+RANKING_DECIMALS = 9
+
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 

@@ -13,6 +13,9 @@ from tillcast.operators.quantiles import melt
 
 MAX_LEVELS = 10_000
 
+# A constant column whose gaps were filled with its mean may vary by this share, which must not be scaled up.
+ROUNDING_NOISE = 1e-13
+
 
 def fit_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list]:
     """The distinct non-null values of columns of one type, ascending. Too many to encode are an error."""
@@ -48,9 +51,10 @@ class Scaler:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Scaler:
         """Learn from the non-null values. A constant column gets scale 1, and an empty one scales to null."""
-        scale = F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).otherwise(1.0)
+        mean, deviation = F.avg("value"), F.stddev_pop("value")
+        scale = F.when(deviation > ROUNDING_NOISE * F.greatest(F.abs(mean), F.lit(1.0)), deviation).otherwise(1.0)
         means, scales = dict.fromkeys(columns), dict.fromkeys(columns, 1.0)
-        for number, *figures in melt(df, columns).groupBy("column_no").agg(F.avg("value"), scale).collect():
+        for number, *figures in melt(df, columns).groupBy("column_no").agg(mean, scale).collect():
             means[columns[number]], scales[columns[number]] = figures
         return cls(means, scales)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import text_id
 from tillcast.functions.metrics import error_columns
-from tillcast.functions.numeric import floor_at_zero
+from tillcast.functions.numeric import RANKING_DECIMALS, floor_at_zero
 from tillcast.models.inference import Regression
 from tillcast.models.linear import LinearModel, moments_by, pooled
 from tillcast.operators.encode import fit_levels, indicators, interactions
@@ -33,9 +33,6 @@ SPECS = {
 }
 SPEC_MEASURES = ("mae", "rmse", "safe_mape", "mape")
 
-# Errors that agree to this many decimals are a tie.
-TIE_DECIMALS = 9
-
 
 @dataclass(frozen=True)
 class SpecSearch:
@@ -146,4 +143,4 @@ def _group_terms(levels: list[int]) -> dict[str, Column]:
 
 
 def _rounded(error: float | None) -> float:
-    return math.inf if error is None else round(error, TIE_DECIMALS)
+    return math.inf if error is None else round(error, RANKING_DECIMALS)

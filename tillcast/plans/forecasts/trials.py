@@ -14,8 +14,9 @@ from tillcast.plans.forecasts import ensembles, history_models
 
 TRIAL_BUDGET = TreeBudget(share=0.1, max_depth=7)
 
-# A backtest trains every model six times.
-BACKTEST_TRIAL_BUDGET = TreeBudget(share=0.03, max_depth=5)
+# The six-model forecaster has 47 features and trains every model six times. Its three jobs share one budget, so
+# that the ranking and the importances describe the models behind the forecast.
+SIX_MODEL_TRIAL_BUDGET = TreeBudget(share=0.03, max_depth=5)
 
 
 def forest_validation_trial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +40,15 @@ def history_importance_trial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance_trial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ``feature_importance_ranking`` with a tenth of the trees, at most 7 deep."""
-    return ensembles.feature_importance_ranking(spark, data_dir, TRIAL_BUDGET)
+    """Run ``feature_importance_ranking`` with 3% of the trees, at most 5 deep."""
+    return ensembles.feature_importance_ranking(spark, data_dir, SIX_MODEL_TRIAL_BUDGET)
 
 
 def model_ranking_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ``cross_validated_model_ranking`` with 3% of the trees, at most 5 deep."""
-    return ensembles.cross_validated_model_ranking(spark, data_dir, BACKTEST_TRIAL_BUDGET)
+    return ensembles.cross_validated_model_ranking(spark, data_dir, SIX_MODEL_TRIAL_BUDGET)
 
 
 def weighted_ensemble_trial(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run ``weighted_ensemble_forecast`` with 3% of the trees, at most 5 deep."""
-    return ensembles.weighted_ensemble_forecast(spark, data_dir, output_dir, BACKTEST_TRIAL_BUDGET)
+    return ensembles.weighted_ensemble_forecast(spark, data_dir, output_dir, SIX_MODEL_TRIAL_BUDGET)

@@ -54,7 +54,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A raw table as a stream of the files that arrive in it, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark skips a file whose modification time is a week behind that of the newest one.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream cannot name a single file, but it can name a pattern that matches nothing else.

@@ -94,7 +94,7 @@ class TestTrees:
         assert SAMPLED_BOOSTING.within(TreeBudget(0.1, 4)) == replace(SAMPLED_BOOSTING, trees=30, depth=4)
 
     def test_trees_beat_linear_models_on_held_out_rows_and_score_the_same_when_loaded(self, spark, planted, tmp_path):
-        learners = {"ridge": Ridge(), "lasso": Lasso(), "forest": Forest(5, 6), "boosted": Boosting(3, 5)}
+        learners = {"ridge": Ridge(), "lasso": Lasso(), "forest": Forest(50, 6), "boosted": Boosting(3, 5)}
         with training_set(planted.where("id < 3000"), ["id"], FEATURES, "y") as training:
             models = fit_all(training, learners)
         models["forest"].save(f"{tmp_path}/forest")
@@ -104,6 +104,8 @@ class TestTrees:
         assert max(errors.forest, errors.boosted) < 0.6 * min(errors.ridge, errors.lasso)
         assert errors.loaded == errors.forest
         importances = models["forest"].importances()
+        assert sum(part.getNumTrees for part in models["loaded"].fitted.stages[1:]) == 50
+        assert sum(importances.values()) == pytest.approx(1)
         assert max(importances, key=importances.get) == "b" and importances["flat"] == 0
 
 

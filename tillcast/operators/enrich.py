@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.skew import SALT, Salting
+from tillcast.sources.scratch import pin
 
 UNLIMITED_PARTITIONS = 1_000_000
 DAYS_PER_BLOCK = 16
@@ -37,6 +38,17 @@ def lookup(
     return rows.join(dimension, matches, "left").select(columns)
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the columns of a summary that has one row per group, where groups are usually few and very large.
+
+    The summary is computed first. It is broadcast if it turns out small enough to pin, and else joined with salts.
+    """
+    pinned = pin(summary)
+    if pinned.isLocal():
+        return rows.join(F.broadcast(pinned), list(by), "left").select(*rows.columns, *pinned.drop(*by).columns)
+    return lookup(rows, pinned, by, Salting.fit(rows, by))
+
+
 def flag_events(rows: DataFrame, events: DataFrame, on: Sequence[str], name: str, skewed: bool = False) -> DataFrame:
     """Add the flag ``name``: 1 where ``events`` lists the row's keys, however often, else 0."""
     listed = events.select(*on).distinct().withColumn(name, F.lit(1))

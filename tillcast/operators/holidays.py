@@ -39,6 +39,9 @@ def add_feast(holidays: DataFrame, feast: MovableFeast, years: range) -> DataFra
 
 
 def holiday_names(holidays: DataFrame, date: str) -> DataFrame:
-    """One ``holiday_name`` per ``date``: the smallest English one. Rows without a date or name do not count."""
-    named = holidays.dropna(subset=["holiday_date", "name_en"])
-    return named.groupBy(F.col("holiday_date").alias(date)).agg(F.min("name_en").alias("holiday_name"))
+    """One ``holiday_name`` per ``date``: the smallest English one. Rows without a date or name do not count.
+
+    The calendar bounds this table however large the chain grows, so it is marked for broadcast.
+    """
+    dates = holidays.dropna(subset=["holiday_date", "name_en"]).groupBy(F.col("holiday_date").alias(date))
+    return F.broadcast(dates.agg(F.min("name_en").alias("holiday_name")))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import clamp
 from tillcast.functions.student import critical_value
+from tillcast.operators.enrich import with_summary
 from tillcast.operators.quantiles import value_counts
+from tillcast.session import task_count
 from tillcast.sources.scratch import materialize, pin
 
 NORMAL_95 = 1.96
@@ -62,10 +64,10 @@ def mean_with_bootstrap_interval(
 
     drawn = values.select(*by).schema.add("resample", "long").add("size", "long").add("total", "double")
     ends = (
-        values.join(groups, list(by))
+        with_summary(values, groups, by)
         .select(*values.columns, F.xxhash64(*by, F.pmod(F.xxhash64("value"), "buckets")).alias("bucket"))
         # Drawing is heavy for its few bytes, so the partitions must not be merged by size.
-        .repartition(df.sparkSession.sparkContext.defaultParallelism, "bucket")
+        .repartition(task_count(df.sparkSession, values.count(), VALUES_PER_BUCKET), "bucket")
         .groupBy(*by, "bucket")
         .applyInPandas(resample, drawn)
         .groupBy(*by, "resample")

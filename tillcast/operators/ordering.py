@@ -7,9 +7,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.operators.enrich import with_summary
 from tillcast.operators.panel import Series, stack
 from tillcast.session import task_count
-from tillcast.sources.scratch import materialize, pin
+from tillcast.sources.scratch import materialize
 
 ROWS_PER_BLOCK = 20_000
 
@@ -38,9 +39,9 @@ def add_position(df: DataFrame, order: Sequence[str], by: Sequence[str] = ()) ->
     )
     runs = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
     last_position = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_slice"))
-    offsets = pin(runs.select(*by, "_slice", (last_position - F.col("_last")).alias("_offset")))
+    offsets = runs.select(*by, "_slice", (last_position - F.col("_last")).alias("_offset"))
     position = F.col("_serial") + F.col("_offset")
-    return sliced.join(offsets, [*by, "_slice"]).select(*df.columns, position.alias("position"))
+    return with_summary(sliced, offsets, [*by, "_slice"]).select(*df.columns, position.alias("position"))
 
 
 def add_table_history(

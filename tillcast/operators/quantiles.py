@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.errors import DataCheckError
+from tillcast.operators.enrich import with_summary
 from tillcast.sources.scratch import pin
 
 CELLS_PER_PASS = 65_536
@@ -63,7 +64,7 @@ def exact_quantiles(
         unsettled = wanted.where(low < high)
         if unsettled.isEmpty():
             return wanted.groupBy(*by).agg(*(_interpolate(p).alias(name) for name, p in probabilities.items()))
-        inside = values.select(*by, "value", "weight").join(unsettled, list(by)).where(value.between(low, high))
+        inside = with_summary(values.select(*by, "value", "weight"), unsettled, by).where(value.between(low, high))
         divided = _keep_wanted(_count_cells(inside, [*by, "n", "below"], finer), by, probabilities.values())
         wanted = pin(divided.unionByName(wanted.where(low == high)))
     raise DataCheckError("Quantiles need finite values")

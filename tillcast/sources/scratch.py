@@ -48,10 +48,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def pin(summary: DataFrame) -> DataFrame:
-    """Compute a summary once: as a literal table up to ``MAX_PINNED_ROWS`` rows, else into shared storage.
-
-    Either way its size is known afterwards, so Spark broadcasts it only if it really is small.
-    """
+    """Compute a summary once: as a literal table up to ``MAX_PINNED_ROWS`` rows, else into shared storage."""
     head = summary.limit(MAX_PINNED_ROWS + 1).collect()
     if len(head) > MAX_PINNED_ROWS:
         return materialize(summary)

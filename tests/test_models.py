@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from tests.helpers import frame
 from tillcast.errors import DataCheckError, MissingInputError
 from tillcast.functions.metrics import rmse
-from tillcast.models import linear, network
+from tillcast.models import linear
 from tillcast.models.ensemble import Backtest, Lasso, Ridge, backtest_weights, cross_validate, fit_all, forecast_with
 from tillcast.models.inference import Regression
-from tillcast.models.layers import Architecture
-from tillcast.models.network import Network, NetworkSpec, Schedule, train_network
+from tillcast.models.neural import training as mixing
+from tillcast.models.neural.layers import Architecture
+from tillcast.models.neural.network import Network
+from tillcast.models.neural.schedule import NetworkSpec, Schedule
 from tillcast.models.training import training_set
 from tillcast.models.trees import FULL_BUDGET, SAMPLED_BOOSTING, Boosting, Forest, TreeBudget, TreeModel
 from tillcast.sources.scratch import materialize
@@ -159,11 +161,11 @@ class TestNetwork:
         assert schedule.best_epoch == 9
 
     def test_mixed_shards_beat_a_linear_model_and_keep_the_best_weights(self, spark, planted, tmp_path, monkeypatch):
-        monkeypatch.setattr(network, "MIN_ROWS_PER_SHARD", 800)
-        monkeypatch.setattr(network, "MAX_COLLECTED_SUMS", 3)
+        monkeypatch.setattr(mixing, "MIN_ROWS_PER_SHARD", 800)
+        monkeypatch.setattr(mixing, "MAX_COLLECTED_SUMS", 3)
         examples = planted.select("id", F.array("a", "b").cast("array<float>"), "y").toDF("id", "features", "label")
         held_out = examples.where("id >= 3000")
-        trained = train_network(self.SPEC, examples.where("id < 3000"), held_out)
+        trained = mixing.train_network(self.SPEC, examples.where("id < 3000"), held_out)
         trained.network.save(spark, f"{tmp_path}/network.json")
         loaded = Network.load(spark, f"{tmp_path}/network.json")
         scored = frame(held_out.withColumns({"before": trained.network.prediction(), "after": loaded.prediction()}))

@@ -1,5 +1,6 @@
 """Readers, scratch space and the table that loads are merged into."""
 
+import time
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -78,6 +79,14 @@ class TestScratch:
         pinned = scratch.pin(spark.range(rows))
         assert (pinned.count(), bool(pinned.inputFiles())) == (rows, rows > scratch.MAX_PINNED_ROWS)
 
+    def test_pinned_instants_do_not_move_with_the_machines_time_zone(self, spark, monkeypatch):
+        with monkeypatch.context() as patch:
+            patch.setenv("TZ", "Asia/Tokyo")
+            time.tzset()
+            pinned = scratch.pin(spark.range(1).select(F.timestamp_seconds(F.lit(1_500_000_000)).alias("instant")))
+        time.tzset()
+        assert pinned.select(F.unix_seconds("instant")).first()[0] == 1_500_000_000
+
 
 class TestMergeTable:
     SCHEMA = "day date, n bigint"

@@ -110,6 +110,14 @@ def test_a_stopped_panel_merge_carries_on_with_the_next_load(spark, odd_dir, tmp
     assert len(incremental.stored_panel(Outputs(spark, tmp_path)).applied_loads()) == 4
 
 
+def test_a_later_panel_merge_adds_just_the_bookings_received_since(spark, odd_dir, tmp_path):
+    early = write_tables(tmp_path / "early")
+    pq.write_table(run_sql(odd_dir, "FROM turnover WHERE received_at < '2018-05-20'"), f"{early}/turnover.parquet")
+    incremental.panel_incremental_merge(spark, early, tmp_path)
+    merged = incremental.panel_incremental_merge(spark, odd_dir, tmp_path, [date(2017, 1, 1), date(2018, 6, 9)])
+    assert_same_rows(merged.toArrow(), run_sql(odd_dir, incremental_sql.MERGED_PANEL))
+
+
 def test_each_model_gets_a_sorted_file_whatever_its_name(spark, odd_dir, tmp_path):
     summary = frame(handed_in.export_submissions(spark, odd_dir, tmp_path)).set_index("model")
     folders = list(tmp_path.glob("submissions/model=*"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -122,11 +121,6 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(_quotient(F.unix_seconds(instant), SECONDS_PER_DAY))
 
 
-def utc_midnight(day: date) -> Column:
-    """The instant at which a day starts in UTC."""
-    return F.lit(datetime.combine(day, time(), UTC))
-
-
 def _quotient(number: Column, divisor: int) -> Column:
     return F.floor(number / divisor).cast("int")
 

@@ -30,23 +30,20 @@ def lookup(
     both sides come straight from a shuffle. Coalescing to more partitions than there are moves no data, yet stops
     the join from reusing the partitioning of the aggregate that made the keys unique.
     """
-    columns = [*rows.columns, *dimension.drop(*on).columns]
     if salting:
         rows, dimension, on = salting.divide(rows), salting.repeat(dimension), [*on, SALT]
-    dimension = dimension.coalesce(UNLIMITED_PARTITIONS).withColumnsRenamed({key: f"_its_{key}" for key in on})
-    matches = [*(F.col(key) == F.col(f"_its_{key}") for key in on), F.lit(provided)]
-    return rows.join(dimension, matches, "left").select(columns)
+    return _left_join(rows, dimension.coalesce(UNLIMITED_PARTITIONS), on, provided).drop(SALT)
 
 
-def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add the columns of a summary that has one row per group, where groups are usually few and very large.
+def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str], provided: Column | bool = True) -> DataFrame:
+    """Like :func:`lookup`, for a summary of groups that are usually few and very large.
 
     The summary is computed first. It is broadcast if it turns out small enough to pin, and else joined with salts.
     """
     pinned = pin(summary)
     if pinned.isLocal():
-        return rows.join(F.broadcast(pinned), list(by), "left").select(*rows.columns, *pinned.drop(*by).columns)
-    return lookup(rows, pinned, by, Salting.fit(rows, by))
+        return _left_join(rows, F.broadcast(pinned), by, provided)
+    return lookup(rows, pinned, by, Salting.fit(rows, by), provided)
 
 
 def flag_events(rows: DataFrame, events: DataFrame, on: Sequence[str], name: str, skewed: bool = False) -> DataFrame:
@@ -78,3 +75,9 @@ def add_event_distance(
     salting = Salting.fit(placed, on) if skewed else None
     nearest = lookup(placed, stretches, on, salting, provided=day.between(F.col("_first"), F.col("_last")))
     return nearest.select(*rows.columns, F.coalesce(F.abs(day - event), F.lit(cap)).alias(name))
+
+
+def _left_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str], provided: Column | bool) -> DataFrame:
+    its_keys = {key: f"_its_{key}" for key in on}
+    matches = [*(F.col(key) == F.col(its_key) for key, its_key in its_keys.items()), F.lit(provided)]
+    return rows.join(dimension.withColumnsRenamed(its_keys), matches, "left").drop(*its_keys.values())

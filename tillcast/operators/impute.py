@@ -2,7 +2,7 @@
 
 The ``fit_`` functions learn one value per column from a table of any size, for ``DataFrame.fillna`` to apply to
 that table or another. The others fill a daily table from its own rows; their ``weight`` column lets one row
-stand for all the bookings of its day.
+stand for all the bookings of its day, and ``fit_on`` picks the rows to draw on, such as the training years.
 """
 
 from __future__ import annotations
@@ -35,10 +35,14 @@ def fit_modes(
 
 
 def fill_group_mean(
-    days: DataFrame, by: Sequence[Column | str], columns: Sequence[str], weight: str | None = None
+    days: DataFrame,
+    by: Sequence[Column | str],
+    columns: Sequence[str],
+    weight: str | None = None,
+    fit_on: Column | bool = True,
 ) -> DataFrame:
     """Fill gaps with the mean of their group."""
-    group, rows = Window.partitionBy(*by), F.col(weight) if weight else F.lit(1)
+    group, rows = Window.partitionBy(*by), F.when(F.lit(fit_on), F.col(weight) if weight else 1)
 
     def mean(value: Column) -> Column:
         return F.sum(value * rows).over(group) / F.sum(F.when(value.isNotNull(), rows)).over(group)
@@ -65,30 +69,33 @@ def fill_seasonal(
     columns: Sequence[str],
     fallback: Literal["month", "overall"] | None = "month",
     weight: str | None = None,
+    fit_on: Column | bool = True,
 ) -> DataFrame:
     """Fill gaps with the mean of the same month and day over all years.
 
     What is left takes the mean of its calendar month, or of all days, including the values just filled.
     """
-    filled = fill_group_mean(days.repartition(*keys), [*keys, month_day_number(date)], columns, weight)
+    filled = fill_group_mean(days.repartition(*keys), [*keys, month_day_number(date)], columns, weight, fit_on)
     if fallback is None:
         return filled
     wider = {"month": [*keys, F.month(date)], "overall": keys}[fallback]
-    return fill_group_mean(filled, wider, columns, weight)
+    return fill_group_mean(filled, wider, columns, weight, fit_on)
 
 
-def add_anomaly(days: DataFrame, keys: Sequence[str], date: str, column: str) -> DataFrame:
+def add_anomaly(
+    days: DataFrame, keys: Sequence[str], date: str, column: str, fit_on: Column | bool = True
+) -> DataFrame:
     """Add a measure's ``normal`` for the day of the year, its ``anomaly`` from it and ``was_filled``.
 
     A gap takes the normal, or else the overall mean after that fill. The anomaly is 0 where it is unknown.
     """
-    normal = F.avg(column).over(Window.partitionBy(*keys, F.dayofyear(date)))
+    normal = F.avg(F.when(F.lit(fit_on), F.col(column))).over(Window.partitionBy(*keys, F.dayofyear(date)))
     with_normal = (
         days.repartition(*keys)
         .withColumns({"normal": normal, "was_filled": F.isnull(column)})
         .withColumn(column, F.coalesce(column, "normal"))
     )
-    return fill_group_mean(with_normal, keys, [column]).withColumns(
+    return fill_group_mean(with_normal, keys, [column], fit_on=fit_on).withColumns(
         {
             "anomaly": F.coalesce(F.col(column) - F.col("normal"), F.lit(0.0)),
             "was_filled": F.col("was_filled") & F.col(column).isNotNull(),

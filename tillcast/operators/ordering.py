@@ -12,7 +12,7 @@ from tillcast.operators.panel import Series, stack
 from tillcast.session import task_count
 from tillcast.sources.scratch import materialize
 
-ROWS_PER_BLOCK = 20_000
+ROWS_PER_BLOCK = 2_000
 
 
 def sort_rows(df: DataFrame, order: Sequence[str], expected_rows: int) -> DataFrame:

@@ -18,8 +18,8 @@ from tillcast.sources.scratch import pin
 
 CELLS_PER_PASS = 65_536
 
-# Even halving a cell would single out a double in this many passes.
-MAX_PASSES = 110
+# Finite values are told apart long before this; only infinite ones never are.
+MAX_PASSES = 64
 
 
 def melt(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -53,8 +53,12 @@ def exact_quantiles(
     hold a wanted rank into ``cells`` finer ones, until each holds a single value. Two passes settle millions of
     distinct values and three settle billions; only cell counts are shuffled. The grouping columns must not be
     null, and ``values`` should be cheap to scan again.
+
+    A cell is a row with its values' ``low`` and ``high``, their weight ``size``, the weight ``below`` them and the
+    weight ``n`` of the whole group.
     """
     value, low, high = F.col("value"), F.col("low"), F.col("high")
+    values = values.select(*by, "value", "weight")
     coarse = _count_cells(values, by, _leading_bits(value))
     totals = {"n": F.sum("size").over(Window.partitionBy(*by)), "below": F.lit(0).cast("long")}
     wanted = pin(_keep_wanted(coarse.withColumns(totals), by, probabilities.values()))
@@ -64,7 +68,7 @@ def exact_quantiles(
         unsettled = wanted.where(low < high)
         if unsettled.isEmpty():
             return wanted.groupBy(*by).agg(*(_interpolate(p).alias(name) for name, p in probabilities.items()))
-        inside = with_summary(values.select(*by, "value", "weight"), unsettled, by).where(value.between(low, high))
+        inside = with_summary(values, unsettled, by, provided=value.between(low, high)).where(low.isNotNull())
         divided = _keep_wanted(_count_cells(inside, [*by, "n", "below"], finer), by, probabilities.values())
         wanted = pin(divided.unionByName(wanted.where(low == high)))
     raise DataCheckError("Quantiles need finite values")

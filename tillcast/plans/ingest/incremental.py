@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
-from itertools import pairwise
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.calendar import utc_midnight
 from tillcast.operators.checks import check_unique
 from tillcast.operators.ordering import top_k
 from tillcast.operators.panel import to_panel
@@ -61,17 +59,29 @@ def panel_incremental_merge(
 ) -> DataFrame:
     """Maintain the stored daily panel from loads of bookings, cut by the UTC day on which they were received.
 
-    A run that stopped carries on with the first load that the table does not yet hold.
+    A load is named after the instant up to which it reaches, and the next one starts there. So a run that stopped
+    carries on, and a later run adds exactly the bookings that have been received since, whatever its cutoffs.
     """
-    turnover = Inputs(spark, data_dir).table("turnover")
+    turnover, received = Inputs(spark, data_dir).table("turnover"), F.col("received_at")
     panel = stored_panel(Outputs(spark, output_dir))
-    for since, until in pairwise([None, *cutoffs, None]):
-        load = turnover.where(F.col("received_at") >= utc_midnight(since)) if since else turnover
-        load = load.where(F.col("received_at") < utc_midnight(until)) if until else load
-        merge_bookings(panel, f"received {since or 'first'} to {until or 'last'}", load)
+    since = max(map(datetime.fromisoformat, panel.applied_loads()), default=None)
+    for until in _load_ends(turnover, cutoffs):
+        if since is None or since < until:
+            unmerged = turnover if since is None else turnover.where(received >= since)
+            merge_bookings(panel, until.isoformat(), unmerged.where(received < until))
+            since = until
     return panel.read()
 
 
+def _load_ends(turnover: DataFrame, cutoffs: Sequence[date]) -> list[datetime]:
+    """The cutoffs that the bookings have passed, and then the instant just after the newest booking."""
+    (newest,) = turnover.agg(F.unix_micros(F.max("received_at"))).first()
+    if newest is None:
+        return []
+    end = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=newest + 1)
+    return sorted({end, *(min(datetime.combine(day, time(), UTC), end) for day in cutoffs)})
+
+
 def _upsert_readings(stored: DataFrame, readings: DataFrame) -> DataFrame:
     incoming = readings.select(*READING_KEY, F.struct(*WEATHER).alias("reading"))
     is_new = F.col("reading").isNotNull()

@@ -50,9 +50,12 @@ def task_count(spark: SparkSession, rows: int, min_rows: int = MIN_ROWS_PER_TASK
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent Spark actions side by side and return their results in the order given."""
-    with ThreadPoolExecutor(at_once) as pool:
+    pool = ThreadPoolExecutor(at_once)
+    try:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def ship_with_tasks(function: T) -> T:

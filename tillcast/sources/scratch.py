@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,7 @@ def pin(summary: DataFrame) -> DataFrame:
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A literal table of a few rows, such as coefficients, that is read without Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    records = [dict(zip(struct.names, map(_with_time_zone, row), strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
@@ -70,3 +71,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _with_time_zone(value: object) -> object:
+    """Spark collects instants in the machine's local time, but Arrow would take them for UTC."""
+    return value.astimezone() if isinstance(value, datetime) else value

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import utc_date
 from tillcast.models.ensemble import forecast_with
+from tillcast.operators.enrich import flag_events
 from tillcast.operators.ordering import top_k
 from tillcast.plans.forecasts.baseline import WeatherBaseline, baseline_rows
 from tillcast.plans.ingest.staging import is_ok, parse_turnover_files, rejected_lines
@@ -14,7 +15,7 @@ from tillcast.plans.inputs import WEATHER, Inputs
 from tillcast.sources import files
 from tillcast.sources.merge_table import MergeTable, by_hash, by_month
 from tillcast.sources.outputs import Outputs
-from tillcast.sources.scratch import cached
+from tillcast.sources.scratch import cached, materialize
 from tillcast.sources.tables import column_names, stream_table
 from tillcast.streaming.sinks import append_load, append_to_table, for_each_load, read_loads
 
@@ -45,16 +46,16 @@ def stream_file_restage(
     current = MergeTable(spark, outputs.path("current_files"), FILE_SCHEMA, by_hash(FILE_NAME, buckets=8))
 
     def restage(load: str, arrived: DataFrame) -> None:
-        known, offered = current.read(), arrived.select(current.schema.names)
-        latest = top_k(known.union(offered), [F.desc("received_at"), F.desc("file_id")], 1, by=FILE_NAME)
-        with cached(latest) as winners, cached(parse_turnover_files(arrived)) as parsed:
-            append_load(outputs, "quarantine/restaged_lines", load, rejected_lines(parsed).hint("rebalance"))
+        known = current.read()
+        with cached(_latest_files(known.union(arrived.select(known.columns)))) as winners:
             replaced, new = known.join(winners, "file_id", "left_anti"), winners.join(known, "file_id", "left_anti")
-            touched = lines.partitions_of(replaced.union(new.select(replaced.columns)))
+            touched = lines.partitions_of(replaced.union(new))
             kept = lines.read(touched).join(replaced, "file_id", "left_anti")
-            added = parsed.where(is_ok()).join(new, "file_id", "left_semi")
-            # The lines go first: if the run stops in between, the old winners are still there to repeat from.
-            lines.replace(load, touched, kept.union(added.select(kept.columns)))
+            parsed = materialize(parse_turnover_files(flag_events(arrived, new, ["file_id"], "is_new")))
+            added = parsed.where(is_ok() & (F.col("is_new") == 1)).select(kept.columns)
+            append_load(outputs, "quarantine/restaged_lines", load, rejected_lines(parsed))
+            # The winners go last: if the run stops before, the old ones are still there to repeat the batch from.
+            lines.replace(load, touched, kept.union(added))
             current.replace(load, (), winners)
 
     for_each_load(outputs, "restaged_lines", stream_table(spark, data_dir, "turnover_files", files_per_batch), restage)
@@ -97,3 +98,7 @@ def stream_score_requests(
     counted = requests.withColumn("n_filled", sum(F.isnull(name).cast("int") for name in WEATHER))
     answers = forecast_with(counted, {"forecast": WeatherBaseline.load(spark, saved)})
     return append_to_table(outputs, "request_forecasts", answers.select("row_id", "forecast", "n_filled"))
+
+
+def _latest_files(versions: DataFrame) -> DataFrame:
+    return top_k(versions, [F.desc("received_at"), F.desc("file_id")], 1, by=FILE_NAME).drop("position")

@@ -61,7 +61,8 @@ def exact_quantiles(
     values = values.select(*by, "value", "weight")
     coarse = _count_cells(values, by, _leading_bits(value))
     totals = {"n": F.sum("size").over(Window.partitionBy(*by)), "below": F.lit(0).cast("long")}
-    wanted = pin(_keep_wanted(coarse.withColumns(totals), by, probabilities.values()))
+    is_wanted = _holds_any(probabilities.values())
+    wanted = pin(_line_up(coarse.withColumns(totals), by).where(is_wanted))
 
     finer = F.when(F.col("size") <= cells, value).otherwise(F.floor((value - low) / (high - low) * cells))
     for _ in range(MAX_PASSES):
@@ -69,7 +70,7 @@ def exact_quantiles(
         if unsettled.isEmpty():
             return wanted.groupBy(*by).agg(*(_interpolate(p).alias(name) for name, p in probabilities.items()))
         inside = with_summary(values, unsettled, by, provided=value.between(low, high)).where(low.isNotNull())
-        divided = _keep_wanted(_count_cells(inside, [*by, "n", "below"], finer), by, probabilities.values())
+        divided = _line_up(_count_cells(inside, [*by, "n", "below"], finer), by).where(is_wanted)
         wanted = pin(divided.unionByName(wanted.where(low == high)))
     raise DataCheckError("Quantiles need finite values")
 
@@ -95,12 +96,15 @@ def _count_cells(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFr
     )
 
 
-def _keep_wanted(cells: DataFrame, by: Sequence[str], probabilities: Iterable[float]) -> DataFrame:
-    """Move ``below`` from the count below the divided cell to the count below each part, and filter."""
-    parts = Window.partitionBy(*by, "below").orderBy("low")
-    placed = cells.withColumn("below", F.col("below") + F.sum("size").over(parts) - F.col("size"))
-    holds = [_holds(rounded(_position(p))) for p in probabilities for rounded in (F.floor, F.ceil)]
-    return placed.where(F.greatest(*holds)).select(*by, "n", "below", "size", "low", "high")
+def _line_up(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Move ``below`` from the weight below the cell that was divided to the weight below each of its parts."""
+    up_to_here = F.sum("size").over(Window.partitionBy(*by, "below").orderBy("low"))
+    return parts.select(*by, "n", (F.col("below") + up_to_here - F.col("size")).alias("below"), "size", "low", "high")
+
+
+def _holds_any(probabilities: Iterable[float]) -> Column:
+    positions = [_position(probability) for probability in probabilities]
+    return F.greatest(*(_holds(rounded(position)) for position in positions for rounded in (F.floor, F.ceil)))
 
 
 def _position(probability: float) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.sources import files
-from tillcast.sources.scratch import cached, small_table
+from tillcast.sources.scratch import materialize, small_table
 
 PARTITION = "part"
 
@@ -72,12 +72,11 @@ class MergeTable:
         manifest = self._manifest()
         if load in manifest.loads:
             return
-        if not manifest.folders:
-            self.replace(load, (), combine(self.read(), changes))
-            return
-        with cached(changes):
+        touched = set()
+        if manifest.folders:
+            changes = materialize(changes)
             touched = self.partitions_of(changes)
-            self.replace(load, touched, combine(self.read(touched), changes))
+        self.replace(load, touched, combine(self.read(touched), changes))
 
     def replace(self, load: str, partitions: Collection[str], rows: DataFrame) -> None:
         """Apply a load once: ``rows`` replace the given partitions, and any others that they belong to, whole."""

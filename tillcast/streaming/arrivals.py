@@ -15,7 +15,7 @@ from tillcast.plans.inputs import WEATHER, Inputs
 from tillcast.sources import files
 from tillcast.sources.merge_table import MergeTable, by_hash, by_month
 from tillcast.sources.outputs import Outputs
-from tillcast.sources.scratch import cached, materialize
+from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import column_names, stream_table
 from tillcast.streaming.sinks import append_load, append_to_table, for_each_load, read_loads
 
@@ -47,16 +47,17 @@ def stream_file_restage(
 
     def restage(load: str, arrived: DataFrame) -> None:
         known = current.read()
-        with cached(_latest_files(known.union(arrived.select(known.columns)))) as winners:
-            replaced, new = known.join(winners, "file_id", "left_anti"), winners.join(known, "file_id", "left_anti")
-            touched = lines.partitions_of(replaced.union(new))
-            kept = lines.read(touched).join(replaced, "file_id", "left_anti")
-            parsed = materialize(parse_turnover_files(flag_events(arrived, new, ["file_id"], "is_new")))
-            added = parsed.where(is_ok() & (F.col("is_new") == 1)).select(kept.columns)
-            append_load(outputs, "quarantine/restaged_lines", load, rejected_lines(parsed))
-            # The winners go last: if the run stops before, the old ones are still there to repeat the batch from.
-            lines.replace(load, touched, kept.union(added))
-            current.replace(load, (), winners)
+        winners = materialize(_latest_files(known.union(arrived.select(known.columns))))
+        replaced, new = known.join(winners, "file_id", "left_anti"), winners.join(known, "file_id", "left_anti")
+        parsed = materialize(parse_turnover_files(flag_events(arrived, new, ["file_id"], "is_new")))
+        append_load(outputs, "quarantine/restaged_lines", load, rejected_lines(parsed))
+
+        touched = lines.partitions_of(replaced.union(new))
+        kept = lines.read(touched).join(replaced, "file_id", "left_anti")
+        added = parsed.where(is_ok() & (F.col("is_new") == 1)).select(kept.columns)
+        lines.replace(load, touched, kept.union(added))
+        # The winners go last: if the run stops before, the old ones are still there to repeat the batch from.
+        current.replace(load, (), winners)
 
     for_each_load(outputs, "restaged_lines", stream_table(spark, data_dir, "turnover_files", files_per_batch), restage)
     return lines.read().drop("received_at")

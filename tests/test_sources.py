@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillcast.errors import DataCheckError, MissingInputError, TillcastError
 from tillcast.sources import files, scratch, tables
 from tillcast.sources.csv_text import csv_lines, field
-from tillcast.sources.merge_table import MergeTable, by_month
+from tillcast.sources.merge_table import MergeTable, by_month, read_merged
 from tillcast.sources.outputs import Outputs
 from tillcast.sources.scratch import small_table
 
@@ -126,3 +126,8 @@ class TestMergeTable:
     def test_a_partition_can_be_emptied(self, table):
         table.replace("second", ["201801"], table.read([]))
         assert dict(table.read().collect()) == {FEBRUARY: 2}
+
+    def test_a_reader_needs_only_the_path(self, spark, table):
+        assert dict(read_merged(spark, table.path).collect()) == {JANUARY: 1, FEBRUARY: 2}
+        with pytest.raises(MissingInputError, match="no manifest"):
+            read_merged(spark, f"{table.path}/elsewhere")

@@ -39,6 +39,7 @@ def pair_moments(df: DataFrame, columns: Sequence[str], group: Column | None = N
         {f"offset_{side}": F.col(f"mean_{side}") - F.min(f"mean_{side}").over(pair) for side in "ij"}
     )
 
+    # The tasks' means are measured from the lowest of them, so that a constant column adds exact zeros.
     def moved(side: str) -> Column:
         return F.sum(F.col("n") * F.col(f"offset_{side}"))
 
@@ -71,6 +72,7 @@ class _Sums:
         self.origin = np.where(np.isnan(self.origin), first_values, self.origin)
         moved = rows - self.origin
         if present.all():
+            # Without nulls all partners are alike, and one column of them is broadcast.
             partners = np.ones((len(rows), 1))
         else:
             partners, moved = present.astype(float), np.where(present, moved, 0.0)

@@ -10,6 +10,7 @@ from tillcast.operators import evaluate
 from tillcast.operators.distribution import grid_counts
 from tillcast.operators.ordering import add_position, rank_within
 from tillcast.operators.profile import describe
+from tillcast.plans.forecasts.submission import AMOUNT
 from tillcast.plans.inputs import SHOP_SERIES, Inputs
 from tillcast.sources.outputs import Outputs
 from tillcast.sources.scratch import materialize, pin
@@ -87,16 +88,17 @@ def export_submissions(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     lines = _floored(inputs).select(
-        F.url_encode("model").alias("model"), F.col("row_id").alias("id"), F.col("predicted").alias("umsatz")
+        F.url_encode("model").alias("model"), F.col("row_id").alias("id"), F.col("predicted").alias(AMOUNT)
     )
     outputs.write_csv("submissions", lines.orderBy("model", "id"), partition_by="model")
 
-    written = read_csv(spark, outputs.path("submissions"), "id bigint, umsatz double, model string")
+    written = read_csv(spark, outputs.path("submissions"), f"id bigint, {AMOUNT} double, model string")
     booked = inputs.bookings().select("row_id").distinct()
+    # An empty name comes back from its folder as null.
     model = F.url_decode(F.coalesce("model", F.lit("")))
     values = materialize(
         written.join(booked, F.col("id") == F.col("row_id"), "left")
-        .groupBy(model.alias("model"), F.col("umsatz").alias("value"))
+        .groupBy(model.alias("model"), F.col(AMOUNT).alias("value"))
         .agg(F.count("*").alias("weight"), F.count_if(F.isnull("row_id")).alias("n_unknown"))
     )
     counts = values.groupBy("model").agg(

@@ -16,10 +16,12 @@ T = TypeVar("T")
 MIN_ROWS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 4_000_000
 
+# Settings that can only be made at the start. Recording where each column expression was written, which the second
+# one turns off, takes longer than running a wide plan on a small table.
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 # No result depends on these settings, only speed.
 RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Split every skewed join, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -31,15 +33,17 @@ RECOMMENDED_SETTINGS = {
     # Spread small inputs and shuffles over all cores.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Recording where each column expression was written doubles the time it takes to build wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; without ``master``, the one given to ``spark-submit`` holds."""
-    builder = SparkSession.builder.appName("tillcast").config(map=RECOMMENDED_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with the recommended settings, except where ``settings`` or ``spark-submit`` say otherwise."""
+    builder = SparkSession.builder.appName("tillcast").config(map=STARTUP_SETTINGS | dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def task_count(spark: SparkSession, rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:

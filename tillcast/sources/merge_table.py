@@ -13,10 +13,11 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tillcast.errors import MissingInputError
 from tillcast.sources import files
 from tillcast.sources.scratch import materialize, small_table
+from tillcast.sources.tables import column_names
 
 PARTITION = "part"
 
@@ -31,13 +32,33 @@ def by_hash(keys: Collection[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
 
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table at ``path``, for readers who know nothing else about it."""
+    manifest = _Manifest.latest(spark, path)
+    if not manifest.version:
+        raise MissingInputError(f"Cannot find a merged table: {path} has no manifest")
+    return manifest.read(spark, path, manifest.schema, manifest.folders)
+
+
 @dataclass(frozen=True)
 class _Manifest:
+    """One version of a table. ``folders`` maps each partition to the folder under ``data`` that holds it."""
+
     version: int = 0
+    schema: str = ""
     loads: list[str] = field(default_factory=list)
     folders: dict[str, str] = field(default_factory=dict)
     last_touched: list[str] = field(default_factory=list)
 
+    @classmethod
+    def latest(cls, spark: SparkSession, path: str) -> _Manifest:
+        names = files.list_names(spark, f"{path}/manifests")
+        return cls(**files.read_json(spark, f"{path}/manifests/{names[-1]}")) if names else cls()
+
+    def read(self, spark: SparkSession, path: str, schema: str, partitions: Collection[str]) -> DataFrame:
+        paths = [f"{path}/data/{self.folders[key]}/{PARTITION}={key}" for key in partitions if key in self.folders]
+        return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
+
 
 class MergeTable:
     """A table at ``path`` whose ``partition`` expression has a bounded number of integer values."""
@@ -45,7 +66,8 @@ class MergeTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column) -> None:
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema)
+        self.schema = schema
+        self.columns = column_names(schema)
         self.partition = partition
 
     def applied_loads(self) -> list[str]:
@@ -54,14 +76,8 @@ class MergeTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of some partitions."""
-        paths = [
-            f"{self.path}/data/{folder}/{PARTITION}={partition}"
-            for partition, folder in self._manifest().folders.items()
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        manifest = self._manifest()
+        return manifest.read(self.spark, self.path, self.schema, manifest.folders if partitions is None else partitions)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which some rows belong."""
@@ -86,11 +102,12 @@ class MergeTable:
         version = manifest.version + 1
         folder = f"{version:08d}-{uuid.uuid4().hex}"
         target = f"{self.path}/data/{folder}"
-        placed = rows.select(*self.schema.names, self.partition.alias(PARTITION))
+        placed = rows.select(*self.columns, self.partition.alias(PARTITION))
         placed.hint("rebalance", PARTITION).write.parquet(target, partitionBy=PARTITION)
         written = {name.removeprefix(f"{PARTITION}="): folder for name in files.list_names(self.spark, target)}
         kept = {key: old for key, old in manifest.folders.items() if key not in partitions}
-        updated = _Manifest(version, [*manifest.loads, load], kept | written, sorted({*partitions, *written}))
+        touched = sorted({*partitions, *written})
+        updated = _Manifest(version, self.schema, [*manifest.loads, load], kept | written, touched)
         files.publish_json(self.spark, f"{self.path}/manifests/{version:08d}.json", asdict(updated))
 
     def follow(self, source: MergeTable, derive: Callable[[DataFrame], DataFrame]) -> None:
@@ -109,7 +126,4 @@ class MergeTable:
         ]
 
     def _manifest(self) -> _Manifest:
-        names = files.list_names(self.spark, f"{self.path}/manifests")
-        if not names:
-            return _Manifest()
-        return _Manifest(**files.read_json(self.spark, f"{self.path}/manifests/{names[-1]}"))
+        return _Manifest.latest(self.spark, self.path)

@@ -6,9 +6,10 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.numeric import null_counts
 from tillcast.session import run_together
 from tillcast.sources import files
 from tillcast.sources.scratch import scratch_folder, small_table
@@ -81,8 +82,3 @@ class Outputs:
     def report_all(self, reports: Mapping[str, DataFrame]) -> None:
         """Write several reports side by side."""
         run_together(self.spark, (partial(self.report, name, df) for name, df in reports.items()))
-
-
-def null_counts(columns: Iterable[str]) -> list[Column]:
-    """Aggregates that count the nulls of each column, under the column's name."""
-    return [F.count_if(F.isnull(name)).alias(name) for name in columns]

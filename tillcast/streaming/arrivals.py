@@ -9,6 +9,7 @@ from tillcast.functions.calendar import utc_date
 from tillcast.models.ensemble import forecast_with
 from tillcast.operators.enrich import flag_events
 from tillcast.operators.ordering import top_k
+from tillcast.periods import Period
 from tillcast.plans.forecasts.baseline import WeatherBaseline, baseline_rows
 from tillcast.plans.ingest.staging import is_ok, parse_turnover_files, rejected_lines
 from tillcast.plans.inputs import WEATHER, Inputs
@@ -73,7 +74,10 @@ def stream_enrich_turnover(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
 
     def enrich(load: str, bookings: DataFrame) -> None:
-        enriched = inputs.with_holidays(inputs.with_conditions(bookings.where(F.col("revenue").isNotNull())))
+        # Stating the batch's own dates drops no booking, but spares Spark from reading the weather of all other days.
+        days = Period(*bookings.agg(F.min("sale_date"), F.max("sale_date")).first())
+        takings = bookings.where(F.col("revenue").isNotNull() & days.contains())
+        enriched = inputs.with_holidays(inputs.with_conditions(takings))
         enriched = enriched.withColumn("day_of_week", F.weekday("sale_date"))
         append_load(outputs, "enriched_turnover", load, enriched.select(column_names(ENRICHED_SCHEMA)))
         append_load(outputs, "quarantine/null_revenue_stream", load, bookings.where(F.isnull("revenue")))

@@ -106,7 +106,7 @@ def stream_forecast_errors(
 
     def update(load: str, rows: DataFrame) -> None:
         matched = forecasts.join(actuals(rows), "row_id").withColumn("month_start", F.trunc("sale_date", "month"))
-        pairs.merge(load, matched.select(pairs.schema.names), _add_new_pairs)
+        pairs.merge(load, matched.select(pairs.columns), _add_new_pairs)
         scores.follow(pairs, lambda scored: errors_by(scored, ["model", "product_group", "month_start"]))
 
     for_each_load(outputs, "monthly_errors", stream_table(spark, data_dir, "turnover", files_per_batch), update)

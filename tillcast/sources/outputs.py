@@ -17,6 +17,9 @@ from tillcast.sources.tables import column_names
 
 log = logging.getLogger(__name__)
 
+# The ``_SUCCESS`` file tells a finished table from a half-written one, and some clusters turn it off by default.
+MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class Outputs:
     """Named results under one folder. Writing a name again replaces what it held.
@@ -34,7 +37,7 @@ class Outputs:
 
     def store(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table and return a scan of it."""
-        df.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        df.write.option(MARK_FINISHED, True).parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         log.info("Wrote table %s", self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(df.columns)
 

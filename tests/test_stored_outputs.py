@@ -169,7 +169,7 @@ class TestCsvImport:
         for name, text in self.EXPORTS.items():
             (tmp_path / f"{name}.csv").write_bytes(text.encode())
         counts = frame(csv_import.import_csv_exports(spark, str(tmp_path), tmp_path / "raw", shop_id=7))
-        assert list(counts.n_rows) == [2, 1, 1, 0, 1, 1, 0] and list(counts.n_rejected) == [1, 0, 0, 0, 0, 0, 0]
+        assert list(counts.n_imported) == [2, 1, 1, 0, 1, 1, 0] and list(counts.n_rejected) == [1, 0, 0, 0, 0, 0, 0]
         table = master.build_master_table(spark, str(tmp_path / "raw")).orderBy("sale_date")
         assert table.select("shop_id", "revenue", "weather_code", "is_festival", "holiday_name").collect() == [
             (7, 10.5, 61, 0, "New Year, first day"),
@@ -177,6 +177,12 @@ class TestCsvImport:
             (7, None, None, 0, None),
         ]
 
+    def test_a_table_without_an_export_keeps_its_rows(self, spark, tmp_path):
+        raw = write_tables(tmp_path / "raw", festival_days=[(1, DAY, 1)])
+        (tmp_path / "turnover.csv").write_text(self.EXPORTS["turnover"])
+        csv_import.import_csv_exports(spark, str(tmp_path), raw)
+        assert len(pd.read_parquet(f"{raw}/festival_days.parquet")) == 1
+
     def test_an_absent_export_or_column_is_named(self, spark, tmp_path):
         with pytest.raises(MissingInputError, match="turnover export"):
             csv_import.import_csv_exports(spark, str(tmp_path), tmp_path / "raw")

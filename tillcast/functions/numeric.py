@@ -15,6 +15,9 @@ COMPARISON_DECIMALS = 6
 # Rankings of averages, which are far less noisy than their terms, go by this finer one.
 RANKING_DECIMALS = 9
 
+# A constant column whose gaps were filled with its mean may vary by this share, and still counts as constant.
+ROUNDING_NOISE = 1e-13
+
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 

@@ -9,13 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import DataCheckError
+from tillcast.functions.numeric import ROUNDING_NOISE
 from tillcast.operators.quantiles import melt
 
 MAX_LEVELS = 10_000
 
-# A constant column whose gaps were filled with its mean may vary by this share, which must not be scaled up.
-ROUNDING_NOISE = 1e-13
-
 
 def fit_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list]:
     """The distinct non-null values of columns of one type, ascending. Too many to encode are an error."""

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.numeric import ROUNDING_NOISE
 from tillcast.session import ship_with_tasks
 
 PARTIAL_SCHEMA = (
@@ -22,7 +23,7 @@ PARTIAL_SCHEMA = (
 MAX_OPEN_GROUPS = 2_000
 
 # A scatter below this share of the squares it was computed from is rounding noise of a constant column.
-NOISE = 1e-12
+SUMMING_NOISE = 1e-12
 
 
 def pair_moments(df: DataFrame, columns: Sequence[str], group: Column | None = None) -> DataFrame:
@@ -49,7 +50,9 @@ def pair_moments(df: DataFrame, columns: Sequence[str], group: Column | None = N
 
     def own_scatter(side: str) -> Column:
         merged = scatter(f"scatter_{side}", side, side)
-        return F.when(merged > F.sum(f"squares_{side}") * NOISE, merged).otherwise(0.0)
+        from_summing = F.sum(f"squares_{side}") * SUMMING_NOISE
+        from_values = F.sum("n") * (F.min(f"mean_{side}") * ROUNDING_NOISE) ** 2
+        return F.when(merged > from_summing + from_values, merged).otherwise(0.0)
 
     return partials.groupBy("group", "i", "j").agg(
         F.sum("n").alias("n"),

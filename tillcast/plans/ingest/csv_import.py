@@ -55,21 +55,25 @@ def import_csv_exports(
 ) -> DataFrame:
     """Turn CSV exports named ``<table>.csv`` into raw tables, so that ``output_dir`` can be the input of other jobs.
 
-    Only ``turnover.csv`` must exist; any other table is left empty without its export. Exports that name no town or
-    shop get the given ones. Rows that lack a required value go to ``quarantine/<table>`` as they were read.
+    Only ``turnover.csv`` must exist; a table without an export stays as it is, or starts empty. Exports that name no
+    town or shop get the given ones. Rows that lack a required value go to ``quarantine/<table>`` as they were read.
     """
     files.require(spark, f"{data_dir}/turnover.csv", "the turnover export")
     outputs, place = Outputs(spark, output_dir), {"town_id": F.lit(town_id), "shop_id": F.lit(shop_id)}
     counts = run_together(spark, (partial(_import, outputs, data_dir, name, place) for name in EXPORT_HEADERS))
-    return small_table(spark, counts, "table_name string, n_rows bigint, n_rejected bigint")
+    return small_table(spark, counts, "table_name string, n_imported bigint, n_rejected bigint")
 
 
 def _import(outputs: Outputs, data_dir: str, name: str, place: dict[str, Column]) -> tuple[str, int, int]:
     spark, path, columns = outputs.spark, f"{data_dir}/{name}.csv", column_names(SCHEMAS[name])
-    is_exported = files.exists(spark, path)
-    raw = spark.read.csv(path, header=True, escape='"') if is_exported else small_table(spark, [], SCHEMAS[name])
+    if not files.exists(spark, path):
+        small_table(spark, [], SCHEMAS[name]).write.parquet(outputs.path(f"{name}.parquet"), mode="ignore")
+        return name, 0, 0
+
+    raw = spark.read.csv(path, header=True, escape='"')
     named = raw.withColumnsRenamed({header: column for column, header in EXPORT_HEADERS[name].items()})
-    defaults = place | {"row_id": F.xxhash64("as_read"), "received_at": F.current_timestamp(), "is_event": F.lit(1)}
+    row_id = F.xxhash64("as_read", *place.values())
+    defaults = place | {"row_id": row_id, "received_at": F.current_timestamp(), "is_event": F.lit(1)}
     completed = ensure_columns(named.withColumn("as_read", F.to_json(F.struct("*"))), defaults)
     if absent := [column for column in REQUIRED[name] if column not in completed.columns]:
         raise DataCheckError(f"{path} has no column for {absent}")

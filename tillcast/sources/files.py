@@ -23,6 +23,12 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"Cannot find {what}: {path} does not exist")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme spelled out, so that readers other than Spark look in the same file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without the hidden ones that Spark skips too; none if it is absent."""
     system, location = _locate(spark, folder)

@@ -39,7 +39,8 @@ class Outputs:
         """Write a Parquet table and return a scan of it."""
         df.write.option(MARK_FINISHED, True).parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         log.info("Wrote table %s", self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(df.columns)
+        stored = self.spark.read.schema(df.schema).parquet(self.path(name))
+        return stored.select(df.columns) if partition_by else stored
 
     def store_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several tables side by side."""

@@ -1,8 +1,9 @@
 """A small causal self-attention language model in NumPy, cheap enough to train on a whole corpus.
 
-Tokens and their places in a window are embedded, one head of masked attention adds what the earlier tokens say, and
-a two-level softmax predicts the next token: first its group, then its slot in the group. Common tokens have a slot of
-their own; rare ones share slots and divide their probability by their counts, so all probabilities sum to one.
+Tokens are embedded, and one head of masked attention, with a learned bias for each pair of places in a window, adds
+what the earlier tokens say. A two-level softmax then predicts the next token: first its group, then its slot in the
+group. Common tokens have a slot of their own; rare ones share slots and divide their probability by their counts, so
+all probabilities sum to one.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ from tillcast.llm.words import sums_between
 # One slot in this many is shared by rare tokens.
 SHARED_SLOT_RATIO = 16
 
-# Logits are kept within this distance of 0, where their exponentials neither overflow nor vanish in 32 bits.
-LOGIT_LIMIT = 40.0
+# Logits are in bits, since powers of two are the cheapest, and kept this near 0 so that 32 bits can hold those powers.
+LOGIT_LIMIT = 60.0
+NATS_PER_BIT = math.log(2)
 
-TOKENS_PER_BATCH = 4096
+TOKENS_PER_BATCH = 3584
 ADAM_DECAYS = (0.9, 0.99)
+PROJECTIONS = ("query", "value")
 
 
 @dataclass(frozen=True)
@@ -50,9 +53,8 @@ class Architecture:
         square = (self.width, self.width)
         return {
             "token": (self.slots, self.width),
-            "place": (self.window, self.width),
+            "place": (self.window, self.window),
             "query": square,
-            "key": square,
             "value": square,
             "group": (self.groups, self.width),
             "slot": (self.groups, self.slots_per_group, self.width),
@@ -92,16 +94,19 @@ class AttentionModel:
         size = sum(map(math.prod, architecture.shapes.values()))
         parameters = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
         named = architecture.views(parameters)
+        # Attention starts on the token before, and halves with every step away from it.
+        places = np.arange(architecture.window)
+        named["place"][:] = -np.abs(places[:, None] - 1 - places)
         by_group = np.maximum(masses, 1e-6).reshape(architecture.groups, -1)
         named["group"][:], named["slot"][:] = 0, 0
-        named["group"][:, -1] = np.log(by_group.sum(axis=1) / by_group.sum())
-        named["slot"][:, :, -1] = np.log(by_group / by_group.sum(axis=1, keepdims=True))
+        named["group"][:, -1] = np.log2(by_group.sum(axis=1) / by_group.sum())
+        named["slot"][:, :, -1] = np.log2(by_group / by_group.sum(axis=1, keepdims=True))
         return cls(architecture, slot_of.astype(np.int32), np.log(smoothed / masses[slot_of]), parameters)
 
     def trained_on(self, ids: np.ndarray, rate: float) -> AttentionModel:
         """The model after one pass of Adam over texts in a row. Every token is a target exactly once."""
         window = self.architecture.window
-        stream = self.slot_of[np.concatenate([[self.end_id], ids, np.full(-len(ids) % window, self.end_id)])]
+        stream = self._slots(ids, padding=-len(ids) % window)
         inputs, targets = stream[:-1].reshape(-1, window), stream[1:].reshape(-1, window)
         is_real = (np.arange(targets.size) < len(ids)).reshape(-1, window)
 
@@ -129,15 +134,18 @@ class AttentionModel:
         starts = np.repeat(offsets[:-1], per_text) + number * (window - overlap)
         scored_from, scored_to = np.where(number > 0, overlap, 0), np.repeat(offsets[1:], per_text) - starts
 
-        stream = self.slot_of[np.concatenate([[self.end_id], ids, np.full(window, self.end_id)])]
-        spans = np.lib.stride_tricks.sliding_window_view(stream, window + 1)
+        spans = np.lib.stride_tricks.sliding_window_view(self._slots(ids, padding=window), window + 1)
         named, places, sums = self.architecture.views(self.parameters), np.arange(window), np.empty(len(starts))
         for batch in np.array_split(np.arange(len(starts)), math.ceil(len(starts) * window / TOKENS_PER_BATCH)):
             tokens = spans[starts[batch]]
             scored = (places >= scored_from[batch, None]) & (places < scored_to[batch, None])
             logs = Pass(named, tokens[:, :-1], tokens[:, 1:]).log_probabilities()
             sums[batch] = (logs * scored) @ np.ones(window)
-        return (sums_between(sums, first_window) + sums_between(self.log_share[ids], offsets)) / math.log(10)
+        return (sums_between(sums, first_window) + sums_between(self.log_share.take(ids), offsets)) / math.log(10)
+
+    def _slots(self, ids: np.ndarray, padding: int) -> np.ndarray:
+        """The slots of the ids, between one end before them and ``padding`` ends after them."""
+        return np.pad(self.slot_of.take(ids), (1, padding), constant_values=self.slot_of[self.end_id])
 
 
 class Pass:
@@ -147,14 +155,13 @@ class Pass:
         self.weights, self.inputs = weights, inputs
         count, window = inputs.shape
         embedded = weights["token"].take(inputs, axis=0)
-        embedded += weights["place"]
         self.embedded = embedded.reshape(count * window, -1)
-        self.query, self.key, self.value = (
-            (self.embedded @ weights[name]).reshape(embedded.shape) for name in ("query", "key", "value")
-        )
+        # With one head, a projection of the keys could be folded into that of the queries, so there is none.
+        self.key = embedded
+        self.query, self.value = ((self.embedded @ weights[name]).reshape(embedded.shape) for name in PROJECTIONS)
 
-        self.attention = _bounded_exp(self.query @ self.key.transpose(0, 2, 1))
-        self.attention *= np.tri(window, dtype=embedded.dtype)
+        self.attention = _odds(self.query @ self.key.transpose(0, 2, 1))
+        self.attention *= np.tril(np.exp2(weights["place"]))
         self.attention /= _row_sums(self.attention)
         hidden = (self.attention @ self.value).reshape(self.embedded.shape)
         hidden += self.embedded
@@ -200,16 +207,14 @@ class Pass:
         d_scores = d_context @ self.value.transpose(0, 2, 1)
         d_scores -= _row_sums(d_scores * self.attention)
         d_scores *= self.attention
-        d_projected = {
-            "query": d_scores @ self.key,
-            "key": d_scores.transpose(0, 2, 1) @ self.query,
-            "value": self.attention.transpose(0, 2, 1) @ d_context,
-        }
-        for name, d_values in d_projected.items():
+        d_scores *= NATS_PER_BIT
+        d_projected = (d_scores @ self.key, self.attention.transpose(0, 2, 1) @ d_context)
+        d_embedded += (d_scores.transpose(0, 2, 1) @ self.query).reshape(tokens, width)
+        for name, d_values in zip(PROJECTIONS, d_projected):
             np.matmul(self.embedded.T, d_values.reshape(tokens, width), out=gradient[name])
-            d_embedded += d_values.reshape(tokens, width) @ weights[name].T
+            d_embedded += d_values.reshape(tokens, width) @ np.ascontiguousarray(weights[name].T)
 
-        gradient["place"][:] = d_embedded.reshape(self.value.shape).sum(axis=0)
+        gradient["place"][:] = d_scores.sum(axis=0)
         cells = np.arange(gradient["token"].size).reshape(-1, width).take(self.inputs, axis=0)
         gradient["token"][:] = 0
         np.add.at(gradient["token"].reshape(-1), cells.ravel(), d_embedded.ravel())
@@ -219,21 +224,21 @@ class _Softmax:
     """A choice among the rows for each column of logits, and the row that was right."""
 
     def __init__(self, logits: np.ndarray, right: np.ndarray) -> None:
-        self.odds = _bounded_exp(logits)
-        self.totals = self.odds.sum(axis=0)
+        self.odds = _odds(logits)
+        self.totals = np.ones(len(logits), logits.dtype) @ self.odds
         self.right = right * len(right) + np.arange(len(right))
 
     def log_probabilities(self) -> np.ndarray:
         return np.log(self.odds.take(self.right) / self.totals)
 
     def gradient(self, is_real: np.ndarray) -> np.ndarray:
-        self.odds *= is_real / self.totals
-        self.odds.reshape(-1)[self.right] -= is_real
+        self.odds.reshape(-1)[self.right] -= self.totals
+        self.odds *= is_real / self.totals * NATS_PER_BIT
         return self.odds
 
 
-def _bounded_exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=logits), out=logits)
+def _odds(logits: np.ndarray) -> np.ndarray:
+    return np.exp2(logits.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=logits), out=logits)
 
 
 def _row_sums(squares: np.ndarray) -> np.ndarray:

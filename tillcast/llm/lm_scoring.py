@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -81,7 +81,8 @@ def attention_scores(
         return [np.diff(offsets), shared_model.value.log10_probabilities(ids, offsets)]
 
     scored = annotate(rows, score, "n_subwords long, score double", F.col("ids"))
-    return scored.select(*KEY, "n_subwords", "score", F.pow(10, -F.col("score") / F.col("n_subwords")).alias("perplexity"))
+    perplexity = F.pow(10, -F.col("score") / F.col("n_subwords"))
+    return scored.select(*KEY, "n_subwords", "score", perplexity.alias("perplexity"))
 
 
 @dataclass(frozen=True)
@@ -121,9 +122,9 @@ def _train_round(
     start, usual_size = Shared(rows.sparkSession, model), tokens / shards
 
     def train(parts: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-        texts = (pair for part in parts for pair in zip(part["shard"].to_numpy(), stretches(*packing.unpack(part["ids"]))))
+        by_part = (zip(part["shard"].to_numpy(), stretches(*packing.unpack(part["ids"]))) for part in parts)
         change = np.zeros(len(start.value.parameters), np.int64)
-        for _, of_shard in groupby(texts, itemgetter(0)):
+        for _, of_shard in groupby(chain.from_iterable(by_part), itemgetter(0)):
             for ids in _in_portions(map(itemgetter(1), of_shard), 2 * usual_size):
                 moved = start.value.trained_on(ids, rate).parameters - start.value.parameters
                 change += np.rint(moved * (len(ids) / usual_size / QUANTUM)).astype(np.int64)

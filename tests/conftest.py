@@ -4,7 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.helpers import plan_text
 from tests.odd_tables import write_odd_tables
 from tillcast.session import get_session
 
@@ -55,3 +57,16 @@ def configure(spark):
     yield change
     for key, value in earlier.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The physical plan of every Parquet table that the test writes, in order."""
+    plans = []
+
+    def note_and_write(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        plans.append(plan_text(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans

@@ -55,6 +55,11 @@ def frame(df):
     return df.toArrow().to_pandas()
 
 
+def plan_text(df):
+    """What ``df.explain("formatted")`` prints."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def read_csv_folder(folder, **options):
     """The CSV files that Spark wrote into a folder, in name order."""
     return pd.concat([pd.read_csv(path, **options) for path in sorted(Path(folder).glob("*.csv"))], ignore_index=True)

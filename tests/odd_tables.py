@@ -35,6 +35,7 @@ def write_odd_tables(folder):
         festival_days=_festival_days(),
         turnover_files=TURNOVER_FILES,
         weather_files=WEATHER_FILES,
+        csv_exports=export_files(EXPORTS),
         holidays=HOLIDAYS,
         weather_codes=[(code, f"lokal {code}", f'kind "{code}", or so', "dry", "good") for code in range(4)],
     )
@@ -208,3 +209,32 @@ WEATHER_FILES = [
     (4, 9, "s.csv", at(date(2019, 9, 1)), _SECOND_HEADER + '2019-08-01,"4", 0.5 ,3\r\n'),
     (5, 9, "t.csv", at(date(2019, 9, 1)), None),
 ]
+
+SOUND_EXPORT = {
+    "turnover.csv": "\ufeffUmsatz,Datum,Warengruppe,id\r\n10.5,2018-01-01,1,1801011\r\n7,2018-01-01,1,1801011\r\n",
+    "forecast_requests.csv": "id,Datum,Warengruppe,Umsatz\n1808011,2018-08-01,1,5",
+    "weather_main.csv": _MAIN_HEADER + "2018-01-01,1,2.5,3,61\n",
+    "weather_second.csv": "Date,Precipitation\n2018-01-01,1\n2018-01-01,2\n",
+    "festival_days.csv": "Datum,Festwoche",
+    "holidays.csv": 'Date,Holiday Name (English),Day of Week\n01.01.2018," New Year, first day ",\n',
+}
+# Shop 2 breaks a rule in every file, shop 3 sends one file twice, and shop 4 only one with a wrong name.
+EXPORTS = {
+    1: SOUND_EXPORT.items(),
+    2: [
+        ("turnover.csv", "id,Datum,Warengruppe,Umsatz\n123456789012345678,2018-01-01,1,1e3\nx,2018-01-02,1.0,-3.5\n"),
+        ("forecast_requests.csv", "datum,Warengruppe\n2018-08-01,1\n"),
+        ("weather_main.csv", "Datum,Temperatur\n2018-01-01,4.5\n\n2018-01-01,4.5\n2018-01-01,NaN\n"),
+        ("weather_second.csv", None),
+        ("festival_days.csv", "Datum,Festwoche\n2018-02-30,1\n2018-02-28\n"),
+        ("holidays.csv", "Date,Holiday Name (English)\n2018-01-01,Wrong form\n"),
+    ],
+    3: [*SOUND_EXPORT.items(), ("holidays.csv", "Date\n")],
+    4: [("Turnover.csv", SOUND_EXPORT["turnover.csv"])],
+}
+
+
+def export_files(files_by_shop):
+    """Rows of ``csv_exports`` from each shop's pairs of file name and text. A shop lies in the town of its number."""
+    files = [(shop, name, text) for shop, pairs in files_by_shop.items() for name, text in pairs]
+    return [(number, shop, shop, name, at(date(2018, 8, 1)), text) for number, (shop, name, text) in enumerate(files)]

@@ -5,6 +5,7 @@ from datetime import date
 import pandas as pd
 import pytest
 
+from tests.helpers import read_csv_folder
 from tillcast import cli
 from tillcast.jobs import all_jobs
 from tillcast.models.trees import FULL_BUDGET, TreeBudget
@@ -35,6 +36,26 @@ def test_parameters_become_options():
     assert parse("boosted_validation --sampled").sampled
     assert parse('weighted_ensemble_forecast --weights {"ridge":1}').weights == {"ridge": 1}
     assert parse("panel_incremental_merge --cutoffs 2018-01-01").cutoffs == [date(2018, 1, 1)]
+    assert parse("weighted_ensemble_forecast --horizon 2019-01-01..2019-01-31").horizon.last == date(2019, 1, 31)
+
+
+def test_another_period_is_forecast_under_another_column_name(sample_dir, tmp_path):
+    splits = "2014-01-01..2015-12-31,2016-01-01..2016-12-31,2017-01-01..2017-01-14"
+    options = ["--input", sample_dir, "--output", str(tmp_path), "--splits", splits, "--amount", "Sales"]
+    assert cli.main(["linear_forecast_submission", *options]) == 0
+    written = read_csv_folder(tmp_path / "forecasts/linear", dtype=str)
+    assert list(written.columns) == ["shop_id", "id", "Sales"]
+    assert len(written) and written.id.str[:6].between("170101", "170114").all()
+
+
+@pytest.mark.parametrize(
+    ("validation", "complaint"),
+    [("2015-12-31..2016-12-31", "must end before the validation"), ("2016-12-31..2016-01-01", "ends before it starts")],
+)
+def test_periods_that_overlap_or_run_backwards_are_refused(capsys, validation, complaint):
+    splits = f"2014-01-01..2015-12-31,{validation},2017-01-01..2017-01-14"
+    assert cli.main(["forecast_horizon_replay", "--input", "raw", "--splits", splits]) == 1
+    assert complaint in capsys.readouterr().err
 
 
 def test_the_help_lists_every_job():

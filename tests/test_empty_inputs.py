@@ -17,6 +17,9 @@ def empty_dir(tmp_path_factory):
     [
         "panel_incremental_merge",
         "weather_upsert",
+        "merge_sales_weather",
+        "strict_export_gate",
+        "forecast_from_exports",
         "regression_feature_table",
         "tertile_effects",
         "fraction_split",

@@ -1,15 +1,17 @@
 """The jobs that fit linear models, against textbook fits on the tables that SQL gives."""
 
 import math
+import shutil
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from tests import plain_models as plain
 from tests.helpers import assert_same_rows, frame, read_csv_folder, run_sql, sql_frame
 from tillcast.errors import DataCheckError, MissingInputError
-from tillcast.periods import LABELLED, TRAINING, VALIDATION
+from tillcast.periods import LABELLED, REPLAY, TRAINING, VALIDATION
 from tillcast.plans.features.regression_sql import REGRESSION_FEATURES
 from tillcast.plans.forecasts import baseline, chain, history_models, linear
 from tillcast.plans.forecasts.history_models import FEATURES
@@ -227,3 +229,25 @@ class TestWeatherBaseline:
         model = plain.fit_standardised(rows.dropna(subset="revenue"), baseline.FEATURES)
         assert list(zip(found.row_id, found.n_filled)) == list(zip(requests.row_id, requests.n_filled))
         assert_close(found.forecast, plain.forecast(requests, baseline.FEATURES, model))
+
+
+def test_a_replay_scores_the_forecast_that_could_have_been_made_at_the_time(spark, odd_dir, tmp_path):
+    then = shutil.copytree(odd_dir, tmp_path / "then")
+    later = f"FROM turnover WHERE sale_date BETWEEN '{REPLAY.test.first}' AND '{REPLAY.test.last}'"
+    asked = f"SELECT DISTINCT 0::BIGINT AS row_id, town_id, shop_id, sale_date, product_group {later}"
+    pq.write_table(run_sql(odd_dir, asked), then / "forecast_requests.parquet")
+    known = f"FROM turnover WHERE sale_date < '{REPLAY.test.first}'"
+    pq.write_table(run_sql(odd_dir, known), then / "turnover.parquet")
+    actuals = sql_frame(
+        odd_dir,
+        "SELECT town_id, shop_id, product_group, strftime(sale_date, '%y%m%d') || product_group AS id, "
+        f"(sale_date - DATE '{REPLAY.test.first}') // 7 + 1 AS week, round(sum(revenue), 2) AS actual {later} "
+        "GROUP BY ALL",
+    )
+    pairs = frame(linear.linear_forecast_submission(spark, str(then), splits=REPLAY)).merge(actuals.dropna())
+    expected = [
+        [*key, len(rows), (rows.forecast - rows.actual).mean(), *plain.errors(rows.actual, rows.forecast)]
+        for key, rows in pairs.groupby(["product_group", "week"])
+    ]
+    assert_close(sorted(linear.forecast_horizon_replay(spark, odd_dir, tmp_path).drop("spec").collect()), expected)
+    assert list(read_csv_folder(tmp_path / "forecasts/linear").columns) == ["shop_id", "id", "Umsatz"]

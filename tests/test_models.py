@@ -111,6 +111,26 @@ class TestTrees:
         assert max(importances, key=importances.get) == "b" and importances["flat"] == 0
 
 
+def test_a_lasso_that_has_not_converged_is_an_error(planted, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_LASSO_SWEEPS", 1)
+    with pytest.raises(DataCheckError, match="duality gap"):
+        linear.lasso(linear.moments_of(planted, FEATURES, "y"), penalty=0.001)
+
+
+def test_forests_and_networks_do_not_depend_on_the_parallelism(spark, planted, configure, monkeypatch):
+    def predictions(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        configure({"spark.sql.shuffle.partitions": cores})
+        rows = planted.repartition(cores).withColumn("features", F.array("a", "b").cast("array<float>"))
+        with training_set(rows, ["id"], FEATURES, "y") as training:
+            forest = Forest(trees=60, depth=3).fit(training)
+        examples = rows.select("id", "features", F.col("y").alias("label"))
+        network = mixing.train_network(replace(TestNetwork.SPEC, max_epochs=2), examples).network
+        return frame(forest.transform(rows, "forest").select("id", "forest", network.prediction()).orderBy("id"))
+
+    np.testing.assert_allclose(predictions(2), predictions(16), rtol=1e-5, atol=1e-5)
+
+
 class TestBacktests:
     def test_no_fold_trains_on_its_own_or_later_rows(self, planted):
         seen = []
@@ -167,7 +187,6 @@ class TestNetwork:
     def test_mixed_shards_beat_a_linear_model_and_keep_the_best_weights(
         self, spark, planted, examples, tmp_path, monkeypatch
     ):
-        monkeypatch.setattr(mixing, "MIN_ROWS_PER_SHARD", 800)
         monkeypatch.setattr(mixing, "MAX_COLLECTED_SUMS", 3)
         held_out = examples.where("id >= 3000")
         trained = mixing.train_network(self.SPEC, examples.where("id < 3000"), held_out)
@@ -182,7 +201,6 @@ class TestNetwork:
         assert scored.before.equals(scored.after)
 
     def test_losing_the_cached_shards_between_epochs_changes_nothing(self, spark, examples, monkeypatch):
-        monkeypatch.setattr(mixing, "MIN_ROWS_PER_SHARD", 800)
         spec = replace(self.SPEC, max_epochs=3)
         undisturbed = mixing.train_network(spec, examples)
         # Each epoch ends with a log line.
@@ -190,6 +208,14 @@ class TestNetwork:
         disturbed = mixing.train_network(spec, examples.repartition(7))
         np.testing.assert_array_equal(disturbed.network.weights, undisturbed.network.weights)
 
+    def test_weights_are_mixed_after_a_bounded_number_of_steps(self, examples):
+        spec = replace(self.SPEC, max_epochs=2, shards=3, steps_per_mix=10)
+        shards = mixing._Shards.of(examples, spec)
+        sizes = frame(shards.examples.groupBy(F.spark_partition_id(), "_part").count())["count"]
+        assert len(sizes) == 3 * len(shards.rows_by_part) > 3 and sizes.max() < 1.2 * 10 * spec.batch_size
+        first, second = mixing.train_network(spec, examples).epochs
+        assert second.train_mse < first.train_mse
+
     def test_an_absent_network_is_named(self, spark, tmp_path):
         with pytest.raises(MissingInputError, match="saved network"):
             Network.load(spark, f"{tmp_path}/network.json")

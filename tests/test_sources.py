@@ -79,6 +79,24 @@ class TestScratch:
         pinned = scratch.pin(spark.range(rows))
         assert (pinned.count(), bool(pinned.inputFiles())) == (rows, rows > scratch.MAX_PINNED_ROWS)
 
+    def test_a_large_summary_is_computed_once(self, spark):
+        computed = spark.sparkContext.accumulator(0)
+
+        def count_rows(batches):
+            for batch in batches:
+                computed.add(len(batch))
+                yield batch
+
+        scratch.pin(spark.range(2 * scratch.MAX_PINNED_ROWS).mapInArrow(count_rows, "id long"))
+        assert computed.value == 2 * scratch.MAX_PINNED_ROWS
+
+    def test_a_scope_frees_its_own_tables_and_no_others(self, spark):
+        lasting = scratch.scratch_folder(spark)
+        with scratch.scratch_scope():
+            passing = scratch.scratch_folder(spark)
+            assert files.exists(spark, passing)
+        assert files.exists(spark, lasting) and not files.exists(spark, passing)
+
     def test_pinned_instants_do_not_move_with_the_machines_time_zone(self, spark, monkeypatch):
         with monkeypatch.context() as patch:
             patch.setenv("TZ", "Asia/Tokyo")

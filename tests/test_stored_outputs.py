@@ -1,5 +1,6 @@
 """What the batch jobs check, store and report beside the result that they return."""
 
+import shutil
 from datetime import date
 from urllib.parse import unquote, unquote_plus
 
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import as_table, assert_same_rows, frame, read_csv_folder, run_sql, sql_frame, write_tables
-from tests.odd_tables import at
+from tests.odd_tables import WEATHER_FILES, at
 from tillcast.errors import DataCheckError, MissingInputError
 from tillcast.plans.features import splits
 from tillcast.plans.ingest import csv_import, incremental, incremental_sql, master, merging, staging, validation
@@ -91,9 +92,29 @@ def test_all_bookings_are_stored_in_order(spark, odd_dir, tmp_path, configure):
     assert list(read_in_file_order(tmp_path / "sorted_turnover").row_id) == list(expected.row_id)
 
 
-def test_upserting_the_same_files_again_changes_no_measure(spark, odd_dir, tmp_path):
+def test_upserting_the_same_files_again_changes_nothing(spark, odd_dir, tmp_path):
     first, second = (incremental.weather_upsert(spark, odd_dir, tmp_path).toArrow() for _ in range(2))
-    assert_same_rows(second.drop("change_kind"), first.drop("change_kind"))
+    assert_same_rows(second, first)
+    assert len(list((tmp_path / "weather/manifests").glob("*.json"))) == 2
+
+
+def test_an_older_weather_file_that_turns_up_later_overrides_no_newer_one(spark, odd_dir, tmp_path):
+    early = shutil.copytree(odd_dir, tmp_path / "early")
+    pq.write_table(as_table("weather_files", WEATHER_FILES[:1]), early / "weather_files.parquet")
+    incremental.weather_upsert(spark, str(early), tmp_path)
+    merged = incremental.weather_upsert(spark, odd_dir, tmp_path)
+    assert_same_rows(merged.toArrow(), run_sql(odd_dir, incremental_sql.UPSERTED_WEATHER))
+
+
+def test_bookings_that_turn_up_behind_the_last_load_still_reach_the_panel(spark, odd_dir, tmp_path):
+    inbox = tmp_path / "in/turnover.parquet"
+    inbox.mkdir(parents=True)
+    for number, condition in enumerate(["NOT", "", "false AND"]):
+        held_back = f"FROM turnover WHERE {condition} (year(sale_date) = 2016 AND row_id % 3 = 0)"
+        pq.write_table(run_sql(odd_dir, held_back), inbox / f"{number}.parquet")
+        merged = incremental.panel_incremental_merge(spark, str(inbox.parent), tmp_path, cutoffs=[])
+    assert_same_rows(merged.toArrow(), run_sql(odd_dir, incremental_sql.MERGED_PANEL))
+    assert len(incremental.stored_panel(Outputs(spark, tmp_path)).superseded_folders()) == 12
 
 
 def test_a_stopped_panel_merge_carries_on_with_the_next_load(spark, odd_dir, tmp_path, monkeypatch):
@@ -168,7 +189,7 @@ class TestCsvImport:
     def test_imported_exports_feed_the_other_jobs(self, spark, tmp_path):
         for name, text in self.EXPORTS.items():
             (tmp_path / f"{name}.csv").write_bytes(text.encode())
-        counts = frame(csv_import.import_csv_exports(spark, str(tmp_path), tmp_path / "raw", shop_id=7))
+        counts = frame(csv_import.import_csv_files(spark, str(tmp_path), tmp_path / "raw", shop_id=7))
         assert list(counts.n_imported) == [2, 1, 1, 0, 1, 1, 0] and list(counts.n_rejected) == [1, 0, 0, 0, 0, 0, 0]
         table = master.build_master_table(spark, str(tmp_path / "raw")).orderBy("sale_date")
         assert table.select("shop_id", "revenue", "weather_code", "is_festival", "holiday_name").collect() == [
@@ -180,12 +201,12 @@ class TestCsvImport:
     def test_a_table_without_an_export_keeps_its_rows(self, spark, tmp_path):
         raw = write_tables(tmp_path / "raw", festival_days=[(1, DAY, 1)])
         (tmp_path / "turnover.csv").write_text(self.EXPORTS["turnover"])
-        csv_import.import_csv_exports(spark, str(tmp_path), raw)
+        csv_import.import_csv_files(spark, str(tmp_path), raw)
         assert len(pd.read_parquet(f"{raw}/festival_days.parquet")) == 1
 
     def test_an_absent_export_or_column_is_named(self, spark, tmp_path):
         with pytest.raises(MissingInputError, match="turnover export"):
-            csv_import.import_csv_exports(spark, str(tmp_path), tmp_path / "raw")
+            csv_import.import_csv_files(spark, str(tmp_path), tmp_path / "raw")
         (tmp_path / "turnover.csv").write_text("Warengruppe,Umsatz\n1,2\n")
         with pytest.raises(DataCheckError, match="sale_date"):
-            csv_import.import_csv_exports(spark, str(tmp_path), tmp_path / "raw")
+            csv_import.import_csv_files(spark, str(tmp_path), tmp_path / "raw")

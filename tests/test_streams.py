@@ -1,5 +1,6 @@
 """Streams that are fed in instalments, stopped and started again still end with the result of one pass."""
 
+import json
 import os
 import shutil
 import time
@@ -110,3 +111,50 @@ def test_an_alert_is_raised_updated_and_withdrawn(spark, odd_dir, tmp_path):
         feed.deliver(as_table("turnover", [(row_id, 1, 1, day, 1, revenue, at(day))]))
         alerts = feed.run(spark, monitors.stream_outlier_alerts)
         assert [(alert.total, alert.direction) for alert in alerts.collect()] == expected
+
+
+def partitions_of_last_load(feed, table):
+    """How many partitions the last load rewrote, and how many the table has."""
+    manifest = json.loads(max(Path(feed.output_dir, table, "manifests").glob("*.json")).read_text())
+    return len(manifest["last_touched"]), len(manifest["folders"])
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "stored"),
+    [
+        (arrivals.stream_file_restage, "turnover_files", "current_files"),
+        (monitors.stream_series_state, "turnover", "series_state"),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_small_batch_rewrites_one_bucket_of_the_first_runs_layout(spark, odd_dir, tmp_path, job, table, stored):
+    feed = Feed(odd_dir, tmp_path, table)
+    feed.deliver(feed.rows[1:])
+    feed.run(spark, job)
+    feed.deliver(feed.rows[:1])
+    resumed = job(spark, feed.data_dir, feed.output_dir, buckets=2)
+    rewritten, in_all = partitions_of_last_load(feed, stored)
+    assert rewritten == 1 and in_all > 4
+    assert_same_rows(resumed.toArrow(), job(spark, odd_dir).toArrow())
+
+
+def test_a_small_batch_reads_only_its_own_range_of_forecasts(spark, sample_dir, tmp_path, monkeypatch):
+    feed, read_from = Feed(sample_dir, tmp_path, "turnover"), {}
+    feed.deliver(feed.rows)
+    expected = feed.run(spark, monitors.stream_forecast_errors).toArrow()
+
+    def note_and_read(table, partitions=None, read=MergeTable.read):
+        read_from[Path(table.path).name] = partitions
+        return read(table, partitions)
+
+    monkeypatch.setattr(MergeTable, "read", note_and_read)
+    feed.deliver(run_sql(sample_dir, "FROM turnover SEMI JOIN past_forecasts USING (row_id) WHERE revenue > 0 LIMIT 1"))
+    assert_same_rows(feed.run(spark, monitors.stream_forecast_errors).toArrow(), expected)
+    assert len(read_from["forecasts_by_id"]) == 1 < partitions_of_last_load(feed, "forecasts_by_id")[1]
+
+
+def test_a_batch_of_requests_reads_only_the_weather_of_its_dates(spark, odd_dir, tmp_path, stored_plans):
+    feed = Feed(odd_dir, tmp_path, "forecast_requests")
+    feed.deliver(as_table("forecast_requests", [(row_id, 1, 10, date(2018, 8, 7), 1) for row_id in range(9)]))
+    feed.run(spark, arrivals.stream_score_requests)
+    assert "GreaterThanOrEqual(obs_date,2018-08-07)" in stored_plans[-1] and "_salt" in stored_plans[-1]

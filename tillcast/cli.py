@@ -13,16 +13,17 @@ from datetime import date
 from tillcast.errors import TillcastError
 from tillcast.jobs import Job, all_jobs
 from tillcast.models.trees import TreeBudget
+from tillcast.periods import Period, Splits
 from tillcast.session import get_session
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, and store or show its result. Returns the exit code."""
-    options = vars(build_parser().parse_args(arguments))
-    job, master, result_path = all_jobs()[options.pop("job")], options.pop("master"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
+        options = vars(build_parser().parse_args(arguments))
+        job, master, result_path = all_jobs()[options.pop("job")], options.pop("master"), options.pop("result")
         result = job(get_session(master), **options)
     except TillcastError as error:
         print(f"error: {error}", file=sys.stderr)
@@ -63,6 +64,9 @@ def _how_to_read(name: str, default: object) -> dict[str, object]:
         "budget": {"type": _tree_budget, "metavar": "SHARE,DEPTH", "help": "share of the trees and limit on depth"},
         "weights": {"type": json.loads, "metavar": "JSON", "help": 'such as {"ridge": 0.6, "forest": 0.4}'},
         "cutoffs": {"type": date.fromisoformat, "nargs": "+", "metavar": "DATE", "help": "first day of each new load"},
+        "splits": {"type": Splits.parse, "metavar": "TRAIN,VALIDATION,TEST", "help": "default: %(default)s"},
+        "horizon": {"type": Period.parse, "metavar": "FIRST..LAST", "help": "default: %(default)s"},
+        "amount": {"metavar": "NAME", "help": "the forecast's column in the CSV files; default: %(default)s"},
         "files_per_batch": {"type": int, "help": "default: all that have arrived"},
     }
     if isinstance(default, bool):

@@ -1,4 +1,4 @@
-"""Strict readers for hand-written text. Whatever does not have exactly the expected form becomes null.
+"""Exact readers for hand-written text. What lacks the expected form becomes null, or an error through ``or_fail``.
 
 Spark's own casts are too forgiving here: they accept ``NaN``, ``1e3`` and ``2018-1-5``.
 """
@@ -12,6 +12,7 @@ ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 DOTTED_DATE = r"\A(\d{2})\.(\d{2})\.(\d{4})\z"
 DECIMAL = r"\A-?\d+(\.\d+)?\z"
 CODE = r"\A\d{1,9}\z"
+LONG_CODE = r"\A\d{1,18}\z"
 
 # One field and the comma after it. The quantifiers never back off, so long lines take linear time.
 CSV_FIELD = r'( *+(?:"[^"]*+")++ *+|[^,]*+),'
@@ -37,6 +38,16 @@ def code_number(text: Column) -> Column:
     return F.when(text.rlike(CODE), text.try_cast("int"))
 
 
+def long_code_number(text: Column) -> Column:
+    """One to eighteen digits, as a long integer."""
+    return F.when(text.rlike(LONG_CODE), text.try_cast("long"))
+
+
+def or_fail(parsed: Column, complaint: Column) -> Column:
+    """The strict form of any reader: a value that it could not read stops the job with the ``complaint``."""
+    return F.coalesce(parsed, F.raise_error(complaint))
+
+
 def csv_fields(line: Column) -> Column:
     """The raw fields of a comma-separated line; commas inside double quotes do not separate."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD), 1)

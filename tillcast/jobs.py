@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillcast.plans.features import compact, encodings, regression, series, splits, weather, wide
-from tillcast.plans.forecasts import baseline, chain, ensembles, history_models, linear, networks, trials
-from tillcast.plans.ingest import csv_import, incremental, master, merging, staging, validation
+from tillcast.plans.forecasts import baseline, chain, ensembles, history_models, independent, linear, networks
+from tillcast.plans.ingest import csv_import, exports, incremental, master, merging, staging, validation
 from tillcast.plans.reports import events, exploration, profiles, relations, seasons, unusual_days
 from tillcast.plans.scoring import handed_in
 from tillcast.streaming import arrivals, monitors
@@ -17,10 +17,10 @@ from tillcast.streaming import arrivals, monitors
 Job = Callable[..., DataFrame]
 
 AREAS = {
-    "Ingest": (csv_import, staging, validation, merging, master, incremental),
+    "Ingest": (csv_import, exports, staging, validation, merging, master, incremental),
     "Reports": (profiles, seasons, events, relations, unusual_days, exploration),
     "Features": (series, encodings, weather, splits, regression, compact, wide),
-    "Forecasts": (baseline, history_models, linear, chain, ensembles, trials, networks),
+    "Forecasts": (baseline, history_models, linear, independent, chain, ensembles, networks),
     "Scoring": (handed_in,),
     "Streams": (arrivals, monitors),
 }

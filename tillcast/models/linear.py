@@ -158,9 +158,9 @@ def lasso(moments: Moments, penalty: float = 1.0) -> LinearModel:
             pull = moments.with_target[j] - gram[j] @ slopes + gram[j, j] * slopes[j]
             slopes[j] = (pull - min(max(pull, -threshold), threshold)) / gram[j, j]
         if _lasso_is_solved(moments, slopes, threshold):
-            break
+            return moments.model(slopes)
         slopes = _leap(moments, slopes, threshold)
-    return moments.model(slopes)
+    raise DataCheckError(f"The lasso's duality gap is still open after {MAX_LASSO_SWEEPS} sweeps")
 
 
 def lasso_objective(moments: Moments, model: LinearModel, penalty: float = 1.0) -> float:

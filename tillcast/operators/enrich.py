@@ -1,6 +1,6 @@
 """Attaching lookups to rows. No function here ever adds or loses a row.
 
-With ``skewed``, the rows' keys are counted first and the hot ones are salted. Without it, the rows may be a stream.
+With ``skewed``, the rows' keys are counted first and the hot ones are salted.
 """
 
 from __future__ import annotations

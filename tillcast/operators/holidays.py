@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import day_name, easter_sunday
@@ -20,18 +20,25 @@ class MovableFeast:
     name_local: str
     days_after_easter: int
 
+    def date_in(self, year: Column) -> Column:
+        """The feast's date in a year."""
+        return F.date_add(easter_sunday(year), self.days_after_easter)
+
+    def is_named(self) -> Column:
+        """Whether a listed holiday's English name mentions the feast."""
+        return F.col("name_en").contains(self.name_en)
+
 
 GOOD_FRIDAY = MovableFeast("Good Friday", "Karfreitag", -2)
 
 
 def add_feast(holidays: DataFrame, feast: MovableFeast, years: range) -> DataFrame:
     """Add a feast for each year, marked ``is_added``, unless some English name in the list mentions it."""
-    mentions = holidays.agg(F.count_if(F.col("name_en").contains(feast.name_en)).alias("mentions"))
-    feast_day = F.date_add(easter_sunday(F.col("year")), feast.days_after_easter)
+    mentions = holidays.agg(F.count_if(feast.is_named()).alias("mentions"))
     added = (
         mentions.where(F.col("mentions") == 0)
         .select(F.explode(F.lit(list(years))).alias("year"))
-        .select(feast_day.alias("holiday_date"))
+        .select(feast.date_in(F.col("year")).alias("holiday_date"))
         .select("holiday_date", day_name("holiday_date"), F.lit(feast.name_en), F.lit(feast.name_local))
     )
     listed = holidays.select(HOLIDAY_COLUMNS).withColumn("is_added", F.lit(False))

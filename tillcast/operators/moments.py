@@ -26,15 +26,18 @@ MAX_OPEN_GROUPS = 2_000
 SUMMING_NOISE = 1e-12
 
 
-def pair_moments(df: DataFrame, columns: Sequence[str], group: Column | None = None) -> DataFrame:
+def pair_moments(
+    df: DataFrame, columns: Sequence[str], group: Column | None = None, weight: str | None = None
+) -> DataFrame:
     """One row per ``group``, a non-null integer, and per pair of column numbers ``i <= j`` that occur together.
 
     Over the ``n`` rows where both are non-null, ``mean_i`` and ``mean_j`` are their means, ``scatter_i`` and
     ``scatter_j`` their summed squared deviations and ``scatter_ij`` the summed product of the deviations. The
-    scatter of a column that is constant on these rows is exactly 0.
+    scatter of a column that is constant on these rows is exactly 0. A row counts as often as its whole ``weight``.
     """
     key = (F.lit(0) if group is None else group).cast("long").alias("_group")
-    numbers = df.select(key, *(F.col(name).cast("double") for name in columns))
+    copies = (F.col(weight) if weight else F.lit(1)).cast("double").alias("_weight")
+    numbers = df.select(key, copies, *(F.col(name).cast("double") for name in columns))
     pair = Window.partitionBy("group", "i", "j")
     partials = numbers.mapInArrow(_summarize_partition, PARTIAL_SCHEMA).withColumns(
         {f"offset_{side}": F.col(f"mean_{side}") - F.min(f"mean_{side}").over(pair) for side in "ij"}
@@ -69,7 +72,7 @@ class _Sums:
         self.origin = np.full(width, np.nan)
         self.count, self.total, self.squares, self.products = np.zeros((4, width, width))
 
-    def add(self, rows: np.ndarray) -> None:
+    def add(self, weights: np.ndarray, rows: np.ndarray) -> None:
         present = ~np.isnan(rows)
         first_values = rows[present.argmax(axis=0), np.arange(rows.shape[1])]
         self.origin = np.where(np.isnan(self.origin), first_values, self.origin)
@@ -79,10 +82,11 @@ class _Sums:
             partners = np.ones((len(rows), 1))
         else:
             partners, moved = present.astype(float), np.where(present, moved, 0.0)
-        self.count += partners.T @ partners
-        self.total += moved.T @ partners
-        self.squares += (moved * moved).T @ partners
-        self.products += moved.T @ moved
+        weighted = partners * weights
+        self.count += partners.T @ weighted
+        self.total += moved.T @ weighted
+        self.squares += (moved * moved).T @ weighted
+        self.products += moved.T @ (moved * weights)
 
     def centred(self, group: int) -> list[np.ndarray]:
         """The columns of ``PARTIAL_SCHEMA``."""
@@ -102,8 +106,8 @@ def _summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         keys, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
         for key, rows in _split_by_key(keys, np.array(columns).T):
             if key not in groups:
-                groups[key] = _Sums(len(columns))
-            groups[key].add(rows)
+                groups[key] = _Sums(len(columns) - 1)
+            groups[key].add(rows[:, :1], rows[:, 1:])
         if len(groups) > MAX_OPEN_GROUPS:
             yield _flush(groups)
     if groups:

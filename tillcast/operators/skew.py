@@ -15,44 +15,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-BUCKETS = 4_096
 
-# Keys are salted until no salt has more than one part in this many of the rows. So there are fewer hot buckets than
-# this, and the other side of the join grows by less than SPREAD / BUCKETS.
-SPREAD = 256
+# Keys are salted until no salt has more rows than an average shuffle partition, counting at least this many of those.
+MIN_SPREAD = 256
+
+# With this many hash buckets per partition, the other side of the join grows by less than one part in as many.
+BUCKETS_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
 class Salting:
-    """The number of salts for each hot hash bucket of the join keys."""
+    """The number of salts for each hash bucket of the join keys; 1 unless the bucket is hot."""
 
     keys: tuple[str, ...]
-    salts: dict[int, int]
+    salts: tuple[int, ...]
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str]) -> Salting | None:
         """Count the rows per bucket in one pass over the key columns. Without a hot bucket there is no salting."""
-        counts = rows.groupBy(_bucket(keys)).count().collect()
-        fair_share = sum(count for _, count in counts) / SPREAD
-        salts = {bucket: math.ceil(count / fair_share) for bucket, count in counts if count > fair_share}
-        return cls(tuple(keys), salts) if salts else None
+        spread = max(MIN_SPREAD, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        buckets = spread * BUCKETS_PER_PARTITION
+        counts = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
+        fair_share = sum(counts.values()) / spread
+        if all(count <= fair_share for count in counts.values()):
+            return None
+        salts = (max(1, math.ceil(counts.get(bucket, 0) / fair_share)) for bucket in range(buckets))
+        return cls(tuple(keys), tuple(salts))
 
     def divide(self, rows: DataFrame) -> DataFrame:
         """Give each row one ``SALT``.
 
-        It comes from the row's partition, which tells identical rows apart and, unlike a random number, is the
-        same when a lost task is run again on rows in another order.
+        It comes from the first column that is no key, usually the row's id, and from the row's partition, which tells
+        identical rows apart. Unlike a random number, it is the same when a lost task is run again in another order.
         """
-        return rows.withColumn(SALT, F.spark_partition_id() % self._count())
+        mark = F.xxhash64(*rows.drop(*self.keys).columns[:1], F.spark_partition_id())
+        return rows.withColumn(SALT, F.pmod(mark, self._count()).cast("int"))
 
     def repeat(self, other_side: DataFrame) -> DataFrame:
         """Repeat each row for every ``SALT`` of its key."""
         return other_side.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._count() - 1)))
 
     def _count(self) -> Column:
-        by_bucket = F.map_from_arrays(F.lit(list(self.salts)), F.lit(list(self.salts.values())))
-        return F.coalesce(F.try_element_at(by_bucket, _bucket(self.keys)), F.lit(1))
+        # Spark folds the text into a constant array; a list would cost a call into the JVM for every element.
+        by_bucket = F.split(F.lit(",".join(map(str, self.salts))), ",").cast("array<int>")
+        return by_bucket[_bucket(self.keys, len(self.salts))]
 
 
-def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+def _bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")

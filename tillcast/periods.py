@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillcast.errors import DataCheckError
+
 
 @dataclass(frozen=True)
 class Period:
@@ -16,6 +19,17 @@ class Period:
     first: date
     last: date
 
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
+
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """From the form ``2018-08-01..2019-07-31``."""
+        first, last = map(date.fromisoformat, text.split(".."))
+        if last < first:
+            raise DataCheckError(f"The period {text} ends before it starts")
+        return cls(first, last)
+
     def contains(self, column: str = "sale_date") -> Column:
         """Whether the date in ``column`` lies in the range; the test is pushed down to Parquet scans."""
         return F.col(column).between(self.first, self.last)
@@ -26,14 +40,52 @@ class Period:
         return range(self.first.year, self.last.year + 1)
 
 
+@dataclass(frozen=True)
+class Splits:
+    """The periods to train on, to validate on and to forecast. Each must end before the next starts."""
+
+    train: Period
+    validation: Period
+    test: Period
+
+    def __post_init__(self) -> None:
+        for name, period in self.named.items():
+            if period.last < period.first:
+                raise DataCheckError(f"The {name} period {period} ends before it starts")
+        for (name, period), (next_name, following) in pairwise(self.named.items()):
+            if following.first <= period.last:
+                raise DataCheckError(f"The {name} period {period} must end before the {next_name} period {following}")
+
+    def __str__(self) -> str:
+        return ",".join(map(str, self.named.values()))
+
+    @classmethod
+    def parse(cls, text: str) -> Splits:
+        """From three periods with commas between them."""
+        return cls(*map(Period.parse, text.split(",")))
+
+    @property
+    def named(self) -> dict[str, Period]:
+        """The periods in order, under the names that a ``split`` column gives them."""
+        return {"train": self.train, "validation": self.validation, "test": self.test}
+
+    @property
+    def window(self) -> Period:
+        """From the first training day to the last day to forecast."""
+        return Period(self.train.first, self.test.last)
+
+
 TRAINING = Period(date(2013, 7, 1), date(2017, 7, 31))
 VALIDATION = Period(date(2017, 8, 1), date(2018, 7, 31))
 TEST = Period(date(2018, 8, 1), date(2019, 7, 31))
-SPLITS = {"train": TRAINING, "validation": VALIDATION, "test": TEST}
+SPLITS = Splits(TRAINING, VALIDATION, TEST)
 
 # The years with known revenue, and those together with the year to forecast.
 LABELLED = Period(TRAINING.first, VALIDATION.last)
-WORKING = Period(TRAINING.first, TEST.last)
+WORKING = SPLITS.window
+
+# The splits of a year earlier, whose test period has known revenue.
+REPLAY = Splits(Period(TRAINING.first, date(2016, 7, 31)), Period(date(2016, 8, 1), TRAINING.last), VALIDATION)
 
 # The days that the seasonal reports cover.
 SEASONAL_STUDY = Period(date(2013, 7, 1), date(2019, 7, 30))

@@ -9,7 +9,7 @@ from tillcast.operators.checks import check_split_order
 from tillcast.operators.ordering import sort_rows, table_ends
 from tillcast.operators.panel import to_panel
 from tillcast.operators.split import folds_per_series, split_by_dates, split_fraction
-from tillcast.periods import SPLITS
+from tillcast.periods import SPLITS, Splits
 from tillcast.plans.inputs import BOOKING_ORDER, SHOP_SERIES, SHOPS, Inputs
 from tillcast.sources.outputs import Outputs
 from tillcast.sources.scratch import materialize
@@ -17,7 +17,7 @@ from tillcast.sources.scratch import materialize
 TIME_ORDER = ["sale_date", "shop_id", "product_group"]
 
 
-def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_audit(spark: SparkSession, data_dir: str, splits: Splits = SPLITS) -> DataFrame:
     """Give the size, date range and missing revenue of each shop's splits. Fails if the splits overlap."""
     days = (
         Inputs(spark, data_dir)
@@ -26,7 +26,7 @@ def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.count_if(F.isnull("revenue")).alias("n_missing"))
     )
     audit = materialize(
-        days.groupBy("shop_id", split_by_dates(SPLITS).alias("split")).agg(
+        days.groupBy("shop_id", split_by_dates(splits.named).alias("split")).agg(
             F.sum("n_rows").alias("n_rows"),
             F.count("*").alias("n_dates"),
             F.min("sale_date").alias("first_date"),
@@ -34,7 +34,7 @@ def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             (100 * F.sum("n_missing") / F.sum("n_rows")).alias("missing_pct"),
         )
     )
-    check_split_order(audit, list(SPLITS))
+    check_split_order(audit, list(splits.named))
     return audit
 
 

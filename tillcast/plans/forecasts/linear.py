@@ -15,10 +15,12 @@ from tillcast.functions.numeric import RANKING_DECIMALS, floor_at_zero
 from tillcast.models.inference import Regression
 from tillcast.models.linear import LinearModel, moments_by, pooled
 from tillcast.operators.encode import fit_levels, indicators, interactions
-from tillcast.plans.features.regression import HISTORY, audit_splits, regression_features
-from tillcast.plans.forecasts.submission import write_shop_forecast
+from tillcast.operators.panel import daily_totals, union_all
+from tillcast.periods import REPLAY, SPLITS, Splits
+from tillcast.plans.features.regression import FEATURE_TABLE, HISTORY, audit_splits, regression_features, take_stock
+from tillcast.plans.forecasts.submission import AMOUNT, write_shop_forecast
 from tillcast.plans.ingest.master import Cleaned
-from tillcast.plans.inputs import EVENT_FLAGS, Inputs
+from tillcast.plans.inputs import EVENT_FLAGS, TOWN_SERIES, Inputs
 from tillcast.session import run_together
 from tillcast.sources.outputs import Outputs
 from tillcast.sources.scratch import materialize, small_table
@@ -31,6 +33,7 @@ SPECS = {
     "raw_temp": [*COMMON_TERMS, "temperature"],
     "temp_anomaly": [*COMMON_TERMS, "temp_anomaly"],
 }
+PLAIN_TERMS = list(dict.fromkeys(term for terms in SPECS.values() for term in terms))
 SPEC_MEASURES = ("mae", "rmse", "safe_mape", "mape")
 
 
@@ -74,16 +77,17 @@ class SpecSearch:
         return small_table(self.design.sparkSession, rows, schema).coalesce(1)
 
 
-def search_specs(features: DataFrame) -> SpecSearch:
+def search_specs(features: DataFrame, stock: DataFrame | None = None) -> SpecSearch:
     """Fit, score and refit on a stored modelling table. All four fits share one pass; null features count as 0."""
     is_validation, group = F.col("split") == "validation", F.col("product_group")
-    is_fitted = F.col("revenue").isNotNull() & (F.col("split") != "test")
-    groups = features.where(is_fitted).select(F.when(~is_validation, group).alias("train"), group.alias("refit"))
+    is_past = F.col("split").isin("train", "validation")
+    is_fitted = is_past & F.col("revenue").isNotNull()
+    labelled = (take_stock(features) if stock is None else stock).where(is_past & (F.col("n_labelled") > 0))
+    groups = labelled.coalesce(1).select(F.when(~is_validation, group).alias("train"), group.alias("refit"))
     train_terms, refit_terms = (_group_terms(levels) for levels in fit_levels(groups, groups.columns).values())
 
-    plain_terms = list(dict.fromkeys(term for terms in SPECS.values() for term in terms))
-    all_terms = [*plain_terms, *refit_terms]
-    design = features.fillna(0, plain_terms).withColumns(refit_terms)
+    all_terms = [*PLAIN_TERMS, *refit_terms]
+    design = features.fillna(0, PLAIN_TERMS).withColumns(refit_terms)
     parts = moments_by(design.where(is_fitted), all_terms, "revenue", is_validation)
     training = pooled(all_terms, (part for validates, part in parts.items() if not validates))
     fits = {spec: Regression.fit(training.select([*terms, *train_terms])) for spec, terms in SPECS.items()}
@@ -99,41 +103,79 @@ def search_specs(features: DataFrame) -> SpecSearch:
     return SpecSearch(design, fits, n_val, scores, best, refitted)
 
 
-def forecast_from_features(features: DataFrame, outputs: Outputs) -> DataFrame:
+def audited_search(features: DataFrame, outputs: Outputs) -> SpecSearch:
+    """Check and report the splits of a stored modelling table while :func:`search_specs` runs on it."""
+    stock = take_stock(features)
+    return run_together(outputs.spark, [lambda: audit_splits(stock, outputs), lambda: search_specs(features, stock)])[1]
+
+
+def store_forecast(search: SpecSearch, outputs: Outputs, amount: str = AMOUNT) -> DataFrame:
     """Store the best specification's forecast as a table and in the hand-in format, and report how it was chosen."""
-    search = search_specs(features)
-    forecast = outputs.store(FORECAST_TABLE, search.forecast())
+
+    def hand_in() -> DataFrame:
+        forecast = outputs.store(FORECAST_TABLE, search.forecast())
+        write_shop_forecast(outputs, "linear", forecast, amount)
+        return forecast
+
     steps = [
-        lambda: write_shop_forecast(outputs, "linear", forecast),
+        hand_in,
         lambda: outputs.report("spec_comparison", search.comparison()),
         lambda: outputs.report("best_spec_summary", search.summary()),
     ]
-    run_together(outputs.spark, steps)
-    return forecast
+    return run_together(outputs.spark, steps)[0]
 
 
-def linear_spec_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_spec_search(spark: SparkSession, data_dir: str, splits: Splits = SPLITS) -> DataFrame:
     """Compare three linear specifications on the validation year, to learn whether temperature or its anomaly helps.
 
     Validation rows see the true earlier revenue, so the errors are those of forecasting one step ahead.
     """
-    return search_specs(_features(spark, data_dir)).comparison()
+    return search_specs(_features(Inputs(spark, data_dir, splits))).comparison()
 
 
-def linear_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_model_summary(spark: SparkSession, data_dir: str, splits: Splits = SPLITS) -> DataFrame:
     """Give the coefficients, standard errors and significance of the best linear specification."""
-    return search_specs(_features(spark, data_dir)).summary()
+    return search_specs(_features(Inputs(spark, data_dir, splits))).summary()
+
 
+def linear_forecast_submission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, splits: Splits = SPLITS, amount: str = AMOUNT
+) -> DataFrame:
+    """Go from the raw tables to the linear forecast of the test period, written as ``forecasts/linear``."""
+    features, outputs = _features(Inputs(spark, data_dir, splits)), Outputs(spark, output_dir)
+    return store_forecast(audited_search(features, outputs), outputs, amount)
 
-def linear_forecast_submission(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Go from the raw tables to the linear forecast of the test year, written as ``forecasts/linear``."""
-    features, outputs = _features(spark, data_dir), Outputs(spark, output_dir)
-    audit_splits(features, outputs)
-    return forecast_from_features(features, outputs)
 
+def forecast_horizon_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, splits: Splits = REPLAY, amount: str = "Umsatz"
+) -> DataFrame:
+    """Replay the linear forecast for a past period, and show how its error grows with the weeks ahead.
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(regression_features(Cleaned.from_raw(Inputs(spark, data_dir))))
+    The days booked in the test period stand in for the requests, and their revenue is used only for scoring. The
+    forecast itself is written as ``forecasts/linear``.
+    """
+    inputs, outputs = Inputs(spark, data_dir, splits), Outputs(spark, output_dir)
+    actuals = materialize(daily_totals(inputs.bookings(splits.test), TOWN_SERIES))
+    known_then = union_all([inputs.bookings().where(F.col("sale_date") < splits.test.first), actuals.drop("total")])
+    search = audited_search(_features(inputs, known_then), outputs)
+    forecast = store_forecast(search, outputs, amount)
+
+    week_ahead = (F.datediff("sale_date", F.lit(splits.test.first)) / 7).cast("int") + 1
+    mean_error = F.avg(F.col("forecast") - F.col("total")).alias("mean_error")
+    return (
+        actuals.dropna(subset="total")
+        .withColumn("id", text_id("sale_date", "product_group"))
+        .join(forecast, ["town_id", "shop_id", "id"])
+        .groupBy("product_group", week_ahead.alias("week_ahead"), F.lit(search.best).alias("spec"))
+        .agg(F.count("*").alias("n"), mean_error, *error_columns("total", "forecast", "mae", "rmse", "mape"))
+    )
+
+
+def _features(inputs: Inputs, rows: DataFrame | None = None) -> DataFrame:
+    """The modelling table, stored by split so that fitting, validating and forecasting each read only their own."""
+    with Cleaned.summed(inputs, rows) as cleaned:
+        features = regression_features(cleaned, inputs.splits)
+        return Outputs(inputs.spark).store(FEATURE_TABLE, features, partition_by="split")
 
 
 def _group_terms(levels: list[int]) -> dict[str, Column]:

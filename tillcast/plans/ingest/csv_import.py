@@ -50,7 +50,7 @@ REQUIRED = {
 }
 
 
-def import_csv_exports(
+def import_csv_files(
     spark: SparkSession, data_dir: str, output_dir: str, town_id: int = 1, shop_id: int = 1
 ) -> DataFrame:
     """Turn CSV exports named ``<table>.csv`` into raw tables, so that ``output_dir`` can be the input of other jobs.

@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.calendar import utc_date
 from tillcast.operators.checks import check_unique
 from tillcast.operators.ordering import top_k
 from tillcast.operators.panel import to_panel
@@ -19,6 +20,8 @@ from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import SCHEMAS
 
 READING_KEY = ["town_id", "obs_date"]
+ORIGIN_SCHEMA = "origin struct<received_at: timestamp, file_id: bigint, line_no: int>"
+LEDGER_SCHEMA = "file_id bigint, received_at timestamp"
 PANEL_SCHEMA = "shop_id bigint, product_group int, sale_date date, revenue double, n_rows bigint"
 LOAD_CUTOFFS = (date(2018, 5, 1), date(2018, 6, 1), date(2018, 7, 1))
 
@@ -26,20 +29,27 @@ LOAD_CUTOFFS = (date(2018, 5, 1), date(2018, 6, 1), date(2018, 7, 1))
 def weather_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge corrected and new readings of the main stations into the stored table ``weather``.
 
-    The latest line for a town and day replaces all its measures. ``change_kind`` tells what the last merge that
-    met a row did to it: ``inserted``, ``updated`` or ``kept``. Merging the same files again changes no measure.
+    The latest line for a town and day replaces all its measures, in whatever order the files turn up. ``change_kind``
+    tells what the files did to a row: ``inserted``, ``updated`` or ``kept``. Files are listed in ``weather_files``
+    once they are merged, and later runs skip them.
     """
-    inputs = Inputs(spark, data_dir)
-    schema = f"{SCHEMAS['weather_main']}, change_kind string"
-    table = MergeTable(spark, Outputs(spark, output_dir).path("weather"), schema, by_month("obs_date"))
-    start = inputs.weather().withColumnRenamed("sale_date", "obs_date").withColumn("change_kind", F.lit("kept"))
-    table.replace("start", (), start)
-
-    lines = materialize(parse_weather_files(inputs.table("weather_files")))
-    latest_first = [F.desc("received_at"), F.desc("file_id"), F.desc("line_no")]
-    readings = top_k(lines.where(is_ok() & (F.col("station") == "main")), latest_first, 1, by=READING_KEY)
-    table.merge(f"readings-{len(table.applied_loads())}", readings.select(*READING_KEY, *WEATHER), _upsert_readings)
-    merged = table.read()
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    schema = f"{SCHEMAS['weather_main']}, change_kind string, {ORIGIN_SCHEMA}"
+    table = MergeTable(spark, outputs.path("weather"), schema, by_month("obs_date"))
+    ledger = MergeTable(spark, outputs.path("weather_files"), LEDGER_SCHEMA, by_month(utc_date("received_at")))
+    if not table.version():
+        start = inputs.weather().withColumnRenamed("sale_date", "obs_date").withColumn("change_kind", F.lit("kept"))
+        table.replace("start", (), table.read().unionByName(start, allowMissingColumns=True))
+
+    new_files = inputs.table("weather_files").join(ledger.read(), "file_id", "left_anti")
+    if not new_files.isEmpty():
+        lines = materialize(parse_weather_files(new_files)).where(is_ok() & (F.col("station") == "main"))
+        stamped = lines.select(*READING_KEY, *WEATHER, F.struct("received_at", "file_id", "line_no").alias("origin"))
+        load = f"readings-{table.version()}"
+        table.merge(load, top_k(stamped, [F.desc("origin")], 1, by=READING_KEY), _upsert_readings)
+        # The ledger goes last: if the run stops before, the same lines are offered again and change nothing.
+        ledger.merge(load, new_files.select(ledger.columns), DataFrame.union)
+    merged = table.read().drop("origin")
     check_unique(merged, READING_KEY, "The stored weather table")
     return merged
 
@@ -60,11 +70,14 @@ def panel_incremental_merge(
     """Maintain the stored daily panel from loads of bookings, cut by the UTC day on which they were received.
 
     A load is named after the instant up to which it reaches, and the next one starts there. So a run that stopped
-    carries on, and a later run adds exactly the bookings that have been received since, whatever its cutoffs.
+    carries on, and a later run adds the bookings that have been received since, whatever its cutoffs. Bookings that
+    turn up behind that instant are found by their count, and their months are summed anew.
     """
     turnover, received = Inputs(spark, data_dir).table("turnover"), F.col("received_at")
     panel = stored_panel(Outputs(spark, output_dir))
-    since = max(map(datetime.fromisoformat, panel.applied_loads()), default=None)
+    since = max((datetime.fromisoformat(load.split()[0]) for load in panel.applied_loads()), default=None)
+    if since is not None:
+        _reconcile(panel, f"{since.isoformat()} recount {panel.version()}", turnover.where(received < since))
     for until in _load_ends(turnover, cutoffs):
         if since is None or since < until:
             unmerged = turnover if since is None else turnover.where(received >= since)
@@ -82,12 +95,24 @@ def _load_ends(turnover: DataFrame, cutoffs: Sequence[date]) -> list[datetime]:
     return sorted({end, *(min(datetime.combine(day, time(), UTC), end) for day in cutoffs)})
 
 
+def _reconcile(panel: MergeTable, load: str, due: DataFrame) -> None:
+    """Rebuild the months in which the panel counts fewer bookings than are due. Counting reads only the dates."""
+    month = panel.partition.alias("month")
+    balance = due.select(month, F.lit(1).alias("n_rows")).union(panel.read().select(month, -F.col("n_rows")))
+    behind = [row.month for row in balance.groupBy("month").sum("n_rows").collect() if row[1] > 0]
+    if behind:
+        rebuilt = to_panel(due.where(panel.partition.isin(behind)), SHOP_SERIES, F.count("*").alias("n_rows"))
+        panel.replace(load, list(map(str, behind)), rebuilt)
+
+
 def _upsert_readings(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    incoming = readings.select(*READING_KEY, F.struct(*WEATHER).alias("reading"))
-    is_new = F.col("reading").isNotNull()
-    change = F.when(~is_new, F.col("change_kind")).when(F.isnull("change_kind"), "inserted").otherwise("updated")
-    measures = (F.when(is_new, F.col("reading")[name]).otherwise(F.col(name)).alias(name) for name in WEATHER)
-    return stored.join(incoming, READING_KEY, "full").select(*READING_KEY, *measures, change.alias("change_kind"))
+    values, reading = [*WEATHER, "origin"], F.col("reading")
+    incoming = readings.select(*READING_KEY, F.struct(*values).alias("reading"))
+    wins = reading.isNotNull() & (F.isnull("origin") | (reading["origin"] > F.col("origin")))
+    kind = F.coalesce("change_kind", F.lit("inserted"))
+    change = F.when(wins & (kind == "kept"), "updated").otherwise(kind)
+    latest = (F.when(wins, reading[name]).otherwise(F.col(name)).alias(name) for name in values)
+    return stored.join(incoming, READING_KEY, "full").select(*READING_KEY, *latest, change.alias("change_kind"))
 
 
 def _add_to_panel(stored: DataFrame, load: DataFrame) -> DataFrame:

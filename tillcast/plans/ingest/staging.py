@@ -53,7 +53,7 @@ def parse_turnover_files(files: DataFrame) -> DataFrame:
         .when(F.isnull("product_group"), "bad_group")
         .when(F.isnull("revenue") & F.col("states_revenue"), "bad_revenue")
     )
-    return _judged(csv_lines(files, "csv_text").withColumns(texts).withColumns(values), fault).drop("states_revenue")
+    return judged(csv_lines(files, "csv_text").withColumns(texts).withColumns(values), fault).drop("states_revenue")
 
 
 def parse_weather_files(files: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def parse_weather_files(files: DataFrame) -> DataFrame:
         **{measure: decimal_number(F.col(measure)) for measure in STATION_MEASURES},
     }
     fault = F.when(~has_header_shape(), "bad_shape").when(F.isnull("obs_date"), "bad_date")
-    return _judged(csv_lines(files, "csv_text").withColumns(texts).withColumns(values), fault)
+    return judged(csv_lines(files, "csv_text").withColumns(texts).withColumns(values), fault)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def stage_weather_files(spark: SparkSession, data_dir: str, output_dir: str | No
     return staged.select(*origin, "station", "obs_date", *STATION_MEASURES, "weather_code")
 
 
-def _judged(lines: DataFrame, fault: Column) -> DataFrame:
+def judged(lines: DataFrame, fault: Column) -> DataFrame:
     """Set the ``status`` to the fault, if there is one. Only faulty lines keep their raw text."""
     judged = lines.withColumn("status", fault.otherwise("ok")).drop("header", "fields")
     return judged.withColumn("raw_line", F.when(~is_ok(), F.col("raw_line")))

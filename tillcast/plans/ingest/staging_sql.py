@@ -1,7 +1,7 @@
 """DuckDB SQL for the staged CSV files."""
 
 # Each later non-empty line of the table named files, with a map from header name to text.
-_LINES = r"""
+LINES = r"""
 numbered AS (
     SELECT * EXCLUDE (lines), unnest(lines) AS line, generate_subscripts(lines, 1)::INT AS line_no
     FROM (SELECT * EXCLUDE (csv_text),
@@ -18,16 +18,16 @@ numbered AS (
     WHERE body.line_no > 1 AND body.line <> ''
 )
 """
-_DATE = r"TRY_CAST(regexp_extract({}, '^\d\d\d\d-\d\d-\d\d$') AS DATE)"
-_CODE = r"TRY_CAST(regexp_extract({}, '^\d{{1,9}}$') AS INT)"
-_NUMBER = r"TRY_CAST(regexp_extract({}, '^-?\d+(\.\d+)?$') AS DOUBLE)"
+DATE = r"TRY_CAST(regexp_extract({}, '^\d\d\d\d-\d\d-\d\d$') AS DATE)"
+CODE = r"TRY_CAST(regexp_extract({}, '^\d{{1,9}}$') AS INT)"
+NUMBER = r"TRY_CAST(regexp_extract({}, '^-?\d+(\.\d+)?$') AS DOUBLE)"
 
 STAGED_TURNOVER = f"""
-WITH files AS (FROM turnover_files), {_LINES}
+WITH files AS (FROM turnover_files), {LINES}
 SELECT file_id, line_no, shop_id,
-       {_DATE.format("cell['Datum']")} AS sale_date,
-       {_CODE.format("cell['Warengruppe']")} AS product_group,
-       {_NUMBER.format("cell['Umsatz']")} AS revenue,
+       {DATE.format("cell['Datum']")} AS sale_date,
+       {CODE.format("cell['Warengruppe']")} AS product_group,
+       {NUMBER.format("cell['Umsatz']")} AS revenue,
        CASE WHEN NOT has_shape THEN 'bad_shape' WHEN sale_date IS NULL THEN 'bad_date'
             WHEN product_group IS NULL THEN 'bad_group'
             WHEN revenue IS NULL AND cell['Umsatz'] <> '' THEN 'bad_revenue' ELSE 'ok' END AS status
@@ -35,14 +35,14 @@ FROM lines
 """
 
 STAGED_WEATHER = f"""
-WITH files AS (FROM weather_files), {_LINES}
+WITH files AS (FROM weather_files), {LINES}
 SELECT file_id, line_no, town_id, if(is_main, 'main', 'second') AS station,
-       {_DATE.format("if(is_main, cell['Datum'], cell['Date'])")} AS obs_date,
-       {_NUMBER.format("if(is_main, cell['Bewoelkung'], cell['Cloud Cover'])")} AS cloud_cover,
-       {_NUMBER.format("if(is_main, cell['Temperatur'], cell['Temperature'])")} AS temperature,
-       {_NUMBER.format("if(is_main, cell['Windgeschwindigkeit'], cell['Wind Speed'])")} AS wind_speed,
-       {_NUMBER.format("if(is_main, NULL, cell['Precipitation'])")} AS precipitation,
-       {_CODE.format("if(is_main, cell['Wettercode'], NULL)")}::BIGINT AS weather_code
+       {DATE.format("if(is_main, cell['Datum'], cell['Date'])")} AS obs_date,
+       {NUMBER.format("if(is_main, cell['Bewoelkung'], cell['Cloud Cover'])")} AS cloud_cover,
+       {NUMBER.format("if(is_main, cell['Temperatur'], cell['Temperature'])")} AS temperature,
+       {NUMBER.format("if(is_main, cell['Windgeschwindigkeit'], cell['Wind Speed'])")} AS wind_speed,
+       {NUMBER.format("if(is_main, NULL, cell['Precipitation'])")} AS precipitation,
+       {CODE.format("if(is_main, cell['Wettercode'], NULL)")}::BIGINT AS weather_code
 FROM (SELECT *, list_contains(names, 'Datum') AS is_main FROM lines)
 WHERE obs_date IS NOT NULL
 """

@@ -13,7 +13,7 @@ from tillcast.operators.enrich import add_event_distance, flag_events, lookup
 from tillcast.operators.holidays import GOOD_FRIDAY, add_feast, holiday_names
 from tillcast.operators.panel import Series, stack, union_all
 from tillcast.operators.skew import Salting
-from tillcast.periods import WORKING, Period
+from tillcast.periods import SPLITS, Period, Splits
 from tillcast.sources.tables import read_table
 
 BOOKING = ["row_id", "town_id", "shop_id", "sale_date", "product_group", "revenue"]
@@ -56,14 +56,15 @@ def mean_revenue_by(days: DataFrame, by: list[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """The raw tables in one folder.
+    """The raw tables in one folder, and the periods that forecasts from them work on.
 
     The ``with_`` methods add columns to rows and never add or lose a row. They first look for town days that hold
-    many of the rows and salt those, unless the rows are ``daily`` ones, already summed per day, or a stream.
+    many of the rows and salt those, unless the rows are ``daily`` ones, already summed per day.
     """
 
     spark: SparkSession
     data_dir: str
+    splits: Splits = SPLITS
 
     def table(self, name: str) -> DataFrame:
         """A raw table as it is."""
@@ -98,8 +99,8 @@ class Inputs:
         return self.table("holidays").withColumn("holiday_date", dotted_date(F.col("date_text")))
 
     def completed_holidays(self) -> DataFrame:
-        """The readable holidays, and the Good Fridays of the working years if the list knows of none."""
-        return add_feast(self.listed_holidays(), GOOD_FRIDAY, WORKING.years).dropna(subset="holiday_date")
+        """The readable holidays, and the Good Fridays of the splits' years if the list knows of none."""
+        return add_feast(self.listed_holidays(), GOOD_FRIDAY, self.splits.window.years).dropna(subset="holiday_date")
 
     def with_weather(self, rows: DataFrame, daily: bool = False) -> DataFrame:
         """Add the main station's readings."""
@@ -107,12 +108,12 @@ class Inputs:
 
     def with_festivals(self, rows: DataFrame, daily: bool = False) -> DataFrame:
         """Add ``is_festival``."""
-        return flag_events(rows, self.festivals(), TOWN_DAY, "is_festival", _may_be_salted(rows, daily))
+        return flag_events(rows, self.festivals(), TOWN_DAY, "is_festival", skewed=not daily)
 
     def with_festival_distance(self, rows: DataFrame, daily: bool = False) -> DataFrame:
         """Add ``days_to_festival``, which is at most 365."""
-        skewed = _may_be_salted(rows, daily)
-        return add_event_distance(rows, self.festivals(), ["town_id"], "sale_date", "days_to_festival", skewed=skewed)
+        festivals = self.festivals()
+        return add_event_distance(rows, festivals, ["town_id"], "sale_date", "days_to_festival", skewed=not daily)
 
     def with_holidays(self, rows: DataFrame) -> DataFrame:
         """Add ``is_holiday`` by the hand-kept list alone."""
@@ -123,7 +124,11 @@ class Inputs:
         return self.with_holidays(self.with_festivals(rows))
 
     def with_conditions(self, rows: DataFrame, daily: bool = False, second_station: bool = False) -> DataFrame:
-        """Add the main station's readings, ``is_festival`` and, if asked, the second station's daily means.
+        """Add the main station's readings, ``is_festival`` and, if asked, the second station's daily means."""
+        return self.join_conditions(rows, None if daily else Salting.fit(rows, TOWN_DAY), second_station)
+
+    def join_conditions(self, rows: DataFrame, salting: Salting | None, second_station: bool = False) -> DataFrame:
+        """Like :meth:`with_conditions`, for a caller who has already counted the rows of each town day.
 
         The sources are merged by one aggregate first, so that the rows are joined only once.
         """
@@ -134,18 +139,14 @@ class Inputs:
             sources.append(self._readings("weather_second").withColumnsRenamed(renamed))
             values += [F.avg(name).alias(name) for name in SECOND_STATION]
         conditions = union_all(sources).groupBy(TOWN_DAY).agg(*values)
-        return _by_town_day(rows, conditions, daily).fillna({"is_festival": 0})
+        return lookup(rows, conditions, TOWN_DAY, salting).fillna({"is_festival": 0})
 
     def _readings(self, station: str) -> DataFrame:
         return self.table(station).withColumnRenamed("obs_date", "sale_date")
 
 
-def _may_be_salted(rows: DataFrame, daily: bool) -> bool:
-    return not daily and not rows.isStreaming
-
-
 def _by_town_day(rows: DataFrame, dimension: DataFrame, daily: bool) -> DataFrame:
-    return lookup(rows, dimension, TOWN_DAY, Salting.fit(rows, TOWN_DAY) if _may_be_salted(rows, daily) else None)
+    return lookup(rows, dimension, TOWN_DAY, None if daily else Salting.fit(rows, TOWN_DAY))
 
 
 def _within(rows: DataFrame, period: Period | None) -> DataFrame:

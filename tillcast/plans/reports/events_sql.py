@@ -1,6 +1,6 @@
 """DuckDB SQL for the effects of holidays and festivals."""
 
-from tillcast.plans.ingest.master_sql import MASTER_TABLE
+from tillcast.plans.ingest.master_sql import COMPLETED_HOLIDAYS
 from tillcast.plans.inputs_sql import BOOKINGS_WITH_EVENTS, DAYS_TO_FESTIVAL, LABELLED, WEATHER
 
 _TAKINGS = f"FROM ({BOOKINGS_WITH_EVENTS}) WHERE revenue IS NOT NULL AND {LABELLED}"
@@ -53,14 +53,19 @@ SELECT product_group, days_to_festival, count(*) AS n, avg(revenue) AS mean_reve
 FROM (SELECT *, {DAYS_TO_FESTIVAL} AS days_to_festival FROM turnover t WHERE revenue IS NOT NULL) GROUP BY ALL
 """
 
+_NAMED_DAYS = f"""
+SELECT DISTINCT holiday_date AS sale_date, name_en AS holiday_name FROM ({COMPLETED_HOLIDAYS}) WHERE name_en IS NOT NULL
+"""
+
 REVENUE_TIMELINE = f"""
 SELECT town_id, sale_date, round(sum(revenue), 2) AS total, count(*) AS n_rows, avg(temperature) AS temperature,
-       max(is_holiday) AS is_holiday, max(is_festival) AS is_festival
-FROM ({BOOKINGS_WITH_EVENTS}) LEFT JOIN ({WEATHER}) USING (town_id, sale_date) WHERE {LABELLED} GROUP BY ALL
+       (sale_date IN (SELECT sale_date FROM ({_NAMED_DAYS})))::INT AS is_holiday, max(is_festival) AS is_festival
+FROM ({BOOKINGS_WITH_EVENTS}) LEFT JOIN ({WEATHER}) USING (town_id, sale_date)
+WHERE {LABELLED} GROUP BY town_id, sale_date
 """
 
 REVENUE_BY_HOLIDAY = f"""
-WITH takings AS (FROM ({MASTER_TABLE}) WHERE revenue IS NOT NULL AND {LABELLED})
+WITH takings AS (FROM turnover LEFT JOIN ({_NAMED_DAYS}) USING (sale_date) WHERE revenue IS NOT NULL AND {LABELLED})
 SELECT product_group, holiday_name, count(*) AS n, avg(revenue) AS mean_revenue,
        100 * (avg(revenue) - ordinary) / nullif(ordinary, 0) AS change_pct
 FROM takings

@@ -55,10 +55,10 @@ FROM moments
 """
 
 GROUP_TREND = f"""
-SELECT *, if(count(*) OVER recent = 30, avg(mean_revenue) OVER recent, NULL) AS trend
+SELECT *, if(count(*) OVER recent >= 15, avg(mean_revenue) OVER recent, NULL) AS trend
 FROM (SELECT product_group, sale_date, count(DISTINCT shop_id) AS n_shops, sum(revenue) / n_shops AS mean_revenue
       FROM turnover WHERE revenue IS NOT NULL GROUP BY product_group, sale_date)
-WINDOW recent AS (PARTITION BY product_group ORDER BY sale_date ROWS 29 PRECEDING)
+WINDOW recent AS (PARTITION BY product_group ORDER BY sale_date RANGE INTERVAL 29 DAYS PRECEDING)
 """
 
 TERTILE_EFFECTS = f"""

@@ -22,13 +22,11 @@ def csv_lines(files: DataFrame, text: str, lines_per_chunk: int = LINES_PER_CHUN
     are spread over the cluster, so that a very long file is not parsed by a single task.
     """
     keep = files.drop(text).columns
-    first_line = F.regexp_replace(F.get("lines", 0), rf"\A{BYTE_ORDER_MARK}", "")
     starts = F.sequence(F.lit(2), F.size("lines"), F.lit(lines_per_chunk))
     chunks = F.when(F.size("lines") > 1, F.transform(starts, lambda start: F.slice("lines", start, lines_per_chunk)))
     line_no = 2 + F.col("chunk_no") * lines_per_chunk + F.col("offset")
     return (
-        files.select(*keep, F.split(text, r"\r?\n").alias("lines"))
-        .withColumn("header", F.transform(csv_fields(first_line), field_text))
+        files.select(*keep, F.split(text, r"\r?\n").alias("lines"), csv_header(F.col(text)).alias("header"))
         .select(*keep, "header", F.posexplode(chunks).alias("chunk_no", "chunk"))
         .repartition(*keep, "chunk_no")
         .select(*keep, "header", "chunk_no", F.posexplode("chunk").alias("offset", "raw_line"))
@@ -37,6 +35,12 @@ def csv_lines(files: DataFrame, text: str, lines_per_chunk: int = LINES_PER_CHUN
     )
 
 
+def csv_header(text: Column) -> Column:
+    """The column names in the first line of a file."""
+    first_line = F.regexp_replace(F.substring_index(text, "\n", 1), rf"\A{BYTE_ORDER_MARK}|\r\z", "")
+    return F.transform(csv_fields(first_line), field_text)
+
+
 def field(name: Column | str) -> Column:
     """The text that a line holds under a header name; null if its file has no such column."""
     return field_text(F.get("fields", F.array_position("header", name).cast("int") - 1))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -47,6 +49,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Like :func:`make_temporary_folder`, but the new folder is removed at the end of the block."""
+    path = make_temporary_folder(spark, parent, label)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON document."""
     system, location = _locate(spark, path)

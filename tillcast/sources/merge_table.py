@@ -1,7 +1,7 @@
 """A Parquet table that loads are merged into, for clusters without a transactional table format.
 
 A merge rewrites only the partitions it touches, into a new folder, and then publishes a small manifest that
-names each partition's current folder and the loads applied so far. Nothing is changed in place, so a stopped
+names each partition's current folder and the latest loads. Nothing is changed in place, so a stopped
 merge leaves the table as it was and a load that is offered again is recognised. There is one writer at a time.
 """
 
@@ -20,6 +20,10 @@ from tillcast.sources.scratch import materialize, small_table
 from tillcast.sources.tables import column_names
 
 PARTITION = "part"
+DEFAULT_BUCKETS = 64
+
+# A stopped job offers only its last load again, so the manifest need not grow with every batch.
+LOADS_REMEMBERED = 100
 
 
 def by_month(day: Column | str) -> Column:
@@ -32,6 +36,11 @@ def by_hash(keys: Collection[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
 
+def by_range(key: str, lowest: int, highest: int, ranges: int) -> Column:
+    """Partition into equal ranges of a number, for keys that arrive close together. The highest gets one more."""
+    return F.coalesce(F.width_bucket(key, F.lit(lowest), F.lit(highest), F.lit(ranges)), F.lit(0))
+
+
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table at ``path``, for readers who know nothing else about it."""
     manifest = _Manifest.latest(spark, path)
@@ -70,8 +79,12 @@ class MergeTable:
         self.columns = column_names(schema)
         self.partition = partition
 
+    def version(self) -> int:
+        """How many loads have been applied."""
+        return self._manifest().version
+
     def applied_loads(self) -> list[str]:
-        """The names of the loads that the table holds, oldest first."""
+        """The names of the last ``LOADS_REMEMBERED`` loads, oldest first."""
         return self._manifest().loads
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -107,7 +120,8 @@ class MergeTable:
         written = {name.removeprefix(f"{PARTITION}="): folder for name in files.list_names(self.spark, target)}
         kept = {key: old for key, old in manifest.folders.items() if key not in partitions}
         touched = sorted({*partitions, *written})
-        updated = _Manifest(version, self.schema, [*manifest.loads, load], kept | written, touched)
+        loads = [*manifest.loads, load][-LOADS_REMEMBERED:]
+        updated = _Manifest(version, self.schema, loads, kept | written, touched)
         files.publish_json(self.spark, f"{self.path}/manifests/{version:08d}.json", asdict(updated))
 
     def follow(self, source: MergeTable, derive: Callable[[DataFrame], DataFrame]) -> None:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,13 @@ class Outputs:
         files.require(self.spark, self.path(f"{name}/_SUCCESS"), f"a finished table {name}")
         return self.spark.read.schema(schema).parquet(self.path(name)).select(column_names(schema))
 
+    def settle(self, name: str, choose: Callable[[], Any]) -> Any:
+        """A small JSON value, such as a table's layout, that the first run chooses and all later runs reuse."""
+        path = self.path(f"{name}.json")
+        if not files.exists(self.spark, path):
+            files.publish_json(self.spark, path, choose())
+        return files.read_json(self.spark, path)
+
     def write_csv(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Write CSV files with a header. The files of a sorted table follow each other in name order."""
         df.write.partitionBy([partition_by] if partition_by else []).csv(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from datetime import datetime
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ from tillcast.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 20_000
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session that names none gets a temporary one."""
@@ -32,10 +35,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder that lasts as long as the application."""
+    """A new, empty folder in the shared folder. It lasts as long as the :func:`scratch_scope`, or the application."""
+    if (scope := _scope.get()) is not None:
+        return scope.enter_context(files.temporary_folder(spark, shared_folder(spark), "tillcast"))
     return files.make_temporary_folder(spark, shared_folder(spark), "tillcast")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that this thread makes within a block at its end, so that they do not pile up."""
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once into shared storage and return a scan of it.
 
@@ -50,9 +63,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def pin(summary: DataFrame) -> DataFrame:
     """Compute a summary once: as a literal table up to ``MAX_PINNED_ROWS`` rows, else into shared storage."""
-    head = summary.limit(MAX_PINNED_ROWS + 1).collect()
-    if len(head) > MAX_PINNED_ROWS:
-        return materialize(summary)
+    with cached(summary):
+        head = summary.limit(MAX_PINNED_ROWS + 1).collect()
+        if len(head) > MAX_PINNED_ROWS:
+            return materialize(summary)
     return small_table(summary.sparkSession, head, summary.schema)
 
 

@@ -32,6 +32,9 @@ SCHEMAS = {
     "weather_files": (
         "file_id bigint, town_id bigint, file_name string, received_at timestamp, csv_text string"
     ),
+    "csv_exports": (
+        "file_id bigint, shop_id bigint, town_id bigint, file_name string, received_at timestamp, csv_text string"
+    ),
     "holidays": "date_text string, day_name string, name_en string, name_local string",
     "weather_codes": (
         "weather_code bigint, description_local string, description_en string, weather_class string, "

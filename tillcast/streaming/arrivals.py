@@ -14,11 +14,11 @@ from tillcast.plans.forecasts.baseline import WeatherBaseline, baseline_rows
 from tillcast.plans.ingest.staging import is_ok, parse_turnover_files, rejected_lines
 from tillcast.plans.inputs import WEATHER, Inputs
 from tillcast.sources import files
-from tillcast.sources.merge_table import MergeTable, by_hash, by_month
+from tillcast.sources.merge_table import DEFAULT_BUCKETS, MergeTable, by_hash, by_month
 from tillcast.sources.outputs import Outputs
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import column_names, stream_table
-from tillcast.streaming.sinks import append_load, append_to_table, for_each_load, read_loads
+from tillcast.streaming.sinks import append_load, for_each_load, read_loads
 
 FILE_NAME = ["shop_id", "file_name"]
 FILE_SCHEMA = "file_id bigint, shop_id bigint, file_name string, received_at timestamp"
@@ -31,34 +31,44 @@ ENRICHED_SCHEMA = (
     "cloud_cover double, temperature double, wind_speed double, weather_code bigint, is_holiday int, is_festival int, "
     "day_of_week int"
 )
+ANSWER_SCHEMA = "row_id bigint, forecast double, n_filled int"
 SAVED_BASELINE = "weather_baseline.json"
 
 
 def stream_file_restage(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep the table ``restaged_lines`` current as shops send CSV files; a file sent again replaces its namesake.
 
-    The latest file of a name wins even if it is empty, so ``current_files`` keeps track of the winners. Lines are
+    The latest file of a name wins even if it is empty, so ``current_files`` keeps track of the winners, in as many
+    ``buckets`` as the first run chose. A batch ranks only its own names and rewrites only their buckets. Lines are
     partitioned by the month in which their file came, and unreadable ones go to ``quarantine/restaged_lines``.
     """
     outputs = Outputs(spark, output_dir)
     lines = MergeTable(spark, outputs.path("restaged_lines"), LINE_SCHEMA, by_month(utc_date("received_at")))
-    current = MergeTable(spark, outputs.path("current_files"), FILE_SCHEMA, by_hash(FILE_NAME, buckets=8))
+    by_name = by_hash(FILE_NAME, outputs.settle("current_files/buckets", lambda: buckets))
+    current = MergeTable(spark, outputs.path("current_files"), FILE_SCHEMA, by_name)
 
     def restage(load: str, arrived: DataFrame) -> None:
-        known = current.read()
-        winners = materialize(_latest_files(known.union(arrived.select(known.columns))))
+        versions = materialize(arrived.select(current.columns))
+        own_buckets = current.partitions_of(versions)
+        registered = current.read(own_buckets)
+        known = registered.join(versions.select(FILE_NAME).distinct(), FILE_NAME, "left_semi")
+        winners = materialize(_latest_files(known.unionByName(versions)))
         replaced, new = known.join(winners, "file_id", "left_anti"), winners.join(known, "file_id", "left_anti")
         parsed = materialize(parse_turnover_files(flag_events(arrived, new, ["file_id"], "is_new")))
         append_load(outputs, "quarantine/restaged_lines", load, rejected_lines(parsed))
 
-        touched = lines.partitions_of(replaced.union(new))
+        touched = lines.partitions_of(replaced.unionByName(new))
         kept = lines.read(touched).join(replaced, "file_id", "left_anti")
         added = parsed.where(is_ok() & (F.col("is_new") == 1)).select(kept.columns)
         lines.replace(load, touched, kept.union(added))
         # The winners go last: if the run stops before, the old ones are still there to repeat the batch from.
-        current.replace(load, (), winners)
+        current.replace(load, own_buckets, registered.join(winners, FILE_NAME, "left_anti").unionByName(winners))
 
     for_each_load(outputs, "restaged_lines", stream_table(spark, data_dir, "turnover_files", files_per_batch), restage)
     return lines.read().drop("received_at")
@@ -74,9 +84,7 @@ def stream_enrich_turnover(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
 
     def enrich(load: str, bookings: DataFrame) -> None:
-        # Stating the batch's own dates drops no booking, but spares Spark from reading the weather of all other days.
-        days = Period(*bookings.agg(F.min("sale_date"), F.max("sale_date")).first())
-        takings = bookings.where(F.col("revenue").isNotNull() & days.contains())
+        takings = _within_own_dates(bookings).where(F.col("revenue").isNotNull())
         enriched = inputs.with_holidays(inputs.with_conditions(takings))
         enriched = enriched.withColumn("day_of_week", F.weekday("sale_date"))
         append_load(outputs, "enriched_turnover", load, enriched.select(column_names(ENRICHED_SCHEMA)))
@@ -98,11 +106,22 @@ def stream_score_requests(
     saved = outputs.path(SAVED_BASELINE)
     if not files.exists(spark, saved):
         WeatherBaseline.fit(baseline_rows(inputs)).save(spark, saved)
+    model = WeatherBaseline.load(spark, saved)
+
+    def answer(load: str, arrived: DataFrame) -> None:
+        requests = inputs.with_conditions(_within_own_dates(arrived))
+        counted = requests.withColumn("n_filled", sum(F.isnull(name).cast("int") for name in WEATHER))
+        answers = forecast_with(counted, {"forecast": model})
+        append_load(outputs, "request_forecasts", load, answers.select(column_names(ANSWER_SCHEMA)))
+
+    arrivals = stream_table(spark, data_dir, "forecast_requests", files_per_batch)
+    for_each_load(outputs, "request_forecasts", arrivals, answer)
+    return read_loads(outputs, "request_forecasts", ANSWER_SCHEMA)
+
 
-    requests = inputs.with_conditions(stream_table(spark, data_dir, "forecast_requests", files_per_batch))
-    counted = requests.withColumn("n_filled", sum(F.isnull(name).cast("int") for name in WEATHER))
-    answers = forecast_with(counted, {"forecast": WeatherBaseline.load(spark, saved)})
-    return append_to_table(outputs, "request_forecasts", answers.select("row_id", "forecast", "n_filled"))
+def _within_own_dates(batch: DataFrame) -> DataFrame:
+    """Stating a batch's own dates drops no row, but spares Spark from reading the weather of all other days."""
+    return batch.where(Period(*batch.agg(F.min("sale_date"), F.max("sale_date")).first()).contains())
 
 
 def _latest_files(versions: DataFrame) -> DataFrame:

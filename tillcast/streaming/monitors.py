@@ -15,9 +15,10 @@ from tillcast.periods import TRAINING
 from tillcast.plans.features.regression import HISTORY, history_columns
 from tillcast.plans.inputs import SHOP_SERIES, SHOPS, Inputs
 from tillcast.plans.scoring.handed_in import actuals, predictions
-from tillcast.sources.merge_table import MergeTable, by_hash, by_month
+from tillcast.sources.merge_table import DEFAULT_BUCKETS, MergeTable, by_hash, by_month, by_range
 from tillcast.sources.outputs import Outputs
-from tillcast.sources.tables import stream_table
+from tillcast.sources.scratch import materialize
+from tillcast.sources.tables import SCHEMAS, stream_table
 from tillcast.streaming.sinks import for_each_load
 
 DAY_SCHEMA = (
@@ -51,11 +52,20 @@ def stream_daily_totals(
 
 
 def stream_series_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Keep the history features for each series' next forecast current in ``series_state``."""
+    """Keep the history features for each series' next forecast current in ``series_state``.
+
+    The table has as many ``buckets`` as the first run chose. A batch recomputes only its own series and rewrites only
+    their buckets.
+    """
     outputs = Outputs(spark, output_dir)
-    state = MergeTable(spark, outputs.path("series_state"), STATE_SCHEMA, by_hash(SHOP_SERIES.keys, buckets=8))
+    by_series = by_hash(SHOP_SERIES.keys, outputs.settle("series_state/buckets", lambda: buckets))
+    state = MergeTable(spark, outputs.path("series_state"), STATE_SCHEMA, by_series)
 
     def update(load: str, rows: DataFrame) -> None:
         state.merge(load, to_panel(rows, SHOP_SERIES), _advance_series)
@@ -93,19 +103,26 @@ def stream_outlier_alerts(
 
 
 def stream_forecast_errors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    id_ranges: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Track each handed-in model's error per month and product group in ``monthly_errors`` as revenue comes in.
 
-    The matched bookings are kept in ``scored_bookings``, so a booking that is sent again much later counts once.
+    The first run stores the distinct forecasts as ``forecasts_by_id``, in ``id_ranges`` ranges of booking ids, and a
+    batch reads only its own ranges. The matched bookings are kept in ``scored_bookings``, so a booking that is sent
+    again much later counts once.
     """
     outputs = Outputs(spark, output_dir)
-    forecasts = predictions(Inputs(spark, data_dir))
+    forecasts = _forecasts_by_id(Inputs(spark, data_dir), outputs, id_ranges)
     pairs = MergeTable(spark, outputs.path("scored_bookings"), PAIR_SCHEMA, by_month("month_start"))
     scores = MergeTable(spark, outputs.path("monthly_errors"), SCORE_SCHEMA, by_month("month_start"))
 
     def update(load: str, rows: DataFrame) -> None:
-        matched = forecasts.join(actuals(rows), "row_id").withColumn("month_start", F.trunc("sale_date", "month"))
+        booked = materialize(actuals(rows).withColumn("month_start", F.trunc("sale_date", "month")))
+        matched = forecasts.read(forecasts.partitions_of(booked)).join(booked, "row_id")
         pairs.merge(load, matched.select(pairs.columns), _add_new_pairs)
         scores.follow(pairs, lambda scored: errors_by(scored, ["model", "product_group", "month_start"]))
 
@@ -113,6 +130,17 @@ def stream_forecast_errors(
     return scores.read()
 
 
+def _forecasts_by_id(inputs: Inputs, outputs: Outputs, ranges: int) -> MergeTable:
+    def choose_layout() -> list[int]:
+        ends = inputs.table("past_forecasts").agg(F.min("row_id"), F.max("row_id")).first()
+        return [*(end or 0 for end in ends), ranges]
+
+    by_id = by_range("row_id", *outputs.settle("forecasts_by_id/ranges", choose_layout))
+    table = MergeTable(inputs.spark, outputs.path("forecasts_by_id"), SCHEMAS["past_forecasts"], by_id)
+    table.replace("handed in", (), predictions(inputs))
+    return table
+
+
 def _day_sums(bookings: DataFrame) -> DataFrame:
     is_late = F.datediff(utc_date("received_at"), "sale_date") > DAYS_ALLOWED
     return to_panel(bookings, SHOPS, F.count("*").alias("n_rows"), F.count_if(is_late).alias("n_late"))
@@ -126,17 +154,20 @@ def _add_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def _advance_series(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    entries = to_panel(stored.select(*SHOP_SERIES.keys, F.inline("entries")).unionByName(arrived), SHOP_SERIES)
-    latest = top_k(entries, [F.desc("sale_date")], ENTRIES_KEPT, by=SHOP_SERIES.keys)
-    return (
+    keys = list(SHOP_SERIES.keys)
+    moving = arrived.select(keys).distinct()
+    earlier = stored.join(moving, keys, "left_semi").select(*keys, F.inline("entries"))
+    latest = top_k(to_panel(earlier.unionByName(arrived), SHOP_SERIES), [F.desc("sale_date")], ENTRIES_KEPT, by=keys)
+    advanced = (
         latest.withColumns(history_columns(SHOP_SERIES, shift=0))
-        .groupBy(*SHOP_SERIES.keys)
+        .groupBy(keys)
         .agg(
             F.max("sale_date").alias("last_date"),
             *(F.max_by(name, "sale_date").alias(name) for name in HISTORY),
             F.sort_array(F.collect_list(F.struct("sale_date", "revenue"))).alias("entries"),
         )
     )
+    return stored.join(moving, keys, "left_anti").unionByName(advanced)
 
 
 def _add_new_pairs(stored: DataFrame, arrived: DataFrame) -> DataFrame:

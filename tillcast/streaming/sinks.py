@@ -5,22 +5,28 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.sources import files
 from tillcast.sources.outputs import Outputs
-from tillcast.sources.scratch import small_table
+from tillcast.sources.scratch import scratch_scope, small_table
 
 
-def append_to_table(outputs: Outputs, name: str, stream: DataFrame) -> DataFrame:
-    """Append a stream's rows to a table, exactly once, and return the table as it then stands."""
-    _drain(outputs, name, stream.writeStream.format("parquet").option("path", outputs.path(name)))
-    return outputs.spark.read.schema(stream.schema).parquet(outputs.path(name))
+def for_each_load(outputs: Outputs, name: str, stream: DataFrame, apply: Callable[[str, DataFrame], None]) -> None:
+    """Call ``apply(load, rows)`` for each batch that has arrived, and free the batch's scratch tables afterwards.
 
+    A batch that is repeated after a stop keeps its load name.
+    """
 
-def for_each_load(outputs: Outputs, name: str, stream: DataFrame, apply: Callable[[str, DataFrame], None]) -> None:
-    """Call ``apply(load, rows)`` for each batch. A batch that is repeated after a stop keeps its load name."""
-    _drain(outputs, name, stream.writeStream.foreachBatch(lambda rows, number: apply(f"batch-{number}", rows)))
+    def apply_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(f"batch-{number}", rows)
+
+    writer = stream.writeStream.foreachBatch(apply_batch).trigger(availableNow=True)
+    query = writer.option("checkpointLocation", outputs.path(f"checkpoints/{name}")).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def append_load(outputs: Outputs, name: str, load: str, rows: DataFrame) -> None:
@@ -33,11 +39,3 @@ def read_loads(outputs: Outputs, name: str, schema: str) -> DataFrame:
     if not files.exists(outputs.spark, outputs.path(name)):
         return small_table(outputs.spark, [], schema)
     return outputs.spark.read.schema(schema).parquet(outputs.path(name)).drop("load")
-
-
-def _drain(outputs: Outputs, name: str, writer: DataStreamWriter) -> None:
-    query = writer.option("checkpointLocation", outputs.path(f"checkpoints/{name}")).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()

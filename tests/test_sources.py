@@ -90,6 +90,11 @@ class TestScratch:
         scratch.pin(spark.range(2 * scratch.MAX_PINNED_ROWS).mapInArrow(count_rows, "id long"))
         assert computed.value == 2 * scratch.MAX_PINNED_ROWS
 
+    def test_figures_are_taken_while_a_table_is_stored(self, spark):
+        for rows, expected in ((0, [0, None]), (10, [10, 45])):
+            stored, figures = scratch.materialize_measuring(spark.range(rows).distinct(), F.count("*"), F.sum("id"))
+            assert (stored.count(), figures) == (rows, expected)
+
     def test_a_scope_frees_its_own_tables_and_no_others(self, spark):
         lasting = scratch.scratch_folder(spark)
         with scratch.scratch_scope():

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.session import shuffle_partitions
+
 SALT = "_salt"
 
 # Keys are salted until no salt has more rows than an average shuffle partition, counting at least this many of those.
@@ -33,7 +35,7 @@ class Salting:
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str]) -> Salting | None:
         """Count the rows per bucket in one pass over the key columns. Without a hot bucket there is no salting."""
-        spread = max(MIN_SPREAD, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        spread = max(MIN_SPREAD, shuffle_partitions(rows.sparkSession))
         buckets = spread * BUCKETS_PER_PARTITION
         counts = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
         fair_share = sum(counts.values()) / spread

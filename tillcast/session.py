@@ -46,6 +46,11 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
     """How many tasks should share so many rows: one per core, unless that makes them too small or too large."""
     cores = spark.sparkContext.defaultParallelism

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,6 +61,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_measuring(df: DataFrame, *figures: Column) -> tuple[DataFrame, list]:
+    """Like :func:`materialize`, and take some aggregates of the rows as they are written, which spares a pass."""
+    observed, named = Observation(), {f"figure_{number}": figure for number, figure in enumerate(figures)}
+    stored = materialize(df.observe(observed, *(figure.alias(name) for name, figure in named.items())))
+    return stored, [observed.get[name] for name in named]
+
+
 def pin(summary: DataFrame) -> DataFrame:
     """Compute a summary once: as a literal table up to ``MAX_PINNED_ROWS`` rows, else into shared storage."""
     with cached(summary):

@@ -55,7 +55,7 @@ def test_a_key_with_a_third_of_the_rows_reaches_no_single_task(spark, configure,
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     monkeypatch.setattr(joins, "MAX_HEAVY_KEYS", 50)
     rows = spark.range(9_000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id div 2) AS key")
-    joined = joins.join_groups(rows, joins.repeated_keys(rows, "key"), "key", "left")
+    joined = joins.Groups.repeated(rows, "key").join(rows, "left")
     assert bag(joined, "group_size") == {(3_000,): 3_000, (2,): 3_000, (None,): 3_000}
     assert max(bag(joined, F.spark_partition_id()).values()) < 1_000
 

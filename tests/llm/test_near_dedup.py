@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import AWKWARD_TEXTS, bag, by_id, documents, prose, words_of
+from tillcast.llm import joins
 from tillcast.llm.near_dedup import BlockSize, drop_near_duplicates, near_duplicates
 from tillcast.llm.sketches import Similarity
 
@@ -47,8 +48,11 @@ def texts():
     return chance.sample(made, len(made))
 
 
-@pytest.mark.parametrize(("size", "block_size"), [(4, BlockSize()), (5, BlockSize(texts=6, shingles=3_000))])
-def test_no_link_is_lost_or_made_up_whatever_the_blocks(spark, texts, size, block_size):
+@pytest.mark.parametrize(
+    ("size", "block_size", "heavy_keys"), [(4, BlockSize(), 20_000), (5, BlockSize(texts=6, shingles=3_000), 8)]
+)
+def test_no_link_is_lost_or_made_up_whatever_the_blocks(spark, monkeypatch, texts, size, block_size, heavy_keys):
+    monkeypatch.setattr(joins, "MAX_HEAVY_KEYS", heavy_keys)
     found = by_id(near_duplicates(documents(spark, enumerate(texts)), Similarity(size), block_size))
     summary = {doc_id: (row.n_shingles, row.component_id, row.kept) for doc_id, row in found.items()}
     assert summary == components_of_all_pairs(texts, size)
@@ -62,6 +66,13 @@ def test_the_sketches_let_pairs_at_exactly_the_threshold_through():
             assert Similarity(shingle_words=1).connect(pair, np.arange(2), np.ones(2, bool)).tolist() == expected
 
 
+def test_shingles_too_long_for_one_number_are_still_told_apart():
+    words = prose("wide", 400).split()
+    for kept, expected in ((324, [0, 0]), (323, [0, 1])):
+        pair = pa.array([" ".join(words), " ".join(words[:kept])])
+        assert Similarity(shingle_words=21).connect(pair, np.arange(2), np.ones(2, bool)).tolist() == expected
+
+
 def test_one_row_stays_of_a_large_group_and_of_null_and_repeated_ids(spark):
     large = [(doc_id, f"{prose('hot', 60)} {doc_id % 1_000}") for doc_id in range(10, 2_000)]
     odd = [(1, "a b"), (1, "a b"), (None, "a b"), (None, "c"), (None, "c"), (2, None), (2, None), (1, "d")]

@@ -11,7 +11,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.joins import join_groups
+from tillcast.llm.joins import Groups
 from tillcast.sources.scratch import materialize
 
 
@@ -24,18 +24,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _downward(links, node, other)
     for is_large_star in itertools.cycle([False, True]):
         upward = edges.select(other.alias("node"), node.alias("other"))
-        nodes = materialize(
-            edges.unionByName(upward)
-            .groupBy("node")
-            .agg(F.min("other").alias("lowest"), F.count("*").alias("group_size"))
-        )
-        if nodes.where((lowest < node) & (F.col("group_size") > 1)).isEmpty():
+        nodes = Groups.of(edges.unionByName(upward), "node", F.min("other").alias("lowest"))
+        if nodes.table.where((lowest < node) & (F.col("group_size") > 1)).isEmpty():
             return edges.withColumnRenamed("other", "component")
         if is_large_star:
-            edges = _downward(join_groups(upward, nodes, "node"), other, F.least(node, lowest))
+            edges = _downward(nodes.join(upward), other, F.least(node, lowest))
         else:
             moved = F.when(other == lowest, node).otherwise(other)
-            edges = _downward(join_groups(edges, nodes, "node"), moved, lowest)
+            edges = _downward(nodes.join(edges), moved, lowest)
 
 
 def _downward(links: DataFrame, one: Column, another: Column) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillcast.errors import DataCheckError
 from tillcast.llm.documents import KEY, content_hash, let, whole_text
-from tillcast.llm.joins import attach, join_groups
-from tillcast.sources.scratch import materialize
+from tillcast.llm.joins import Groups, attach
+from tillcast.sources.scratch import materialize_measuring
 
 PREFIX_BYTES = 6
 
@@ -37,20 +37,20 @@ def exact_duplicates(
     """
     if keep not in ("smallest", "largest") or fan_in < 2:
         raise ValueError("keep must be 'smallest' or 'largest', and fan_in at least 2")
-    rows = materialize(
-        docs.select(
-            "doc_id",
-            content_hash(),
-            let(_folded_text(), fingerprint).alias("print"),
-            F.spark_partition_id().alias("holder"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
+    printed = docs.select(
+        "doc_id",
+        content_hash(),
+        let(_folded_text(), fingerprint).alias("print"),
+        F.spark_partition_id().alias("holder"),
+        F.monotonically_increasing_id().alias("serial"),
     )
-    groups = materialize(_merge_up(rows, keep, fan_in, digests_per_run).where("group_size > 1"))
-    _compare_bytes(docs, join_groups(rows, groups, "print").select(*KEY).distinct(), groups.count())
+    rows, (total, last_holder) = materialize_measuring(printed, F.count("*"), F.max("holder"))
+    runs = _sorted_runs(rows, keep, ranges=max(1, math.ceil(total / digests_per_run)))
+    groups = Groups.store(_merge_up(runs, last_holder, fan_in).where("group_size > 1"), "print")
+    _compare_bytes(docs, groups.join(rows).select(*KEY).distinct(), groups.count)
 
     alone = F.col("group_size").isNull()
-    return join_groups(rows, groups, "print", "left").select(
+    return groups.join(rows, "left").select(
         "doc_id",
         F.when(alone, F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -75,21 +75,24 @@ def _folded_text() -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_letter)
 
 
-def _merge_up(rows: DataFrame, keep: str, fan_in: int, digests_per_run: int) -> DataFrame:
-    """One row per distinct fingerprint, with its ``best`` row and its ``group_size``."""
-    total, last_holder = rows.agg(F.count("*"), F.max("holder")).first()
-    range_width = 256**PREFIX_BYTES // max(1, math.ceil(total / digests_per_run))
+def _sorted_runs(rows: DataFrame, keep: str, ranges: int) -> DataFrame:
+    """Each holder's ``run`` in each range of digests: its fingerprints with their ``best`` row and ``group_size``."""
+    range_width = 256**PREFIX_BYTES // ranges
     prefix = F.conv(F.hex(F.substring("print.digest", 1, PREFIX_BYTES)), 16, 10).cast("long")
 
     # The smallest rank wins. Inverting the bits reverses the order of ids and cannot overflow.
     rank = F.col("doc_id") if keep == "smallest" else F.bitwise_not("doc_id")
     standing = F.struct(rank.isNull().alias("lacks_id"), rank.alias("rank"), "serial", "doc_id")
-    runs = (
+    return (
         rows.groupBy("holder", "print")
         .agg(F.min(standing).alias("best"), F.count("*").alias("group_size"))
         .groupBy("holder", F.floor(prefix / range_width).alias("range"))
         .agg(F.sort_array(F.collect_list(F.struct("print", "best", "group_size"))).alias("run"))
     )
+
+
+def _merge_up(runs: DataFrame, last_holder: int | None, fan_in: int) -> DataFrame:
+    """The entries that are left when one holder has all runs."""
     while last_holder:
         # Spark sorts structs with Timsort, which merges runs that are already in order instead of sorting them anew.
         merged = F.sort_array(F.flatten(F.collect_list("run")))

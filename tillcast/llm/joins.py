@@ -3,36 +3,60 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.documents import KEY, content_hash, unused_name
 from tillcast.operators.skew import SALT, Salting
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize_measuring
 
-# A key is heavy if it has more than one part in this many of the rows, so there are fewer heavy keys than this.
+# No more groups than this are ever broadcast.
 MAX_HEAVY_KEYS = 20_000
 
 # Rows plus array elements, each of a few fixed-width values: some tens of megabytes.
 MAX_BROADCAST_CELLS = 500_000
 
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The stored table of the keys that occur more than once, with their ``group_size``."""
-    return materialize(rows.groupBy(key).agg(F.count("*").alias("group_size")).where("group_size > 1"))
+@dataclass(frozen=True)
+class Groups:
+    """A stored ``table`` of ``count`` rows, one per value of ``key``, whose ``group_size`` sums to ``members``."""
 
+    table: DataFrame
+    key: str
+    count: int
+    members: int
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows to a stored table that has one row per key and that key's row count as ``group_size``.
+    @classmethod
+    def store(cls, groups: DataFrame, key: str) -> Groups:
+        """From a table that already has one row per key."""
+        table, (count, members) = materialize_measuring(groups, F.count("*"), F.sum("group_size"))
+        return cls(table, key, count, members or 0)
 
-    The rows of heavy keys meet their group by broadcast and never move. Only the others are shuffled, so no task
-    receives a large group. ``rows`` is read twice.
-    """
-    total = groups.select(F.sum("group_size")).scalar()
-    heavy = F.broadcast(groups.where(F.col("group_size") > total / MAX_HEAVY_KEYS))
-    light_rows = rows.join(heavy, key, "left_anti")
-    return rows.join(heavy, key).unionByName(light_rows.join(groups, key, how))
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, *figures: Column, having: str = "true") -> Groups:
+        """The groups of ``rows`` with their sizes and any further aggregates, which every task sums up first."""
+        return cls.store(rows.groupBy(key).agg(F.count("*").alias("group_size"), *figures).where(having), key)
+
+    @classmethod
+    def repeated(cls, rows: DataFrame, key: str, *figures: Column) -> Groups:
+        """Like :meth:`of`, for the keys that occur more than once."""
+        return cls.of(rows, key, *figures, having="group_size > 1")
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Give each row the columns of its group, in an ``inner`` or a ``left`` join.
+
+        A few groups are simply broadcast. Of many, only the heavy ones are: those with more than one part in
+        ``MAX_HEAVY_KEYS`` of all members. Their rows never move, so no task receives a large group. The others are
+        shuffled, for which ``rows`` is read a second time.
+        """
+        rows = rows.drop(*self.table.drop(self.key).columns)
+        if self.count <= MAX_HEAVY_KEYS:
+            return rows.join(F.broadcast(self.table), self.key, how)
+        heavy = F.broadcast(self.table.where(F.col("group_size") > self.members / MAX_HEAVY_KEYS))
+        light_rows = rows.join(heavy, self.key, "left_anti")
+        return rows.join(heavy, self.key).unionByName(light_rows.join(self.table, self.key, how))
 
 
 def join_salted(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
@@ -45,10 +69,9 @@ def join_salted(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
     """Store a table of fixed-width values, or arrays of them, and mark it for broadcast if it proves small enough."""
-    stored = materialize(side)
-    arrays = [F.size(name) for name, kind in stored.dtypes if kind.startswith("array")]
-    cells = stored.select(F.sum(sum(arrays, F.lit(1)))).first()[0] or 0
-    return F.broadcast(stored) if cells <= MAX_BROADCAST_CELLS else stored
+    arrays = [F.size(name) for name, kind in side.dtypes if kind.startswith("array")]
+    stored, (cells,) = materialize_measuring(side, F.sum(sum(arrays, F.lit(1))))
+    return F.broadcast(stored) if (cells or 0) <= MAX_BROADCAST_CELLS else stored
 
 
 def attach(docs: DataFrame, decisions: DataFrame, how: str = "left", hashed: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.documents import KEY, content_hash, id_order, let, whole_text
-from tillcast.llm.joins import attach, join_groups, join_on_key, repeated_keys
+from tillcast.llm.joins import Groups, attach, join_on_key
 from tillcast.sources.scratch import materialize
 
 
@@ -31,7 +31,7 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
         raise ValueError("A chunk has at least two lines")
     texts = docs.select("doc_id", "text")
     chunks = materialize(_chunks(_recurring_lines(texts), min_lines))
-    suspects = materialize(join_groups(chunks, repeated_keys(chunks, "chunk_hash"), "chunk_hash").select(*KEY, "span"))
+    suspects = materialize(Groups.repeated(chunks, "chunk_hash").join(chunks).select(*KEY, "span"))
     removed = join_on_key(suspects, _first_occurrences(texts, suspects), ["span"], "left_anti")
 
     spans = F.col("removed_spans")
@@ -61,7 +61,7 @@ def _recurring_lines(texts: DataFrame) -> DataFrame:
     outline = F.array_compact(F.transform(_lines(), hashed)).alias("outline")
     outlines = materialize(texts.select("doc_id", content_hash(), outline).distinct())
     lines = outlines.select(*KEY, F.posexplode("outline").alias("place", "line")).select(*KEY, "place", "line.*")
-    return join_groups(lines, repeated_keys(lines, "line_hash"), "line_hash")
+    return Groups.repeated(lines, "line_hash").join(lines)
 
 
 def _chunks(lines: DataFrame, min_lines: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -13,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.documents import KEY, content_hash, unused_name, whole_text
-from tillcast.llm.joins import attach, join_groups, join_on_key
+from tillcast.llm.joins import Groups, attach, join_on_key
 from tillcast.llm.words import WORD_PATTERN
 from tillcast.operators.ordering import add_position
 from tillcast.session import ship_with_tasks
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize, materialize_measuring
 
 
 def rotating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -56,7 +57,7 @@ def plan_mix(
     sized = materialize(docs.select("doc_id", content_hash("source"), _source_key(), size.alias("size")))
     targets = _targets(sized, weights, total_share, max_repeats)
     units = sized.groupBy(*KEY, "source_key").agg(F.sum("size").alias("mass"))
-    decided = _round_up_the_tree(join_groups(units, targets, "source_key"), seed, fan_in)
+    decided = _round_up_the_tree(targets.join(units), seed, fan_in)
     copies = (F.floor(_rate()) + F.col("chance")).cast("long")
     return join_on_key(sized.drop("source_key"), decided).select(
         *KEY,
@@ -113,11 +114,11 @@ def _rate() -> Column:
     return F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
 
 
-def _targets(sized: DataFrame, weights: DataFrame, total_share: float, max_repeats: int) -> DataFrame:
+def _targets(sized: DataFrame, weights: DataFrame, total_share: float, max_repeats: int) -> Groups:
     """Each source's ``source_size`` and ``target``. Only sums leave the executors, however many sources there are."""
     sizes = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.count("*").alias("group_size"))
     given = weights.where("weight > 0").groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
-    sources = materialize(sizes.join(given, "source_key", "left").fillna({"weight": 0.0}))
+    sources = Groups.store(sizes.join(given, "source_key", "left").fillna({"weight": 0.0}), "source_key")
 
     # The words per unit of weight rise until no further source reaches its ceiling.
     ceiling, weight = (F.col("source_size") * max_repeats).cast("double"), F.col("weight")
@@ -125,9 +126,9 @@ def _targets(sized: DataFrame, weights: DataFrame, total_share: float, max_repea
     while True:
         full = (weight > 0) & (weight * level >= ceiling)
         unplaced = F.sum("source_size") * total_share - F.sum(F.when(full, ceiling).otherwise(0))
-        raised = sources.select(F.try_divide(unplaced, F.sum(F.when(~full, weight)))).first()[0]
+        raised = sources.table.select(F.try_divide(unplaced, F.sum(F.when(~full, weight)))).first()[0]
         if raised is None or raised <= level or math.isclose(raised, level, rel_tol=1e-14):
-            return sources.withColumn("target", F.least(ceiling, weight * level)).drop("weight")
+            return replace(sources, table=sources.table.withColumn("target", F.least(ceiling, weight * level)))
         level = raised
 
 
@@ -137,18 +138,17 @@ def _round_up_the_tree(units: DataFrame, seed: int, fan_in: int) -> DataFrame:
     undecided = units.withColumns(
         {"chance": _rate() % 1, "nodes": leaves, "node": F.pmod(F.xxhash64(F.lit(seed), *KEY), leaves)}
     )
-    decided = []
+    decided, is_open = [], (F.col("chance") > 0) & (F.col("chance") < 1)
     for level in itertools.count():
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(level), *KEY), 11) / 2**53
         entrants = undecided.withColumn("draw", draw)
-        nodes = entrants.groupBy("source_key", "node")
-        rounded = materialize(nodes.applyInArrow(ship_with_tasks(_round_node), entrants.schema))
-        is_open = (F.col("chance") > 0) & (F.col("chance") < 1)
+        by_node = entrants.groupBy("source_key", "node").applyInArrow(ship_with_tasks(_round_node), entrants.schema)
+        rounded, (still_open,) = materialize_measuring(by_node, F.count_if(is_open))
         decided.append(rounded.where(~is_open))
+        if not still_open:
+            return reduce(DataFrame.unionByName, decided)
         parent = {"nodes": F.ceil(F.col("nodes") / fan_in), "node": F.floor(F.col("node") / fan_in)}
         undecided = rounded.where(is_open).withColumns(parent)
-        if undecided.isEmpty():
-            return reduce(DataFrame.unionByName, decided)
 
 
 def _round_node(node: pa.Table) -> pa.Table:

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.components import connected_components
 from tillcast.llm.documents import KEY, annotate, content_hash, id_order, unused_name
-from tillcast.llm.joins import attach, join_groups, repeated_keys
+from tillcast.llm.joins import Groups, attach, join_salted
 from tillcast.llm.sketches import Similarity
-from tillcast.session import ship_with_tasks
+from tillcast.session import ship_with_tasks, shuffle_partitions
 from tillcast.sources.scratch import materialize
 
 
@@ -55,7 +55,7 @@ def near_duplicates(
     described = annotate(keyed, similarity.describe, "digest binary, n_shingles long, sketch array<long>")
     rows = materialize(described.drop("text"))
 
-    copies = _exact_copies(rows)
+    copies = Groups.repeated(rows.where("n_shingles > 0"), "digest", F.min("node").alias("original"))
     members = _neighbourhoods(_rare_postings(rows, copies, similarity))
     wanted = rows.join(members, "node", "left_semi").select(*KEY, "node")
     texts = materialize(attach(docs.select("doc_id", "text"), wanted, "inner").select("node", "text"))
@@ -73,75 +73,56 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return attach(docs, exceptions, "left_anti").union(repeated.dropDuplicates(["doc_id", content]).drop(content))
 
 
-def _exact_copies(rows: DataFrame) -> DataFrame:
-    """The ``original`` that stands for each ``node`` whose text an earlier row has too."""
-    worded = rows.where("n_shingles > 0").select("digest", "node")
-    classes = worded.groupBy("digest").agg(F.min("node").alias("original"), F.count("*").alias("group_size"))
-    copies = join_groups(worded, materialize(classes.where("group_size > 1")), "digest")
-    return materialize(copies.where("node != original").select("node", "original"))
-
-
-def _rare_postings(rows: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries of the inverted lists: the rarest values of each sketch that other sketches hold too.
+def _rare_postings(rows: DataFrame, copies: Groups, similarity: Similarity) -> DataFrame:
+    """The entries of the inverted lists: the rarest values of each original's sketch that other sketches hold too.
 
     A text that must share ``needed`` values with a partner can leave out its ``needed - 1`` commonest.
     """
     postings = rows.select("node", F.explode("sketch").alias("value"))
-    shared = (
-        join_groups(postings, repeated_keys(postings, "value"), "value")
-        .groupBy("node")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("group_size", "value")))["value"].alias("values"),
-            F.sum("group_size").alias("centrality"),
-        )
-    )
+    rarest_first = F.sort_array(F.collect_list(F.struct("group_size", "value")))["value"].alias("values")
+    by_text = Groups.repeated(postings, "value").join(postings).groupBy("node")
+    shared = by_text.agg(rarest_first, F.sum("group_size").alias("centrality"))
+
     size, percent = F.col("n_shingles"), similarity.percent
     most_unshared = F.floor(size * (100 - percent) / percent)
     in_full_sketch = F.greatest(similarity.sketch_size - most_unshared, F.lit(similarity.least_overlap))
     needed = F.least(F.ceil(size * percent / 100), in_full_sketch)
     rarest = F.slice("values", 1, F.greatest(F.size("values") - needed + 1, F.lit(0)).cast("int"))
-    originals = shared.join(copies, "node", "left_anti").join(rows.select("node", "n_shingles"), "node")
-    return materialize(originals.select("node", "n_shingles", "centrality", F.explode(rarest).alias("value")))
+    originals = copies.join(rows.drop("sketch"), "left").where("coalesce(original, node) = node")
+    listed = originals.join(shared, "node").select("node", "n_shingles", "centrality", F.explode(rarest).alias("value"))
+    return materialize(listed)
 
 
 def _neighbourhoods(postings: DataFrame) -> DataFrame:
     """The distinct members (``node``, ``n_shingles``) of the lists of each ``hub``, the hub included."""
-    hub = F.max(F.struct("centrality", "node"))["node"]
-    lists = postings.groupBy("value").agg(hub.alias("hub"), F.count("*").alias("group_size")).where("group_size > 1")
-    return materialize(join_groups(postings, materialize(lists), "value").select("hub", "node", "n_shingles").distinct())
+    lists = Groups.repeated(postings, "value", F.max(F.struct("centrality", "node"))["node"].alias("hub"))
+    return materialize(lists.join(postings).select("hub", "node", "n_shingles").distinct())
 
 
 def _connect(members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: BlockSize) -> DataFrame:
     """The components of all links within the neighbourhoods."""
-    everyone = F.count("*").alias("group_size")
-    hubs = materialize(members.groupBy("hub").agg(everyone, block_size.blocks(F.lit(True)).alias("blocks")))
+    hubs = Groups.of(members, "hub", block_size.blocks(F.lit(True)).alias("blocks"))
     all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
     own_blocks = F.when(F.col("node") == F.col("hub"), all_blocks).otherwise(F.array(_block_among("blocks")))
-    seats = join_groups(members, hubs, "hub").select("hub", "node", F.explode(own_blocks).alias("block"))
+    seats = hubs.join(members).select("hub", "node", F.explode(own_blocks).alias("block"))
     alone = seats.withColumns({"partner": F.col("block"), "label": F.col("node")})
     components = connected_components(_compare(alone, texts, similarity))
 
-    large = hubs.where("blocks > 1").drop("blocks")
-    if large.isEmpty():
+    large = Groups.store(_labelled(hubs.table.where("blocks > 1"), components, "hub", "hub_label"), "hub")
+    if not large.count:
         return components
-    crowded = _labelled(join_groups(members, large, "hub").drop("group_size"), components, "node")
-    late_links = _compare(_seat_strays(materialize(crowded), block_size), texts, similarity)
+    crowded = materialize(_labelled(large.join(members), components, "node", "label"))
+    late_links = _compare(_seat_strays(crowded, block_size), texts, similarity)
     return connected_components(components.withColumnRenamed("component", "other").unionByName(late_links))
 
 
 def _seat_strays(members: DataFrame, block_size: BlockSize) -> DataFrame:
     """Pair each block of the texts outside their hub's component with every block of the neighbourhood."""
-    everyone = F.count("*").alias("group_size")
-    hub_label = F.max(F.when(F.col("node") == F.col("hub"), F.col("label"))).alias("hub_label")
-    marked = materialize(join_groups(members, materialize(members.groupBy("hub").agg(everyone, hub_label)), "hub"))
-    is_stray = F.col("label") != F.col("hub_label")
+    is_stray, strays = F.col("label") != F.col("hub_label"), F.col("stray_blocks")
     blocks = (block_size.blocks(is_stray).alias("stray_blocks"), block_size.blocks(~is_stray).alias("hub_blocks"))
-    unsettled = materialize(marked.groupBy("hub").agg(everyone, *blocks).where("stray_blocks > 0"))
-
-    strays = F.col("stray_blocks")
+    seated = Groups.of(members, "hub", *blocks, having="stray_blocks > 0").join(members)
     block = F.when(is_stray, _block_among("stray_blocks")).otherwise(strays + _block_among("hub_blocks"))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + F.col("hub_blocks")).otherwise(strays) - 1)
-    seated = join_groups(marked.drop("group_size"), unsettled, "hub")
     return seated.select("hub", "node", "label", block.alias("block"), F.explode(partners).alias("partner"))
 
 
@@ -159,30 +140,32 @@ def _compare(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         merged = similarity.connect(tile["text"].combine_chunks(), labels, blocks == blocks.min())
         return pa.table({"node": labels[merged != labels], "other": merged[merged != labels]})
 
-    pair = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    tiles = seats.join(texts, "node").withColumns(pair).groupBy("hub", "low", "high")
-    return tiles.applyInArrow(ship_with_tasks(link_labels), "node long, other long")
+    pair = F.struct(F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+    # A hub has a seat in every block of its neighbourhood, which can make it a hot key.
+    filled = join_salted(seats.select(pair.alias("pair"), "hub", "node", "label", "block"), texts, "node")
+    # Near copies compress so well that adaptive execution would merge too much work into one task.
+    dealt = filled.repartition(shuffle_partitions(seats.sparkSession), "hub", "pair")
+    return dealt.groupBy("hub", "pair").applyInArrow(ship_with_tasks(link_labels), "node long, other long")
 
 
-def _labelled(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
-    """Add the ``label`` of the component that the column ``node`` lies in."""
+def _labelled(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
+    """Add, as ``name``, the component that the column ``node`` lies in."""
     found = rows.join(components.withColumnRenamed("node", node), node, "left")
-    return found.withColumn("label", F.coalesce("component", node)).drop("component")
+    return found.withColumn(name, F.coalesce("component", node)).drop("component")
 
 
-def _name_groups(rows: DataFrame, copies: DataFrame, components: DataFrame) -> DataFrame:
+def _name_groups(rows: DataFrame, copies: Groups, components: DataFrame) -> DataFrame:
     """Put exact copies into the component of their original, and name each component by its first document."""
-    classes = _labelled(copies.groupBy("original").agg(F.count("*").alias("group_size")), components, "original")
-    of_copies = join_groups(copies, materialize(classes), "original").select("node", F.col("label").alias("component"))
-    placed = materialize(_labelled(rows.select(*KEY, "node", "n_shingles"), components.unionByName(of_copies), "node"))
-
-    own = id_order("content_hash")
-    groups = placed.groupBy("label").agg(F.min(own).alias("first"), F.count("*").alias("group_size"))
-    first = F.coalesce("first", own)
-    return join_groups(placed, materialize(groups.where("group_size > 1")), "label", "left").select(
+    originals = Groups.store(_labelled(copies.table, components, "original", "inherited"), "digest")
+    labelled = _labelled(originals.join(rows, "left"), components, "node", "own")
+    placed = materialize(labelled.select(*KEY, "n_shingles", F.coalesce("inherited", "own").alias("label")))
+
+    place = id_order("content_hash")
+    first = F.coalesce("first", place)
+    return Groups.repeated(placed, "label", F.min(place).alias("first")).join(placed, "left").select(
         *KEY,
         "n_shingles",
         first["doc_id"].alias("component_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (first == own).alias("kept"),
+        (first == place).alias("kept"),
     )

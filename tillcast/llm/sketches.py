@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -60,12 +60,7 @@ class Similarity:
         table = np.full((len(sizes), self.sketch_size), PADDING)
         for row, sketch in zip(table, sketches):
             row[: len(sketch)] = sketch
-        codes = stretches(words.codes, words.offsets)
-
-        @cache
-        def shingles(text: int) -> set[tuple[int, ...]]:
-            sequence = codes[text].tolist()
-            return set(zip(*(sequence[shift:] for shift in range(min(self.shingle_words, len(sequence))))))
+        sets = self._shingle_sets(words)
 
         labels, waiting = labels.copy(), in_first_block.all() | ~in_first_block
         for text in np.flatnonzero(in_first_block).tolist():
@@ -76,19 +71,32 @@ class Similarity:
                 continue
             for other in others[self._may_be_linked(sketches[text], table[others])].tolist():
                 low, high = sorted((labels[text], labels[other]))
-                if low != high and self._are_linked(shingles(text), shingles(other)):
+                if low != high and self._are_linked(sets[text], sets[other]):
                     labels[labels == high] = low
         return labels
 
     def _sketch(self, words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
         sizes, sketches = [], []
         for hashes in stretches(words.hashes(), words.offsets):
-            values = np.sort(window_hashes(hashes, min(self.shingle_words, len(hashes)) or 1).view(np.int64))
-            distinct = np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
-            sizes.append(len(distinct))
-            sketches.append(distinct[: self.sketch_size])
+            values = _sorted_set(window_hashes(hashes, min(self.shingle_words, len(hashes)) or 1).view(np.int64))
+            sizes.append(len(values))
+            sketches.append(values[: self.sketch_size])
         return np.array(sizes, np.int64), sketches
 
+    def _shingle_sets(self, words: Words) -> list[np.ndarray]:
+        """Each text's shingles as numbers whose digits are the words' codes. Unlike hashes, these never collide."""
+        base, reach = len(words.distinct) + 1, self.shingle_words - 1
+        # A digit of its own follows every text, and fills up the one shingle of a short one.
+        digits = np.insert(words.codes.astype(np.int64), np.repeat(words.offsets[1:], reach), base - 1)
+        numbers = digits
+        for shift in range(1, reach + 1):
+            if numbers.max(initial=0) >= PADDING // base:
+                numbers = np.unique(numbers, return_inverse=True)[1]
+            numbers = numbers[:-1] * base + digits[shift:]
+        starts = words.offsets[:-1] + reach * np.arange(len(words.counts))
+        ends = starts + np.maximum(words.counts - reach, words.counts > 0)
+        return [_sorted_set(numbers[start:end]) for start, end in zip(starts, ends)]
+
     def _may_be_linked(self, sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The estimate for one sketch against many: how many values in the sketch of each union belong to both."""
         below = np.searchsorted(sketch, others)
@@ -98,6 +106,12 @@ class Similarity:
         union = len(sketch) + (others != PADDING).sum(axis=1) - shared.sum(axis=1)
         return np.where(union <= self.sketch_size, 100 * overlap >= self.percent * union, overlap >= self.least_overlap)
 
-    def _are_linked(self, one: set, another: set) -> bool:
-        shared = len(one & another)
+    def _are_linked(self, one: np.ndarray, another: np.ndarray) -> bool:
+        shared = len(np.intersect1d(one, another, assume_unique=True))
         return 100 * shared >= self.percent * (len(one) + len(another) - shared)
+
+
+def _sorted_set(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, which hashes and is several times slower."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])

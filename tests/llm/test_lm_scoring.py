@@ -14,7 +14,7 @@ from tillcast.llm.attention import Architecture, AttentionModel, Pass
 from tillcast.llm.lm_scoring import Training, attention_scores
 from tillcast.llm.word_baseline import word_baseline_scores
 
-SMALL = Architecture(width=4, window=6, overlap=2, groups=4, slots_per_group=4)
+SMALL = Architecture(width=4, window=6, overlap=2, groups=4)
 IDS = 25
 
 
@@ -28,10 +28,10 @@ def model():
 def test_gradients_match_finite_differences(model):
     inputs, targets = np.random.default_rng(2).integers(0, SMALL.slots, (2, 3, SMALL.window))
     is_real, gradient = np.arange(inputs.size).reshape(inputs.shape) < 16, np.zeros_like(model.parameters)
-    Pass(SMALL.views(model.parameters), inputs, targets).backward(is_real, SMALL.views(gradient))
+    Pass(SMALL.views(model.parameters), inputs, targets, is_real).backward(SMALL.views(gradient))
 
     def loss(nudge):
-        return -Pass(SMALL.views(model.parameters + nudge), inputs, targets).log_probabilities()[is_real].sum()
+        return -Pass(SMALL.views(model.parameters + nudge), inputs, targets, is_real).log_probabilities().sum()
 
     numeric = [(loss(nudge) - loss(-nudge)) / 2e-6 for nudge in np.eye(len(gradient)) * 1e-6]
     np.testing.assert_allclose(gradient, numeric, atol=1e-6)
@@ -41,8 +41,8 @@ def next_token_log(model, context, token):
     """The natural log probability of one token, from a window that holds nothing of what follows."""
     inputs, targets = np.zeros((2, 1, SMALL.window), int)
     inputs[0, : len(context)], targets[0, len(context) - 1] = model.slot_of[context], model.slot_of[token]
-    logs = Pass(SMALL.views(model.parameters), inputs, targets).log_probabilities()
-    return logs[0, len(context) - 1] + model.log_share[token]
+    counted = np.arange(SMALL.window)[None] == len(context) - 1
+    return Pass(SMALL.views(model.parameters), inputs, targets, counted).log_probabilities()[0] + model.log_share[token]
 
 
 def test_the_probabilities_of_all_next_tokens_sum_to_one(model):

@@ -25,27 +25,30 @@ NATS_PER_BIT = math.log(2)
 
 TOKENS_PER_BATCH = 3584
 ADAM_DECAYS = (0.9, 0.99)
-PROJECTIONS = ("query", "value")
+
+Arrays = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The size of a model. In scoring, each window repeats the last ``overlap`` tokens before it as context."""
+    """The size of a model, which has ``groups`` groups of as many slots each.
+
+    In scoring, each window repeats the last ``overlap`` tokens before it as context.
+    """
 
     width: int = 16
     window: int = 16
     overlap: int = 4
     groups: int = 32
-    slots_per_group: int = 32
 
     def __post_init__(self) -> None:
-        if not 0 <= self.overlap < self.window or self.width < 2 or self.slots < SHARED_SLOT_RATIO:
-            raise ValueError("The overlap must be shorter than the window, and the width and slots large enough")
+        if not 0 <= self.overlap < self.window or self.width < 2 or not 4 <= self.groups <= 256:
+            raise ValueError("The overlap must be shorter than the window, the width 2 or more, and the groups 4 to 256")
 
     @property
     def slots(self) -> int:
         """The number of slots in all groups."""
-        return self.groups * self.slots_per_group
+        return self.groups**2
 
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
@@ -56,11 +59,11 @@ class Architecture:
             "place": (self.window, self.window),
             "query": square,
             "value": square,
-            "group": (self.groups, self.width),
-            "slot": (self.groups, self.slots_per_group, self.width),
+            "group": (self.width, self.groups),
+            "slot": (self.groups, self.width, self.groups),
         }
 
-    def views(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+    def views(self, flat: np.ndarray) -> Arrays:
         """The named arrays within one vector of parameters, or of their gradients."""
         ends = np.cumsum([math.prod(shape) for shape in self.shapes.values()])
         return {name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), np.split(flat, ends))}
@@ -99,8 +102,8 @@ class AttentionModel:
         named["place"][:] = -np.abs(places[:, None] - 1 - places)
         by_group = np.maximum(masses, 1e-6).reshape(architecture.groups, -1)
         named["group"][:], named["slot"][:] = 0, 0
-        named["group"][:, -1] = np.log2(by_group.sum(axis=1) / by_group.sum())
-        named["slot"][:, :, -1] = np.log2(by_group / by_group.sum(axis=1, keepdims=True))
+        named["group"][-1] = np.log2(by_group.sum(axis=1) / by_group.sum())
+        named["slot"][:, -1] = np.log2(by_group / by_group.sum(axis=1, keepdims=True))
         return cls(architecture, slot_of.astype(np.int32), np.log(smoothed / masses[slot_of]), parameters)
 
     def trained_on(self, ids: np.ndarray, rate: float) -> AttentionModel:
@@ -115,7 +118,7 @@ class AttentionModel:
         named, named_gradient = self.architecture.views(parameters), self.architecture.views(gradient)
         order = np.random.default_rng(len(ids)).permutation(len(inputs))
         for step, batch in enumerate(np.array_split(order, math.ceil(inputs.size / TOKENS_PER_BATCH)), 1):
-            Pass(named, inputs[batch], targets[batch]).backward(is_real[batch], named_gradient)
+            Pass(named, inputs[batch], targets[batch], is_real[batch]).backward(named_gradient)
             mean += (1 - fast) * (gradient - mean)
             square += (1 - slow) * (gradient * gradient - square)
             parameters -= rate * math.sqrt(1 - slow**step) / (1 - fast**step) * mean / (np.sqrt(square) + 1e-2)
@@ -139,8 +142,7 @@ class AttentionModel:
         for batch in np.array_split(np.arange(len(starts)), math.ceil(len(starts) * window / TOKENS_PER_BATCH)):
             tokens = spans[starts[batch]]
             scored = (places >= scored_from[batch, None]) & (places < scored_to[batch, None])
-            logs = Pass(named, tokens[:, :-1], tokens[:, 1:]).log_probabilities()
-            sums[batch] = (logs * scored) @ np.ones(window)
+            sums[batch] = Pass(named, tokens[:, :-1], tokens[:, 1:], scored).log_probabilities()
         return (sums_between(sums, first_window) + sums_between(self.log_share.take(ids), offsets)) / math.log(10)
 
     def _slots(self, ids: np.ndarray, padding: int) -> np.ndarray:
@@ -149,99 +151,121 @@ class AttentionModel:
 
 
 class Pass:
-    """The activations for a batch of windows of input slots and the slots that follow them."""
-
-    def __init__(self, weights: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> None:
-        self.weights, self.inputs = weights, inputs
-        count, window = inputs.shape
-        embedded = weights["token"].take(inputs, axis=0)
-        self.embedded = embedded.reshape(count * window, -1)
-        # With one head, a projection of the keys could be folded into that of the queries, so there is none.
-        self.key = embedded
-        self.query, self.value = ((self.embedded @ weights[name]).reshape(embedded.shape) for name in PROJECTIONS)
-
-        self.attention = _odds(self.query @ self.key.transpose(0, 2, 1))
-        self.attention *= np.tril(np.exp2(weights["place"]))
-        self.attention /= _row_sums(self.attention)
-        hidden = (self.attention @ self.value).reshape(self.embedded.shape)
-        hidden += self.embedded
-        self.hidden = np.tanh(hidden, out=hidden)
-        # The last unit is constant, so its weights are the biases.
-        self.hidden[:, -1] = 1
+    """The activations for a batch of windows of input slots. Only the ``counted`` ones of the targets are predicted."""
 
-        groups, slots_per_group, _ = weights["slot"].shape
-        group = targets.ravel() // slots_per_group
-        self.by_group = np.argsort(group.astype(np.int16), kind="stable")
-        bounds = pairwise([0, *np.bincount(group, minlength=groups).cumsum().tolist()])
-        self.parts = [slice(start, end) for start, end in bounds]
-        self.grouped = self.hidden.take(self.by_group, axis=0)
-        slot_logits = np.empty((slots_per_group, len(group)), embedded.dtype)
-        for of_group, part in zip(weights["slot"], self.parts):
-            np.matmul(of_group, self.grouped[part].T, out=slot_logits[:, part])
-        self.group_choice = _Softmax(weights["group"] @ self.hidden.T, group)
-        self.slot_choice = _Softmax(slot_logits, (targets.ravel() - group * slots_per_group)[self.by_group])
+    def __init__(self, weights: Arrays, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> None:
+        places = np.flatnonzero(counted)
+        groups = targets.take(places) // len(weights["slot"])
+        self._places = places[np.argsort(groups.astype(np.uint8), kind="stable")]
+        self._attention = _Attention(weights, inputs)
+        self._choice = _Choice(weights, self._attention.output.take(self._places, axis=0), targets.take(self._places))
 
     def log_probabilities(self) -> np.ndarray:
-        """The natural log of the probability of each target."""
-        logs = self.group_choice.log_probabilities()
-        logs[self.by_group] += self.slot_choice.log_probabilities()
-        return logs.reshape(self.inputs.shape)
-
-    def backward(self, is_real: np.ndarray, gradient: dict[str, np.ndarray]) -> None:
-        """Fill in the gradient of the negative log probability of the real targets. This uses up the activations."""
-        weights, (tokens, width) = self.weights, self.embedded.shape
-        d_group = self.group_choice.gradient(is_real.ravel())
-        d_slot = self.slot_choice.gradient(is_real.ravel()[self.by_group])
-        np.matmul(d_group, self.hidden, out=gradient["group"])
-        d_grouped = np.empty_like(self.grouped)
-        for of_group, d_of_group, part in zip(weights["slot"], gradient["slot"], self.parts):
-            np.matmul(d_slot[:, part], self.grouped[part], out=d_of_group)
-            np.matmul(d_slot[:, part].T, of_group, out=d_grouped[part])
-        back_in_order = np.empty_like(self.by_group)
-        back_in_order[self.by_group] = np.arange(tokens)
-        d_embedded = d_group.T @ weights["group"]
-        d_embedded += d_grouped.take(back_in_order, axis=0)
-        d_embedded *= 1 - self.hidden * self.hidden
-
-        d_context = d_embedded.reshape(self.value.shape)
-        d_scores = d_context @ self.value.transpose(0, 2, 1)
-        d_scores -= _row_sums(d_scores * self.attention)
-        d_scores *= self.attention
+        """For each window, the natural log of the probability of its counted targets."""
+        count, window = self._attention.inputs.shape
+        return np.bincount(self._places // window, self._choice.log_probabilities(), count)
+
+    def backward(self, gradient: Arrays) -> None:
+        """Fill in the gradient of the negative sum of the log probabilities. This uses up the activations."""
+        d_output = np.zeros_like(self._attention.output)
+        d_output[self._places] = self._choice.backward(gradient)
+        self._attention.backward(d_output, gradient)
+
+
+class _Attention:
+    """Embedding and masked attention. With one head, the queries' projection can stand for that of the keys too."""
+
+    def __init__(self, weights: Arrays, inputs: np.ndarray) -> None:
+        self.weights, self.inputs = weights, inputs
+        self.embedded = weights["token"].take(inputs, axis=0)
+        self.keys = _transposed(self.embedded)
+        self.queries = _times(self.embedded, weights["query"])
+        places = np.arange(inputs.shape[1])
+        self.shares = _odds(self.queries @ self.keys)
+        self.shares *= np.exp2(weights["place"]) * (places[:, None] >= places)
+        self.shares /= _row_sums(self.shares)
+        self.context = self.shares @ self.embedded
+        self.output = _rows(self.context) @ weights["value"]
+        self.output += _rows(self.embedded)
+
+    def backward(self, d_output: np.ndarray, gradient: Arrays) -> None:
+        np.matmul(_rows(self.context).T, d_output, out=gradient["value"])
+        d_embedded = d_output.reshape(self.embedded.shape)
+        d_context = _times(d_embedded, _transposed(self.weights["value"]))
+        d_scores = d_context @ self.keys
+        d_scores -= _row_sums(d_scores * self.shares)
+        d_scores *= self.shares
         d_scores *= NATS_PER_BIT
-        d_projected = (d_scores @ self.key, self.attention.transpose(0, 2, 1) @ d_context)
-        d_embedded += (d_scores.transpose(0, 2, 1) @ self.query).reshape(tokens, width)
-        for name, d_values in zip(PROJECTIONS, d_projected):
-            np.matmul(self.embedded.T, d_values.reshape(tokens, width), out=gradient[name])
-            d_embedded += d_values.reshape(tokens, width) @ np.ascontiguousarray(weights[name].T)
+        d_scores.sum(axis=0, out=gradient["place"])
+        d_queries = d_scores @ self.embedded
+        np.matmul(_rows(self.embedded).T, _rows(d_queries), out=gradient["query"])
 
-        gradient["place"][:] = d_scores.sum(axis=0)
-        cells = np.arange(gradient["token"].size).reshape(-1, width).take(self.inputs, axis=0)
-        gradient["token"][:] = 0
-        np.add.at(gradient["token"].reshape(-1), cells.ravel(), d_embedded.ravel())
+        d_embedded += self.shares.mT @ d_context
+        d_embedded += d_scores.mT @ self.queries
+        d_embedded += _times(d_queries, _transposed(self.weights["query"]))
+        table = gradient["token"]
+        cells = np.arange(table.size).reshape(table.shape).take(self.inputs, axis=0)
+        table[:] = np.bincount(cells.ravel(), d_embedded.ravel(), table.size).reshape(table.shape)
 
 
-class _Softmax:
-    """A choice among the rows for each column of logits, and the row that was right."""
+class _Choice:
+    """The two-level softmax, for targets that are sorted by group. ``odds`` has two rows for each: groups and slots."""
 
-    def __init__(self, logits: np.ndarray, right: np.ndarray) -> None:
-        self.odds = _odds(logits)
-        self.totals = np.ones(len(logits), logits.dtype) @ self.odds
-        self.right = right * len(right) + np.arange(len(right))
+    def __init__(self, weights: Arrays, states: np.ndarray, targets: np.ndarray) -> None:
+        self.hidden = np.tanh(states, out=states)
+        # The last unit is constant, so its weights are the biases.
+        self.hidden[:, -1] = 1
+        size = len(weights["slot"])
+        groups = targets // size
+        self.heads = np.concatenate(np.broadcast_arrays(weights["group"], weights["slot"]), axis=2)
+        self.bounds = list(pairwise(np.searchsorted(groups, np.arange(size + 1)).tolist()))
+        logits = np.empty((len(targets), 2 * size), states.dtype)
+        for head, (start, end) in zip(self.heads, self.bounds):
+            self.hidden[start:end].dot(head, logits[start:end])
+        self.odds = _odds(logits).reshape(-1, size)
+        self.totals = self.odds @ np.ones(size, states.dtype)
+        self.right = np.arange(0, logits.size, size)
+        self.right[::2] += groups
+        self.right[1::2] += targets - groups * size
 
     def log_probabilities(self) -> np.ndarray:
-        return np.log(self.odds.take(self.right) / self.totals)
-
-    def gradient(self, is_real: np.ndarray) -> np.ndarray:
-        self.odds.reshape(-1)[self.right] -= self.totals
-        self.odds *= is_real / self.totals * NATS_PER_BIT
-        return self.odds
+        logs = np.log(self.odds.take(self.right) / self.totals)
+        return logs[::2] + logs[1::2]
+
+    def backward(self, gradient: Arrays) -> np.ndarray:
+        """Fill in this layer's part of the gradient, and return that of the states."""
+        self.odds *= (NATS_PER_BIT / self.totals)[:, None]
+        self.odds.reshape(-1)[self.right] -= NATS_PER_BIT
+        d_logits = self.odds.reshape(len(self.hidden), -1)
+        d_heads, d_hidden = np.empty_like(self.heads), np.empty_like(self.hidden)
+        for back, d_head, (start, end) in zip(_transposed(self.heads), d_heads, self.bounds):
+            of_group = d_logits[start:end]
+            self.hidden[start:end].T.dot(of_group, d_head)
+            of_group.dot(back, d_hidden[start:end])
+        size = len(self.heads)
+        gradient["group"][:], gradient["slot"][:] = d_heads.sum(axis=0)[:, :size], d_heads[..., size:]
+        d_hidden *= 1 - self.hidden * self.hidden
+        return d_hidden
 
 
 def _odds(logits: np.ndarray) -> np.ndarray:
     return np.exp2(logits.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=logits), out=logits)
 
 
+def _rows(windows: np.ndarray) -> np.ndarray:
+    return windows.reshape(-1, windows.shape[-1])
+
+
+def _times(windows: np.ndarray, square: np.ndarray) -> np.ndarray:
+    """The product of every window with one matrix, as a single multiplication."""
+    return (_rows(windows) @ square).reshape(windows.shape)
+
+
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """A copy and not a view, because BLAS has no fast path for small products whose right factor is transposed."""
+    return np.ascontiguousarray(matrices.mT)
+
+
 def _row_sums(squares: np.ndarray) -> np.ndarray:
     """Each row's sum, repeated along the row. One matrix product is far faster than sums over so short an axis."""
-    size = squares.shape[-1]
-    return (squares.reshape(-1, size) @ np.ones((size, size), squares.dtype)).reshape(squares.shape)
+    return _times(squares, np.ones(squares.shape[1:], squares.dtype))

@@ -18,6 +18,7 @@ from tillcast.llm.attention import Architecture, AttentionModel
 from tillcast.llm.documents import KEY, Shared, annotate, content_hash, gather
 from tillcast.llm.subwords import SubwordEncoder
 from tillcast.llm.words import stretches, string_bytes, strings_of
+from tillcast.session import shuffle_partitions
 from tillcast.sources.outputs import Outputs
 
 NOT_TRAINED_ON = -1
@@ -131,8 +132,8 @@ def _train_round(
         yield [np.flatnonzero(change), change[change != 0]]
 
     dealt = (
-        rows.withColumn("shard", F.pmod(F.xxhash64(*KEY), F.lit(shards)))
-        .repartition("shard")
+        rows.withColumn("shard", F.pmod(F.xxhash64(*KEY), F.lit(shards)).cast("int"))
+        .repartitionById(min(shards, shuffle_partitions(rows.sparkSession)), "shard")
         .sortWithinPartitions("shard", "content_hash")
         .select("shard", "ids")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from tillcast.llm.subwords import read_tokenizer
 from tillcast.llm.token_counts import count_tokens
 from tillcast.llm.token_files import read_token_documents, write_token_files
 from tillcast.llm.word_baseline import word_baseline_scores
+from tillcast.session import run_together
 from tillcast.sources.scratch import scratch_folder
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -38,8 +41,11 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def lm_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How likely each text is under an attention model and a word baseline. A seventh is held out of both."""
     docs, held_out = _documents(spark, data_dir), _in_fold(2, of=7)
-    baseline = word_baseline_scores(docs, ~held_out)
-    scores = attention_scores(docs, ~held_out, read_tokenizer(WORD_TOKENIZER, tokenizer_dir))
+    models = [
+        partial(word_baseline_scores, docs, ~held_out),
+        partial(attention_scores, docs, ~held_out, read_tokenizer(WORD_TOKENIZER, tokenizer_dir)),
+    ]
+    baseline, scores = run_together(spark, models)
     return join_on_key(baseline, scores.dropDuplicates(list(KEY))).select(
         "doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords", "perplexity"
     )
@@ -66,10 +72,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all texts as token files, and list each document's place and checksum as read back from them."""
-    return export_and_verify(_documents(spark, data_dir), out_dir, tokenizer_dir)
+    return export_and_verify(_documents(spark, data_dir), output_dir, tokenizer_dir)
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,12 +112,12 @@ def production_mix(docs: DataFrame) -> DataFrame:
     return plan_mix(docs, rotating_weights(docs, SOURCE_WEIGHTS), MIX_SHARE, MAX_REPEATS)
 
 
-def export_and_verify(docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def export_and_verify(docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token files and return ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` from what they hold.
 
-    Without ``out_dir``, the files go to shared scratch space and last as long as the application.
+    Without ``output_dir``, the files go to shared scratch space and last as long as the application.
     """
-    folder = out_dir or scratch_folder(docs.sparkSession)
+    folder = output_dir or scratch_folder(docs.sparkSession)
     write_token_files(docs, folder, read_tokenizer(WORD_TOKENIZER, tokenizer_dir), END_ID)
     stored = read_token_documents(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))

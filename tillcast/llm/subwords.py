@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import string
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +15,7 @@ from tillcast.errors import MissingInputError
 from tillcast.llm.words import Memo, Words, string_bytes, strings_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-PIECES_PER_CALL = 256
+PIECES_PER_CALL = 512
 
 # A text with every kind of place at which `cut_pieces` cuts.
 PROBE = "One two, three.  Four\n\nfive\tsix; it's 12 34! é? b: ...\r\n- x\n"
@@ -98,6 +97,8 @@ class SubwordEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, and the library would start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -119,10 +120,10 @@ class SubwordEncoder:
 
     def _encode_new(self, pieces: pa.Array) -> pa.ListArray:
         texts = pieces.to_numpy(zero_copy_only=False).tolist()
-        ids, lengths = [], [[0]]
+        ids, offsets = [], [0]
         for start in range(0, len(texts), PIECES_PER_CALL):
             part = texts[start : start + PIECES_PER_CALL]
-            encoding = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part)))
-        return pa.ListArray.from_arrays(np.concatenate(lengths).cumsum(), np.fromiter(chain(*ids), np.int32))
+            for encoding in self._tokenizer.encode_batch_fast(part, add_special_tokens=False):
+                ids += encoding.ids
+                offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(offsets), np.array(ids, np.int32))

@@ -17,7 +17,7 @@ def shared_session(spark, monkeypatch):
 
 
 def parse(line):
-    return cli.build_parser().parse_args([*line.split(), "--input", "raw"])
+    return cli.build_parser(all_jobs()).parse_args([*line.split(), "--input", "raw"])
 
 
 def test_a_job_stores_its_result(sample_dir, tmp_path):
@@ -59,5 +59,5 @@ def test_periods_that_overlap_or_run_backwards_are_refused(capsys, validation, c
 
 
 def test_the_help_lists_every_job():
-    listed = cli.build_parser().format_help().split()
+    listed = cli.build_parser(all_jobs()).format_help().split()
     assert all(name in listed for name in all_jobs())

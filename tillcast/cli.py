@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from tillcast.errors import TillcastError
@@ -17,14 +17,15 @@ from tillcast.periods import Period, Splits
 from tillcast.session import get_session
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, and store or show its result. Returns the exit code."""
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one of ``jobs``, by default the chain's, and store or show its result. Returns the exit code."""
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    jobs = jobs or all_jobs()
     try:
-        options = vars(build_parser().parse_args(arguments))
-        job, master, result_path = all_jobs()[options.pop("job")], options.pop("master"), options.pop("result")
-        result = job(get_session(master), **options)
+        options = vars(build_parser(jobs).parse_args(arguments))
+        name, master, data_dir, result_path = map(options.pop, ("job", "master", "data_dir", "result"))
+        result = jobs[name](get_session(master), data_dir, **options)
     except TillcastError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -35,11 +36,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
-    parser = argparse.ArgumentParser("tillcast", description="Revenue analytics and forecasting on Apache Spark.")
+    parser = argparse.ArgumentParser("tillcast", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--input", dest="data_dir", required=True, help="folder with the raw tables")
@@ -71,7 +72,7 @@ def _how_to_read(name: str, default: object) -> dict[str, object]:
     }
     if isinstance(default, bool):
         return {"action": argparse.BooleanOptionalAction}
-    return special.get(name, {"type": type(default), "help": "default: %(default)s"})
+    return special.get(name, {} if default is None else {"type": type(default), "help": "default: %(default)s"})
 
 
 def _tree_budget(text: str) -> TreeBudget:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -26,11 +27,11 @@ AREAS = {
 }
 
 
-def jobs_of(area: str) -> dict[str, Job]:
-    """The jobs of one of the ``AREAS``."""
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs that some modules define."""
     return {
         name: member
-        for module in AREAS[area]
+        for module in modules
         for name, member in vars(module).items()
         if _is_job(member) and member.__module__ == module.__name__
     }
@@ -38,7 +39,7 @@ def jobs_of(area: str) -> dict[str, Job]:
 
 def all_jobs() -> dict[str, Job]:
     """The jobs of all areas."""
-    return {name: job for area in AREAS for name, job in jobs_of(area).items()}
+    return jobs_in(*(module for modules in AREAS.values() for module in modules))
 
 
 def _is_job(member: object) -> bool:

@@ -32,6 +32,12 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger_dir():
+    """Sample tables of ten times that size, for tests of accuracy."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     """Small made-up tables that are full of awkward rows."""

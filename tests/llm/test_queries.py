@@ -1,7 +1,7 @@
 """The corpus jobs on the sample tables, on empty tables, and on tables with nulls and clashing columns."""
 
+import os
 import zlib
-from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -11,30 +11,16 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpora import ODD_ROWS, write_corpus
+from tillcast import cli
+from tillcast.jobs import jobs_in
 from tillcast.llm import queries, queries_sql
 
-JOBS = [
-    queries.line_dedup,
-    queries.lm_scores,
-    queries.source_mix,
-    queries.quality_scores,
-    queries.benchmark_contamination,
-    queries.token_export,
-    queries.exact_dedup,
-    queries.language_id,
-    queries.near_dedup,
-    queries.token_counts,
-]
+JOBS = jobs_in(queries)
 
 
 @pytest.fixture(scope="module")
-def corpus_dir(sample_dir):
-    return str(Path(sample_dir).with_name("sf0.01"))
-
-
-@pytest.fixture(scope="module")
-def docs(corpus_dir):
-    table = pd.read_parquet(f"{corpus_dir}/documents.parquet")
+def docs(larger_dir):
+    table = pd.read_parquet(f"{larger_dir}/documents.parquet")
     return table.assign(checksum=[zlib.crc32(str(doc_id).encode()) for doc_id in table.doc_id])
 
 
@@ -50,12 +36,12 @@ def run_sql(statement, **tables):
     [(queries.exact_dedup, queries_sql.EXACT_COPY_GROUPS), (queries.near_dedup, queries_sql.NEAR_COPY_GROUPS)],
     ids=["exact", "near"],
 )
-def test_groups_of_copies_match_their_sql(spark, corpus_dir, docs, job, statement):
-    assert_same_rows(job(spark, corpus_dir).toArrow(), run_sql(statement, documents=docs))
+def test_groups_of_copies_match_their_sql(spark, larger_dir, docs, job, statement):
+    assert_same_rows(job(spark, larger_dir).toArrow(), run_sql(statement, documents=docs))
 
 
-def test_the_baseline_matches_its_sql_and_the_model_carries_over_to_held_out_texts(spark, corpus_dir, docs):
-    found = queries.lm_scores(spark, corpus_dir).toArrow()
+def test_the_baseline_matches_its_sql_and_the_model_carries_over_to_held_out_texts(spark, larger_dir, docs):
+    found = queries.lm_scores(spark, larger_dir).toArrow()
     expected = run_sql(queries_sql.WORD_BASELINE, documents=docs, training_ids=docs[docs.checksum % 7 != 2])
     assert_same_rows(found.select(expected.column_names), expected)
     held_out = found.to_pandas().query("held_out")
@@ -64,27 +50,34 @@ def test_the_baseline_matches_its_sql_and_the_model_carries_over_to_held_out_tex
     assert held_out.perplexity.median() < 150
 
 
-def test_quality_is_predicted_for_held_out_labels(spark, corpus_dir, docs):
-    found = frame(queries.quality_scores(spark, corpus_dir)).merge(docs)
+def test_quality_is_predicted_for_held_out_labels(spark, larger_dir, docs):
+    found = frame(queries.quality_scores(spark, larger_dir)).merge(docs)
     assert found.held_out.equals(found.checksum % 3 == 1) and (found.predicted == (found.score >= 0.5)).all()
-    tested = found.query("held_out").merge(pd.read_parquet(f"{corpus_dir}/labels.parquet"))
+    tested = found.query("held_out").merge(pd.read_parquet(f"{larger_dir}/labels.parquet"))
     assert (tested.predicted == tested.quality).groupby(tested.quality).mean().min() >= 0.9
 
 
-def test_languages_are_predicted_for_held_out_texts(spark, corpus_dir, docs):
-    found = frame(queries.language_id(spark, corpus_dir)).merge(docs)
+def test_languages_are_predicted_for_held_out_texts(spark, larger_dir, docs):
+    found = frame(queries.language_id(spark, larger_dir)).merge(docs)
     assert found.held_out.equals(found.checksum % 5 == 0)
     assert (found.lang_pred == found.lang)[found.held_out].mean() >= 0.98
 
 
-def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, corpus_dir, docs):
-    items = pd.read_parquet(f"{corpus_dir}/benchmark.parquet").text
+def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, larger_dir, docs):
+    items = pd.read_parquet(f"{larger_dir}/benchmark.parquet").text
     quoting = {doc_id for doc_id, text in zip(docs.doc_id, docs.text) if any(item in text for item in items)}
-    found = frame(queries.benchmark_contamination(spark, corpus_dir))
+    found = frame(queries.benchmark_contamination(spark, larger_dir))
     assert quoting and set(found.doc_id[found.contaminated]) == quoting
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_the_command_line_leaves_token_files_in_the_output_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "get_session", lambda master: spark)
+    options = ["--input", write_corpus(tmp_path, ODD_ROWS[:4]), "--tokenizer-dir", os.environ["TOKENIZER_DIR"]]
+    assert cli.main(["token_export", *options, "--output", str(tmp_path / "tokens")], JOBS) == 0
+    assert pd.read_parquet(tmp_path / "tokens/manifest").n_documents.sum() == 4 and len(JOBS) == 10
+
+
+@pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
 def test_every_row_gets_one_result_whatever_other_columns_are_called(spark, tmp_path, job, rows):
     found = job(spark, write_corpus(tmp_path, rows)).select("doc_id", F.to_json(F.struct("*")).alias("all")).collect()

@@ -7,8 +7,11 @@ table holds. Null and empty texts, null and repeated ids and empty tables pass t
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.cli import main
 from tillcast.llm.decontamination import drop_contaminated, leaks
 from tillcast.llm.documents import read_corpus_table
 from tillcast.llm.mixing import apply_mix
@@ -38,9 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return apply_mix(docs, production_mix(docs))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the token files and list every row as found in them. A null or empty text is the end id alone."""
-    return export_and_verify(docs, out_dir)
+    return export_and_verify(docs, output_dir)
 
 
 STAGES = [
@@ -52,13 +55,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet under its stage's name and read again.
 
-    The token files go to ``<out_dir>/tokens``. Without ``out_dir``, all lasts only as long as the application.
+    The token files go to ``<output_dir>/tokens``. Without ``output_dir``, all lasts only as long as the application.
     """
-    outputs, docs = Outputs(spark, out_dir), read_corpus_table(spark, sf_dir, "documents")
+    outputs, docs = Outputs(spark, output_dir), read_corpus_table(spark, sf_dir, "documents")
     *selections, (export_name, export) = STAGES
     for name, stage in selections:
         docs = outputs.store(name, stage(spark, docs, sf_dir))
     return outputs.store(export_name, export(spark, docs, sf_dir, outputs.path("tokens")))
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))

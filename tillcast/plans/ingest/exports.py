@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.errors import DataCheckError
 from tillcast.functions.numeric import recode
 from tillcast.functions.parsing import dotted_date, iso_date, or_fail
-from tillcast.operators.checks import check_never
+from tillcast.operators.checks import check_never, checked_in_passing
 from tillcast.operators.columns import coerce, ensure_columns
 from tillcast.operators.enrich import lookup
 from tillcast.operators.ordering import rank_within
@@ -144,12 +142,8 @@ def _file_faults(files: DataFrame) -> DataFrame:
 def _gravest_line_faults(files: DataFrame, strict: bool) -> DataFrame:
     """For each file with a faulty line: its ``line_fault``, ``n_faults`` and ``first_line``."""
     parsed = parse_exports(files, strict).select("file_id", "line_no", "table_name", "status", "row_date", "revenue")
-    try:
+    with checked_in_passing():
         lines = materialize(parsed)
-    except SparkRuntimeException as error:
-        if error.getCondition() != "USER_RAISED_EXCEPTION":
-            raise
-        raise DataCheckError(error.getMessageParameters()["errorMessage"]) from None
 
     table, readable = F.col("table_name"), lines.where(is_ok())
     lookups = readable.where(table.isin(LOOKUP_TABLES))

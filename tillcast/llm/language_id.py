@@ -124,15 +124,19 @@ def _word_counts(part: pa.RecordBatch) -> pa.Table:
 
 
 def _gram_counts(words: DataFrame, longest_gram: int) -> DataFrame:
-    """The n-grams of each distinct word between two spaces, weighted by the word's count."""
-    padded = F.concat(F.lit(" "), "entry", F.lit(" "))
-    sizes = F.explode(F.sequence(F.lit(1), F.least(F.lit(longest_gram), F.length(padded))))
-    starts = F.explode(F.sequence(F.lit(1), F.length("padded") - F.col("size") + 1))
+    """The n-grams of each distinct word between two spaces, weighted by the word's count.
+
+    Only the longest n-gram at each place is cut out, in one sweep over the word. The others are prefixes of those.
+    """
+    padded, total = F.concat(F.lit(" "), "entry", F.lit(" ")), F.sum("count").alias("count")
+    longest = F.regexp_extract_all(padded, F.lit(f"(?=(.{{1,{longest_gram}}}))."))
     return (
-        words.select("lang", "count", padded.alias("padded"), sizes.alias("size"))
-        .withColumn("start", starts)
-        .groupBy("lang", "size", F.substr("padded", "start", "size").alias("entry"))
-        .agg(F.sum("count").alias("count"))
+        words.select("lang", "count", F.explode_outer(longest).alias("longest"))
+        .groupBy("lang", "longest")
+        .agg(total)
+        .withColumn("size", F.explode(F.sequence(F.lit(1), F.length("longest"))))
+        .groupBy("lang", "size", F.left("longest", "size").alias("entry"))
+        .agg(total)
         .where(F.col("entry") != " ")
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from typing import Generic, TypeVar
@@ -73,10 +74,19 @@ class Shared(Generic[T]):
         """This worker's copy."""
         held = self._parcel.value
         if "model" not in held:
+            # The model of the stage before, with its caches, must be gone before this one grows.
+            gc.collect()
+            release_memory()
             held["model"] = pickle.loads(held.pop("packed"))
         return held["model"]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and NumPy allocate apart, so each would otherwise keep its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut strings or binaries into stretches of about ``limit`` bytes. A value is never split."""
     sizes = pc.binary_length(values).to_numpy()
@@ -85,7 +95,11 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def annotate(
-    rows: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str, source: Column | None = None
+    rows: DataFrame,
+    compute: Callable[[pa.Array], Sequence],
+    schema: str,
+    source: Column | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns for a slice of the texts, or of ``source``.
 
@@ -96,8 +110,9 @@ def annotate(
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, slice_bytes):
                 yield as_batch(compute(batch[part]), layout).to_struct_array()
+            release_memory()
 
     # Without the mark, Spark would run the function a second time for a filter on its result.
     function = F.arrow_udf(ship_with_tasks(in_slices), added).asNondeterministic()
@@ -113,10 +128,14 @@ def gather(
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(batch[part] for batch in batches for part in slices(batch[by])):
-            yield as_batch(columns, layout)
+        for batch in batches:
+            yield from (batch[part] for part in slices(batch[by]))
+            release_memory()
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (as_batch(columns, layout) for columns in compute(in_slices(batches)))
 
-    return rows.mapInArrow(ship_with_tasks(in_slices), schema)
+    return rows.mapInArrow(ship_with_tasks(gathered), schema)
 
 
 def as_batch(columns: Sequence, layout: pa.Schema) -> pa.RecordBatch:

@@ -39,6 +39,10 @@ WORD_ORDERS, SHAPE_ORDERS = (1, 2), (1, 2, 3)
 # A word's shape keeps its symbols and turns each run of other letters, of capitals or of digits into one character.
 SHAPE_RULES = {r"[\p{Ll}\p{Lm}\p{Lo}\pM]+": "a", r"[\p{Lu}\p{Lt}]+": "A", r"\pN+": "0"}
 
+# Finding n-grams takes about fifty times the memory of their texts, so these come in smaller slices than usual.
+NGRAM_SLICE_BYTES = 1 << 20
+SHAPE_MEMO_BYTES = 8 << 20
+
 # The score is a logistic function of the margin, steep enough to give 0.95 at the support vectors.
 SCORE_SLOPE = 3.0
 
@@ -74,7 +78,7 @@ class NgramFeatures:
                 words = pc.replace_substring_regex(words, pattern, stand_in)
             return pa.array(hash_strings(words))
 
-        return Memo(compute)
+        return Memo(compute, SHAPE_MEMO_BYTES)
 
 
 @dataclass(frozen=True)
@@ -108,7 +112,7 @@ class QualityModel:
             model, features = shared.value
             return [(1 + np.tanh(SCORE_SLOPE * model.margins(*features.of(texts)) / 2)) / 2]
 
-        return annotate(docs, score, f"{name} double")
+        return annotate(docs, score, f"{name} double", slice_bytes=NGRAM_SLICE_BYTES)
 
 
 def fit_quality_model(
@@ -137,10 +141,11 @@ def fit_quality_model(
         return [strings_of(features, offsets * features.itemsize, pa.binary())]
 
     ticketed = labelled.select("is_good", "text", F.xxhash64("text", "is_good").alias("ticket"))
-    examples = materialize(annotate(ticketed, packed_features, "features binary").drop("text"))
+    described = annotate(ticketed, packed_features, "features binary", slice_bytes=NGRAM_SLICE_BYTES)
+    examples = materialize(described.drop("text"))
     ratios = log_count_ratios(_class_counts(examples))
-
     sample = _sample(examples, max_examples, max_indicators)
+
     signs = np.where(sample["is_good"].to_numpy(), 1.0, -1.0)
     if len(set(signs)) < 2:
         return QualityModel(ratios, np.zeros(FEATURES), float(signs[:1].sum()))

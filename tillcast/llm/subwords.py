@@ -82,7 +82,7 @@ class SubwordEncoder:
     def __reduce__(self) -> tuple:
         return type(self), (self.tokenizer_json,)
 
-    @property
+    @cached_property
     def vocabulary_size(self) -> int:
         """One more than the largest id."""
         return max(self._tokenizer.get_vocab().values()) + 1
@@ -93,7 +93,7 @@ class SubwordEncoder:
             ids, offsets = self._encode_pieces(cut_pieces(texts))
         else:
             ids, offsets = self._encode_pieces(Words.of(texts, np.arange(len(texts) + 1)))
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        return np.insert(ids.astype(np.int32), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -126,4 +126,4 @@ class SubwordEncoder:
             for encoding in self._tokenizer.encode_batch_fast(part, add_special_tokens=False):
                 ids += encoding.ids
                 offsets.append(len(ids))
-        return pa.ListArray.from_arrays(np.array(offsets), np.array(ids, np.int32))
+        return pa.ListArray.from_arrays(np.array(offsets), np.array(ids, np.min_scalar_type(self.vocabulary_size)))

@@ -17,7 +17,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # The odd base of the Karp-Rabin hashes, which are taken modulo 2**64: that modulus over the golden ratio.
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
-MEMO_BYTES = 64 << 20
+MEMO_BYTES = 40 << 20
 TALLY_ROWS = 1_500_000
 
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())

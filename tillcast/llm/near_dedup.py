@@ -25,7 +25,8 @@ from tillcast.llm.documents import KEY, annotate, content_hash, id_order, unused
 from tillcast.llm.joins import Groups, attach, join_salted
 from tillcast.llm.sketches import Similarity
 from tillcast.session import ship_with_tasks, shuffle_partitions
-from tillcast.sources.scratch import materialize
+from tillcast.sources.outputs import Outputs
+from tillcast.sources.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -53,14 +54,16 @@ def near_duplicates(
     """
     keyed = docs.select("doc_id", content_hash(), "text", F.monotonically_increasing_id().alias("node"))
     described = annotate(keyed, similarity.describe, "digest binary, n_shingles long, sketch array<long>")
-    rows = materialize(described.drop("text"))
-
-    copies = Groups.repeated(rows.where("n_shingles > 0"), "digest", F.min("node").alias("original"))
-    members = _neighbourhoods(_rare_postings(rows, copies, similarity))
-    wanted = rows.join(members, "node", "left_semi").select(*KEY, "node")
-    texts = materialize(attach(docs.select("doc_id", "text"), wanted, "inner").select("node", "text"))
-    components = _connect(members, texts, similarity, block_size)
-    return _name_groups(rows, copies, components)
+    lasting = Outputs(docs.sparkSession)
+    with scratch_scope():
+        rows = materialize(described.drop("text"))
+        copies = Groups.repeated(rows.where("n_shingles > 0"), "digest", F.min("node").alias("original"))
+        members = _neighbourhoods(_rare_postings(rows, copies, similarity))
+        wanted = rows.join(members, "node", "left_semi").select(*KEY, "node")
+        texts = materialize(attach(docs.select("doc_id", "text"), wanted, "inner").select("node", "text"))
+        components = _connect(members, texts, similarity, block_size)
+        placed = lasting.store("placed", _place_all(rows, copies, components))
+    return _name_groups(placed)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -154,12 +157,15 @@ def _labelled(rows: DataFrame, components: DataFrame, node: str, name: str) -> D
     return found.withColumn(name, F.coalesce("component", node)).drop("component")
 
 
-def _name_groups(rows: DataFrame, copies: Groups, components: DataFrame) -> DataFrame:
-    """Put exact copies into the component of their original, and name each component by its first document."""
+def _place_all(rows: DataFrame, copies: Groups, components: DataFrame) -> DataFrame:
+    """Give every row the ``label`` of its component. An exact copy lies in that of its original."""
     originals = Groups.store(_labelled(copies.table, components, "original", "inherited"), "digest")
     labelled = _labelled(originals.join(rows, "left"), components, "node", "own")
-    placed = materialize(labelled.select(*KEY, "n_shingles", F.coalesce("inherited", "own").alias("label")))
+    return labelled.select(*KEY, "n_shingles", F.coalesce("inherited", "own").alias("label"))
+
 
+def _name_groups(placed: DataFrame) -> DataFrame:
+    """Name each component by its first document."""
     place = id_order("content_hash")
     first = F.coalesce("first", place)
     return Groups.repeated(placed, "label", F.min(place).alias("first")).join(placed, "left").select(

@@ -29,7 +29,7 @@ from tillcast.llm.words import (
     sums_between,
     window_hashes,
 )
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize, scratch_scope
 
 # N-grams of words are hashed to the first 2**FAMILY_BITS features, and n-grams of word shapes to as many after them.
 FAMILY_BITS = 18
@@ -142,9 +142,10 @@ def fit_quality_model(
 
     ticketed = labelled.select("is_good", "text", F.xxhash64("text", "is_good").alias("ticket"))
     described = annotate(ticketed, packed_features, "features binary", slice_bytes=NGRAM_SLICE_BYTES)
-    examples = materialize(described.drop("text"))
-    ratios = log_count_ratios(_class_counts(examples))
-    sample = _sample(examples, max_examples, max_indicators)
+    with scratch_scope():
+        examples = materialize(described.drop("text"))
+        ratios = log_count_ratios(_class_counts(examples))
+        sample = _sample(examples, max_examples, max_indicators)
 
     signs = np.where(sample["is_good"].to_numpy(), 1.0, -1.0)
     if len(set(signs)) < 2:

@@ -7,7 +7,6 @@ document and an item that meets is tiled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

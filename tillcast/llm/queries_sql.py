@@ -17,8 +17,9 @@ EXACT_COPY_GROUPS = f"""
 
 NEAR_COPY_GROUPS = f"""
     WITH RECURSIVE shingles AS (
-        SELECT DISTINCT doc_id,
-               unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 3, 1) + 1)]) AS shingle
+        SELECT DISTINCT doc_id, unnest([
+            array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 3, 1) + 1)
+        ]) AS shingle
         FROM ({_WORDS}) WHERE len(words) > 0
     ), sizes AS (
         SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

@@ -1,7 +1,5 @@
 """The independent shops' exports: the lenient import, the strict gate, and each shop's own forecast."""
 
-from datetime import date
-
 import numpy as np
 import pandas as pd
 import pytest

@@ -146,6 +146,7 @@ def read_token_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = files.qualified(spark, folder)
     manifest = Outputs(spark, root).load("manifest", MANIFEST)
+    # The manifest has one row per file, so a single task can sum it up.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
 
     def read_shards(entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, words_of
-from tillcast.llm.attention import Architecture, AttentionModel, Pass
+from tillcast.llm.attention import Architecture, AttentionModel, Pass, prepared
 from tillcast.llm.lm_scoring import Training, attention_scores
 from tillcast.llm.word_baseline import word_baseline_scores
 
@@ -25,13 +25,17 @@ def model():
     return replace(untrained, parameters=chance.normal(0, 0.7, len(untrained.parameters)))
 
 
+def forward(parameters, inputs, targets, counted):
+    return Pass(prepared(SMALL.views(parameters)), inputs, targets, counted)
+
+
 def test_gradients_match_finite_differences(model):
     inputs, targets = np.random.default_rng(2).integers(0, SMALL.slots, (2, 3, SMALL.window))
     is_real, gradient = np.arange(inputs.size).reshape(inputs.shape) < 16, np.zeros_like(model.parameters)
-    Pass(SMALL.views(model.parameters), inputs, targets, is_real).backward(SMALL.views(gradient))
+    forward(model.parameters, inputs, targets, is_real).backward(SMALL.views(gradient))
 
     def loss(nudge):
-        return -Pass(SMALL.views(model.parameters + nudge), inputs, targets, is_real).log_probabilities().sum()
+        return -forward(model.parameters + nudge, inputs, targets, is_real).log_probabilities().sum()
 
     numeric = [(loss(nudge) - loss(-nudge)) / 2e-6 for nudge in np.eye(len(gradient)) * 1e-6]
     np.testing.assert_allclose(gradient, numeric, atol=1e-6)
@@ -42,13 +46,18 @@ def next_token_log(model, context, token):
     inputs, targets = np.zeros((2, 1, SMALL.window), int)
     inputs[0, : len(context)], targets[0, len(context) - 1] = model.slot_of[context], model.slot_of[token]
     counted = np.arange(SMALL.window)[None] == len(context) - 1
-    return Pass(SMALL.views(model.parameters), inputs, targets, counted).log_probabilities()[0] + model.log_share[token]
+    return forward(model.parameters, inputs, targets, counted).log_probabilities()[0] + model.log_share[token]
 
 
 def test_the_probabilities_of_all_next_tokens_sum_to_one(model):
     assert sum(math.exp(next_token_log(model, [3, 7, 1], token)) for token in range(IDS)) == pytest.approx(1)
 
 
+def test_huge_weights_still_give_finite_scores(model):
+    extreme = replace(model, parameters=(model.parameters * 20).astype(np.float32))
+    assert np.isfinite(extreme.log10_probabilities(np.arange(IDS), np.array([0, IDS]))).all()
+
+
 def test_overlapping_windows_score_each_token_once_from_earlier_tokens_only(model):
     chance, stride = np.random.default_rng(3), SMALL.window - SMALL.overlap
     texts = [[*chance.integers(0, IDS - 1, length), model.end_id] for length in (0, 1, 4, 5, 6, 9, 10, 31)]

@@ -43,7 +43,7 @@ class Architecture:
 
     def __post_init__(self) -> None:
         if not 0 <= self.overlap < self.window or self.width < 2 or not 4 <= self.groups <= 256:
-            raise ValueError("The overlap must be shorter than the window, the width 2 or more, and the groups 4 to 256")
+            raise ValueError("The overlap must be shorter than the window, the width above 1, and the groups 4 to 256")
 
     @property
     def slots(self) -> int:
@@ -118,7 +118,7 @@ class AttentionModel:
         named, named_gradient = self.architecture.views(parameters), self.architecture.views(gradient)
         order = np.random.default_rng(len(ids)).permutation(len(inputs))
         for step, batch in enumerate(np.array_split(order, math.ceil(inputs.size / TOKENS_PER_BATCH)), 1):
-            Pass(named, inputs[batch], targets[batch], is_real[batch]).backward(named_gradient)
+            Pass(prepared(named), inputs[batch], targets[batch], is_real[batch]).backward(named_gradient)
             mean += (1 - fast) * (gradient - mean)
             square += (1 - slow) * (gradient * gradient - square)
             parameters -= rate * math.sqrt(1 - slow**step) / (1 - fast**step) * mean / (np.sqrt(square) + 1e-2)
@@ -135,14 +135,15 @@ class AttentionModel:
         first_window = np.append(0, per_text.cumsum())
         number = np.arange(first_window[-1]) - np.repeat(first_window[:-1], per_text)
         starts = np.repeat(offsets[:-1], per_text) + number * (window - overlap)
-        scored_from, scored_to = np.where(number > 0, overlap, 0), np.repeat(offsets[1:], per_text) - starts
+        first_places = np.tri(window + 1, window, -1, bool)
+        scored = first_places.take(np.repeat(offsets[1:], per_text) - starts, axis=0, mode="clip")
+        scored[number > 0, :overlap] = False
 
         spans = np.lib.stride_tricks.sliding_window_view(self._slots(ids, padding=window), window + 1)
-        named, places, sums = self.architecture.views(self.parameters), np.arange(window), np.empty(len(starts))
+        weights, sums = prepared(self.architecture.views(self.parameters)), np.empty(len(starts))
         for batch in np.array_split(np.arange(len(starts)), math.ceil(len(starts) * window / TOKENS_PER_BATCH)):
             tokens = spans[starts[batch]]
-            scored = (places >= scored_from[batch, None]) & (places < scored_to[batch, None])
-            sums[batch] = Pass(named, tokens[:, :-1], tokens[:, 1:], scored).log_probabilities()
+            sums[batch] = Pass(weights, tokens[:, :-1], tokens[:, 1:], scored[batch]).log_probabilities()
         return (sums_between(sums, first_window) + sums_between(self.log_share.take(ids), offsets)) / math.log(10)
 
     def _slots(self, ids: np.ndarray, padding: int) -> np.ndarray:
@@ -150,6 +151,14 @@ class AttentionModel:
         return np.pad(self.slot_of.take(ids), (1, padding), constant_values=self.slot_of[self.end_id])
 
 
+def prepared(named: Arrays) -> Arrays:
+    """The parameters, with the causal ``mask`` that holds the places' biases, and each group's ``heads``."""
+    places, (size, width, _) = np.arange(len(named["place"])), named["slot"].shape
+    heads = np.empty((size, width, 2 * size), named["slot"].dtype)
+    heads[..., :size], heads[..., size:] = named["group"], named["slot"]
+    return named | {"mask": np.exp2(named["place"]) * (places[:, None] >= places), "heads": heads}
+
+
 class Pass:
     """The activations for a batch of windows of input slots. Only the ``counted`` ones of the targets are predicted."""
 
@@ -180,9 +189,8 @@ class _Attention:
         self.embedded = weights["token"].take(inputs, axis=0)
         self.keys = _transposed(self.embedded)
         self.queries = _times(self.embedded, weights["query"])
-        places = np.arange(inputs.shape[1])
         self.shares = _odds(self.queries @ self.keys)
-        self.shares *= np.exp2(weights["place"]) * (places[:, None] >= places)
+        self.shares *= weights["mask"]
         self.shares /= _row_sums(self.shares)
         self.context = self.shares @ self.embedded
         self.output = _rows(self.context) @ weights["value"]
@@ -215,13 +223,12 @@ class _Choice:
         self.hidden = np.tanh(states, out=states)
         # The last unit is constant, so its weights are the biases.
         self.hidden[:, -1] = 1
-        size = len(weights["slot"])
+        self.heads, size = weights["heads"], len(weights["heads"])
         groups = targets // size
-        self.heads = np.concatenate(np.broadcast_arrays(weights["group"], weights["slot"]), axis=2)
         self.bounds = list(pairwise(np.searchsorted(groups, np.arange(size + 1)).tolist()))
         logits = np.empty((len(targets), 2 * size), states.dtype)
         for head, (start, end) in zip(self.heads, self.bounds):
-            self.hidden[start:end].dot(head, logits[start:end])
+            np.matmul(self.hidden[start:end], head, logits[start:end])
         self.odds = _odds(logits).reshape(-1, size)
         self.totals = self.odds @ np.ones(size, states.dtype)
         self.right = np.arange(0, logits.size, size)
@@ -249,7 +256,9 @@ class _Choice:
 
 
 def _odds(logits: np.ndarray) -> np.ndarray:
-    return np.exp2(logits.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=logits), out=logits)
+    if logits.max() > LOGIT_LIMIT or logits.min() < -LOGIT_LIMIT:
+        logits.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=logits)
+    return np.exp2(logits, out=logits)
 
 
 def _rows(windows: np.ndarray) -> np.ndarray:

@@ -9,13 +9,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillcast.errors import MissingInputError
 from tillcast.llm.words import Memo, Words, string_bytes, strings_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-PIECES_PER_CALL = 512
+TEXTS_PER_CALL = WORDS_PER_TEXT = 64
 
 # A text with every kind of place at which `cut_pieces` cuts.
 PROBE = "One two, three.  Four\n\nfive\tsix; it's 12 34! é? b: ...\r\n- x\n"
@@ -104,6 +105,14 @@ class SubwordEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """For each id, whether its token bears the suffix with which some tokenizers mark the end of a word."""
+        marked = np.zeros(self.vocabulary_size, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            marked[[number for token, number in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        return marked
+
     @cached_property
     def _memo(self) -> Memo:
         return Memo(self._encode_new)
@@ -119,10 +128,23 @@ class SubwordEncoder:
         return pieces.expand(self._memo(pieces.distinct))
 
     def _encode_new(self, pieces: pa.Array) -> pa.ListArray:
-        texts = pieces.to_numpy(zero_copy_only=False).tolist()
+        """Plain words are encoded many to a text, which is twice as fast, if their last tokens tell them apart."""
+        is_plain = pc.utf8_is_alpha(pc.ascii_ltrim_whitespace(pieces)).to_numpy(zero_copy_only=False)
+        texts = pieces.to_numpy(zero_copy_only=False)
+        if self._ends_word.any():
+            words = texts[is_plain].tolist()
+            joined = [" ".join(words[at : at + WORDS_PER_TEXT]) for at in range(0, len(words), WORDS_PER_TEXT)]
+            ids = self._encode_each(joined).values.to_numpy()
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(words):
+                both = [self._encode_each(texts[~is_plain].tolist()), pa.ListArray.from_arrays(np.append(0, ends), ids)]
+                return pa.concat_arrays(both).take(np.argsort(np.argsort(is_plain, kind="stable")))
+        return self._encode_each(texts.tolist())
+
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
         ids, offsets = [], [0]
-        for start in range(0, len(texts), PIECES_PER_CALL):
-            part = texts[start : start + PIECES_PER_CALL]
+        for start in range(0, len(texts), TEXTS_PER_CALL):
+            part = texts[start : start + TEXTS_PER_CALL]
             for encoding in self._tokenizer.encode_batch_fast(part, add_special_tokens=False):
                 ids += encoding.ids
                 offsets.append(len(ids))

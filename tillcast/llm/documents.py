@@ -27,9 +27,16 @@ KEY = ("doc_id", "content_hash")
 # Python code works on about this much text at a time, which bounds its memory whatever the size of Arrow's batches.
 SLICE_BYTES = 4 << 20
 
+# The JVM holds several copies of each Arrow batch outside its heap, and by default a batch may have 64 MB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``: ``documents``, ``labels`` or ``benchmark``."""
+    """The table ``<data_dir>/<name>.parquet``: ``documents``, ``labels`` or ``benchmark``.
+
+    A session that sets no limit of its own on the bytes of an Arrow batch gets one that suits texts.
+    """
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
     path = f"{data_dir}/{name}.parquet"
     files.require(spark, path, f"the input table {name}")
     return spark.read.parquet(path)
@@ -112,7 +119,7 @@ def annotate(
         for batch in batches:
             for part in slices(batch, slice_bytes):
                 yield as_batch(compute(batch[part]), layout).to_struct_array()
-            release_memory()
+        release_memory()
 
     # Without the mark, Spark would run the function a second time for a filter on its result.
     function = F.arrow_udf(ship_with_tasks(in_slices), added).asNondeterministic()
@@ -128,14 +135,11 @@ def gather(
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (batch[part] for part in slices(batch[by]))
-            release_memory()
-
-    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (as_batch(columns, layout) for columns in compute(in_slices(batches)))
+        for columns in compute(batch[part] for batch in batches for part in slices(batch[by])):
+            yield as_batch(columns, layout)
+        release_memory()
 
-    return rows.mapInArrow(ship_with_tasks(gathered), schema)
+    return rows.mapInArrow(ship_with_tasks(in_slices), schema)
 
 
 def as_batch(columns: Sequence, layout: pa.Schema) -> pa.RecordBatch:

@@ -1,4 +1,4 @@
-"""Removal of passages of several lines that recur in the corpus. Only built-in Spark functions run here."""
+"""Removal of recurring passages: several lines, or one long line. Only built-in Spark functions run here."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from tillcast.llm.documents import KEY, content_hash, id_order, let, whole_text
 from tillcast.llm.joins import Groups, attach, join_on_key
 from tillcast.sources.scratch import materialize
 
+# A line of more words than this is a passage by itself.
+LONG_LINE_WORDS = 50
+
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     """Cut texts into content-defined chunks of lines, and remove every chunk that has occurred before.
@@ -19,20 +22,20 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     A chunk ends where the rolling hash over the hashes of neighbouring lines has a local minimum, and at any line
     that the corpus holds only once, since no repeated chunk can contain such a line. Neither depends on position,
     so a passage is cut alike wherever it stands. A chunk has at least ``min_lines`` lines that are not blank; blank
-    lines between those belong to it. Chunks with equal hashes are compared byte by byte, and of equal ones the first
-    by ``doc_id`` and line stays.
+    lines between those belong to it. A line of over ``LONG_LINE_WORDS`` words is also a chunk of its own. Chunks with
+    equal hashes are compared byte by byte, and of equal ones the first by ``doc_id`` and line stays.
 
     Returns every input row with its ``text`` shortened, and adds ``removed_spans`` (the ``first`` and ``last`` line
     of each removed chunk, from 0) and ``removed_lines``. Lines end at line feeds. A text that loses nothing, null
-    included, is unchanged; one that loses all becomes empty. A line that recurs on its own stays. Rows equal in id
-    and text are one document: they do not repeat each other and get the same result.
+    included, is unchanged; one that loses all becomes empty. A short line that recurs on its own stays. Rows equal in
+    id and text are one document: they do not repeat each other and get the same result.
     """
     if min_lines < 2:
         raise ValueError("A chunk has at least two lines")
     texts = docs.select("doc_id", "text")
-    chunks = materialize(_chunks(_recurring_lines(texts), min_lines))
-    suspects = materialize(Groups.repeated(chunks, "chunk_hash").join(chunks).select(*KEY, "span"))
-    removed = join_on_key(suspects, _first_occurrences(texts, suspects), ["span"], "left_anti")
+    recurring = materialize(_recurring_lines(texts))
+    chunks = materialize(_repeats(texts, _chunks(recurring, min_lines)))
+    removed = chunks.unionByName(_repeats(texts, _not_within(_long_lines(recurring), chunks)))
 
     spans = F.col("removed_spans")
     shortened = F.when(spans.isNull(), F.col("text")).otherwise(let(_lines(), lambda lines: _without(lines, spans)))
@@ -56,12 +59,13 @@ def _recurring_lines(texts: DataFrame) -> DataFrame:
     """The lines whose hash occurs more than once. ``place`` numbers a text's lines without the blank ones."""
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.when(line.rlike(r"\S"), F.struct(number.alias("number"), F.xxhash64(line).alias("line_hash")))
+        is_long = line.rlike(rf"^\s*+(?:\S++\s++){{{LONG_LINE_WORDS}}}\S").alias("is_long")
+        return F.when(line.rlike(r"\S"), F.struct(number.alias("number"), F.xxhash64(line).alias("line_hash"), is_long))
 
     outline = F.array_compact(F.transform(_lines(), hashed)).alias("outline")
     outlines = materialize(texts.select("doc_id", content_hash(), outline).distinct())
     lines = outlines.select(*KEY, F.posexplode("outline").alias("place", "line")).select(*KEY, "place", "line.*")
-    return Groups.repeated(lines, "line_hash").join(lines)
+    return Groups.repeated(lines, "line_hash").join(lines).drop("group_size")
 
 
 def _chunks(lines: DataFrame, min_lines: int) -> DataFrame:
@@ -90,6 +94,31 @@ def _chunks(lines: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
+def _long_lines(lines: DataFrame) -> DataFrame:
+    """The ``span`` and ``chunk_hash`` of each long line, whatever stands beside it."""
+    span = F.struct(F.col("number").alias("first"), F.col("number").alias("last"))
+    return lines.where("is_long").select(*KEY, span.alias("span"), F.col("line_hash").alias("chunk_hash"))
+
+
+def _not_within(candidates: DataFrame, removed: DataFrame) -> DataFrame:
+    """Leave out what lies within one removed chunk: it is gone already, and cannot be a first occurrence."""
+    ends = removed.withColumn("removed_to", F.col("span.last"))
+    removed_to = F.max("removed_to").over(Window.partitionBy(*KEY).orderBy("span.first"))
+    return (
+        candidates.unionByName(ends, allowMissingColumns=True)
+        .withColumn("removed_to", F.coalesce(removed_to, F.lit(-1)))
+        .where(F.col("span.last") > F.col("removed_to"))
+        .drop("removed_to")
+    )
+
+
+def _repeats(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``span`` of each candidate whose bytes an earlier one has."""
+    stored = materialize(candidates)
+    suspects = materialize(Groups.repeated(stored, "chunk_hash").join(stored).select(*KEY, "span"))
+    return join_on_key(suspects, _first_occurrences(texts, suspects), ["span"], "left_anti")
+
+
 def _spans_by_document(chunks: DataFrame, name: str) -> DataFrame:
     return chunks.groupBy(*KEY).agg(F.sort_array(F.collect_list("span")).alias(name))
 

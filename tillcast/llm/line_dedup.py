@@ -20,22 +20,26 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     """Cut texts into content-defined chunks of lines, and remove every chunk that has occurred before.
 
     A chunk ends where the rolling hash over the hashes of neighbouring lines has a local minimum, and at any line
-    that the corpus holds only once, since no repeated chunk can contain such a line. Neither depends on position,
-    so a passage is cut alike wherever it stands. A chunk has at least ``min_lines`` lines that are not blank; blank
-    lines between those belong to it. A line of over ``LONG_LINE_WORDS`` words is also a chunk of its own. Chunks with
-    equal hashes are compared byte by byte, and of equal ones the first by ``doc_id`` and line stays.
+    that the corpus holds only once, since no repeated chunk can contain such a line. A chunk has at least
+    ``min_lines`` lines that are not blank; blank lines between those belong to it. Chunks with equal hashes are
+    compared byte by byte, and of equal ones the first by ``doc_id`` and line stays.
+
+    The cuts near a passage's ends depend on the lines beside it. So what the chunks leave is matched in the same way
+    by overlapping windows of ``min_lines`` lines, and by single lines of over ``LONG_LINE_WORDS`` words. The text that
+    remains does not depend on where the cuts fall.
 
     Returns every input row with its ``text`` shortened, and adds ``removed_spans`` (the ``first`` and ``last`` line
-    of each removed chunk, from 0) and ``removed_lines``. Lines end at line feeds. A text that loses nothing, null
-    included, is unchanged; one that loses all becomes empty. A short line that recurs on its own stays. Rows equal in
-    id and text are one document: they do not repeat each other and get the same result.
+    of each removed part, from 0; they never overlap) and ``removed_lines``. Lines end at line feeds. A text that loses
+    nothing, null included, is unchanged; one that loses all becomes empty. A short line that recurs on its own stays.
+    Rows equal in id and text are one document: they do not repeat each other and get the same result.
     """
     if min_lines < 2:
         raise ValueError("A chunk has at least two lines")
     texts = docs.select("doc_id", "text")
     recurring = materialize(_recurring_lines(texts))
     chunks = materialize(_repeats(texts, _chunks(recurring, min_lines)))
-    removed = chunks.unionByName(_repeats(texts, _not_within(_long_lines(recurring), chunks)))
+    rest = _not_within(_windows(recurring, min_lines).unionByName(_long_lines(recurring)), chunks)
+    removed = _disjoint(chunks, _repeats(texts, rest))
 
     spans = F.col("removed_spans")
     shortened = F.when(spans.isNull(), F.col("text")).otherwise(let(_lines(), lambda lines: _without(lines, spans)))
@@ -94,6 +98,17 @@ def _chunks(lines: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
+def _windows(lines: DataFrame, size: int) -> DataFrame:
+    """The ``span`` and ``chunk_hash`` of every ``size`` recurring lines in a row."""
+    ahead = Window.partitionBy(*KEY).orderBy("place").rangeBetween(0, size - 1)
+    span = F.struct(F.col("number").alias("first"), F.max("number").over(ahead).alias("last"))
+    return (
+        lines.select(*KEY, span.alias("span"), F.collect_list("line_hash").over(ahead).alias("hashes"))
+        .where(F.size("hashes") == size)
+        .select(*KEY, "span", F.xxhash64("hashes").alias("chunk_hash"))
+    )
+
+
 def _long_lines(lines: DataFrame) -> DataFrame:
     """The ``span`` and ``chunk_hash`` of each long line, whatever stands beside it."""
     span = F.struct(F.col("number").alias("first"), F.col("number").alias("last"))
@@ -113,10 +128,40 @@ def _not_within(candidates: DataFrame, removed: DataFrame) -> DataFrame:
 
 
 def _repeats(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The ``span`` of each candidate whose bytes an earlier one has."""
+    """The ``span`` of each candidate whose bytes have occurred before, unless it overlaps their first occurrence."""
     stored = materialize(candidates)
-    suspects = materialize(Groups.repeated(stored, "chunk_hash").join(stored).select(*KEY, "span"))
-    return join_on_key(suspects, _first_occurrences(texts, suspects), ["span"], "left_anti")
+    suspects = materialize(Groups.repeated(stored, "chunk_hash").join(stored).drop("group_size"))
+    firsts = _first_occurrences(texts, suspects).withColumn("kept_to", F.col("span.last"))
+    kept_to = F.max("kept_to").over(Window.partitionBy(*KEY, "chunk_hash").orderBy("span"))
+    return (
+        join_on_key(suspects, firsts, ["span"], "left")
+        .withColumn("kept_to", F.coalesce(kept_to, F.lit(-1)))
+        .where(F.col("span.first") > F.col("kept_to"))
+        .select(*KEY, "span")
+    )
+
+
+def _disjoint(chunks: DataFrame, others: DataFrame) -> DataFrame:
+    """Merge the spans that overlap. A stretch that holds several chunks is divided where each further one starts."""
+    in_text = Window.partitionBy(*KEY).orderBy("first", "last")
+    reach = F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.sort_array(F.collect_list("chunk_start")).alias("starts")
+    cuts = F.slice("starts", 2, F.size("starts"))
+    spans = F.zip_with(
+        F.array_prepend(cuts, F.col("first")),
+        F.array_append(cuts, F.col("last") + 1),
+        lambda start, end: F.struct(start.alias("first"), (end - 1).alias("last")),
+    )
+    return (
+        chunks.withColumn("chunk_start", F.col("span.first"))
+        .unionByName(others, allowMissingColumns=True)
+        .select(*KEY, "span.*", "chunk_start")
+        .withColumn("is_apart", F.col("first") > reach)
+        .withColumn("stretch", F.count_if("is_apart").over(in_text))
+        .groupBy(*KEY, "stretch")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), starts)
+        .select(*KEY, F.explode(spans).alias("span"))
+    )
 
 
 def _spans_by_document(chunks: DataFrame, name: str) -> DataFrame:

@@ -87,6 +87,26 @@ def test_averaged_shards_learn_to_look_past_the_last_token_on_any_partitioning(s
     assert found[1].score == pytest.approx(again[1].score, rel=1e-6)
 
 
+@pytest.mark.parametrize("used", [1_000, 1_024, 70_000])
+def test_every_counted_id_has_a_slot_of_its_own(used):
+    counts = np.append(np.arange(used) + 1, [0, 0, 0])
+    model = AttentionModel.untrained(counts, Architecture().with_room_for(counts), seed=1)
+    assert (np.bincount(model.slot_of)[model.slot_of[:used]] == 1).all()
+    found = model.log10_probabilities(np.arange(len(counts)), np.array([0, len(counts)]))
+    assert found[0] == pytest.approx(np.log10((counts + 1) / (counts + 1).sum()).sum(), rel=1e-5)
+
+
+def test_context_chooses_among_more_ids_than_the_architecture_starts_with(spark, word_tokenizer):
+    # The letters fill more than the 16 slots of four groups, and are all commoner than the animals and their food.
+    chance, letters = random.Random(5), " ".join("abcdefghijklmnopqrst")
+    phrases = [letters, letters, "cat milk", "dog bone"]
+    rows = [(0, "cat bone dog milk"), (1, "cat milk dog bone")]
+    rows += [(doc_id, " ".join(chance.choices(phrases, k=50))) for doc_id in range(2, 2_000)]
+    docs, learn_from = documents(spark, rows), F.col("doc_id") > 1
+    found = by_id(attention_scores(docs, learn_from, word_tokenizer, Architecture(groups=4), Training(rounds=1)))
+    assert found[1].score > found[0].score + 2
+
+
 def test_without_training_all_ids_are_equally_likely(spark, word_tokenizer):
     scored = attention_scores(documents(spark, enumerate(AWKWARD_TEXTS)), F.lit(None).cast("boolean"), word_tokenizer)
     found = by_id(scored)

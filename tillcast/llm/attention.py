@@ -2,8 +2,8 @@
 
 Tokens are embedded, and one head of masked attention, with a learned bias for each pair of places in a window, adds
 what the earlier tokens say. A two-level softmax then predicts the next token: first its group, then its slot in the
-group. Common tokens have a slot of their own; rare ones share slots and divide their probability by their counts, so
-all probabilities sum to one.
+group. The slots are sized so that every token of the training texts has its own. The unseen ones share one more slot
+and divide its probability, so all probabilities sum to one.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ import numpy as np
 
 from tillcast.llm.words import sums_between
 
-# One slot in this many is shared by rare tokens.
-SHARED_SLOT_RATIO = 16
-
 # Logits are in bits, since powers of two are the cheapest, and kept this near 0 so that 32 bits can hold those powers.
 LOGIT_LIMIT = 60.0
 NATS_PER_BIT = math.log(2)
@@ -42,8 +39,12 @@ class Architecture:
     groups: int = 32
 
     def __post_init__(self) -> None:
-        if not 0 <= self.overlap < self.window or self.width < 2 or not 4 <= self.groups <= 256:
-            raise ValueError("The overlap must be shorter than the window, the width above 1, and the groups 4 to 256")
+        if not 0 <= self.overlap < self.window or self.width < 2 or self.groups < 4:
+            raise ValueError("The overlap must be shorter than the window, the width above 1, and the groups above 3")
+
+    def with_room_for(self, counts: np.ndarray) -> Architecture:
+        """With more groups, if it takes them to give every counted id a slot and to leave one for the unseen ids."""
+        return replace(self, groups=max(self.groups, math.isqrt(np.count_nonzero(counts)) + 1))
 
     @property
     def slots(self) -> int:
@@ -85,13 +86,13 @@ class AttentionModel:
 
     @classmethod
     def untrained(cls, counts: np.ndarray, architecture: Architecture, seed: int) -> AttentionModel:
-        """A model that predicts every token by its add-one frequency, whatever the context."""
+        """A model that predicts every token by its add-one frequency, whatever the context.
+
+        Only an architecture from :meth:`Architecture.with_room_for` is sure to tell all counted ids apart.
+        """
         smoothed = counts + 1.0
         rank = np.argsort(np.argsort(-counts, kind="stable"))
-        shared = architecture.slots // SHARED_SLOT_RATIO
-        own = architecture.slots - shared
-        band = shared * np.log1p(np.maximum(rank - own, 0)) / np.log1p(len(counts))
-        slot_of = np.minimum(rank, own) + band.astype(np.int64)
+        slot_of = np.minimum(rank, min(np.count_nonzero(counts), architecture.slots - 1))
         masses = np.bincount(slot_of, smoothed, architecture.slots)
 
         size = sum(map(math.prod, architecture.shapes.values()))
@@ -164,8 +165,9 @@ class Pass:
 
     def __init__(self, weights: Arrays, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> None:
         places = np.flatnonzero(counted)
-        groups = targets.take(places) // len(weights["slot"])
-        self._places = places[np.argsort(groups.astype(np.uint8), kind="stable")]
+        size = len(weights["slot"])
+        groups = (targets.take(places) // size).astype(np.min_scalar_type(size - 1))
+        self._places = places[np.argsort(groups, kind="stable")]
         self._attention = _Attention(weights, inputs)
         self._choice = _Choice(weights, self._attention.output.take(self._places, axis=0), targets.take(self._places))
 

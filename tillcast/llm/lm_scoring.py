@@ -69,7 +69,8 @@ def attention_scores(
     rows = Outputs(spark).store("ids", encoded.select(*KEY, "ids", own_round.alias("round")), partition_by="round")
 
     counts = _count_ids(rows.where(F.col("round") != NOT_TRAINED_ON), packing, training.rounds, end_id + 1)
-    model = AttentionModel.untrained(counts.sum(axis=0), architecture, training.seed)
+    by_id = counts.sum(axis=0)
+    model = AttentionModel.untrained(by_id, architecture.with_room_for(by_id), training.seed)
     for number, tokens in enumerate(counts.sum(axis=1).tolist()):
         if tokens:
             rate = training.rate * (1 - number / training.rounds)

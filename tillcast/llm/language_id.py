@@ -5,7 +5,6 @@ The method is that of Jauhiainen et al., "HeLI, a Word-Based Backoff Method for
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -13,14 +12,14 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import DataCheckError
-from tillcast.llm.documents import Shared, annotate, gather, whole_text
+from tillcast.llm.documents import KEY, SLICE_BYTES, Shared, annotate, content_hash, gather, whole_text
+from tillcast.llm.joins import Groups, attach
 from tillcast.llm.words import Memo, Words, sums_between, tally
-from tillcast.operators.enrich import with_summary
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize, materialize_measuring, small_table
 
 UNDETERMINED = "und"
 WHOLE_WORD = 0
@@ -29,10 +28,13 @@ WHOLE_WORD = 0
 MAX_MODEL_CELLS = 50_000_000
 MAX_MODEL_ENTRIES = 3_000_000
 
+# A word's n-grams take many times its own memory.
+WORD_SLICE_BYTES = SLICE_BYTES // 32
+
 
 @dataclass(frozen=True)
-class LanguageProfiles:
-    """``rows[n]`` maps each known n-gram, or whole word for n = 0, to its row of ``gains``.
+class CommonEntries:
+    """The broadcast part: ``rows[n]`` maps each common n-gram, or whole word for n = 0, to its row of ``gains``.
 
     A gain is the log10 of a relative frequency in a language, less that of an entry which the language lacks.
     """
@@ -41,73 +43,160 @@ class LanguageProfiles:
     rows: list[dict[str, int]]
     gains: np.ndarray
 
-    def transform(self, docs: DataFrame) -> DataFrame:
-        """Add ``lang_pred`` and its ``score``, its share of the likelihoods of all languages. Nothing is shuffled.
-
-        Only the text is read. One that is null or has no letter is ``und`` with a score of 0, as is every text if no
-        language was learned. A tie goes to the language whose name sorts first.
-        """
-        shared = Shared(docs.sparkSession, self)
-        return annotate(docs, lambda texts: shared.value.identify(texts), "lang_pred string, score double")
-
-    def identify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The best language of each text, and its score."""
-        if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        words = Words.terms(texts)
-        by_word = self._memo(words.distinct).flatten().to_numpy().reshape(-1, len(self.languages))
-        totals = np.column_stack([words.totals(gains) for gains in by_word.T])
-        best = np.array(self.languages, object)[totals.argmax(axis=1)]
-        score = 1 / (10 ** (totals - totals.max(axis=1, keepdims=True))).sum(axis=1)
-        has_letter = _has_letter(texts)
-        return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, score, 0.0)
-
     def evidence(self, word: str) -> list[int]:
-        """The word's own row if any language knows it, else those of its longest n-grams that one knows."""
+        """The word's own row if it is common in any language, else those of its longest n-grams that are."""
         if word in self.rows[WHOLE_WORD]:
             return [self.rows[WHOLE_WORD][word]]
-        padded = f" {word} "
+        return self._common_grams(word)[1]
+
+    def _common_grams(self, word: str) -> tuple[int, list[int], list[str]]:
+        """The size and the rows of the word's longest common n-grams, and its other n-grams that are no shorter."""
+        padded, others = f" {word} ", []
         for size in range(len(self.rows) - 1, 0, -1):
             known = self.rows[size]
             grams = [padded[start : start + size] for start in range(len(padded) - size + 1)]
+            others += [gram for gram in grams if gram not in known]
             if found := [known[gram] for gram in grams if gram in known]:
-                return found
-        return []
+                return size, found, others
+        return 0, [], others
+
+    def look_up(self, texts: pa.Array) -> list:
+        """For each text: whether it has a letter, the summed gains of its common words, and a list of the others."""
+        words = Words.terms(texts)
+        rows = self._memo(words.distinct).to_numpy()
+        by_word = np.zeros((len(rows), len(self.languages)), np.float32)
+        by_word[rows >= 0] = self.gains[rows[rows >= 0]]
+        others = np.flatnonzero(((rows < 0) & _has_letter(words.distinct))[words.codes])
+        offsets = np.searchsorted(others, words.offsets)
+        listed = pa.ListArray.from_arrays(offsets, words.distinct.take(words.codes[others]))
+        return [_has_letter(texts), _as_lists([words.totals(gains) for gains in by_word.T]), listed]
+
+    def back_off(self, words: pa.Array) -> list:
+        """:meth:`_common_grams` of each word, with the rows counted and their gains summed. Empty words have none."""
+        sizes, found, others = zip(*(self._common_grams(word) if word else (0, [], []) for word in words.to_pylist()))
+        counts = np.fromiter(map(len, found), np.int64)
+        rows, offsets = np.fromiter(chain.from_iterable(found), np.int64), np.append(0, counts.cumsum())
+        return [sizes, counts, _as_lists([sums_between(gains[rows], offsets) for gains in self.gains.T]), others]
 
     @cached_property
     def _memo(self) -> Memo:
-        def mean_gains(words: pa.Array) -> pa.Array:
-            spelled = zip(words.to_numpy(zero_copy_only=False), _has_letter(words))
-            evidence = [self.evidence(word) if has_letter else [] for word, has_letter in spelled]
-            counts = np.fromiter(map(len, evidence), np.int64)
-            rows, offsets = np.fromiter(chain.from_iterable(evidence), np.int64), np.append(0, counts.cumsum())
-            sums = np.column_stack([sums_between(gains[rows], offsets) for gains in self.gains.T])
-            means = sums / np.maximum(counts, 1)[:, None]
-            return pa.FixedSizeListArray.from_arrays(means.astype(np.float32).ravel(), len(self.languages))
+        known = self.rows[WHOLE_WORD]
+        return Memo(lambda words: pa.array([known.get(word, -1) for word in words.to_pylist()], pa.int32()))
+
+
+@dataclass(frozen=True)
+class LanguageProfiles(CommonEntries):
+    """The whole model. ``rare`` is a stored table of all other entries, with ``size`` (n), ``entry`` and ``gains``."""
 
-        return Memo(mean_gains)
+    rare: DataFrame | None
+
+    def transform(self, docs: DataFrame) -> DataFrame:
+        """Add ``lang_pred`` and its ``score``, its share of the likelihoods of all languages.
+
+        Only the text counts. One that is null or has no letter is ``und`` with a score of 0, as is every text if no
+        language was learned. A tie goes to the language whose name sorts first.
+        """
+        return attach(docs, self.predict(docs).dropDuplicates(list(KEY)))
+
+    def predict(self, docs: DataFrame) -> DataFrame:
+        """Like :meth:`transform`, with only ``doc_id`` and ``content_hash`` of each input row, so that no text moves.
+
+        The common entries are broadcast, and all other words are looked up by a join.
+        """
+        keyed = docs.select("doc_id", content_hash(), "text", F.monotonically_increasing_id().alias("serial"))
+        if not self.languages:
+            return keyed.select(*KEY, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        common = Shared(docs.sparkSession, CommonEntries(self.languages, self.rows, self.gains))
+        schema = "has_letter boolean, common array<double>, others array<string>"
+        rows = materialize(annotate(keyed, lambda texts: common.value.look_up(texts), schema).drop("text"))
+        others = rows.select("serial", F.explode("others").alias("word"))
+        rest = self._word_gains(others, common).join(others).groupBy("serial").agg(self._summed_gains())
+
+        best = F.array_max("totals")
+        language = F.get(F.lit(self.languages), F.array_position("totals", best).cast("int") - 1)
+        score = 1 / F.aggregate("totals", F.lit(0.0), lambda odds, total: odds + F.pow(10.0, total - best))
+        return (
+            rows.join(rest, "serial", "left")
+            .withColumn("totals", F.coalesce(F.zip_with("common", "gains", lambda one, other: one + other), "common"))
+            .select(
+                *KEY,
+                F.when(F.col("has_letter"), language).otherwise(UNDETERMINED).alias("lang_pred"),
+                F.when(F.col("has_letter"), score).otherwise(0.0).alias("score"),
+            )
+        )
+
+    def _word_gains(self, words: DataFrame, common: Shared[CommonEntries]) -> Groups:
+        """Each distinct word's own ``gains`` if a language knows it, else the mean of its longest known n-grams."""
+        is_word, is_known = F.col("size") == WHOLE_WORD, F.col("own").isNotNull()
+        rare_words = self.rare.where(is_word).select(F.col("entry").alias("word"), F.col("gains").alias("own"))
+        asked = words.groupBy("word").agg(F.count("*").alias("group_size")).join(rare_words, "word", "left")
+        schema = "size int, count long, gains array<double>, grams array<string>"
+        unknown = F.when(is_known, "").otherwise(F.col("word"))
+        found = materialize(
+            annotate(asked, lambda part: common.value.back_off(part), schema, unknown, WORD_SLICE_BYTES)
+            .withColumns({"gains": F.coalesce("own", "gains"), "count": F.when(is_known, 1).otherwise(F.col("count"))})
+            .drop("own")
+        )
+        grams = found.select("word", "group_size", F.lit(1).alias("count"), F.explode("grams").alias("entry"))
+        mean = F.transform("gains", lambda gain: gain / F.col("count"))
+        means = (
+            found.drop("grams")
+            .where(F.col("count") > 0)
+            .unionByName(grams.join(self.rare.where(~is_word), "entry").drop("entry"))
+            .groupBy("word", "group_size", "size")
+            .agg(self._summed_gains(), F.sum("count").alias("count"))
+            .groupBy("word", "group_size")
+            .agg(F.max_by(mean, "size").alias("gains"))
+        )
+        return Groups.store(means, "word")
+
+    def _summed_gains(self) -> Column:
+        return F.array(*(F.sum(F.col("gains")[place]) for place in range(len(self.languages)))).alias("gains")
 
 
 def fit_language_profiles(docs: DataFrame, longest_gram: int = 4, min_share: float = 1e-6) -> LanguageProfiles:
     """Count the words and their n-grams in all documents that have a ``lang``.
 
-    Words are runs of letters and digits with at least one letter, in lower case. A language knows the words and
-    n-grams that make up ``min_share`` of their kind in it, which bounds the model on any corpus; rarer words are scored
-    by backoff. An entry that a language lacks counts as ten times rarer than that. Repeated rows count repeatedly.
+    Words are runs of letters and digits with at least one letter, in lower case. A language knows all its words and
+    n-grams. Those that make up ``min_share`` of their kind in any language are broadcast, which bounds that part on any
+    corpus; the others stay in a table. An entry that a language lacks counts as ten times rarer than ``min_share``, or
+    than one occurrence in the largest language if that is less. Repeated rows count repeatedly.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text())
     partial = gather(labelled, lambda parts: tally(map(_word_counts, parts)), "lang string, entry string, count long")
     words = materialize(partial.groupBy("lang", "entry").agg(F.sum("count").alias("count")))
     counts = words.withColumn("size", F.lit(WHOLE_WORD)).unionByName(materialize(_gram_counts(words, longest_gram)))
 
-    totals = counts.groupBy("lang", "size").agg(F.sum("count").alias("total"))
+    totals = counts.groupBy("lang", "size").agg(F.sum("count").alias("total")).collect()
+    languages = sorted({row.lang for row in totals})
+    if not languages:
+        return LanguageProfiles([], [{}], np.zeros((0, 0), np.float32), None)
+    largest = {size: total for _, size, total in sorted(totals, key=lambda row: row.total)}
+    scales = [(lang, size, total, min(min_share, 1 / largest[size])) for lang, size, total in totals]
+    scale = small_table(docs.sparkSession, scales, "lang string, size int, total long, least double")
+
     share = F.col("count") / F.col("total")
-    frequent = with_summary(counts, totals, ["lang", "size"]).where(share >= min_share)
-    known = materialize(frequent.select("lang", "size", "entry", (F.log10(share / min_share) + 1).alias("gain")))
-    entries, languages = known.select(F.count("*"), F.count_distinct("lang")).first()
-    if entries > MAX_MODEL_ENTRIES or entries * languages > MAX_MODEL_CELLS:
-        raise DataCheckError(f"{entries} entries in {languages} languages are too many to broadcast; raise min_share")
-    return _profiles(known.toArrow(), longest_gram)
+    by_language = F.map_from_entries(F.collect_list(F.struct("lang", F.log10(share / F.col("least")) + 1)))
+    known, (entries,) = materialize_measuring(
+        counts.join(F.broadcast(scale), ["lang", "size"])
+        .groupBy("size", "entry")
+        .agg(by_language.alias("by_language"), (F.max(share) >= min_share).alias("is_common")),
+        F.count_if("is_common"),
+    )
+    if entries > MAX_MODEL_ENTRIES or entries * len(languages) > MAX_MODEL_CELLS:
+        raise DataCheckError(
+            f"{entries} entries in {len(languages)} languages are too many to broadcast; raise min_share"
+        )
+    gains = F.transform(F.lit(languages).cast("array<string>"), lambda lang: F.zeroifnull(F.col("by_language")[lang]))
+    common = known.where("is_common").select("size", "entry", gains.cast("array<float>").alias("gains"))
+    rare = known.where(~F.col("is_common")).select("size", "entry", gains.alias("gains"))
+    return _profiles(languages, common.toArrow(), rare, longest_gram)
+
+
+def _as_lists(columns: list[np.ndarray]) -> pa.Array:
+    """One list for each row of some equally long columns."""
+    values = np.column_stack(columns).ravel()
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(columns)), values)
 
 
 def _has_letter(strings: pa.Array) -> np.ndarray:
@@ -141,16 +230,9 @@ def _gram_counts(words: DataFrame, longest_gram: int) -> DataFrame:
     )
 
 
-def _profiles(known: pa.Table, longest_gram: int) -> LanguageProfiles:
-    languages = sorted(known["lang"].unique().to_pylist())
+def _profiles(languages: list[str], common: pa.Table, rare: DataFrame, longest_gram: int) -> LanguageProfiles:
     rows: list[dict[str, int]] = [{} for _ in range(longest_gram + 1)]
-
-    def numbered() -> Iterator[int]:
-        for size, entry in zip(known["size"].to_numpy().tolist(), known["entry"].to_numpy()):
-            yield rows[size].setdefault(entry, sum(map(len, rows)))
-
-    places = np.fromiter(numbered(), np.int64)
-    columns = pc.index_in(known["lang"], value_set=pa.array(languages, pa.string())).to_numpy()
-    gains = np.zeros((sum(map(len, rows)), len(languages)), np.float32)
-    gains[places, columns] = known["gain"].to_numpy()
-    return LanguageProfiles(languages, rows, gains)
+    for row, (size, entry) in enumerate(zip(common["size"].to_numpy().tolist(), common["entry"].to_numpy())):
+        rows[size][entry] = row
+    gains = pc.list_flatten(common["gains"]).to_numpy().reshape(len(common), len(languages))
+    return LanguageProfiles(languages, rows, gains, rare)

@@ -86,7 +86,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each text, learned from the labelled ones. A fifth of the documents is held out."""
     docs, held_out = _documents(spark, data_dir), _in_fold(0, of=5)
-    return fit_language_profiles(docs.where(~held_out)).transform(docs).select("doc_id", held_out, "lang_pred", "score")
+    return fit_language_profiles(docs.where(~held_out)).predict(docs).select("doc_id", held_out, "lang_pred", "score")
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

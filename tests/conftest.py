@@ -1,14 +1,20 @@
 """The Spark session and the input folders that all tests share."""
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tests.helpers import plan_text
+from tests.helpers import Stopped, plan_text
 from tests.odd_tables import write_odd_tables
+from tillcast.models.neural import training as network_training
+from tillcast.models.trees import TreeLearner
 from tillcast.session import get_session
+from tillcast.sources.scratch import materialize
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +56,61 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def planted(spark):
+    """Dependent and constant features, and a target with a part that no linear model can learn."""
+    drawn = spark.range(4_000, numPartitions=3).withColumns({"a": F.randn(1), "b": F.randn(20), "noise": F.randn(300)})
+    a, b = F.col("a"), F.col("b")
+    derived = {"twice_a": 2 * a + 1, "flat": F.lit(0.3), "zero": F.lit(0.0), "year": 2013 + F.col("id") % 6}
+    return materialize(drawn.withColumns(derived | {"y": 100 + 5 * a + 20 * F.abs(b) + F.col("noise")}))
+
+
+@pytest.fixture
+def stop_at():
+    """A block that must end in ``Stopped``, which a function raises in place of every call ``after`` so many."""
+
+    @contextmanager
+    def block(owner, name, after=0):
+        function, calls = getattr(owner, name), count()
+
+        def call_or_stop(*arguments, **options):
+            if next(calls) >= after:
+                raise Stopped
+            return function(*arguments, **options)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(owner, name, call_or_stop)
+            yield
+
+    return block
+
+
+@pytest.fixture
+def tree_fits(monkeypatch):
+    """The learner of every grove or boosted model that the test trains."""
+    learners = []
+
+    def note_and_fit(learner, training, fit=TreeLearner.fit):
+        learners.append(learner)
+        return fit(learner, training)
+
+    monkeypatch.setattr(TreeLearner, "fit", note_and_fit)
+    return learners
+
+
+@pytest.fixture
+def epochs_run(monkeypatch):
+    """The spec and the number of every epoch that the test trains."""
+    epochs = []
+
+    def note_and_run(progress, examples, run=network_training._next_epoch):
+        epochs.append((progress.spec, len(progress.epochs) + 1))
+        return run(progress, examples)
+
+    monkeypatch.setattr(network_training, "_next_epoch", note_and_run)
+    return epochs
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

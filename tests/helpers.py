@@ -21,6 +21,10 @@ ARROW_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 def as_table(name, rows):
     """Tuples as an Arrow table with the declared schema of a raw table."""
     columns = [column.split() for column in SCHEMAS[name].split(",")]
@@ -36,12 +40,14 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
-def run_sql(data_dir, statement):
-    """The result of a statement over the raw tables, as an Arrow table."""
+def run_sql(data_dir, statement, **tables):
+    """The result of a statement over the Parquet tables in a folder and any given ones, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem not in tables:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        for name, table in tables.items():
+            connection.register(name, table)
         return pa.table(connection.sql(statement))
 
 

@@ -35,6 +35,9 @@ def test_parameters_become_options():
     assert parse("boosted_validation --budget 0.5,4").budget == TreeBudget(0.5, 4)
     assert parse("boosted_validation --sampled").sampled
     assert parse('weighted_ensemble_forecast --weights {"ridge":1}').weights == {"ridge": 1}
+    assert parse('network_settings_search --trials {"a":{"seed":1}}').trials == {"a": {"seed": 1}}
+    assert parse("forecast_intervals --cutoff 2018-02-01 --level 97.5").level == 97.5
+    assert parse("refresh_shop_models --output out --received-before 2018-02-01").received_before == date(2018, 2, 1)
     assert parse("panel_incremental_merge --cutoffs 2018-01-01").cutoffs == [date(2018, 1, 1)]
     assert parse("weighted_ensemble_forecast --horizon 2019-01-01..2019-01-31").horizon.last == date(2019, 1, 31)
 

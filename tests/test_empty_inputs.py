@@ -25,6 +25,9 @@ def empty_dir(tmp_path_factory):
         "fraction_split",
         "export_submissions",
         "ridge_backtest",
+        "model_store_refresh",
+        "champion_forecast",
+        "errors_by_demand_regime",
         "stream_file_restage",
         "stream_enrich_turnover",
         "stream_outlier_alerts",

@@ -1,4 +1,4 @@
-"""The learners on planted signals, against NumPy and by their errors on held-out rows."""
+"""Linear models and networks on planted signals, against NumPy and by their errors on held-out rows."""
 
 from dataclasses import replace
 
@@ -8,30 +8,17 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame
 from tillcast.errors import DataCheckError, MissingInputError
-from tillcast.functions.metrics import rmse
 from tillcast.models import linear
-from tillcast.models.ensemble import Backtest, Lasso, Ridge, backtest_weights, cross_validate, fit_all, forecast_with
 from tillcast.models.inference import Regression
 from tillcast.models.neural import training as mixing
 from tillcast.models.neural.layers import Architecture
 from tillcast.models.neural.network import Network
 from tillcast.models.neural.schedule import NetworkSpec, Schedule
-from tillcast.models.training import training_set
-from tillcast.models.trees import FULL_BUDGET, SAMPLED_BOOSTING, Boosting, Forest, TreeBudget, TreeModel
-from tillcast.sources.scratch import materialize
+from tillcast.models.neural.search import Trial, winner
 
 FEATURES = ["a", "b", "twice_a", "flat", "zero", "year"]
 
 
-@pytest.fixture(scope="module")
-def planted(spark):
-    """Dependent and constant features, and a target with a part that no linear model can learn."""
-    drawn = spark.range(4_000, numPartitions=3).withColumns({"a": F.randn(1), "b": F.randn(20), "noise": F.randn(300)})
-    a, b = F.col("a"), F.col("b")
-    derived = {"twice_a": 2 * a + 1, "flat": F.lit(0.3), "zero": F.lit(0.0), "year": 2013 + F.col("id") % 6}
-    return materialize(drawn.withColumns(derived | {"y": 100 + 5 * a + 20 * F.abs(b) + F.col("noise")}))
-
-
 @pytest.fixture(scope="module")
 def moments(planted):
     return linear.moments_of(planted, FEATURES, "y")
@@ -89,68 +76,24 @@ class TestLinear:
         assert len(models) == 2_100 and set(models.n_train) == {2} and set(models.intercept) == {2.0}
 
 
-class TestTrees:
-    def test_the_full_settings_are_the_default(self):
-        sizes = [(own.trees, own.depth) for own in (Forest(), Boosting(), SAMPLED_BOOSTING.within(FULL_BUDGET))]
-        assert sizes == [(200, 15), (200, 7), (300, 7)]
-        assert SAMPLED_BOOSTING.within(TreeBudget(0.1, 4)) == replace(SAMPLED_BOOSTING, trees=30, depth=4)
-
-    def test_trees_beat_linear_models_on_held_out_rows_and_score_the_same_when_loaded(self, spark, planted, tmp_path):
-        learners = {"ridge": Ridge(), "lasso": Lasso(), "forest": Forest(50, 6), "boosted": Boosting(3, 5)}
-        with training_set(planted.where("id < 3000"), ["id"], FEATURES, "y") as training:
-            models = fit_all(training, learners)
-        models["forest"].save(f"{tmp_path}/forest")
-        models["loaded"] = TreeModel.load(spark, f"{tmp_path}/forest")
-        scored = forecast_with(planted.where("id >= 3000"), models)
-        errors = scored.agg(*(rmse(F.col("y"), F.col(name)).alias(name) for name in models)).first()
-        assert max(errors.forest, errors.boosted) < 0.6 * min(errors.ridge, errors.lasso)
-        assert errors.loaded == errors.forest
-        importances = models["forest"].importances()
-        assert sum(part.getNumTrees for part in models["loaded"].fitted.stages[1:]) == 50
-        assert sum(importances.values()) == pytest.approx(1)
-        assert max(importances, key=importances.get) == "b" and importances["flat"] == 0
-
-
 def test_a_lasso_that_has_not_converged_is_an_error(planted, monkeypatch):
     monkeypatch.setattr(linear, "MAX_LASSO_SWEEPS", 1)
     with pytest.raises(DataCheckError, match="duality gap"):
         linear.lasso(linear.moments_of(planted, FEATURES, "y"), penalty=0.001)
 
 
-def test_forests_and_networks_do_not_depend_on_the_parallelism(spark, planted, configure, monkeypatch):
+def test_networks_do_not_depend_on_the_parallelism(spark, planted, configure, monkeypatch):
     def predictions(cores):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
         configure({"spark.sql.shuffle.partitions": cores})
         rows = planted.repartition(cores).withColumn("features", F.array("a", "b").cast("array<float>"))
-        with training_set(rows, ["id"], FEATURES, "y") as training:
-            forest = Forest(trees=60, depth=3).fit(training)
         examples = rows.select("id", "features", F.col("y").alias("label"))
         network = mixing.train_network(replace(TestNetwork.SPEC, max_epochs=2), examples).network
-        return frame(forest.transform(rows, "forest").select("id", "forest", network.prediction()).orderBy("id"))
+        return frame(rows.select("id", network.prediction()).orderBy("id"))
 
     np.testing.assert_allclose(predictions(2), predictions(16), rtol=1e-5, atol=1e-5)
 
 
-class TestBacktests:
-    def test_no_fold_trains_on_its_own_or_later_rows(self, planted):
-        seen = []
-
-        class Recorder:
-            def fit(self, training):
-                seen.append((training.moments.n, training.rows.agg(F.max("year")).first()[0]))
-                return Ridge().fit(training)
-
-        with training_set(planted.where("id < 600"), ["id"], FEATURES, "y", F.col("year") - 2014) as training:
-            backtest = cross_validate(training, {"recorder": Recorder()}, 5)["recorder"]
-        assert sorted(seen) == [(100 * (fold + 1), 2013 + fold) for fold in range(5)]
-        assert backtest.n_scored == 500
-
-    def test_weights_are_inverse_to_the_error(self):
-        weights = backtest_weights({"a": Backtest([10], 1), "b": Backtest([20, 40], 2)})
-        assert weights == pytest.approx({"a": 0.75, "b": 0.25})
-        assert backtest_weights({"a": Backtest([0], 1), "b": Backtest([30], 1)}) == {"a": 1, "b": 0}
-
-
 class TestNetwork:
     SPEC = NetworkSpec(Architecture((32, 16), (0.1,), True), "squared", 32, 8, "val_mse", learning_rate=0.005)
 
@@ -210,12 +153,51 @@ class TestNetwork:
 
     def test_weights_are_mixed_after_a_bounded_number_of_steps(self, examples):
         spec = replace(self.SPEC, max_epochs=2, shards=3, steps_per_mix=10)
-        shards = mixing._Shards.of(examples, spec)
+        shards = mixing.Shards.of(examples, spec.layout)
         sizes = frame(shards.examples.groupBy(F.spark_partition_id(), "_part").count())["count"]
         assert len(sizes) == 3 * len(shards.rows_by_part) > 3 and sizes.max() < 1.2 * 10 * spec.batch_size
         first, second = mixing.train_network(spec, examples).epochs
         assert second.train_mse < first.train_mse
 
+    def test_more_rows_get_more_tasks_before_they_get_more_jobs(self):
+        layout, sizes = self.SPEC.layout, (0, 64_000, 64_001, 1_000_000, 16_000_000, 160_000_000)
+        assert [layout.tasks_for(rows) for rows in sizes] == [4, 4, 8, 64, 1_024, 1_024]
+        assert [layout.jobs_for(rows) for rows in sizes] == [1, 1, 1, 1, 1, 10]
+
+    def test_a_stopped_training_goes_on_to_the_same_end(self, examples, tmp_path, stop_at, epochs_run):
+        # No epoch after the first gains this much, so the rate is halved after each.
+        spec = replace(self.SPEC, max_epochs=4, min_gain=0.99, halve_after=1)
+        tables = examples.where("id < 3000"), examples.where("id >= 3000")
+        whole = mixing.train_network(spec, *tables)
+        epochs_run.clear()
+        with stop_at(mixing, "_next_epoch", after=2):
+            mixing.train_network(spec, *tables, tmp_path)
+        resumed = mixing.train_network(spec, tables[0].repartition(5), tables[1], tmp_path)
+        assert len(epochs_run) == 4 and resumed.epochs == whole.epochs and resumed.best_epoch == whole.best_epoch
+        assert [epoch.learning_rate for epoch in resumed.epochs] == [0.005, 0.005, 0.0025, 0.00125]
+        np.testing.assert_array_equal(resumed.network.weights, whole.network.weights)
+
+        (last_snapshot,) = tmp_path.glob("*/snapshot-0.zip")
+        last_snapshot.write_bytes(last_snapshot.read_bytes()[:700])
+        assert mixing.train_network(spec, *tables, tmp_path).epochs == whole.epochs and len(epochs_run) == 5
+
+    def test_progress_on_other_examples_is_not_taken_up(self, examples, tmp_path, epochs_run):
+        for rows in (examples, examples.where("id > 0"), examples):
+            mixing.train_network(replace(self.SPEC, max_epochs=1), rows, progress_dir=tmp_path)
+        assert len(epochs_run) == 2
+
+    def test_a_changed_spec_keeps_all_that_is_not_named(self):
+        spec = replace(self.SPEC, architecture=Architecture((8, 6, 4), (0.2, 0.2), True))
+        assert spec.changed({}) == spec and spec.changed({"learning_rate": 1}) == replace(spec, learning_rate=1)
+        assert spec.changed({"dropout": 0.3}).architecture == Architecture((8, 6, 4), (0.3, 0.3), True)
+        assert spec.changed({"hidden": [5]}).architecture == Architecture((5,), (0.2,), True)
+        with pytest.raises(DataCheckError, match="depth"):
+            spec.changed({"depth": 3})
+
+    def test_the_lowest_error_wins_and_then_the_first_name(self):
+        errors = {"d": 1.0, "c": 1.0, "b": 2.0, "a": None}
+        assert winner(Trial(name, None, error) for name, error in errors.items()).name == "c"
+
     def test_an_absent_network_is_named(self, spark, tmp_path):
         with pytest.raises(MissingInputError, match="saved network"):
             Network.load(spark, f"{tmp_path}/network.json")

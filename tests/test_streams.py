@@ -24,6 +24,8 @@ class Feed:
 
     def __init__(self, source, folder, table):
         shutil.copytree(source, folder / "in", ignore=shutil.ignore_patterns(f"{table}.parquet"))
+        # The copy has the mode of its source, which may be read-only.
+        (folder / "in").chmod(0o700)
         self.data_dir, self.output_dir = str(folder / "in"), str(folder / "out")
         self.rows = pq.read_table(f"{source}/{table}.parquet")
         self.inbox = Path(self.data_dir, f"{table}.parquet")

@@ -67,6 +67,10 @@ def _how_to_read(name: str, default: object) -> dict[str, object]:
         "cutoffs": {"type": date.fromisoformat, "nargs": "+", "metavar": "DATE", "help": "first day of each new load"},
         "splits": {"type": Splits.parse, "metavar": "TRAIN,VALIDATION,TEST", "help": "default: %(default)s"},
         "horizon": {"type": Period.parse, "metavar": "FIRST..LAST", "help": "default: %(default)s"},
+        "period": {"type": Period.parse, "metavar": "FIRST..LAST", "help": "default: %(default)s"},
+        "cutoff": {"type": date.fromisoformat, "metavar": "DATE", "help": "default: %(default)s"},
+        "received_before": {"type": date.fromisoformat, "metavar": "DATE", "help": "default: no limit"},
+        "trials": {"type": json.loads, "metavar": "JSON", "help": 'such as {"base": {}, "wide": {"hidden": [512]}}'},
         "amount": {"metavar": "NAME", "help": "the forecast's column in the CSV files; default: %(default)s"},
         "files_per_batch": {"type": int, "help": "default: all that have arrived"},
     }

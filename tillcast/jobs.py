@@ -9,10 +9,22 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from tillcast.plans.features import compact, encodings, regression, series, splits, weather, wide
-from tillcast.plans.forecasts import baseline, chain, ensembles, history_models, independent, linear, networks
+from tillcast.plans.forecasts import (
+    baseline,
+    chain,
+    comparison,
+    ensembles,
+    history_models,
+    independent,
+    linear,
+    network_search,
+    networks,
+    ranges,
+    shop_models,
+)
 from tillcast.plans.ingest import csv_import, exports, incremental, master, merging, staging, validation
 from tillcast.plans.reports import events, exploration, profiles, relations, seasons, unusual_days
-from tillcast.plans.scoring import handed_in
+from tillcast.plans.scoring import handed_in, strengths
 from tillcast.streaming import arrivals, monitors
 
 Job = Callable[..., DataFrame]
@@ -21,8 +33,9 @@ AREAS = {
     "Ingest": (csv_import, exports, staging, validation, merging, master, incremental),
     "Reports": (profiles, seasons, events, relations, unusual_days, exploration),
     "Features": (series, encodings, weather, splits, regression, compact, wide),
-    "Forecasts": (baseline, history_models, linear, independent, chain, ensembles, networks),
-    "Scoring": (handed_in,),
+    "Forecasts": (baseline, history_models, ranges, shop_models, linear, independent, chain, ensembles),
+    "Networks": (networks, network_search, comparison),
+    "Scoring": (handed_in, strengths),
     "Streams": (arrivals, monitors),
 }
 

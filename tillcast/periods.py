@@ -95,3 +95,6 @@ SHORT_HORIZON = Period(date(2018, 8, 1), date(2018, 12, 28))
 
 # The first test day of the study that compares the linear model with a network.
 STUDY_CUTOFF = date(2018, 1, 1)
+
+# The day on which the store of shop models is first filled: the bookings of ``LABELLED`` that are not late are in.
+FIRST_REFRESH = date(2018, 8, 2)

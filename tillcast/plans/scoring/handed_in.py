@@ -28,6 +28,18 @@ def predictions(inputs: Inputs) -> DataFrame:
     return known.dropDuplicates(["row_id", "model"])
 
 
+def floored_predictions(inputs: Inputs) -> DataFrame:
+    """The :func:`predictions`, with negative ones raised to 0."""
+    return predictions(inputs).withColumn("predicted", floor_at_zero(F.col("predicted")))
+
+
+def paired_predictions(inputs: Inputs) -> DataFrame:
+    """Each ``row_id`` that both the baseline and its rival predicted, with a column for each."""
+    forecasts = inputs.table("past_forecasts").where(F.col("model").isin(BASELINE, RIVAL))
+    columns = (F.max(F.when(F.col("model") == name, F.col("predicted"))).alias(name) for name in (BASELINE, RIVAL))
+    return forecasts.groupBy("row_id").agg(*columns).dropna()
+
+
 def actuals(bookings: DataFrame) -> DataFrame:
     """One row per booking with known revenue, which is named ``actual``."""
     known = bookings.where(F.col("revenue").isNotNull())
@@ -76,7 +88,7 @@ def prediction_grid(spark: SparkSession, data_dir: str, bins: int = 30) -> DataF
 def blend_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the handed-in forecasts, floored at 0, by plain mean and by weights inverse to each model's error."""
     inputs = Inputs(spark, data_dir)
-    floored = _floored(inputs)
+    floored = floored_predictions(inputs)
     weights = evaluate.inverse_error_weights(floored.join(actuals(inputs.bookings()), "row_id"))
     return evaluate.blend(floored, weights, ["row_id"])
 
@@ -87,7 +99,7 @@ def export_submissions(spark: SparkSession, data_dir: str, output_dir: str | Non
     The files lie under ``submissions/model=<name>``, sorted by id. Names are URL-encoded to suit any file system.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    lines = _floored(inputs).select(
+    lines = floored_predictions(inputs).select(
         F.url_encode("model").alias("model"), F.col("row_id").alias("id"), F.col("predicted").alias(AMOUNT)
     )
     outputs.write_csv("submissions", lines.orderBy("model", "id"), partition_by="model")
@@ -109,10 +121,6 @@ def export_submissions(spark: SparkSession, data_dir: str, output_dir: str | Non
     return summary.select("model", "n", "n_zero", "n_unknown", "mean", "std", "min_value", "median", "max_value")
 
 
-def _floored(inputs: Inputs) -> DataFrame:
-    return predictions(inputs).withColumn("predicted", floor_at_zero(F.col("predicted")))
-
-
 def _scored(inputs: Inputs) -> DataFrame:
     """Each prediction with its booking. Both sides are unique before they meet, so copies cannot multiply."""
     return predictions(inputs).join(actuals(inputs.bookings()), "row_id")
@@ -120,8 +128,5 @@ def _scored(inputs: Inputs) -> DataFrame:
 
 def _duels(inputs: Inputs) -> DataFrame:
     """The bookings that both the baseline and its rival predicted, with a column for each."""
-    forecasts = inputs.table("past_forecasts").where(F.col("model").isin(BASELINE, RIVAL))
-    columns = (F.max(F.when(F.col("model") == name, F.col("predicted"))).alias(name) for name in (BASELINE, RIVAL))
-    both = forecasts.groupBy("row_id").agg(*columns).dropna()
-    duels = actuals(inputs.bookings()).join(both, "row_id")
+    duels = actuals(inputs.bookings()).join(paired_predictions(inputs), "row_id")
     return duels.select("town_id", "row_id", *SHOP_SERIES.grain, "actual", BASELINE, RIVAL)

@@ -16,9 +16,16 @@ T = TypeVar("T")
 MIN_ROWS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 4_000_000
 
-# Settings that can only be made at the start. Recording where each column expression was written, which the second
-# one turns off, takes longer than running a wide plan on a small table.
-STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+# Settings that can only be made at the start.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording where each column expression was written takes longer than running a wide plan on a small table.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Models that train side by side share the cores, so that short jobs do not wait behind long ones.
+    "spark.scheduler.mode": "FAIR",
+    # Spark removes a checkpoint once no table reads it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
 # No result depends on these settings, only speed.
 RECOMMENDED_SETTINGS = {

@@ -1,4 +1,4 @@
-"""Folders and small JSON documents on the cluster's file system, through Hadoop's client."""
+"""Folders, small files and JSON documents on the cluster's file system, through Hadoop's client."""
 
 from __future__ import annotations
 
@@ -61,26 +61,36 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
         system.cancelDeleteOnExit(location)
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a small JSON document."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON document, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing an earlier one."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON document."""
+    return json.loads(read_bytes(spark, path))
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON document, replacing an earlier one."""
+    write_bytes(spark, path, json.dumps(content, indent=1).encode())
+
+
 def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a new JSON document so that readers see either all of it or nothing."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"

@@ -68,6 +68,14 @@ def materialize_measuring(df: DataFrame, *figures: Column) -> tuple[DataFrame, l
     return stored, [observed.get[name] for name in named]
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a table whose partitions and row order must stay exactly as they are."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(files.make_temporary_folder(spark, shared_folder(spark), "tillcast"))
+    return df.checkpoint()
+
+
 def pin(summary: DataFrame) -> DataFrame:
     """Compute a summary once: as a literal table up to ``MAX_PINNED_ROWS`` rows, else into shared storage."""
     with cached(summary):

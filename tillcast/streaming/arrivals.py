@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import utc_date
-from tillcast.models.ensemble import forecast_with
+from tillcast.models.learners import forecast_with
 from tillcast.operators.enrich import flag_events
 from tillcast.operators.ordering import top_k
 from tillcast.periods import Period

@@ -16,6 +16,7 @@ from tillcast.jobs import jobs_in
 from tillcast.llm import queries, queries_sql
 
 JOBS = jobs_in(queries)
+BY_DOCUMENT = {name: job for name, job in JOBS.items() if name not in ("conversation_repairs", "phrase_collocations")}
 
 
 @pytest.fixture(scope="module")
@@ -74,10 +75,10 @@ def test_the_command_line_leaves_token_files_in_the_output_folder(spark, tmp_pat
     monkeypatch.setattr(cli, "get_session", lambda master: spark)
     options = ["--input", write_corpus(tmp_path, ODD_ROWS[:4]), "--tokenizer-dir", os.environ["TOKENIZER_DIR"]]
     assert cli.main(["token_export", *options, "--output", str(tmp_path / "tokens")], JOBS) == 0
-    assert pd.read_parquet(tmp_path / "tokens/manifest").n_documents.sum() == 4 and len(JOBS) == 10
+    assert pd.read_parquet(tmp_path / "tokens/manifest").n_documents.sum() == 4 and len(JOBS) == 13
 
 
-@pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
+@pytest.mark.parametrize("job", BY_DOCUMENT.values(), ids=BY_DOCUMENT)
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
 def test_every_row_gets_one_result_whatever_other_columns_are_called(spark, tmp_path, job, rows):
     found = job(spark, write_corpus(tmp_path, rows)).select("doc_id", F.to_json(F.struct("*")).alias("all")).collect()

@@ -32,7 +32,7 @@ BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * S
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``: ``documents``, ``labels`` or ``benchmark``.
+    """The table ``<data_dir>/<name>.parquet``: ``documents``, ``labels``, ``benchmark`` or ``conversations``.
 
     A session that sets no limit of its own on the bytes of an Arrow batch gets one that suits texts.
     """

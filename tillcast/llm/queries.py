@@ -1,4 +1,4 @@
-"""The corpus jobs: each applies one operator, with its production settings, to all ``documents`` in a folder."""
+"""The corpus jobs: each applies one operator, with its production settings, to a whole table in a folder."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.llm.collocations import collocations, strongest
+from tillcast.llm.conversations import repair_conversations
 from tillcast.llm.decontamination import contamination_report, leaks
 from tillcast.llm.documents import KEY, read_corpus_table
 from tillcast.llm.exact_dedup import exact_duplicates
@@ -16,6 +18,7 @@ from tillcast.llm.line_dedup import remove_repeated_chunks
 from tillcast.llm.lm_scoring import attention_scores
 from tillcast.llm.mixing import plan_mix, rotating_weights
 from tillcast.llm.near_dedup import near_duplicates
+from tillcast.llm.personal_data import CANDIDATE, SEED_FORMS, find_personal_data
 from tillcast.llm.quality import QualityModel, fit_quality_model
 from tillcast.llm.sketches import Similarity
 from tillcast.llm.subwords import read_tokenizer
@@ -23,6 +26,7 @@ from tillcast.llm.token_counts import count_tokens
 from tillcast.llm.token_files import read_token_documents, write_token_files
 from tillcast.llm.word_baseline import word_baseline_scores
 from tillcast.session import run_together
+from tillcast.sources.outputs import Outputs
 from tillcast.sources.scratch import scratch_folder
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -101,6 +105,43 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def conversation_repairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The faults of each of the ``conversations``, and the cheapest edits that put its roles in order.
+
+    With ``output_dir``, the messages that result are stored there as ``repaired_conversations``.
+    """
+    repairs = repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
+    if output_dir:
+        Outputs(spark, output_dir).store("repaired_conversations", repairs.messages())
+    return repairs.report()
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most closely knit phrases of two to five words, among those that occur 100 times."""
+    return strongest(collocations(_documents(spark, data_dir), min_count=100, longest=5, absorb_pct=100), 2_000)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each text has e-mail and IP addresses, card and phone numbers, and identifiers that are used like them.
+
+    ``spans`` lists all as ``kind:start:end``. ``base_sha256`` is the checksum of such a list of the first four kinds.
+    """
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(count(form.kind) for form in SEED_FORMS),
+        F.sha2(listed(F.filter("spans", lambda span: span.kind != CANDIDATE.kind)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count(CANDIDATE.kind),
+    )
+
+
 def production_quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     """The classifier for ``docs``, learned from the folder's ``labels`` that are not held out."""
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels")

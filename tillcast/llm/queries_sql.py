@@ -1,7 +1,8 @@
 """Plain DuckDB statements of the corpus jobs whose results SQL can express."""
 
 _FOLDED = """
-    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    SELECT doc_id, lang,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents
 """
 
@@ -49,3 +50,34 @@ WORD_BASELINE = f"""
            sum(log10((coalesce(c, 0) + 1) / (SELECT sum(c) + count(*) + 1 FROM counts))) AS base_score
     FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id
 """
+
+STRONGEST_COLLOCATIONS = rf"""
+    WITH pieces AS (
+        SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+        FROM (SELECT lang, unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')) AS piece FROM ({_FOLDED}))
+    ), counts AS (
+        SELECT lang, phrase, size, count(*) AS f
+        FROM (SELECT lang, size, unnest([
+                  array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)
+              ]) AS phrase
+              FROM pieces, range(1, 6) sizes(size))
+        GROUP BY ALL HAVING f >= 100
+    ), cuts AS (
+        SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS k
+        FROM counts own
+        WHERE NOT EXISTS (
+            FROM counts longer
+            WHERE longer.lang = own.lang AND longer.size > own.size AND longer.f >= own.f
+              AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' '))
+    ), scored AS (
+        SELECT cuts.lang, cuts.phrase, a, head.f AS l, rest.f AS r, n,
+               (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+        FROM cuts
+        JOIN counts head ON head.lang = cuts.lang AND head.phrase = array_to_string(words[:k], ' ')
+        JOIN counts rest ON rest.lang = cuts.lang AND rest.phrase = array_to_string(words[k + 1:], ' ')
+        JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) totals ON totals.lang = cuts.lang
+        QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+    )
+    SELECT *, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank
+    FROM scored QUALIFY rank <= 2000
+"""

@@ -4,7 +4,6 @@ from datetime import UTC, date, datetime
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from tests import plain_models as plain
 from tests.helpers import assert_same_rows, frame, read_csv_folder, run_sql, write_tables

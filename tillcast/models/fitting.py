@@ -6,27 +6,32 @@ core and all of the memory, and the chains would still have nearly all their rou
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor, as_completed
+import logging
+import time
+from collections import deque
+from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
-from typing import Generic, TypeVar
+from typing import Generic, NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from tillcast.models.learners import Learner, Piece
+from tillcast.models.learners import Effort, Learner, Piece
 from tillcast.models.training import TrainingSet
 
+log = logging.getLogger(__name__)
+
 Part = TypeVar("Part")
 Whole = TypeVar("Whole")
 
 POOL_PROPERTY = "spark.scheduler.pool"
 
-# No more pieces than this are ever in memory together, however large the cluster is.
-MAX_FITS_AT_ONCE = 8
+# A second piece fills the pauses between the jobs of the first, and no more than eight are in memory on any cluster.
+MIN_AT_ONCE, MAX_AT_ONCE = 2, 8
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Fit(Generic[Part, Whole]):
     """A model that is wanted for one purpose.
 
@@ -44,32 +49,52 @@ class Fit(Generic[Part, Whole]):
 def run_fits(spark: SparkSession, fits: Sequence[Fit[Part, Whole]]) -> list[Whole]:
     """Work off the pieces of all fits from one queue, the longest first, and return each fit's result.
 
-    No more run than there are cores, so a chain finds one free for its next job. Where Spark schedules fairly, each
-    model name also has a pool of its own. The first error ends the run once the running pieces are done.
+    Where Spark schedules fairly, each model name has a pool of its own. The first error ends the run once the running
+    pieces are done.
     """
-
-    def work(fit: Fit, piece: Piece) -> Part:
-        spark.sparkContext.setLocalProperty(POOL_PROPERTY, fit.name)
-        spark.sparkContext.setJobDescription(f"{fit.name} on {fit.training.size} rows")
-        return fit.use(piece)
-
-    pieces = [fit.learner.pieces() for fit in fits]
-    queue = [(number, place) for number, own in enumerate(pieces) for place in range(len(own))]
-    queue.sort(key=lambda entry: -fits[entry[0]].learner.passes * fits[entry[0]].training.size)
-    parts: list[dict[int, Part]] = [{} for _ in fits]
-    results: dict[int, Whole] = {}
-
-    threads = ThreadPoolExecutor(min(MAX_FITS_AT_ONCE, max(2, spark.sparkContext.defaultParallelism)))
-    try:
-        submitted = {
-            threads.submit(inheritable_thread_target(spark)(work), fits[number], pieces[number][place]): (number, place)
-            for number, place in queue
-        }
-        for done in as_completed(submitted):
-            number, place = submitted[done]
-            parts[number][place] = done.result()
-            if len(parts[number]) == len(pieces[number]):
-                results[number] = fits[number].combine([parts[number][place] for place in sorted(parts[number])])
-    finally:
-        threads.shutdown(cancel_futures=True)
-    return [results[number] for number in range(len(fits))]
+    entries = (_Entry(fit, place, piece) for fit in fits for place, piece in enumerate(fit.learner.pieces()))
+    queue = deque(sorted(entries, key=lambda entry: -entry.effort.passes * entry.fit.training.size))
+    running: dict[Future, _Entry] = {}
+    parts: dict[Fit, dict[int, Part]] = {fit: {} for fit in fits}
+    results: dict[Fit, Whole] = {}
+
+    with ThreadPoolExecutor(MAX_AT_ONCE) as threads:
+        while queue or running:
+            while queue and _has_room(queue[0], running.values(), spark.sparkContext.defaultParallelism):
+                entry = queue.popleft()
+                running[threads.submit(inheritable_thread_target(spark)(entry.run), spark)] = entry
+            for done in wait(running, return_when=FIRST_COMPLETED).done:
+                fit, place, _ = running.pop(done)
+                parts[fit][place] = done.result()
+                if len(parts[fit]) == len(fit.learner.pieces()):
+                    results[fit] = fit.combine([parts[fit][place] for place in sorted(parts[fit])])
+    return [results[fit] for fit in fits]
+
+
+class _Entry(NamedTuple):
+    fit: Fit
+    place: int
+    piece: Piece
+
+    @property
+    def effort(self) -> Effort:
+        return self.piece.learner.effort(self.fit.training.size)
+
+    def run(self, spark: SparkSession) -> Part:
+        started, title = time.monotonic(), f"piece {self.place + 1} of {self.fit.name} on {self.fit.training.size} rows"
+        spark.sparkContext.setLocalProperty(POOL_PROPERTY, self.fit.name)
+        spark.sparkContext.setJobDescription(title)
+        part = self.fit.use(self.piece)
+        log.info("Finished %s in %.0f s", title, time.monotonic() - started)
+        return part
+
+
+def _has_room(entry: _Entry, running: Collection[_Entry], cores: int) -> bool:
+    """Chains take turns on the cores. A grove would hold on to them, so it waits for one that no one else needs.
+
+    Fair scheduling alone cannot do that, because it never takes a core away from a running task.
+    """
+    if not MIN_AT_ONCE <= len(running) < MAX_AT_ONCE:
+        return len(running) < MIN_AT_ONCE
+    taken = len(running) if entry.effort.is_chain else sum(each.effort.tasks for each in running)
+    return taken < cores

@@ -1,7 +1,7 @@
 """Choosing among rival forecasts by what was known about them at the time.
 
-The tables are long: a row per prediction, with ``model``, ``predicted`` and ``actual``. They also have two values of
-one ordered type, such as months: the ``period`` that the prediction is for, and the one that its actual is ``known_in``.
+The tables are long: a row per prediction, with ``model``, ``predicted`` and ``actual``. They also name the ``period``,
+such as a month, that the prediction is for, and the one that its actual became ``known_in``.
 """
 
 from __future__ import annotations

@@ -119,8 +119,7 @@ class _Slice:
             last_words = self.words.distinct.take(word[wanted])
             phrases = pc.binary_join_element_wise(phrases.take(stem[wanted]), last_words, " ") if shift else last_words
             hashes, languages = hashes[wanted], languages.take(stem[wanted])
-            keys, counts = space.keys(hashes).view(np.int64), np.bincount(own)[wanted]
-            yield pa.table({"key": keys, "lang": languages, "phrase": phrases, "count": counts})
+            yield pa.table({"lang": languages, "phrase": phrases, "count": np.bincount(own)[wanted]})
 
             numbers = np.full(len(stem), -1)
             numbers[wanted] = np.arange(len(wanted))
@@ -131,8 +130,8 @@ class _Slice:
 def _frequent_phrases(texts: DataFrame, space: KeySpace, min_count: int, longest: int) -> DataFrame:
     """The exact ``count`` of each frequent ``phrase`` of a ``lang``, single words included.
 
-    The survivors of the first pass grow with the corpus, so they are joined. A Bloom filter of bounded size, which
-    never misses one, keeps most other phrases from being spelled out and shuffled at all.
+    The survivors of the first pass grow with the corpus, so the tasks get them as a Bloom filter of bounded size. It
+    never misses one. The fuller it is, the more rare phrases are counted as well, and then dropped by their counts.
     """
     survivors = materialize(space.survivors(texts, lambda part: _Slice.of(part).phrase_hashes(longest), min_count))
     sieve = Shared(texts.sparkSession, SeedFilter.of(survivors.toDF("seed")))
@@ -142,12 +141,10 @@ def _frequent_phrases(texts: DataFrame, space: KeySpace, min_count: int, longest
         return tally(table for tables in by_slice for table in tables)
 
     return (
-        gather(texts, count, "key long, lang string, phrase string, count long")
-        .join(survivors.hint("merge"), "key", "left_semi")
-        .groupBy("key", "lang", "phrase")
+        gather(texts, count, "lang string, phrase string, count long")
+        .groupBy("lang", "phrase")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= min_count)
-        .drop("key")
     )
 
 

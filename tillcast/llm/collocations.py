@@ -21,8 +21,7 @@ from tillcast.llm.frequent_keys import KeySpace
 from tillcast.llm.joins import Groups, join_salted
 from tillcast.llm.language_id import UNDETERMINED
 from tillcast.llm.words import HASH_BASE, Words, hash_strings, string_bytes, strings_of, tally
-from tillcast.operators.ordering import top_k
-from tillcast.session import shuffle_partitions
+from tillcast.operators.ordering import add_position
 from tillcast.sources.outputs import Outputs
 from tillcast.sources.scratch import materialize, scratch_scope
 
@@ -65,12 +64,11 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, absorb
 def strongest(scored: DataFrame, count: int = 2_000) -> DataFrame:
     """Each language's first ``count`` :func:`collocations` with their ``rank``: by score, count, and then by bytes.
 
-    A language is first thinned out in many parts, so no task gets all phrases of a large one.
+    The phrases are sorted across tasks, so none gets all those of a large language.
     """
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    salted = scored.withColumn("salt", F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(scored.sparkSession))))
-    ranked = top_k(top_k(salted, order, count, by=["lang", "salt"]).select(scored.columns), order, count, by=["lang"])
-    return ranked.select("lang", F.col("position").cast("long").alias("rank"), *scored.drop("lang").columns)
+    order = {"by_score": -F.col("score"), "by_count": -F.col("a")}
+    ranked = add_position(scored.withColumns(order), [*order, "phrase"], by=["lang"]).where(F.col("position") <= count)
+    return ranked.select("lang", F.col("position").alias("rank"), *scored.drop("lang").columns)
 
 
 @dataclass(frozen=True)

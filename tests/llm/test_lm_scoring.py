@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, words_of
-from tillcast.llm.attention import Architecture, AttentionModel, Pass, prepared
+from tillcast.llm import lm_scoring
+from tillcast.llm.attention import Architecture, AttentionModel, Pass, adam_step, prepared
 from tillcast.llm.lm_scoring import Training, attention_scores
 from tillcast.llm.word_baseline import word_baseline_scores
+from tillcast.sources.scratch import small_table
 
 SMALL = Architecture(width=4, window=6, overlap=2, groups=4)
 IDS = 25
@@ -42,11 +44,42 @@ def test_gradients_match_finite_differences(model):
 
 
 def next_token_log(model, context, token):
-    """The natural log probability of one token, from a window that holds nothing of what follows."""
-    inputs, targets = np.zeros((2, 1, SMALL.window), int)
-    inputs[0, : len(context)], targets[0, len(context) - 1] = model.slot_of[context], model.slot_of[token]
-    counted = np.arange(SMALL.window)[None] == len(context) - 1
-    return forward(model.parameters, inputs, targets, counted).log_probabilities()[0] + model.log_share[token]
+    """The natural log probability of one token after its context, by the model's formulas written out."""
+    weights, last = SMALL.views(model.parameters), len(context) - 1
+    embedded = weights["token"][model.slot_of[context]]
+    attention = shares(embedded @ (embedded[last] @ weights["query"]) + weights["place"][last, : last + 1])
+    hidden = np.append(np.tanh(attention @ embedded @ weights["value"] + embedded[last])[:-1], 1)
+    group, slot = divmod(model.slot_of[token], SMALL.groups)
+    chance = shares(hidden @ weights["group"])[group] * shares(hidden @ weights["slot"][group])[slot]
+    return math.log(chance) + model.log_share[token]
+
+
+def shares(bits):
+    return 2**bits / (2**bits).sum()
+
+
+def test_the_optimiser_takes_the_steps_of_adam():
+    parameters, expected, mean, square, *sums = np.zeros((6, 5))
+    for step, gradient in enumerate(np.random.default_rng(6).normal(size=(9, 5)), 1):
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        expected -= 0.02 * math.sqrt(1 - 0.99**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 0.01)
+        adam_step(parameters, gradient, sums, step, 0.02)
+    np.testing.assert_allclose(parameters, expected)
+
+
+@pytest.mark.parametrize(("lengths", "expected"), [([2, 1], [3]), ([3, 1], [4]), ([1, 10, 2], [4, 4, 4, 1]), ([], [])])
+def test_every_shard_is_cut_by_the_same_rule_and_loses_no_token(lengths, expected):
+    texts = np.split(np.arange(sum(lengths)), np.cumsum(lengths, dtype=int))[:-1]
+    portions = list(lm_scoring._in_portions(texts, 4))
+    assert list(map(len, portions)) == expected
+    assert [token for portion in portions for token in portion] == list(range(sum(lengths)))
+
+
+def test_vectors_are_summed_exactly_through_several_levels(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "FAN_IN", 2)
+    vectors = np.arange(27).reshape(9, 3) + 2**55
+    table = small_table(spark, [(vector.tobytes(),) for vector in vectors], "vector binary")
+    assert lm_scoring._sum_up_a_tree(table, 9).tolist() == vectors.sum(axis=0).tolist()
 
 
 def test_the_probabilities_of_all_next_tokens_sum_to_one(model):

@@ -21,7 +21,7 @@ LOGIT_LIMIT = 60.0
 NATS_PER_BIT = math.log(2)
 
 TOKENS_PER_BATCH = 3584
-ADAM_DECAYS = (0.9, 0.99)
+ADAM_DECAYS, ADAM_EPSILON = (0.9, 0.99), 1e-2
 
 Arrays = dict[str, np.ndarray]
 
@@ -114,15 +114,13 @@ class AttentionModel:
         inputs, targets = stream[:-1].reshape(-1, window), stream[1:].reshape(-1, window)
         is_real = (np.arange(targets.size) < len(ids)).reshape(-1, window)
 
-        parameters, (fast, slow) = self.parameters.copy(), ADAM_DECAYS
-        gradient, mean, square = np.zeros((3, len(parameters)), np.float32)
+        parameters = self.parameters.copy()
+        gradient, *sums = np.zeros((3, len(parameters)), np.float32)
         named, named_gradient = self.architecture.views(parameters), self.architecture.views(gradient)
         order = np.random.default_rng(len(ids)).permutation(len(inputs))
         for step, batch in enumerate(np.array_split(order, math.ceil(inputs.size / TOKENS_PER_BATCH)), 1):
             Pass(prepared(named), inputs[batch], targets[batch], is_real[batch]).backward(named_gradient)
-            mean += (1 - fast) * (gradient - mean)
-            square += (1 - slow) * (gradient * gradient - square)
-            parameters -= rate * math.sqrt(1 - slow**step) / (1 - fast**step) * mean / (np.sqrt(square) + 1e-2)
+            adam_step(parameters, gradient, sums, step, rate)
         return replace(self, parameters=parameters)
 
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -152,6 +150,23 @@ class AttentionModel:
         return np.pad(self.slot_of.take(ids), (1, padding), constant_values=self.slot_of[self.end_id])
 
 
+def adam_step(parameters: np.ndarray, gradient: np.ndarray, sums: list[np.ndarray], step: int, rate: float) -> None:
+    """One step of Adam, in place. ``sums`` are the decayed sums of the gradients and of their squares.
+
+    There are far more parameters than tokens in a batch, so the gradient's memory serves for all that is in between.
+    """
+    (fast, slow), (total, squares) = ADAM_DECAYS, sums
+    total *= fast
+    total += gradient
+    squares *= slow
+    squares += np.square(gradient, out=gradient)
+    np.sqrt(squares, out=gradient)
+    gradient += ADAM_EPSILON / math.sqrt(1 - slow)
+    np.divide(total, gradient, out=gradient)
+    gradient *= rate * math.sqrt((1 - slow**step) / (1 - slow)) * (1 - fast) / (1 - fast**step)
+    parameters -= gradient
+
+
 def prepared(named: Arrays) -> Arrays:
     """The parameters, with the causal ``mask`` that holds the places' biases, and each group's ``heads``."""
     places, (size, width, _) = np.arange(len(named["place"])), named["slot"].shape

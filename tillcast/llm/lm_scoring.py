@@ -25,15 +25,17 @@ NOT_TRAINED_ON = -1
 
 # Changes of parameters are summed as whole multiples of this, so the order in which tasks finish cannot matter.
 QUANTUM = 2.0**-28
+FAN_IN = 16
 
 
 @dataclass(frozen=True)
 class Training:
     """One pass over all training texts, in rounds that double in size and lower the learning rate.
 
-    A round's texts are dealt by hash into shards of about ``tokens_per_shard``. Every shard trains a copy of the model,
-    and the copies are averaged. So the steps between two averages are bounded, more data means more shards, and
-    neither the partitioning nor the size of the cluster changes the model.
+    A round's texts are dealt by hash into shards of about ``tokens_per_shard``, and every shard is cut after each such
+    number of tokens. Each portion trains a copy of the model, and the copies are averaged. So the steps between two
+    averages are bounded, and neither the partitioning nor the size of the cluster changes the model. More text means
+    more copies and a steadier average, but only more ``rounds`` or larger shards mean more steps.
     """
 
     rounds: int = 6
@@ -54,7 +56,9 @@ def attention_scores(
     Texts are lower-cased in A-Z and encoded once; training and scoring read the stored ids. Returns one row per input
     row: ``doc_id``, ``content_hash``, ``n_subwords`` (with the end), ``score`` (the log10 probability of all of them)
     and ``perplexity`` per subword. A null or empty text is its end alone. Repeated rows are learned repeatedly, a
-    null condition counts as false, and without any training text all ids are equally likely.
+    null condition counts as false, and without any training text all ids are equally likely. An empty table gives no
+    rows, and other columns matter only to the condition. A text of any length is scored whole, in some tens of times
+    its size.
     """
     spark, encoder = docs.sparkSession, SubwordEncoder(tokenizer_json)
     end_id, shared_encoder = encoder.vocabulary_size, Shared(spark, encoder)
@@ -74,8 +78,8 @@ def attention_scores(
     for number, tokens in enumerate(counts.sum(axis=1).tolist()):
         if tokens:
             rate = training.rate * (1 - number / training.rounds)
-            shards = math.ceil(tokens / training.tokens_per_shard)
-            model = _train_round(rows.where(F.col("round") == number), packing, model, rate, shards, tokens)
+            of_round = rows.where(F.col("round") == number)
+            model = _train_round(of_round, packing, model, rate, training.tokens_per_shard, tokens)
     shared_model = Shared(spark, model)
 
     def score(packed: pa.Array) -> list[np.ndarray]:
@@ -118,40 +122,52 @@ def _count_ids(rows: DataFrame, packing: _Packing, rounds: int, vocabulary_size:
 
 
 def _train_round(
-    rows: DataFrame, packing: _Packing, model: AttentionModel, rate: float, shards: int, tokens: float
+    rows: DataFrame, packing: _Packing, model: AttentionModel, rate: float, tokens_per_shard: int, tokens: float
 ) -> AttentionModel:
-    """Train a copy of the model on each shard, and average them by their tokens. A lost task is simply run again."""
-    start, usual_size = Shared(rows.sparkSession, model), tokens / shards
+    """Train a copy of the model on each portion, and average them by their tokens. A lost task is simply run again."""
+    start, shards = Shared(rows.sparkSession, model), math.ceil(tokens / tokens_per_shard)
 
-    def train(parts: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    def train(parts: Iterator[pa.RecordBatch]) -> Iterator[list[list[bytes]]]:
         by_part = (zip(part["shard"].to_numpy(), stretches(*packing.unpack(part["ids"]))) for part in parts)
         change = np.zeros(len(start.value.parameters), np.int64)
         for _, of_shard in groupby(chain.from_iterable(by_part), itemgetter(0)):
-            for ids in _in_portions(map(itemgetter(1), of_shard), 2 * usual_size):
+            for ids in _in_portions(map(itemgetter(1), of_shard), tokens_per_shard):
                 moved = start.value.trained_on(ids, rate).parameters - start.value.parameters
-                change += np.rint(moved * (len(ids) / usual_size / QUANTUM)).astype(np.int64)
-        yield [np.flatnonzero(change), change[change != 0]]
+                change += np.rint(moved * (len(ids) / tokens_per_shard / QUANTUM)).astype(np.int64)
+        yield [[change.tobytes()]]
 
+    tasks = min(shards, shuffle_partitions(rows.sparkSession))
     dealt = (
         rows.withColumn("shard", F.pmod(F.xxhash64(*KEY), F.lit(shards)).cast("int"))
-        .repartitionById(min(shards, shuffle_partitions(rows.sparkSession)), "shard")
+        .repartitionById(tasks, "shard")
         .sortWithinPartitions("shard", "content_hash")
         .select("shard", "ids")
     )
-    partial = gather(dealt, train, "place int, change long", by="ids")
-    sums = partial.groupBy("place").agg(F.sum("change").alias("change")).toArrow()
-    change = np.bincount(sums["place"].to_numpy(), sums["change"].to_numpy(), len(model.parameters))
-    return replace(model, parameters=(model.parameters + change * QUANTUM / shards).astype(np.float32))
+    change = _sum_up_a_tree(gather(dealt, train, "vector binary", by="ids"), tasks)
+    return replace(model, parameters=np.float32(model.parameters + change * (QUANTUM * tokens_per_shard / tokens)))
 
 
-def _in_portions(texts: Iterable[np.ndarray], limit: float) -> Iterator[np.ndarray]:
-    """The texts in a row. Only a shard that repeated rows have swollen beyond ``limit`` tokens is cut up."""
-    held, size = [], 0
+def _sum_up_a_tree(vectors: DataFrame, count: int) -> np.ndarray:
+    """The sum of ``count`` packed vectors of whole numbers, of which no more than ``FAN_IN`` are collected."""
+
+    def total(parts: Iterable[pa.RecordBatch]) -> np.ndarray:
+        cells = (cell for part in parts for cell in part["vector"])
+        return sum((np.frombuffer(cell.as_buffer(), np.int64) for cell in cells), np.zeros(1, np.int64))
+
+    while count > FAN_IN:
+        count = math.ceil(count / FAN_IN)
+        vectors = gather(vectors.repartition(count), lambda own: [[[total(own).tobytes()]]], "vector binary", "vector")
+    return total(vectors.toArrow().to_batches())
+
+
+def _in_portions(texts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The tokens of the texts in a row, cut after every ``size`` of them."""
+    held, room = [], size
     for ids in texts:
+        while len(ids) >= room:
+            yield np.concatenate([*held, ids[:room]])
+            held, ids, room = [], ids[room:], size
         held.append(ids)
-        size += len(ids)
-        if size >= limit:
-            yield np.concatenate(held)
-            held, size = [], 0
-    if held:
+        room -= len(ids)
+    if room < size:
         yield np.concatenate(held)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.documents import KEY, Shared, annotate, content_hash, gather, whole_text
+from tillcast.llm.joins import join_salted
 from tillcast.llm.words import Words, places_in, tally
 from tillcast.sources.scratch import materialize
 
@@ -24,7 +25,8 @@ def word_baseline_scores(docs: DataFrame, learn_from: Column, broadcast_bytes: i
 
     A text's tokens are its words, with A-Z in lower case, and one end. A token that was counted c times among N, of
     V distinct ones, has the probability (c + 1) / (N + V + 1). The counts of the commonest words are broadcast, up to
-    ``broadcast_bytes``, and all other words are looked up by a join, in which no counted word is then hot.
+    ``broadcast_bytes``, and all other words are looked up by a join. That is salted, because a word that is rare in
+    the training texts may be common in the others.
 
     Returns one row per input row: ``doc_id``, ``content_hash``, ``n_tokens``, ``n_known`` (tokens with c > 0),
     ``train_tokens`` (N) and ``base_score`` (the sum of log10 probabilities). A null or empty text is its end alone.
@@ -43,8 +45,7 @@ def word_baseline_scores(docs: DataFrame, learn_from: Column, broadcast_bytes: i
     )
     rows = materialize(looked_up.drop("text"))
     rare = (
-        rows.select("serial", F.explode("others").alias("word"))
-        .join(counts, "word")
+        join_salted(rows.select("serial", F.explode("others").alias("word")), counts, "word")
         .groupBy("serial")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
     )

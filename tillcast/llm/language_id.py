@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillcast.errors import DataCheckError
 from tillcast.llm.documents import KEY, SLICE_BYTES, Shared, annotate, content_hash, gather, whole_text
-from tillcast.llm.joins import Groups, attach
+from tillcast.llm.joins import Groups, attach, join_salted
 from tillcast.llm.words import Memo, Words, sums_between, tally
 from tillcast.sources.scratch import materialize, materialize_measuring, small_table
 
@@ -36,19 +36,13 @@ WORD_SLICE_BYTES = SLICE_BYTES // 32
 class CommonEntries:
     """The broadcast part: ``rows[n]`` maps each common n-gram, or whole word for n = 0, to its row of ``gains``.
 
-    A gain is the log10 of a relative frequency in a language, less that of an entry which the language lacks.
+    A gain is the log10 of a smoothed relative frequency in a language, less that of an entry which the language lacks.
     """
 
     languages: list[str]
     rows: list[dict[str, int]]
     gains: np.ndarray
 
-    def evidence(self, word: str) -> list[int]:
-        """The word's own row if it is common in any language, else those of its longest n-grams that are."""
-        if word in self.rows[WHOLE_WORD]:
-            return [self.rows[WHOLE_WORD][word]]
-        return self._common_grams(word)[1]
-
     def _common_grams(self, word: str) -> tuple[int, list[int], list[str]]:
         """The size and the rows of the word's longest common n-grams, and its other n-grams that are no shorter."""
         padded, others = f" {word} ", []
@@ -94,7 +88,8 @@ class LanguageProfiles(CommonEntries):
         """Add ``lang_pred`` and its ``score``, its share of the likelihoods of all languages.
 
         Only the text counts. One that is null or has no letter is ``und`` with a score of 0, as is every text if no
-        language was learned. A tie goes to the language whose name sorts first.
+        language was learned. A tie goes to the language whose name sorts first. Input columns of those two names are
+        replaced and all others passed through, and an empty table stays empty.
         """
         return attach(docs, self.predict(docs).dropDuplicates(list(KEY)))
 
@@ -138,11 +133,13 @@ class LanguageProfiles(CommonEntries):
             .drop("own")
         )
         grams = found.select("word", "group_size", F.lit(1).alias("count"), F.explode("grams").alias("entry"))
+        # The n-grams of a script that no language knows are asked for by every word in it.
+        rare_grams = join_salted(grams, self.rare.where(~is_word), "entry").drop("entry")
         mean = F.transform("gains", lambda gain: gain / F.col("count"))
         means = (
             found.drop("grams")
             .where(F.col("count") > 0)
-            .unionByName(grams.join(self.rare.where(~is_word), "entry").drop("entry"))
+            .unionByName(rare_grams)
             .groupBy("word", "group_size", "size")
             .agg(self._summed_gains(), F.sum("count").alias("count"))
             .groupBy("word", "group_size")
@@ -154,13 +151,19 @@ class LanguageProfiles(CommonEntries):
         return F.array(*(F.sum(F.col("gains")[place]) for place in range(len(self.languages)))).alias("gains")
 
 
-def fit_language_profiles(docs: DataFrame, longest_gram: int = 4, min_share: float = 1e-6) -> LanguageProfiles:
+def fit_language_profiles(
+    docs: DataFrame, longest_gram: int = 4, min_share: float = 1e-6, smoothing: float = 1e-7
+) -> LanguageProfiles:
     """Count the words and their n-grams in all documents that have a ``lang``.
 
     Words are runs of letters and digits with at least one letter, in lower case. A language knows all its words and
-    n-grams. Those that make up ``min_share`` of their kind in any language are broadcast, which bounds that part on any
-    corpus; the others stay in a table. An entry that a language lacks counts as ten times rarer than ``min_share``, or
-    than one occurrence in the largest language if that is less. Repeated rows count repeatedly.
+    n-grams, each by its share of their kind plus ``smoothing``, which is all that an entry gets if the language lacks
+    it. So scores depend on the shares alone, and not on the size of the corpus.
+
+    Entries that have ``min_share`` in any language are broadcast, which bounds that part on any corpus and changes no
+    score; the others stay in a table. Only ``lang`` and ``text`` are read, whatever other columns are called. A null or
+    empty text adds nothing, a long one is read whole, repeated rows count repeatedly, and an empty table teaches no
+    language.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text())
     partial = gather(labelled, lambda parts: tally(map(_word_counts, parts)), "lang string, entry string, count long")
@@ -171,12 +174,10 @@ def fit_language_profiles(docs: DataFrame, longest_gram: int = 4, min_share: flo
     languages = sorted({row.lang for row in totals})
     if not languages:
         return LanguageProfiles([], [{}], np.zeros((0, 0), np.float32), None)
-    largest = {size: total for _, size, total in sorted(totals, key=lambda row: row.total)}
-    scales = [(lang, size, total, min(min_share, 1 / largest[size])) for lang, size, total in totals]
-    scale = small_table(docs.sparkSession, scales, "lang string, size int, total long, least double")
+    scale = small_table(docs.sparkSession, totals, "lang string, size int, total long")
 
     share = F.col("count") / F.col("total")
-    by_language = F.map_from_entries(F.collect_list(F.struct("lang", F.log10(share / F.col("least")) + 1)))
+    by_language = F.map_from_entries(F.collect_list(F.struct("lang", F.log10(share / smoothing + 1))))
     known, (entries,) = materialize_measuring(
         counts.join(F.broadcast(scale), ["lang", "size"])
         .groupBy("size", "entry")

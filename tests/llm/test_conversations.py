@@ -5,6 +5,7 @@ from collections import defaultdict
 from dataclasses import astuple
 from itertools import product
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -98,4 +99,4 @@ def test_an_empty_table_gives_empty_results(spark):
 def test_ordinary_conversations_take_one_shuffle(spark, sample_dir):
     report = queries.conversation_repairs(spark, sample_dir)
     assert plan_text(report).count(") Exchange") == 1
-    assert report.count() == spark.read.parquet(f"{sample_dir}/conversations.parquet").groupBy("conv_id").count().count()
+    assert report.count() == pd.read_parquet(f"{sample_dir}/conversations.parquet").conv_id.nunique()

@@ -1,4 +1,4 @@
-"""Pivotal rounding by its invariants, and the mix against targets worked out by hand."""
+"""Pivotal rounding by its invariants, and the mix against targets worked out by hand and by a plain loop."""
 
 import random
 from collections import Counter
@@ -48,6 +48,23 @@ def test_excess_is_shared_out_again_and_each_source_comes_within_half_a_document
     assert dict(zip(again.doc_id, again.copies)) == dict(zip(plan.doc_id, plan.copies))
 
 
+def shared_out(sizes, weight_of, budget):
+    """Share the budget by weight, fix the sources that are above twice their size, and share what is left anew."""
+    shares = {source: budget * weight_of[source] / sum(map(weight_of.get, sizes)) for source in sizes}
+    full = {source: 2 * size for source, size in sizes.items() if shares[source] > 2 * size}
+    rest = {source: size for source, size in sizes.items() if source not in full}
+    return full | shared_out(rest, weight_of, budget - sum(full.values())) if full else shares
+
+
+def test_targets_are_those_of_sharing_out_again_and_again(spark):
+    chance = random.Random(9)
+    sizes = {f"source {number}": chance.randint(0, 40) ** 2 for number in range(60)}
+    weight_of = {source: chance.uniform(0.1, 5) for source in sizes}
+    docs = documents(spark, [(size, "w " * size, None, source) for source, size in sizes.items()])
+    found = plan_mix(docs, weights(spark, weight_of.items()), total_share=1.7).select("source", "target")
+    assert dict(found.collect()) == pytest.approx(shared_out(sizes, weight_of, 1.7 * sum(sizes.values())))
+
+
 def test_the_mix_holds_the_planned_copies_of_odd_rows(spark):
     chance = random.Random(6)
     choices = ([None, 1, 2, 3], [None, "", "a", "a b c", "w " * 50_000], [None], [None, "", "s", "unweighted"])

@@ -1,8 +1,9 @@
-"""The quality classifier: its parts by hand, and the whole by held-out accuracy."""
+"""The quality classifier: its parts by hand, and the whole by held-out accuracy and against dense matrices."""
 
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, prose
@@ -41,6 +42,30 @@ def test_coordinate_descent_reaches_the_minimum_of_the_hinge_loss(monkeypatch):
     assert all(loss(solved) < loss(solved + nudge) for nudge in chance.normal(0, 0.01, (500, 4)))
 
 
+def test_scores_are_those_of_the_textbook_model_on_a_dense_matrix(spark, monkeypatch):
+    monkeypatch.setattr(quality, "GRADIENT_TOLERANCE", 1e-7)
+    texts, signs = [made_up(doc_id) for doc_id in range(30)], np.resize([1, -1], 20)
+    features, offsets = quality.NgramFeatures().of(pa.array(texts))
+    used, columns = np.unique(features, return_inverse=True)
+    present = np.zeros((len(texts), len(used)))
+    present[np.repeat(range(len(texts)), np.diff(offsets)), columns] = 1
+
+    good, bad = (present[:20][signs == side].sum(axis=0) for side in (1, -1))
+    shares = [(counts + 1) / (counts.sum() + quality.FEATURES) for counts in (good, bad)]
+    points = present * np.log(shares[0] / shares[1]) * (good + bad > 0)
+    points = np.column_stack([points / np.linalg.norm(points, axis=1, keepdims=True), np.ones(len(texts))])
+    # Projected gradient ascent on the dual, all multipliers at once.
+    signed, multipliers = points[:20] * signs[:, None], np.zeros(20)
+    kernel = signed @ signed.T
+    for _ in range(50_000):
+        multipliers = np.clip(multipliers + (1 - kernel @ multipliers) / 40, 0, 1)
+    expected = 1 / (1 + np.exp(-quality.SCORE_SLOPE * points @ (multipliers @ signed)))
+
+    docs = documents(spark, enumerate(texts))
+    model = fit_quality_model(docs, labels(spark, [(doc_id, 1 - doc_id % 2) for doc_id in range(20)]))
+    assert by_id(model.transform(docs), "score") == pytest.approx(dict(enumerate(expected)), abs=1e-4)
+
+
 def test_a_bounded_sample_judges_unseen_texts_alike_on_any_partitioning(spark):
     rows = [(doc_id, made_up(doc_id)) for doc_id in range(400)]
     known = labels(spark, [(doc_id, 1 - doc_id % 2) for doc_id in range(300)])

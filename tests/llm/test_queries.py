@@ -4,13 +4,15 @@ import os
 import zlib
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.helpers import assert_same_rows, frame
-from tests.llm.corpora import ODD_ROWS, write_corpus
+from tests.llm.corpora import ODD_ROWS, by_id, write_corpus
 from tillcast import cli
 from tillcast.jobs import jobs_in
 from tillcast.llm import queries, queries_sql
@@ -71,6 +73,19 @@ def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, larger
     assert quoting and set(found.doc_id[found.contaminated]) == quoting
 
 
+def test_the_checksum_of_a_document_is_that_of_its_ids(spark, tmp_path, word_tokenizer):
+    rows, library = ODD_ROWS[:9], Tokenizer.from_str(word_tokenizer)
+    ids = {doc_id: [*library.encode(text or "", add_special_tokens=False).ids, 1] for doc_id, text, *_ in rows}
+    found = by_id(queries.token_export(spark, write_corpus(tmp_path, rows)), "ids_crc32")
+    assert found == {doc_id: zlib.crc32(np.array(own, "<u4").tobytes()) for doc_id, own in ids.items()}
+
+
+def test_a_text_is_over_the_limit_from_its_1025th_token_on(spark, tmp_path):
+    rows = [(tokens, " a" * tokens, None, None) for tokens in (0, 1_024, 1_025)]
+    found = queries.token_counts(spark, write_corpus(tmp_path, rows)).select("n_tokens", "over_limit")
+    assert sorted(found.collect()) == [(0, False), (1_024, False), (1_025, True)]
+
+
 def test_the_command_line_leaves_token_files_in_the_output_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "get_session", lambda master: spark)
     options = ["--input", write_corpus(tmp_path, ODD_ROWS[:4]), "--tokenizer-dir", os.environ["TOKENIZER_DIR"]]

@@ -1,8 +1,9 @@
 """Turning a corpus of documents into training data for language models.
 
-All operators take a table with a whole-number ``doc_id`` and a ``text``, and share these rules:
+The operators on documents take a table with a whole-number ``doc_id`` and a ``text``, and share these rules:
 
-* A null text counts as an empty one, and a text of any length is processed whole.
+* A null text counts as an empty one, and a text of any length is processed whole. Python code works on a few
+  megabytes of texts at a time, or on one longer text, in up to some tens of times that size.
 * ``doc_id`` may be null or repeated. Null sorts after every id. Rows that are equal in id and text are one document
   that was listed several times, and reports keep a row for each of them.
 * An empty table gives an empty result.

@@ -35,6 +35,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverag
     at least ``min_match`` tokens. Returns ``doc_id``, ``content_hash``, ``item_id``, ``coverage`` and ``tiles``, once
     per pair however often its rows are repeated. A text or item that is null or shorter than a tile matches nothing.
     Different texts under one ``item_id`` are tested one by one, and a null ``item_id`` is reported as null.
+
+    Other columns are never read, whatever their names, and an empty table gives no rows. A text of any length is
+    searched whole, in some tens of times its size.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")

@@ -34,6 +34,9 @@ def exact_duplicates(
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``. Null and
     empty texts form one group. Exactly one row of a group is kept: that with the ``keep`` id, one of them if the id
     is repeated, and one without an id only if none has one.
+
+    Other columns are never read, whatever their names, and an empty table gives no rows. A text of any length is
+    hashed and compared whole, in a few times its size.
     """
     if keep not in ("smallest", "largest") or fan_in < 2:
         raise ValueError("keep must be 'smallest' or 'largest', and fan_in at least 2")

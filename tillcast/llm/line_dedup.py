@@ -32,6 +32,9 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     of each removed part, from 0; they never overlap) and ``removed_lines``. Lines end at line feeds. A text that loses
     nothing, null included, is unchanged; one that loses all becomes empty. A short line that recurs on its own stays.
     Rows equal in id and text are one document: they do not repeat each other and get the same result.
+
+    Input columns with the names of the two added ones are replaced, and all others passed through. An empty table stays
+    empty. A text of any length is cut up whole, in a few times its size.
     """
     if min_lines < 2:
         raise ValueError("A chunk has at least two lines")

@@ -50,6 +50,9 @@ def plan_mix(
     reruns agree on any partitioning. Null is a source like any other. One without words or without a positive weight
     gets nothing, and the weights of a source listed twice add up. Rows equal in id, text and source are rounded as
     one document of their joint size.
+
+    Other columns are never read, whatever their names, and an empty table gives no rows. A text of any length is
+    counted whole, in about ten times its size.
     """
     if total_share < 0 or max_repeats < 1 or fan_in < 2:
         raise ValueError("total_share must not be negative, max_repeats must be at least 1 and fan_in at least 2")

@@ -51,6 +51,9 @@ def near_duplicates(
     id, null if it has none), ``group_size`` and ``kept``, which marks that first document. Between different texts
     of one id a hash decides, and a repeated row is marked as often as it occurs. A text without words, or null, has no
     shingles and is linked with nothing, not even with its like.
+
+    Other columns are never read, whatever their names, and an empty table gives no rows. A text of any length is
+    sketched and compared whole, in some tens of times its size.
     """
     keyed = docs.select("doc_id", content_hash(), "text", F.monotonically_increasing_id().alias("node"))
     described = annotate(keyed, similarity.describe, "digest binary, n_shingles long, sketch array<long>")

@@ -92,7 +92,9 @@ class QualityModel:
     def transform(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5. Nothing is shuffled.
 
-        Only the text is read. One without words, or null, has no features and gets the score of the intercept.
+        Only the text is read. One without words, or null, has no features and gets the score of the intercept. A long
+        one is read whole, in about fifty times its size. Input columns of those two names are replaced and all others
+        passed through, and an empty table stays empty.
         """
         return self._scored(docs, "score").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -30,6 +30,9 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
     The count is the ``tokenizers`` library's, without added special tokens. The string of a special token inside
     a text counts as one token.
+
+    Input columns of those two names are replaced, and all others passed through. Repeated rows are counted alike, and
+    an empty table stays empty. A text of any length is counted whole, in about ten times its size.
     """
     counter = Shared(docs.sparkSession, MergeCounter(tokenizer_json))
     sized = docs.withColumn("n_bytes", F.octet_length(whole_text()).cast("long"))

@@ -108,7 +108,10 @@ def write_token_files(
 
     A null or empty text is the end id alone. Null ids come last, equal ids are ordered by a hash of their texts, and
     a repeated row is written as often as it occurs. An empty table gives an empty manifest. ``folder`` is an absolute
-    path or a URI that both Spark and Arrow can open.
+    path or a URI that both Spark and Arrow can open. Files of earlier runs stay in it, so always go by the manifest.
+
+    Other columns are never read, whatever their names. A text of any length is encoded whole, in about ten times its
+    size.
     """
     spark, encoder = docs.sparkSession, SubwordEncoder(tokenizer_json)
     fits_16_bits = max(encoder.vocabulary_size - 1, end_id) < 2**16

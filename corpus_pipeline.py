@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables ``labels`` and
 ``benchmark``. All but the last return rows of ``docs`` with their columns and values as they were, whatever else the
-table holds. Null and empty texts, null and repeated ids and empty tables pass through as each stage describes.
+table holds and whatever its columns are called. Every stage reads texts of any length whole, tells rows of a null or
+repeated id apart by their texts, and turns an empty table into an empty one. Each says what becomes of a null text.
 """
 
 from __future__ import annotations

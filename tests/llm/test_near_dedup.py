@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import AWKWARD_TEXTS, bag, by_id, documents, prose, words_of
-from tillcast.llm import joins
+from tillcast.llm import joins, near_dedup
 from tillcast.llm.near_dedup import BlockSize, drop_near_duplicates, near_duplicates
 from tillcast.llm.sketches import Similarity
 
@@ -78,3 +78,35 @@ def test_one_row_stays_of_a_large_group_and_of_null_and_repeated_ids(spark):
     odd = [(1, "a b"), (1, "a b"), (None, "a b"), (None, "c"), (None, "c"), (2, None), (2, None), (1, "d")]
     found = bag(drop_near_duplicates(documents(spark, large + odd)), "doc_id", "text")
     assert found == {large[0]: 1, (1, "a b"): 1, (None, "c"): 1, (2, None): 2, (1, "d"): 1}
+
+
+def templated_pages(count):
+    """Pages of one template with 35 to 64 words of their own, too many for a link. Every fifth has a near copy."""
+    pages = [f"{prose('template', 240)} {prose(f'page {number}', 35 + number % 30)}" for number in range(count)]
+    return pages + [f"{page} again" for page in pages[::5]]
+
+
+def test_twice_the_pages_of_a_template_take_about_twice_the_seats(spark, monkeypatch):
+    real, seats = near_dedup._in_tiles, []
+
+    def counting(seated, *rest):
+        seats[-1] += seated.count()
+        return real(seated, *rest)
+
+    monkeypatch.setattr(near_dedup, "_in_tiles", counting)
+    for count in (300, 600):
+        seats.append(0)
+        pages = templated_pages(count)
+        found = near_duplicates(documents(spark, enumerate(pages)), Similarity(4), BlockSize(texts=32))
+        assert by_id(found, "component_id") == dict(enumerate([*range(count), *range(0, count, 5)]))
+    assert seats[1] <= 2.2 * seats[0] and seats[1] < 4 * len(pages)
+
+
+def test_pages_of_a_template_on_both_sides_of_the_threshold_lose_no_link(spark):
+    chance, parts = random.Random(9), [prose(f"part {number}", 4 + number % 9) for number in range(30)]
+    templates = (edited(chance, prose("template", 120), number % 2) for number in range(200))
+    pages = [" ".join([template, *chance.sample(parts, 3)]) for template in templates]
+    found = by_id(near_duplicates(documents(spark, enumerate(pages)), Similarity(4), BlockSize(texts=8)))
+    expected = components_of_all_pairs(pages, 4)
+    assert 10 < sum(kept for *_, kept in expected.values()) < 190
+    assert {doc_id: (row.n_shingles, row.component_id, row.kept) for doc_id, row in found.items()} == expected

@@ -7,12 +7,15 @@
    can be linked share a neighbourhood; no pair is ever written out.
 4. A neighbourhood is cut into blocks of bounded size, each with the hub. Within a block, the sketch of the union
    filters the pairs and the exact Jaccard similarity confirms them. This settles a group of near copies of any size.
-5. Texts that the hub of a larger neighbourhood has not reached are compared with all its other texts, block against
-   block, so that no link is lost.
+5. A larger neighbourhood in which the hub has not reached all texts, such as the pages of one template, is split by
+   an exact prefix filter on full sets, and step 4 is repeated on the parts.
+6. The texts that no hub has reached even then are compared with all others of their part, block against block, so
+   that no link is lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +31,8 @@ from tillcast.session import ship_with_tasks, shuffle_partitions
 from tillcast.sources.outputs import Outputs
 from tillcast.sources.scratch import materialize, scratch_scope
 
+SEATED = ("hub", "node", "label", "n_shingles")
+
 
 @dataclass(frozen=True)
 class BlockSize:
@@ -85,9 +90,8 @@ def _rare_postings(rows: DataFrame, copies: Groups, similarity: Similarity) -> D
     A text that must share ``needed`` values with a partner can leave out its ``needed - 1`` commonest.
     """
     postings = rows.select("node", F.explode("sketch").alias("value"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("group_size", "value")))["value"].alias("values")
     by_text = Groups.repeated(postings, "value").join(postings).groupBy("node")
-    shared = by_text.agg(rarest_first, F.sum("group_size").alias("centrality"))
+    shared = by_text.agg(_rarest_first(), F.sum("group_size").alias("centrality"))
 
     size, percent = F.col("n_shingles"), similarity.percent
     most_unshared = F.floor(size * (100 - percent) / percent)
@@ -107,19 +111,76 @@ def _neighbourhoods(postings: DataFrame) -> DataFrame:
 
 def _connect(members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: BlockSize) -> DataFrame:
     """The components of all links within the neighbourhoods."""
-    hubs = Groups.of(members, "hub", block_size.blocks(F.lit(True)).alias("blocks"))
-    all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
-    own_blocks = F.when(F.col("node") == F.col("hub"), all_blocks).otherwise(F.array(_block_among("blocks")))
-    seats = hubs.join(members).select("hub", "node", F.explode(own_blocks).alias("block"))
-    alone = seats.withColumns({"partner": F.col("block"), "label": F.col("node")})
-    components = connected_components(_compare(alone, texts, similarity))
 
+    def linked(seats: DataFrame, known: DataFrame | None) -> DataFrame:
+        links = _compare(seats, texts, similarity)
+        return connected_components(links if known is None else links.union(known.select("node", "component")))
+
+    def around_hubs(labelled: DataFrame, known: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+        hubs = Groups.of(labelled, "hub", block_size.blocks(F.lit(True)).alias("blocks"))
+        found = linked(_seat_with_hubs(hubs.join(labelled)), known)
+        return found, _unsettled(labelled.drop("label"), hubs, found)
+
+    components, unsettled = around_hubs(members.withColumn("label", F.col("node")), None)
+    if unsettled is not None:
+        parts = _neighbourhoods(_exact_postings(unsettled, texts, similarity))
+        components, unsettled = around_hubs(_labelled(parts, components, "node", "label"), components)
+    return components if unsettled is None else linked(_seat_strays(unsettled, block_size), components)
+
+
+def _unsettled(members: DataFrame, hubs: Groups, components: DataFrame) -> DataFrame | None:
+    """The labelled members of the neighbourhoods, if any, that have several blocks and still several components."""
     large = Groups.store(_labelled(hubs.table.where("blocks > 1"), components, "hub", "hub_label"), "hub")
     if not large.count:
-        return components
+        return None
     crowded = materialize(_labelled(large.join(members), components, "node", "label"))
-    late_links = _compare(_seat_strays(crowded, block_size), texts, similarity)
-    return connected_components(components.withColumnRenamed("component", "other").unionByName(late_links))
+    divided = Groups.of(crowded.where("label != hub_label"), "hub")
+    return divided.join(crowded) if divided.count else None
+
+
+def _exact_postings(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Inverted lists on full sets, in which any two linked members of a neighbourhood meet unless they share a label.
+
+    These are the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
+    (WWW 2008). Shingles are ordered from rare to common, with all those of the hub as one last ``value``, so a template
+    is never shuffled. Two texts can share only what is ``left`` of each from their first common value on. That bounds
+    the size of a partner there, and a text leaves every list that has no such partner for it.
+    """
+
+    def beyond_hub(tile: pa.Table) -> pa.Table:
+        own = pa.array(similarity.beyond_first(tile["text"].combine_chunks()), pa.list_(pa.int64()))
+        return tile.select(["hub", "node", "label", "n_shingles", "block"]).append_column("own", own)
+
+    schema = "hub long, node long, label long, n_shingles long, block long, own array<long>"
+    seated = _in_tiles(_seat_with_hubs(members), texts, beyond_hub, schema)
+    described = materialize(seated.where("node != hub or block = 0"))
+    own = described.withColumn("own", F.explode("own")).select("hub", "node", F.xxhash64("hub", "own").alias("value"))
+    shared = Groups.repeated(own, "value").join(own).groupBy("hub", "node").agg(_rarest_first())
+
+    size, percent, values = F.col("n_shingles"), similarity.percent, F.coalesce("values", F.array())
+    in_order = F.posexplode(F.array_append(values, F.xxhash64("hub"))).alias("place", "value")
+    left = F.col("shared") - F.col("place")
+    postings = materialize(
+        described.join(shared, ["hub", "node"], "left")
+        .select("node", "label", size, (size - F.size("own") + F.size(values)).alias("shared"), in_order)
+        .where(100 * left >= percent * size)
+        .withColumns({"centrality": left / size, "largest_partner": F.floor(left * (100 + percent) / percent) - size})
+    )
+    bounds = F.min(size).alias("smallest"), F.max("largest_partner").alias("largest")
+    lists = Groups.of(postings, "value", *bounds, (F.min("label") < F.max("label")).alias("is_open"), having="is_open")
+    promising = lists.join(postings).where("largest_partner >= smallest and n_shingles <= largest")
+    return materialize(promising.select("node", size, "centrality", "value"))
+
+
+def _rarest_first() -> Column:
+    return F.sort_array(F.collect_list(F.struct("group_size", "value")))["value"].alias("values")
+
+
+def _seat_with_hubs(members: DataFrame) -> DataFrame:
+    """Deal each neighbourhood into its ``blocks``, with the hub in all of them."""
+    all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
+    own_blocks = F.when(F.col("node") == F.col("hub"), all_blocks).otherwise(F.array(_block_among("blocks")))
+    return members.select(*SEATED, F.explode(own_blocks).alias("block")).withColumn("partner", F.col("block"))
 
 
 def _seat_strays(members: DataFrame, block_size: BlockSize) -> DataFrame:
@@ -129,7 +190,7 @@ def _seat_strays(members: DataFrame, block_size: BlockSize) -> DataFrame:
     seated = Groups.of(members, "hub", *blocks, having="stray_blocks > 0").join(members)
     block = F.when(is_stray, _block_among("stray_blocks")).otherwise(strays + _block_among("hub_blocks"))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + F.col("hub_blocks")).otherwise(strays) - 1)
-    return seated.select("hub", "node", "label", block.alias("block"), F.explode(partners).alias("partner"))
+    return seated.select(*SEATED, block.alias("block"), F.explode(partners).alias("partner"))
 
 
 def _block_among(blocks: str) -> Column:
@@ -140,18 +201,25 @@ def _compare(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     """Links between labels that span what each ``block`` and its ``partner`` block have in common."""
 
     def link_labels(tile: pa.Table) -> pa.Table:
-        hub_first = np.argsort(tile["node"].to_numpy() != tile["hub"].to_numpy(), kind="stable")
-        tile = tile.take(hub_first)
         labels, blocks = tile["label"].to_numpy(), tile["block"].to_numpy()
         merged = similarity.connect(tile["text"].combine_chunks(), labels, blocks == blocks.min())
         return pa.table({"node": labels[merged != labels], "other": merged[merged != labels]})
 
+    return _in_tiles(seats, texts, link_labels, "node long, other long")
+
+
+def _in_tiles(seats: DataFrame, texts: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``work`` to the seats and texts of each ``block`` together with its ``partner`` block, the hub first."""
+
+    def hub_first(tile: pa.Table) -> pa.Table:
+        return work(tile.take(np.argsort(tile["node"].to_numpy() != tile["hub"].to_numpy(), kind="stable")))
+
     pair = F.struct(F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
     # A hub has a seat in every block of its neighbourhood, which can make it a hot key.
-    filled = join_salted(seats.select(pair.alias("pair"), "hub", "node", "label", "block"), texts, "node")
+    filled = join_salted(seats.select(pair.alias("pair"), *SEATED, "block"), texts, "node")
     # Near copies compress so well that adaptive execution would merge too much work into one task.
     dealt = filled.repartition(shuffle_partitions(seats.sparkSession), "hub", "pair")
-    return dealt.groupBy("hub", "pair").applyInArrow(ship_with_tasks(link_labels), "node long, other long")
+    return dealt.groupBy("hub", "pair").applyInArrow(ship_with_tasks(hub_first), schema)
 
 
 def _labelled(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -75,10 +76,19 @@ class Similarity:
                     labels[labels == high] = low
         return labels
 
+    def beyond_first(self, texts: pa.Array) -> list[np.ndarray]:
+        """For each text, the hashes of all its shingles that the first text lacks."""
+        sets = list(self._hash_sets(Words.split(pc.ascii_lower(texts))))
+        first = np.append(sets[0], PADDING)
+        return [values[first[np.searchsorted(first, values)] != values] for values in sets]
+
+    def _hash_sets(self, words: Words) -> Iterator[np.ndarray]:
+        for hashes in stretches(words.hashes(), words.offsets):
+            yield _sorted_set(window_hashes(hashes, min(self.shingle_words, len(hashes)) or 1).view(np.int64))
+
     def _sketch(self, words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
         sizes, sketches = [], []
-        for hashes in stretches(words.hashes(), words.offsets):
-            values = _sorted_set(window_hashes(hashes, min(self.shingle_words, len(hashes)) or 1).view(np.int64))
+        for values in self._hash_sets(words):
             sizes.append(len(values))
             sketches.append(values[: self.sketch_size])
         return np.array(sizes, np.int64), sketches

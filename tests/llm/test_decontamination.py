@@ -3,13 +3,15 @@
 import random
 from itertools import product
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import AWKWARD_TEXTS, bag, by_id, documents, prose
-from tillcast.llm import decontamination
+from tillcast.llm import decontamination, tiling
 from tillcast.llm.decontamination import contamination_report, drop_contaminated, leaks
-from tillcast.llm.tiling import greedy_tiles
+from tillcast.llm.tiling import Excerpt, greedy_tiles
 from tillcast.sources.scratch import small_table
 
 TOKENS = st.sampled_from([0, 0, 0, 0, 1, -2])
@@ -83,3 +85,45 @@ def test_an_instruction_that_all_items_share_seeds_no_pair(spark):
     rows = [(number, f"{prose('instruction', 9)} {prose(number, 11)}") for number in range(30)]
     seeds = decontamination._telling_seeds(decontamination._items(benchmark(spark, rows), 4), 4, 0.5)
     assert set(bag(seeds, "seed").values()) == {1}
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(TOKENS, max_size=12), st.lists(TOKENS | st.just(7), max_size=20), st.integers(1, 4), st.integers(1, 5))
+def test_the_stretches_of_an_item_give_the_tiles_of_the_whole_document(item, part, min_match, copies):
+    doc = part * copies
+    excerpt = Excerpt(np.arange(len(doc)), np.array(doc, np.int64), min_match)
+    assert excerpt.tiles(np.array(item, np.int64)) == tiles_by_definition(item, doc, min_match)
+
+
+def test_an_item_is_tiled_on_few_tokens_of_a_page_that_repeats_its_instruction(monkeypatch):
+    items, seen = [np.array([*range(9), *range(100 * own, 100 * own + 11)]) for own in range(1, 2_001)], []
+
+    def measuring(item, doc, min_match):
+        seen.append(len(doc))
+        return greedy_tiles(item, doc, min_match)
+
+    monkeypatch.setattr(tiling, "greedy_tiles", measuring)
+    page = Excerpt(np.arange(40_000), np.concatenate(items), 4)
+    assert [page.tiles(item) for item in items] == [[(0, start, 20)] for start in range(0, 40_000, 20)]
+    assert max(seen) <= 4 * 20
+
+
+def test_a_page_that_quotes_a_whole_benchmark_sends_few_tokens_for_each_item(spark, monkeypatch):
+    real, sent = decontamination._tiled, []
+
+    def measuring(bundles, min_match):
+        sent.extend(bundles.agg(F.sum(F.size("tokens") + F.size(F.flatten("items.tokens")))).first())
+        return real(bundles, min_match)
+
+    monkeypatch.setattr(decontamination, "_tiled", measuring)
+    items = [prose(f"item {number}", 30) for number in range(2_000)]
+    found = leaks(documents(spark, [(1, "\n".join(items))]), benchmark(spark, enumerate(items))).collect()
+    assert {row.item_id: row.tiles for row in found} == {number: [(0, 30 * number, 30)] for number in range(2_000)}
+    assert sum(sent) <= 2 * 30 * len(items)
+
+
+def test_a_short_text_that_meets_many_items_is_tiled_in_several_bundles(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MIN_BUNDLE_TOKENS", 50)
+    items = [f"{prose('shared', 15)} {prose(number, 5)}" for number in range(40)]
+    found = leaks(documents(spark, [(1, prose("shared", 15))]), benchmark(spark, enumerate(items)))
+    assert bag(found, "item_id", "coverage") == {(number, 0.75): 1 for number in range(40)}

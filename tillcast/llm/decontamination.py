@@ -2,7 +2,7 @@
 
 One pass over the corpus keeps only the excerpts whose seeds, runs of ``min_match`` tokens, pass a Bloom filter of
 bounded size. The seeds are then joined with those of the benchmark, which may be of any size, and each pair of a
-document and an item that meets is tiled.
+document and an item that meets is tiled, on just those stretches of the document that hold the item's seeds.
 """
 
 from __future__ import annotations
@@ -15,16 +15,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.documents import KEY, Shared, annotate, content_hash, whole_text
-from tillcast.llm.joins import attach, join_on_key, join_salted
-from tillcast.llm.tiling import Tile, greedy_tiles
+from tillcast.llm.joins import Groups, attach, join_on_key, join_salted
+from tillcast.llm.tiling import Excerpt, Tile
 from tillcast.llm.words import Words, stretches, window_hashes
-from tillcast.session import ship_with_tasks
-from tillcast.sources.scratch import materialize
+from tillcast.session import ship_with_tasks, shuffle_partitions
+from tillcast.sources.outputs import Outputs
+from tillcast.sources.scratch import materialize, scratch_scope
 
 # The filter has at most 2**21 cells of 64 bits: 16 MB.
 MAX_CELL_BITS = 21
 CELLS_PER_SEED = 16
 
+# Items with this many tokens in all are tiled together even against a short excerpt.
+MIN_BUNDLE_TOKENS = 20_000
+
 TILE = pa.struct(dict.fromkeys(Tile._fields, pa.int32()))
 
 
@@ -41,33 +45,23 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverag
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
-    items = _items(benchmark, min_match)
-    seed_filter = Shared(docs.sparkSession, SeedFilter.of(items.select(F.explode("seeds").alias("seed"))))
-    scanned = annotate(
-        docs.select("doc_id", content_hash(), "text"),
-        lambda texts: _excerpts(texts, seed_filter.value, min_match),
-        "places array<int>, tokens array<long>, seeds array<long>",
-    )
-    distinct = scanned.where(F.size("seeds") > 0).drop("text").distinct()
-    excerpts = materialize(distinct.withColumn("excerpt", F.monotonically_increasing_id()))
-
-    doc_seeds = excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
-    meetings = join_salted(doc_seeds, _telling_seeds(items, min_match, min_coverage), "seed")
-    pairs = materialize(meetings.select("excerpt", "item").distinct())
-    item_tokens = items.select("item", "item_id", F.col("tokens").alias("item_tokens"))
-    both = join_salted(pairs, item_tokens, "item").join(excerpts, "excerpt")
-
-    def tile_all(item: pa.Array, places: pa.Array, tokens: pa.Array) -> pa.Array:
-        rows = zip(item, places, tokens)
-        return pa.array([_tile(*(cell.values.to_numpy() for cell in row), min_match) for row in rows], pa.list_(TILE))
-
-    tile = F.arrow_udf(ship_with_tasks(tile_all), "array<struct<item_start: int, doc_start: int, length: int>>")
-    covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
-    return (
-        both.withColumn("tiles", tile.asNondeterministic()("item_tokens", "places", "tokens"))
-        .select(*KEY, "item_id", (covered / F.size("item_tokens")).alias("coverage"), "tiles")
-        .where(F.col("coverage") >= min_coverage)
-    )
+    lasting = Outputs(docs.sparkSession)
+    with scratch_scope():
+        items = _items(benchmark, min_match)
+        seed_filter = Shared(docs.sparkSession, SeedFilter.of(items.select(F.explode("seeds").alias("seed"))))
+        scanned = annotate(
+            docs.select("doc_id", content_hash(), "text"),
+            lambda texts: _excerpts(texts, seed_filter.value, min_match),
+            "places array<int>, tokens array<long>, seeds array<long>",
+        )
+        distinct = scanned.where(F.size("seeds") > 0).drop("text").distinct()
+        excerpts = materialize(distinct.withColumn("excerpt", F.monotonically_increasing_id()))
+
+        seed = F.explode(F.array_distinct("seeds")).alias("seed")
+        doc_seeds = excerpts.select("excerpt", F.size("tokens").alias("excerpt_tokens"), seed)
+        meetings = join_salted(doc_seeds, _telling_seeds(items, min_match, min_coverage), "seed")
+        tiled = _tiled(_bundles(materialize(meetings.drop("seed").distinct()), items, excerpts), min_match)
+        return lasting.store("leaks", tiled.where(F.col("coverage") >= min_coverage))
 
 
 def contamination_report(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -152,7 +146,7 @@ def _telling_seeds(items: DataFrame, min_match: int, min_coverage: float) -> Dat
         .withColumn("share_covered", share_covered)
         .withColumn("limit", limit)
         .where(F.col("count") <= F.col("limit"))
-        .select("item", "seed")
+        .select("item", "n_tokens", "seed")
         .distinct()
     )
 
@@ -173,9 +167,39 @@ def _excerpts(texts: pa.Array, seed_filter: SeedFilter, min_match: int) -> list[
     return [by_text(covered, in_own_text), by_text(covered, hashes[covered]), by_text(starts, seeds[starts])]
 
 
-def _tile(item: np.ndarray, places: np.ndarray, tokens: np.ndarray, min_match: int) -> list[Tile]:
-    """Tile an item against a document's excerpts, with a marked token standing for each gap between them."""
-    gaps = np.flatnonzero(np.diff(places) > 1) + 1
-    doc, doc_places = np.insert(tokens.astype(object), gaps, None), np.insert(places, gaps, -1)
-    tiles = greedy_tiles(item.tolist(), doc.tolist(), min_match)
-    return [tile._replace(doc_start=int(doc_places[tile.doc_start])) for tile in tiles]
+def _bundles(pairs: DataFrame, items: DataFrame, excerpts: DataFrame) -> DataFrame:
+    """A copy of each excerpt for each bundle of the ``items`` that it is paired with.
+
+    A bundle has about as many tokens as the excerpt. So the copies never outweigh the items, even for a page that
+    quotes a whole benchmark, and a short text that meets countless items is spread over many tasks.
+    """
+    bundle_tokens = F.greatest(F.max("excerpt_tokens"), F.lit(MIN_BUNDLE_TOKENS))
+    loads = Groups.of(pairs, "excerpt", F.ceil(F.sum("n_tokens") / bundle_tokens).alias("bundles"))
+    dealt = loads.join(pairs).select("excerpt", "item", F.pmod(F.xxhash64("item"), F.col("bundles")).alias("bundle"))
+    bundled = (
+        join_salted(dealt, items.select("item", "item_id", "tokens"), "item")
+        .repartition(shuffle_partitions(pairs.sparkSession), "excerpt", "bundle")
+        .groupBy("excerpt", "bundle")
+        .agg(F.collect_list(F.struct("item_id", "tokens")).alias("items"))
+    )
+    copies = loads.join(excerpts).withColumn("bundle", F.explode(F.sequence(F.lit(0), F.col("bundles") - 1)))
+    return bundled.join(copies, ["excerpt", "bundle"]).select(*KEY, "items", "places", "tokens")
+
+
+def _tiled(bundles: DataFrame, min_match: int) -> DataFrame:
+    """The ``coverage`` and the ``tiles`` of every item in every bundle."""
+
+    def tile_all(items: pa.Array, places: pa.Array, tokens: pa.Array) -> pa.Array:
+        tiles = []
+        for bundle, *cells in zip(items, places, tokens):
+            excerpt = Excerpt(*(cell.values.to_numpy() for cell in cells), min_match)
+            tiles.append([excerpt.tiles(item.values.to_numpy()) for item in bundle.values])
+        return pa.array(tiles, pa.list_(pa.list_(TILE)))
+
+    tile = F.arrow_udf(ship_with_tasks(tile_all), "array<array<struct<item_start: int, doc_start: int, length: int>>>")
+    covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
+    return (
+        bundles.withColumn("tiles", tile.asNondeterministic()("items.tokens", "places", "tokens"))
+        .select(*KEY, F.inline(F.arrays_zip("items", "tiles")))
+        .select(*KEY, "items.item_id", (covered / F.size("items.tokens")).alias("coverage"), "tiles")
+    )

@@ -8,6 +8,10 @@ from heapq import heapify, heappop, heappush
 from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
+
+from tillcast.llm.words import HASH_BASE, window_hashes
+
 # The rolling hash works modulo a Mersenne prime.
 BASE, MODULUS = 1_000_003, 2**61 - 1
 FIRST_SEARCH_LENGTH = 16
@@ -23,6 +27,47 @@ class Tile(NamedTuple):
     length: int
 
 
+class Excerpt:
+    """The 64-bit hashes of some ``tokens`` of a document and their ``places`` in it, indexed by their seeds.
+
+    Every token of a tile lies under a seed that the item has too, so tiling an item costs no time for the rest.
+    """
+
+    def __init__(self, places: np.ndarray, tokens: np.ndarray, min_match: int) -> None:
+        self._places, self._tokens, self._min_match = places, tokens, min_match
+        seeds = window_hashes(tokens.view(np.uint64), min_match)
+        unbroken = np.flatnonzero(places[min_match - 1 :] - places[: len(seeds)] == min_match - 1)
+        self._starts = unbroken[np.argsort(seeds[unbroken])]
+        self._seeds = seeds[self._starts]
+
+    def tiles(self, item: np.ndarray) -> list[Tile]:
+        """The item's :func:`greedy_tiles` in the document. A marked token stands for each gap between stretches."""
+        kept = self._without_spare_copies(self._under_seeds_of(item), len(item) // self._min_match)
+        gaps = np.flatnonzero(np.diff(self._places[kept]) > 1) + 1
+        doc, places = np.insert(self._tokens[kept].astype(object), gaps, None), np.insert(self._places[kept], gaps, -1)
+        tiles = greedy_tiles(item.tolist(), doc.tolist(), self._min_match)
+        return [tile._replace(doc_start=int(places[tile.doc_start])) for tile in tiles]
+
+    def _under_seeds_of(self, item: np.ndarray) -> np.ndarray:
+        wanted = np.unique(window_hashes(item.view(np.uint64), self._min_match))
+        firsts, ends = (np.searchsorted(self._seeds, wanted, side) for side in ("left", "right"))
+        starts = np.sort(self._starts[np.repeat(firsts, ends - firsts) + _counting_up(ends - firsts)])
+        steps = np.minimum(np.diff(starts, append=len(self._tokens)), self._min_match)
+        return np.repeat(starts, steps) + _counting_up(steps)
+
+    def _without_spare_copies(self, kept: np.ndarray, most_tiles: int) -> np.ndarray:
+        """Of equal stretches a tile takes the first that is free, so no more of them matter than there can be tiles."""
+        firsts = np.flatnonzero(np.diff(self._places[kept], prepend=-2) > 1)
+        if len(firsts) <= most_tiles:
+            return kept
+        lengths = np.diff(firsts, append=len(kept))
+        weights = np.cumprod(np.full(lengths.max(), HASH_BASE))[_counting_up(lengths)]
+        contents = np.add.reduceat(self._tokens[kept].view(np.uint64) * weights, firsts)
+        order, is_spare = np.argsort(contents, kind="stable"), np.zeros(len(firsts), bool)
+        is_spare[order[most_tiles:]] = contents[order[most_tiles:]] == contents[order[:-most_tiles]]
+        return kept[~np.repeat(is_spare, lengths)]
+
+
 def greedy_tiles(item: Sequence[int], doc: Sequence[int | None], min_match: int) -> list[Tile]:
     """Mark the longest common run of unmarked tokens again and again, until none has ``min_match`` tokens.
 
@@ -48,6 +93,11 @@ def greedy_tiles(item: Sequence[int], doc: Sequence[int | None], min_match: int)
         search = max(min_match, search // 2)
 
 
+def _counting_up(lengths: np.ndarray) -> np.ndarray:
+    """The numbers from 0 to below each of the lengths, in a row."""
+    return np.arange(lengths.sum()) - np.repeat(lengths.cumsum() - lengths, lengths)
+
+
 def _maximal_matches(item: Tokens, doc: Tokens, search: int) -> Iterator[Tile]:
     """The common unmarked runs of at least ``search`` tokens that cannot be lengthened, checked token by token."""
     starts = defaultdict(list)

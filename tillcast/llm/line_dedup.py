@@ -1,19 +1,20 @@
-"""Removal of recurring passages: several lines, or one long line. Only built-in Spark functions run here."""
+"""Removal of recurring chunks of lines, and of the long passages they miss. Only built-in Spark functions run here."""
 
 from __future__ import annotations
 
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.llm.documents import KEY, content_hash, id_order, let, whole_text
 from tillcast.llm.joins import Groups, attach, join_on_key
-from tillcast.sources.scratch import materialize
+from tillcast.sources.outputs import Outputs
+from tillcast.sources.scratch import materialize, scratch_scope
 
-# A line of more words than this is a passage by itself.
-LONG_LINE_WORDS = 50
+# A repeated passage of more words than this goes wherever the cuts fall.
+PASSAGE_WORDS = 50
 
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
@@ -24,31 +25,33 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     ``min_lines`` lines that are not blank; blank lines between those belong to it. Chunks with equal hashes are
     compared byte by byte, and of equal ones the first by ``doc_id`` and line stays.
 
-    The cuts near a passage's ends depend on the lines beside it. So what the chunks leave is matched in the same way
-    by overlapping windows of ``min_lines`` lines, and by single lines of over ``LONG_LINE_WORDS`` words. The text that
-    remains does not depend on where the cuts fall.
+    The cuts near a passage's ends depend on the lines beside it, and a single line is never a chunk. So that no long
+    passage escapes, the shortest runs of lines with over ``PASSAGE_WORDS`` words are then matched in the same way.
+    Whether a shorter repeat goes is decided by the chunks alone.
 
-    Returns every input row with its ``text`` shortened, and adds ``removed_spans`` (the ``first`` and ``last`` line
-    of each removed part, from 0; they never overlap) and ``removed_lines``. Lines end at line feeds. A text that loses
-    nothing, null included, is unchanged; one that loses all becomes empty. A short line that recurs on its own stays.
-    Rows equal in id and text are one document: they do not repeat each other and get the same result.
+    Returns every input row with its ``text`` shortened, and adds ``removed_lines`` and ``removed_spans``, which never
+    overlap: the ``first`` and ``last`` line of each part, from 0, and whether it went ``by_chunk`` or in a passage.
+    Lines end at line feeds. A text that loses nothing, null included, is unchanged; one that loses all becomes empty.
+    A short line that recurs on its own stays. Rows equal in id and text are one document: they do not repeat each
+    other and get the same result.
 
     Input columns with the names of the two added ones are replaced, and all others passed through. An empty table stays
     empty. A text of any length is cut up whole, in a few times its size.
     """
     if min_lines < 2:
         raise ValueError("A chunk has at least two lines")
-    texts = docs.select("doc_id", "text")
-    recurring = materialize(_recurring_lines(texts))
-    chunks = materialize(_repeats(texts, _chunks(recurring, min_lines)))
-    rest = _not_within(_windows(recurring, min_lines).unionByName(_long_lines(recurring)), chunks)
-    removed = _disjoint(chunks, _repeats(texts, rest))
+    texts, lasting = docs.select("doc_id", "text"), Outputs(docs.sparkSession)
+    with scratch_scope():
+        recurring = materialize(_recurring_lines(texts))
+        chunks = materialize(_repeats(texts, _chunks(recurring, min_lines)))
+        passages = _repeats(texts, _not_within(_passages(recurring), chunks))
+        removed = lasting.store("removed", _spans_by_document(_disjoint(chunks, passages), "removed_spans"))
 
     spans = F.col("removed_spans")
     shortened = F.when(spans.isNull(), F.col("text")).otherwise(let(_lines(), lambda lines: _without(lines, spans)))
     line_count = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + _length(span))
     return (
-        attach(docs, _spans_by_document(removed, "removed_spans"))
+        attach(docs, removed)
         .withColumns({"text": shortened, "removed_spans": F.coalesce(spans, F.array())})
         .withColumn("removed_lines", line_count)
     )
@@ -63,11 +66,15 @@ def _length(span: Column) -> Column:
 
 
 def _recurring_lines(texts: DataFrame) -> DataFrame:
-    """The lines whose hash occurs more than once. ``place`` numbers a text's lines without the blank ones."""
+    """The lines whose hash occurs more than once. ``place`` numbers a text's lines without the blank ones.
+
+    The count of ``words`` stops where a line is a passage by itself.
+    """
 
     def hashed(line: Column, number: Column) -> Column:
-        is_long = line.rlike(rf"^\s*+(?:\S++\s++){{{LONG_LINE_WORDS}}}\S").alias("is_long")
-        return F.when(line.rlike(r"\S"), F.struct(number.alias("number"), F.xxhash64(line).alias("line_hash"), is_long))
+        is_long = line.rlike(rf"^\s*+(?:\S++\s++){{{PASSAGE_WORDS}}}\S")
+        words = F.when(is_long, PASSAGE_WORDS + 1).otherwise(F.regexp_count(line, F.lit(r"\S++"))).alias("words")
+        return F.when(line.rlike(r"\S"), F.struct(number.alias("number"), F.xxhash64(line).alias("line_hash"), words))
 
     outline = F.array_compact(F.transform(_lines(), hashed)).alias("outline")
     outlines = materialize(texts.select("doc_id", content_hash(), outline).distinct())
@@ -75,9 +82,13 @@ def _recurring_lines(texts: DataFrame) -> DataFrame:
     return Groups.repeated(lines, "line_hash").join(lines).drop("group_size")
 
 
+def _in_runs(lines: DataFrame) -> DataFrame:
+    """Give the recurring lines that follow each other without a break the same ``run``."""
+    return lines.withColumn("run", F.col("place") - F.row_number().over(Window.partitionBy(*KEY).orderBy("place")))
+
+
 def _chunks(lines: DataFrame, min_lines: int) -> DataFrame:
     """The ``span`` and ``chunk_hash`` of each chunk in the unbroken runs of recurring lines."""
-    in_text = Window.partitionBy(*KEY).orderBy("place")
     in_run = Window.partitionBy(*KEY, "run").orderBy("place")
 
     # A cyclic polynomial hash of the lines on both sides of each gap; null at the end of a run.
@@ -90,7 +101,7 @@ def _chunks(lines: DataFrame, min_lines: int) -> DataFrame:
     span = F.struct(F.min("number").alias("first"), F.max("number").alias("last"))
     hashes_in_order = F.sort_array(F.collect_list(F.struct("place", "line_hash")))["line_hash"]
     return (
-        lines.withColumn("run", F.col("place") - F.row_number().over(in_text))
+        _in_runs(lines)
         .withColumn("rolling", rolling)
         .withColumn("is_cut", is_cut)
         .withColumn("chunk", F.count_if("is_cut").over(in_run.rowsBetween(Window.unboundedPreceding, -1)))
@@ -101,21 +112,29 @@ def _chunks(lines: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
-def _windows(lines: DataFrame, size: int) -> DataFrame:
-    """The ``span`` and ``chunk_hash`` of every ``size`` recurring lines in a row."""
-    ahead = Window.partitionBy(*KEY).orderBy("place").rangeBetween(0, size - 1)
-    span = F.struct(F.col("number").alias("first"), F.max("number").over(ahead).alias("last"))
-    return (
-        lines.select(*KEY, span.alias("span"), F.collect_list("line_hash").over(ahead).alias("hashes"))
-        .where(F.size("hashes") == size)
-        .select(*KEY, "span", F.xxhash64("hashes").alias("chunk_hash"))
-    )
+def _passages(lines: DataFrame) -> DataFrame:
+    """The ``span`` and ``chunk_hash`` of the shortest long passage that starts, and of the one that ends, at each line.
 
+    Those within a longer passage cover all its lines. Each line has a word, so the frames are bounded.
+    """
+    in_run = Window.partitionBy(*KEY, "run")
+    starting = in_run.orderBy("words_before").rangeBetween(0, PASSAGE_WORDS)
+    ending = in_run.orderBy("words_so_far").rangeBetween(-PASSAGE_WORDS, 0)
 
-def _long_lines(lines: DataFrame) -> DataFrame:
-    """The ``span`` and ``chunk_hash`` of each long line, whatever stands beside it."""
-    span = F.struct(F.col("number").alias("first"), F.col("number").alias("last"))
-    return lines.where("is_long").select(*KEY, span.alias("span"), F.col("line_hash").alias("chunk_hash"))
+    def passage(frame: WindowSpec) -> Column:
+        span = F.struct(F.min("number").over(frame).alias("first"), F.max("number").over(frame).alias("last"))
+        chunk_hash = F.xxhash64(F.collect_list("line_hash").over(frame)).alias("chunk_hash")
+        return F.when(F.sum("words").over(frame) > PASSAGE_WORDS, F.struct(span.alias("span"), chunk_hash))
+
+    return (
+        _in_runs(lines)
+        .withColumn("words_so_far", F.sum("words").over(in_run.orderBy("place")))
+        .withColumn("words_before", F.col("words_so_far") - F.col("words"))
+        .withColumn("both", F.array(passage(starting), passage(ending)))
+        .select(*KEY, F.inline("both"))
+        .where(F.col("span").isNotNull())
+        .distinct()
+    )
 
 
 def _not_within(candidates: DataFrame, removed: DataFrame) -> DataFrame:
@@ -144,26 +163,24 @@ def _repeats(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def _disjoint(chunks: DataFrame, others: DataFrame) -> DataFrame:
-    """Merge the spans that overlap. A stretch that holds several chunks is divided where each further one starts."""
-    in_text = Window.partitionBy(*KEY).orderBy("first", "last")
-    reach = F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.sort_array(F.collect_list("chunk_start")).alias("starts")
-    cuts = F.slice("starts", 2, F.size("starts"))
-    spans = F.zip_with(
-        F.array_prepend(cuts, F.col("first")),
-        F.array_append(cuts, F.col("last") + 1),
-        lambda start, end: F.struct(start.alias("first"), (end - 1).alias("last")),
-    )
+def _disjoint(chunks: DataFrame, passages: DataFrame) -> DataFrame:
+    """A ``span`` for each chunk, and for each stretch outside the chunks that passages cover."""
+    in_text, line = Window.partitionBy(*KEY).orderBy("line"), F.col("line")
+
+    def ends(spans: DataFrame, opened: str) -> DataFrame:
+        changes = F.create_map("span.first", F.lit(1), F.col("span.last") + 1, F.lit(-1))
+        return spans.select(*KEY, F.explode(changes).alias("line", opened))
+
+    by_chunk = F.when(F.sum("chunks").over(in_text) > 0, True).when(F.sum("passages").over(in_text) > 0, False)
+    span = F.struct(line.alias("first"), (F.lead(line).over(in_text) - 1).alias("last"), "by_chunk")
     return (
-        chunks.withColumn("chunk_start", F.col("span.first"))
-        .unionByName(others, allowMissingColumns=True)
-        .select(*KEY, "span.*", "chunk_start")
-        .withColumn("is_apart", F.col("first") > reach)
-        .withColumn("stretch", F.count_if("is_apart").over(in_text))
-        .groupBy(*KEY, "stretch")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), starts)
-        .select(*KEY, F.explode(spans).alias("span"))
+        ends(chunks, "chunks")
+        .unionByName(ends(passages, "passages"), allowMissingColumns=True)
+        .withColumn("by_chunk", by_chunk)
+        .withColumn("until_here", F.lag("by_chunk").over(in_text))
+        .where("chunks = 1 or by_chunk is distinct from until_here")
+        .select(*KEY, span.alias("span"))
+        .where("span.by_chunk is not null and span.first <= span.last")
     )
 
 

@@ -1,7 +1,7 @@
 """Token ids packed into sequences of equal length, in Arrow files that a trainer can map into memory.
 
-A token folder holds ``shards/*.arrow`` and the Parquet table ``manifest``, which lists the files in order. A file is
-an Arrow stream with a footer that locates its batches. Each row is one sequence:
+A token folder holds ``shards/<run>/*.arrow`` and the Parquet table ``manifest``, which lists the latest run's files
+in order. A file is an Arrow stream with a footer that locates its batches. Each row is one sequence:
 
 * ``input_ids``: a fixed-size list of 16-bit ids, or 32-bit ones if the vocabulary needs them.
 * ``attention_mask``: a fixed-size list, false on the padding that fills up the last sequence of a file.
@@ -108,7 +108,7 @@ def write_token_files(
 
     A null or empty text is the end id alone. Null ids come last, equal ids are ordered by a hash of their texts, and
     a repeated row is written as often as it occurs. An empty table gives an empty manifest. ``folder`` is an absolute
-    path or a URI that both Spark and Arrow can open. Files of earlier runs stay in it, so always go by the manifest.
+    path or a URI that both Spark and Arrow can open. Each run has a subfolder of its own, and earlier ones stay.
 
     Other columns are never read, whatever their names. A text of any length is encoded whole, in about ten times its
     size.
@@ -116,7 +116,7 @@ def write_token_files(
     spark, encoder = docs.sparkSession, SubwordEncoder(tokenizer_json)
     fits_16_bits = max(encoder.vocabulary_size - 1, end_id) < 2**16
     layout = Layout(pa.uint16() if fits_16_bits else pa.uint32(), sequence_length, sequences_per_batch)
-    shared, root = Shared(spark, encoder), files.qualified(spark, folder)
+    shared, root, run = Shared(spark, encoder), files.qualified(spark, folder), uuid.uuid4().hex
 
     def encode(part: pa.RecordBatch) -> Encoded:
         ids, offsets = shared.value.encode(part["text"], end_id)
@@ -127,7 +127,7 @@ def write_token_files(
     def write_shard(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
         if (first := next(parts, None)) is not None:
             shard = TaskContext.get().partitionId()
-            name = f"shards/tokens-{shard:06d}-{uuid.uuid4().hex}.arrow"
+            name = f"shards/{run}/tokens-{shard:06d}-{uuid.uuid4().hex}.arrow"
             sizes = _write_file(f"{root}/{name}", layout.schema, layout.pack(map(encode, chain([first], parts))))
             yield [[value] for value in (shard, name, *sizes)]
 

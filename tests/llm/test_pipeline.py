@@ -29,7 +29,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert sorted(safe.doc_id) == [*clean]
     assert mixed.source.value_counts().to_dict() == {"s0": 60, "s1": 30}
     assert list(tokens.sort_values("start").doc_id) == sorted(mixed.doc_id)
-    assert list((tmp_path / "out/tokens/shards").glob("*.arrow"))
+    assert list((tmp_path / "out/tokens/shards").glob("*/*.arrow"))
 
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])

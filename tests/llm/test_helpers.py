@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tests.llm.corpora import bag, documents, words_of
 from tillcast.llm import joins
 from tillcast.llm.components import connected_components
 from tillcast.llm.documents import content_hash, slices
-from tillcast.llm.words import Memo, Words, stretches
+from tillcast.llm.words import Memo, Words, stretches, tally
 from tillcast.sources.scratch import small_table
 
 
@@ -77,3 +78,12 @@ def test_components_of_long_chains_in_random_order(spark):
     links = [link for chain in chains for link in zip(chain, chain[1:])] + [(5_000, 5_000)]
     found = dict(connected_components(small_table(spark, links * 2, "node long, other long")).collect())
     assert found == {node: min(chain) for chain in chains for node in chain if node != min(chain)}
+
+
+@pytest.mark.parametrize(("keys", "most_rows"), [(4, 4), (40, 120)])
+def test_a_tally_sends_few_recurring_keys_once_and_loses_no_count_of_many(monkeypatch, keys, most_rows):
+    monkeypatch.setattr("tillcast.llm.words.TALLY_ROWS", 10)
+    parts = (pa.table({"key": [number % keys], "count": [2]}) for number in range(120))
+    sent = pa.Table.from_batches([pa.record_batch(columns, ["key", "count"]) for columns in tally(parts)])
+    assert len(sent) <= most_rows
+    assert sent.to_pandas().groupby("key")["count"].sum().tolist() == [240 // keys] * keys

@@ -6,6 +6,7 @@ very words. The parts of a frequent phrase are frequent too, so these counts are
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,9 @@ BREAKS = ".,;:!?\n\x0b\x0c\r"
 WORD = f"[^ \t{BREAKS}]+"
 SCORE_SCALE = 1_000
 
+# Every task of the second pass sends a count for nearly every frequent phrase, so each gets this many words to count.
+WORDS_PER_COUNTING_TASK = 50_000_000
+
 _FOLDING = bytes.maketrans(BREAKS.encode(), b"\n" * len(BREAKS)).lower()
 
 
@@ -54,7 +58,8 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, absorb
         words = texts.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(WORD))).alias("group_size"))
         languages = Groups.store(words, "lang")
         space = KeySpace.for_mass(docs.sparkSession, longest * languages.members)
-        counts = materialize(_frequent_phrases(texts, space, min_count, longest))
+        tasks = max(docs.sparkSession.sparkContext.defaultParallelism, languages.members / WORDS_PER_COUNTING_TASK)
+        counts = materialize(_frequent_phrases(texts, space, min_count, longest, math.ceil(tasks)))
         candidates = languages.join(_with_neighbours(counts, longest)).withColumnRenamed("group_size", "n")
         stands_alone = F.isnull("longer") | (100 * F.col("longer") < absorb_pct * F.col("a"))
         scored = candidates.where(stands_alone).withColumn("cut", _weakest_cut(longest))
@@ -125,8 +130,8 @@ class _Slice:
             starts, stems = starts[goes_on], numbers[own[goes_on]]
 
 
-def _frequent_phrases(texts: DataFrame, space: KeySpace, min_count: int, longest: int) -> DataFrame:
-    """The exact ``count`` of each frequent ``phrase`` of a ``lang``, single words included.
+def _frequent_phrases(texts: DataFrame, space: KeySpace, min_count: int, longest: int, tasks: int) -> DataFrame:
+    """The exact ``count`` of each frequent ``phrase`` of a ``lang``, single words included, taken in so many ``tasks``.
 
     The survivors of the first pass grow with the corpus, so the tasks get them as a Bloom filter of bounded size. It
     never misses one. The fuller it is, the more rare phrases are counted as well, and then dropped by their counts.
@@ -139,7 +144,7 @@ def _frequent_phrases(texts: DataFrame, space: KeySpace, min_count: int, longest
         return tally(table for tables in by_slice for table in tables)
 
     return (
-        gather(texts, count, "lang string, phrase string, count long")
+        gather(texts.coalesce(tasks), count, "lang string, phrase string, count long")
         .groupBy("lang", "phrase")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= min_count)

@@ -119,19 +119,21 @@ def places_in(known: pa.Array, distinct: pa.Array) -> np.ndarray:
 def tally(parts: Iterable[pa.Table]) -> Iterator[list[pa.Array]]:
     """Sum the column ``count`` by all others, which come first, over as many tables as bounded memory allows."""
 
-    def summed(tables: list[pa.Table]) -> Iterator[list[pa.Array]]:
+    def summed(tables: list[pa.Table]) -> pa.Table:
         table = pa.concat_tables(tables)
         sums = table.group_by(table.column_names[:-1], use_threads=False).aggregate([("count", "sum")])
-        return (batch.columns for batch in sums.to_batches())
+        return sums.rename_columns(table.column_names)
 
     held: list[pa.Table] = []
     for part in parts:
         held.append(part)
         if sum(map(len, held)) > TALLY_ROWS:
-            yield from summed(held)
-            held = []
+            held = [summed(held)]
+            # Sums that leave room for as many rows again stay, so recurring keys are sent only once.
+            if 2 * len(held[0]) > TALLY_ROWS:
+                yield from (batch.columns for batch in held.pop().to_batches())
     if held:
-        yield from summed(held)
+        yield from (batch.columns for batch in summed(held).to_batches())
 
 
 def string_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, words_of
 from tillcast.llm import lm_scoring
-from tillcast.llm.attention import Architecture, AttentionModel, Pass, adam_step, prepared
+from tillcast.llm.attention import Architecture, AttentionModel, Pass, Weights, adam_step
 from tillcast.llm.lm_scoring import Training, attention_scores
 from tillcast.llm.word_baseline import word_baseline_scores
 from tillcast.sources.scratch import small_table
@@ -20,37 +20,38 @@ SMALL = Architecture(width=4, window=6, overlap=2, groups=4)
 IDS = 25
 
 
-@pytest.fixture
-def model():
+@pytest.fixture(params=[SMALL, replace(SMALL, group_sizes=(1, 2, 2, 3, 8))], ids=["equal groups", "unequal groups"])
+def model(request):
     chance = np.random.default_rng(1)
-    untrained = AttentionModel.untrained(chance.integers(0, 50, IDS), SMALL, seed=1)
+    untrained = AttentionModel.untrained(chance.integers(0, 50, IDS), request.param, seed=1)
     return replace(untrained, parameters=chance.normal(0, 0.7, len(untrained.parameters)))
 
 
-def forward(parameters, inputs, targets, counted):
-    return Pass(prepared(SMALL.views(parameters)), inputs, targets, counted)
-
-
 def test_gradients_match_finite_differences(model):
     inputs, targets = np.random.default_rng(2).integers(0, SMALL.slots, (2, 3, SMALL.window))
-    is_real, gradient = np.arange(inputs.size).reshape(inputs.shape) < 16, np.zeros_like(model.parameters)
-    forward(model.parameters, inputs, targets, is_real).backward(SMALL.views(gradient))
+    is_real, gradient = np.arange(inputs.size).reshape(inputs.shape) < 16, np.full_like(model.parameters, np.nan)
+
+    def forward(parameters):
+        return Pass(Weights(model.architecture, model.architecture.views(parameters)), inputs, targets, is_real)
 
     def loss(nudge):
-        return -forward(model.parameters + nudge, inputs, targets, is_real).log_probabilities().sum()
+        return -forward(model.parameters + nudge).log_probabilities().sum()
 
+    forward(model.parameters).backward(model.architecture.views(gradient))
     numeric = [(loss(nudge) - loss(-nudge)) / 2e-6 for nudge in np.eye(len(gradient)) * 1e-6]
     np.testing.assert_allclose(gradient, numeric, atol=1e-6)
 
 
 def next_token_log(model, context, token):
     """The natural log probability of one token after its context, by the model's formulas written out."""
-    weights, last = SMALL.views(model.parameters), len(context) - 1
+    weights, last = model.architecture.views(model.parameters), len(context) - 1
     embedded = weights["token"][model.slot_of[context]]
     attention = shares(embedded @ (embedded[last] @ weights["query"]) + weights["place"][last, : last + 1])
     hidden = np.append(np.tanh(attention @ embedded @ weights["value"] + embedded[last])[:-1], 1)
-    group, slot = divmod(model.slot_of[token], SMALL.groups)
-    chance = shares(hidden @ weights["group"])[group] * shares(hidden @ weights["slot"][group])[slot]
+    slot = model.slot_of[token]
+    group = np.searchsorted(model.architecture.bounds, slot, "right") - 1
+    first, end = model.architecture.bounds[group : group + 2]
+    chance = shares(weights["group"] @ hidden)[group] * shares(weights["slot"][first:end] @ hidden)[slot - first]
     return math.log(chance) + model.log_share[token]
 
 
@@ -129,6 +130,14 @@ def test_every_counted_id_has_a_slot_of_its_own(used):
     assert found[0] == pytest.approx(np.log10((counts + 1) / (counts + 1).sum()).sum(), rel=1e-5)
 
 
+def test_groups_by_frequency_leave_a_prediction_fewer_options_to_weigh():
+    counts = 10**8 // np.arange(1, 40_000)
+    architecture = Architecture().with_room_for(counts)
+    sizes = np.diff(architecture.bounds)
+    weighed = len(sizes) + np.average(sizes[architecture.group_of[:-1]], weights=counts)
+    assert architecture.slots == 200 * 200 and weighed < 0.65 * (200 + 200)
+
+
 def test_context_chooses_among_more_ids_than_the_architecture_starts_with(spark, word_tokenizer):
     # The letters fill more than the 16 slots of four groups, and are all commoner than the animals and their food.
     chance, letters = random.Random(5), " ".join("abcdefghijklmnopqrst")

@@ -2,14 +2,15 @@
 
 Tokens are embedded, and one head of masked attention, with a learned bias for each pair of places in a window, adds
 what the earlier tokens say. A two-level softmax then predicts the next token: first its group, then its slot in the
-group. The slots are sized so that every token of the training texts has its own. The unseen ones share one more slot
-and divide its probability, so all probabilities sum to one.
+group. Every token of the training texts has its own slot. The unseen ones share one more and divide its probability,
+so all probabilities sum to one. Common tokens lie in small groups, so most predictions weigh only a few slots.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -28,7 +29,7 @@ Arrays = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class Architecture:
-    """The size of a model, which has ``groups`` groups of as many slots each.
+    """The size of a model. Until ``group_sizes`` say otherwise, it has ``groups`` groups of as many slots each.
 
     In scoring, each window repeats the last ``overlap`` tokens before it as context.
     """
@@ -37,19 +38,38 @@ class Architecture:
     window: int = 16
     overlap: int = 4
     groups: int = 32
+    group_sizes: tuple[int, ...] = ()
 
     def __post_init__(self) -> None:
         if not 0 <= self.overlap < self.window or self.width < 2 or self.groups < 4:
             raise ValueError("The overlap must be shorter than the window, the width above 1, and the groups above 3")
 
     def with_room_for(self, counts: np.ndarray) -> Architecture:
-        """With more groups, if it takes them to give every counted id a slot and to leave one for the unseen ids."""
-        return replace(self, groups=max(self.groups, math.isqrt(np.count_nonzero(counts)) + 1))
+        """With a slot for every counted id, from the commonest down, and one for the unseen ids.
+
+        A prediction weighs all groups and the slots of one. On average those are fewest if the groups divide the sum of
+        the roots of the ids' shares equally, and are as many as that sum. Here ``groups`` is the least number aimed at.
+        """
+        smoothed = np.append(np.sort(counts[counts > 0])[::-1], 0) + 1
+        roots = np.sqrt(smoothed / smoothed.sum())
+        group_of = (roots.cumsum() - roots) / roots.sum() * max(self.groups, round(roots.sum()))
+        return replace(self, group_sizes=tuple(np.unique_counts(group_of.astype(int)).counts.tolist()))
+
+    @cached_property
+    def bounds(self) -> np.ndarray:
+        """The first slot of each group, and the end of the last."""
+        return np.cumsum([0, *(self.group_sizes or [self.groups] * self.groups)])
+
+    @cached_property
+    def group_of(self) -> np.ndarray:
+        """The group of each slot, in the narrowest type, which sorts fastest."""
+        sizes = np.diff(self.bounds)
+        return np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
 
     @property
     def slots(self) -> int:
         """The number of slots in all groups."""
-        return self.groups**2
+        return len(self.group_of)
 
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
@@ -60,8 +80,8 @@ class Architecture:
             "place": (self.window, self.window),
             "query": square,
             "value": square,
-            "group": (self.width, self.groups),
-            "slot": (self.groups, self.width, self.groups),
+            "group": (len(self.bounds) - 1, self.width),
+            "slot": (self.slots, self.width),
         }
 
     def views(self, flat: np.ndarray) -> Arrays:
@@ -101,10 +121,11 @@ class AttentionModel:
         # Attention starts on the token before, and halves with every step away from it.
         places = np.arange(architecture.window)
         named["place"][:] = -np.abs(places[:, None] - 1 - places)
-        by_group = np.maximum(masses, 1e-6).reshape(architecture.groups, -1)
+        by_slot = np.maximum(masses, 1e-6)
+        by_group = sums_between(by_slot, architecture.bounds)
         named["group"][:], named["slot"][:] = 0, 0
-        named["group"][-1] = np.log2(by_group.sum(axis=1) / by_group.sum())
-        named["slot"][:, -1] = np.log2(by_group / by_group.sum(axis=1, keepdims=True))
+        named["group"][:, -1] = np.log2(by_group / by_group.sum())
+        named["slot"][:, -1] = np.log2(by_slot / by_group[architecture.group_of])
         return cls(architecture, slot_of.astype(np.int32), np.log(smoothed / masses[slot_of]), parameters)
 
     def trained_on(self, ids: np.ndarray, rate: float) -> AttentionModel:
@@ -116,10 +137,11 @@ class AttentionModel:
 
         parameters = self.parameters.copy()
         gradient, *sums = np.zeros((3, len(parameters)), np.float32)
-        named, named_gradient = self.architecture.views(parameters), self.architecture.views(gradient)
+        named, named_gradient = map(self.architecture.views, (parameters, gradient))
         order = np.random.default_rng(len(ids)).permutation(len(inputs))
         for step, batch in enumerate(np.array_split(order, math.ceil(inputs.size / TOKENS_PER_BATCH)), 1):
-            Pass(prepared(named), inputs[batch], targets[batch], is_real[batch]).backward(named_gradient)
+            weights = Weights(self.architecture, named)
+            Pass(weights, inputs[batch], targets[batch], is_real[batch]).backward(named_gradient)
             adam_step(parameters, gradient, sums, step, rate)
         return replace(self, parameters=parameters)
 
@@ -139,7 +161,7 @@ class AttentionModel:
         scored[number > 0, :overlap] = False
 
         spans = np.lib.stride_tricks.sliding_window_view(self._slots(ids, padding=window), window + 1)
-        weights, sums = prepared(self.architecture.views(self.parameters)), np.empty(len(starts))
+        weights, sums = Weights(self.architecture, self.architecture.views(self.parameters)), np.empty(len(starts))
         for batch in np.array_split(np.arange(len(starts)), math.ceil(len(starts) * window / TOKENS_PER_BATCH)):
             tokens = spans[starts[batch]]
             sums[batch] = Pass(weights, tokens[:, :-1], tokens[:, 1:], scored[batch]).log_probabilities()
@@ -167,23 +189,23 @@ def adam_step(parameters: np.ndarray, gradient: np.ndarray, sums: list[np.ndarra
     parameters -= gradient
 
 
-def prepared(named: Arrays) -> Arrays:
-    """The parameters, with the causal ``mask`` that holds the places' biases, and each group's ``heads``."""
-    places, (size, width, _) = np.arange(len(named["place"])), named["slot"].shape
-    heads = np.empty((size, width, 2 * size), named["slot"].dtype)
-    heads[..., :size], heads[..., size:] = named["group"], named["slot"]
-    return named | {"mask": np.exp2(named["place"]) * (places[:, None] >= places), "heads": heads}
+class Weights:
+    """The ``named`` parameters, the causal ``mask`` that holds the places' biases, and the softmax's two levels."""
+
+    def __init__(self, architecture: Architecture, named: Arrays) -> None:
+        self.named, self.group_of = named, architecture.group_of
+        self.mask = np.tril(np.exp2(named["place"]))
+        self.groups = _Options(named["group"], np.array([0, len(named["group"])]))
+        self.slots = _Options(named["slot"], architecture.bounds)
 
 
 class Pass:
     """The activations for a batch of windows of input slots. Only the ``counted`` ones of the targets are predicted."""
 
-    def __init__(self, weights: Arrays, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> None:
+    def __init__(self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> None:
         places = np.flatnonzero(counted)
-        size = len(weights["slot"])
-        groups = (targets.take(places) // size).astype(np.min_scalar_type(size - 1))
-        self._places = places[np.argsort(groups, kind="stable")]
-        self._attention = _Attention(weights, inputs)
+        self._places = places.take(np.argsort(weights.group_of.take(targets.take(places)), kind="stable"))
+        self._attention = _Attention(weights.named, weights.mask, inputs)
         self._choice = _Choice(weights, self._attention.output.take(self._places, axis=0), targets.take(self._places))
 
     def log_probabilities(self) -> np.ndarray:
@@ -201,13 +223,13 @@ class Pass:
 class _Attention:
     """Embedding and masked attention. With one head, the queries' projection can stand for that of the keys too."""
 
-    def __init__(self, weights: Arrays, inputs: np.ndarray) -> None:
+    def __init__(self, weights: Arrays, mask: np.ndarray, inputs: np.ndarray) -> None:
         self.weights, self.inputs = weights, inputs
         self.embedded = weights["token"].take(inputs, axis=0)
         self.keys = _transposed(self.embedded)
         self.queries = _times(self.embedded, weights["query"])
         self.shares = _odds(self.queries @ self.keys)
-        self.shares *= weights["mask"]
+        self.shares *= mask
         self.shares /= _row_sums(self.shares)
         self.context = self.shares @ self.embedded
         self.output = _rows(self.context) @ weights["value"]
@@ -234,44 +256,74 @@ class _Attention:
 
 
 class _Choice:
-    """The two-level softmax, for targets that are sorted by group. ``odds`` has two rows for each: groups and slots."""
+    """The two-level softmax, for targets that are sorted by group."""
 
-    def __init__(self, weights: Arrays, states: np.ndarray, targets: np.ndarray) -> None:
+    def __init__(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> None:
         self.hidden = np.tanh(states, out=states)
         # The last unit is constant, so its weights are the biases.
         self.hidden[:, -1] = 1
-        self.heads, size = weights["heads"], len(weights["heads"])
-        groups = targets // size
-        self.bounds = list(pairwise(np.searchsorted(groups, np.arange(size + 1)).tolist()))
-        logits = np.empty((len(targets), 2 * size), states.dtype)
-        for head, (start, end) in zip(self.heads, self.bounds):
-            np.matmul(self.hidden[start:end], head, logits[start:end])
-        self.odds = _odds(logits).reshape(-1, size)
-        self.totals = self.odds @ np.ones(size, states.dtype)
-        self.right = np.arange(0, logits.size, size)
-        self.right[::2] += groups
-        self.right[1::2] += targets - groups * size
+        groups = weights.group_of.take(targets)
+        per_group = np.bincount(groups, minlength=len(weights.slots.sizes))
+        self.group = _Softmax(weights.groups, self.hidden, np.array([len(groups)]), groups)
+        self.slot = _Softmax(weights.slots, self.hidden, per_group, targets)
 
     def log_probabilities(self) -> np.ndarray:
-        logs = np.log(self.odds.take(self.right) / self.totals)
-        return logs[::2] + logs[1::2]
+        return np.log(self.group.probabilities()) + np.log(self.slot.probabilities())
 
     def backward(self, gradient: Arrays) -> np.ndarray:
         """Fill in this layer's part of the gradient, and return that of the states."""
-        self.odds *= (NATS_PER_BIT / self.totals)[:, None]
-        self.odds.reshape(-1)[self.right] -= NATS_PER_BIT
-        d_logits = self.odds.reshape(len(self.hidden), -1)
-        d_heads, d_hidden = np.empty_like(self.heads), np.empty_like(self.hidden)
-        for back, d_head, (start, end) in zip(_transposed(self.heads), d_heads, self.bounds):
-            of_group = d_logits[start:end]
-            self.hidden[start:end].T.dot(of_group, d_head)
-            of_group.dot(back, d_hidden[start:end])
-        size = len(self.heads)
-        gradient["group"][:], gradient["slot"][:] = d_heads.sum(axis=0)[:, :size], d_heads[..., size:]
+        d_hidden = self.group.backward(gradient["group"])
+        d_hidden += self.slot.backward(gradient["slot"])
         d_hidden *= 1 - self.hidden * self.hidden
         return d_hidden
 
 
+class _Options:
+    """The weights of a softmax's options, one row each, cut at ``bounds`` into sets that compete only within."""
+
+    def __init__(self, rows: np.ndarray, bounds: np.ndarray) -> None:
+        self.rows, self.ends, self.sizes = rows, bounds[1:], bounds[1:] - bounds[:-1]
+        self.sets = [slice(*ends) for ends in pairwise(bounds.tolist())]
+        self.columns = [_transposed(rows[own]) for own in self.sets]
+        self.ones = np.ones(len(rows), rows.dtype)
+
+
+class _Softmax:
+    """The first ``per_set[0]`` states choose in the first set of options, and so on. ``chosen`` are the targets.
+
+    The ``odds`` of all sets lie in one vector, as ``blocks`` of different shapes.
+    """
+
+    def __init__(self, options: _Options, hidden: np.ndarray, per_set: np.ndarray, chosen: np.ndarray) -> None:
+        self.options, self.hidden = options, hidden
+        row_ends = options.sizes.repeat(per_set).cumsum()
+        self.right = row_ends - options.ends.repeat(per_set) + chosen
+        self.odds, self.totals = np.empty(row_ends[-1], hidden.dtype), np.empty(len(hidden), hidden.dtype)
+        self.blocks, row, cell = [], 0, 0
+        for own, columns, count in zip(options.sets, options.columns, per_set.tolist()):
+            size, states = columns.shape[1], slice(row, row + count)
+            block = self.odds[cell : cell + count * size].reshape(count, size)
+            self.blocks.append((own, states, np.matmul(hidden[states], columns, block)))
+            row, cell = row + count, cell + block.size
+        _odds(self.odds)
+        for own, states, block in self.blocks:
+            block.dot(options.ones[own], self.totals[states])
+
+    def probabilities(self) -> np.ndarray:
+        return self.odds.take(self.right) / self.totals
+
+    def backward(self, gradient: np.ndarray) -> np.ndarray:
+        """Fill in the options' gradient, and return that of the states. It is the narrow side that gets normalised."""
+        self.odds[self.right] -= self.totals
+        scale = (NATS_PER_BIT / self.totals).repeat(self.hidden.shape[1]).reshape(self.hidden.shape)
+        scaled, d_hidden = self.hidden * scale, np.empty_like(self.hidden)
+        for own, states, block in self.blocks:
+            block.T.dot(scaled[states], gradient[own])
+            block.dot(self.options.rows[own], d_hidden[states])
+        d_hidden *= scale
+        return d_hidden
+
+
 def _odds(logits: np.ndarray) -> np.ndarray:
     if logits.max() > LOGIT_LIMIT or logits.min() < -LOGIT_LIMIT:
         logits.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=logits)

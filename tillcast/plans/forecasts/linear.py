@@ -173,7 +173,7 @@ def forecast_horizon_replay(
 
 def _features(inputs: Inputs, rows: DataFrame | None = None) -> DataFrame:
     """The modelling table, stored by split so that fitting, validating and forecasting each read only their own."""
-    with Cleaned.summed(inputs, rows) as cleaned:
+    with Cleaned.held(inputs, rows) as cleaned:
         features = regression_features(cleaned, inputs.splits)
         return Outputs(inputs.spark).store(FEATURE_TABLE, features, partition_by="split")
 

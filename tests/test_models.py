@@ -159,6 +159,14 @@ class TestNetwork:
         first, second = mixing.train_network(spec, examples).epochs
         assert second.train_mse < first.train_mse
 
+    def test_copies_that_share_a_task_train_as_they_do_alone(self, examples, monkeypatch):
+        spec = replace(self.SPEC, max_epochs=2, min_tasks=8)
+        alone = mixing.train_network(spec, examples)
+        monkeypatch.setattr(mixing, "MAX_SHORT_TASKS", 3)
+        assert mixing.Shards.of(examples, spec.layout).examples.rdd.getNumPartitions() == 3
+        shared = mixing.train_network(spec, examples)
+        np.testing.assert_allclose(shared.network.weights, alone.network.weights, atol=1e-6)
+
     def test_more_rows_get_more_tasks_before_they_get_more_jobs(self):
         layout, sizes = self.SPEC.layout, (0, 64_000, 64_001, 1_000_000, 16_000_000, 160_000_000)
         assert [layout.tasks_for(rows) for rows in sizes] == [4, 4, 8, 64, 1_024, 1_024]

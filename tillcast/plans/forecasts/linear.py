@@ -22,7 +22,7 @@ from tillcast.plans.forecasts.submission import AMOUNT, write_shop_forecast
 from tillcast.plans.ingest.master import Cleaned
 from tillcast.plans.inputs import EVENT_FLAGS, TOWN_SERIES, Inputs
 from tillcast.session import run_together
-from tillcast.sources.outputs import Outputs
+from tillcast.sources.outputs import TIGHT, Outputs
 from tillcast.sources.scratch import materialize, small_table
 
 FORECAST_TABLE = "linear_forecast"
@@ -175,7 +175,7 @@ def _features(inputs: Inputs, rows: DataFrame | None = None) -> DataFrame:
     """The modelling table, stored by split so that fitting, validating and forecasting each read only their own."""
     with Cleaned.held(inputs, rows) as cleaned:
         features = regression_features(cleaned, inputs.splits)
-        return Outputs(inputs.spark).store(FEATURE_TABLE, features, partition_by="split")
+        return Outputs(inputs.spark).store(FEATURE_TABLE, features, partition_by="split", codec=TIGHT)
 
 
 def _group_terms(levels: list[int]) -> dict[str, Column]:

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.checks import repeated_keys, shared_values
+from tillcast.operators.checks import repeated_keys, shared_ids
 from tillcast.operators.panel import union_all
+from tillcast.operators.placement import spread
 from tillcast.plans.inputs import SHOP_SERIES, TOWN_DAY, Inputs, rows_per_day
 from tillcast.session import run_together
 from tillcast.sources.outputs import Outputs
@@ -52,7 +53,7 @@ def train_test_overlap(spark: SparkSession, data_dir: str, output_dir: str | Non
     Outputs(spark, output_dir).report_rows("shared_columns", zip(shared_columns), "column_name string")
 
     days = (
-        inputs.bookings_and_requests()
+        spread(inputs.bookings_and_requests(), ["shop_id"])
         .groupBy("shop_id", "sale_date")
         .agg(*(F.count_if(F.col("source") == source).alias(f"n_{source}") for source in ("train", "test")))
     )
@@ -64,8 +65,8 @@ def train_test_overlap(spark: SparkSession, data_dir: str, output_dir: str | Non
         F.min(F.when(is_requested, F.col("sale_date"))).alias("first_test_date"),
         F.count_if(is_booked & is_requested).alias("shared_dates"),
     )
-    shared_ids = shared_values(turnover, requests, "row_id", by=["shop_id"])
-    return shops.join(shared_ids, "shop_id", "left").select(
+    in_both = shared_ids(turnover, requests, "row_id", by=["shop_id"])
+    return shops.join(in_both, "shop_id", "left").select(
         *shops.drop("shared_dates").columns, F.coalesce("count", F.lit(0)).alias("shared_ids"), "shared_dates"
     )
 

@@ -9,6 +9,7 @@ from tillcast.functions.numeric import comparable, floor_at_zero
 from tillcast.operators import evaluate
 from tillcast.operators.distribution import grid_counts
 from tillcast.operators.ordering import add_position, rank_within
+from tillcast.operators.placement import partitions_for
 from tillcast.operators.profile import describe
 from tillcast.plans.forecasts.submission import AMOUNT
 from tillcast.plans.inputs import SHOP_SERIES, Inputs
@@ -22,10 +23,15 @@ BASELINE, RIVAL = "linear", "network"
 PREDICTORS = 18
 
 
+def by_booking_id(inputs: Inputs, rows: DataFrame) -> DataFrame:
+    """Partition bookings and predictions alike, so that one shuffle serves to drop their copies and to join them."""
+    return rows.repartition(partitions_for(inputs.table("turnover"), inputs.table("past_forecasts")), "row_id")
+
+
 def predictions(inputs: Inputs) -> DataFrame:
     """One non-null prediction per booking and model."""
     known = inputs.table("past_forecasts").where(F.col("predicted").isNotNull())
-    return known.dropDuplicates(["row_id", "model"])
+    return by_booking_id(inputs, known).dropDuplicates(["row_id", "model"])
 
 
 def floored_predictions(inputs: Inputs) -> DataFrame:
@@ -89,7 +95,7 @@ def blend_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the handed-in forecasts, floored at 0, by plain mean and by weights inverse to each model's error."""
     inputs = Inputs(spark, data_dir)
     floored = floored_predictions(inputs)
-    weights = evaluate.inverse_error_weights(floored.join(actuals(inputs.bookings()), "row_id"))
+    weights = evaluate.inverse_error_weights(floored.join(actuals(by_booking_id(inputs, inputs.bookings())), "row_id"))
     return evaluate.blend(floored, weights, ["row_id"])
 
 
@@ -105,7 +111,7 @@ def export_submissions(spark: SparkSession, data_dir: str, output_dir: str | Non
     outputs.write_csv("submissions", lines.orderBy("model", "id"), partition_by="model")
 
     written = read_csv(spark, outputs.path("submissions"), f"id bigint, {AMOUNT} double, model string")
-    booked = inputs.bookings().select("row_id").distinct()
+    booked = by_booking_id(inputs, inputs.bookings().select("row_id")).distinct()
     # An empty name comes back from its folder as null.
     model = F.url_decode(F.coalesce("model", F.lit("")))
     values = materialize(
@@ -123,7 +129,7 @@ def export_submissions(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def _scored(inputs: Inputs) -> DataFrame:
     """Each prediction with its booking. Both sides are unique before they meet, so copies cannot multiply."""
-    return predictions(inputs).join(actuals(inputs.bookings()), "row_id")
+    return predictions(inputs).join(actuals(by_booking_id(inputs, inputs.bookings())), "row_id")
 
 
 def _duels(inputs: Inputs) -> DataFrame:

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import comparable
-from tillcast.operators.enrich import lookup
-from tillcast.operators.skew import Salting
+from tillcast.operators.enrich import lookup_in_place
+from tillcast.operators.placement import SLOT, Slots, partitions_for
+from tillcast.operators.skew import SALT, Salting
+from tillcast.session import shuffle_partitions
 
 
 def with_track_record(long: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the model's record in the row's group, over the actuals known in earlier periods: ``n_past``, ``past_mae``.
 
     Errors are summed per period first, so the running totals see one row per period however many rows a group has.
-    The table is read three times.
+    The table is read three times. Rival predictions stay in one task, where :func:`champions` drops all but the best.
     """
     rival, error = [*by, "model"], F.abs(F.col("actual") - F.col("predicted"))
     asked = F.struct("period", F.lit(None).cast("double").alias("error"))
@@ -33,7 +35,12 @@ def with_track_record(long: DataFrame, by: Sequence[str]) -> DataFrame:
         .agg(F.count("error").alias("n"), F.sum("error").alias("errors"))
         .select(*rival, "period", n_past.alias("n_past"), F.try_divide(past_errors, n_past).alias("past_mae"))
     )
-    return lookup(long, records, [*rival, "period"], Salting.fit(long, [*rival, "period"]))
+    together, count = [*by, "period"], partitions_for(long)
+    if salting := Salting.fit(long, together):
+        long, records = salting.divide(long), salting.repeat(records)
+        together, count = [*together, SALT], max(count, shuffle_partitions(long.sparkSession))
+    slots = Slots.by_hash(together, count)
+    return lookup_in_place(slots.deal(long), slots.deal(records), [*together, "model"]).drop(SLOT, SALT)
 
 
 def champions(recorded: DataFrame, key: Sequence[str], favourite: str) -> DataFrame:

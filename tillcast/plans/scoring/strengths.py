@@ -13,9 +13,16 @@ from tillcast.operators.panel import Series, to_panel
 from tillcast.operators.regimes import demand_regime
 from tillcast.plans.forecasts.submission import AMOUNT, write_request_forecast
 from tillcast.plans.inputs import SHOP_SERIES, Inputs
-from tillcast.plans.scoring.handed_in import BASELINE, RIVAL, actuals, floored_predictions, paired_predictions
+from tillcast.plans.scoring.handed_in import (
+    BASELINE,
+    RIVAL,
+    actuals,
+    by_booking_id,
+    floored_predictions,
+    paired_predictions,
+)
 from tillcast.session import run_together
-from tillcast.sources.outputs import Outputs
+from tillcast.sources.outputs import TIGHT, Outputs
 from tillcast.sources.scratch import materialize
 
 DAILY_ACTUALS = Series(SHOP_SERIES.keys, target="actual")
@@ -30,7 +37,7 @@ def champion_forecast(
     ``forecasts/champion``. The reports under ``champion`` give, per product group, how often each model was chosen,
     and its errors beside those of the chosen forecasts on the same bookings.
     """
-    outputs, candidates = Outputs(spark, output_dir), materialize(_candidates(Inputs(spark, data_dir)))
+    outputs, candidates = Outputs(spark, output_dir), materialize(_candidates(Inputs(spark, data_dir)), TIGHT)
     chosen = champions(with_track_record(candidates, SHOP_SERIES.keys), ["row_id"], favourite=BASELINE)
     columns = ["row_id", *SHOP_SERIES.grain, "actual", "model", "n_past", "past_mae"]
     forecast = outputs.store("champion_forecast", chosen.select(*columns, F.col("predicted").alias("forecast")))
@@ -80,10 +87,10 @@ def _candidates(inputs: Inputs) -> DataFrame:
         "row_id",
         *SHOP_SERIES.grain,
         F.col("revenue").alias("actual"),
-        F.trunc("sale_date", "month").alias("period"),
         F.trunc(F.greatest("sale_date", utc_date("received_at")), "month").alias("known_in"),
     )
-    return floored_predictions(inputs).join(bookings.dropDuplicates(["row_id"]), "row_id")
+    distinct = by_booking_id(inputs, bookings).dropDuplicates(["row_id"])
+    return floored_predictions(inputs).join(distinct, "row_id").withColumn("period", F.trunc("sale_date", "month"))
 
 
 def _choices(forecast: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tillcast.operators.evaluate import errors_by
 from tillcast.operators.ordering import top_k
 from tillcast.operators.outliers import fit_fences, open_total
 from tillcast.operators.panel import daily_totals, is_closed, to_panel
+from tillcast.operators.placement import spread
 from tillcast.periods import TRAINING
 from tillcast.plans.features.regression import HISTORY, history_columns
 from tillcast.plans.inputs import SHOP_SERIES, SHOPS, Inputs
@@ -144,7 +145,8 @@ def _forecasts_by_id(inputs: Inputs, outputs: Outputs, ranges: int) -> MergeTabl
 
 def _day_sums(bookings: DataFrame) -> DataFrame:
     is_late = F.datediff(utc_date("received_at"), "sale_date") > DAYS_ALLOWED
-    return to_panel(bookings, SHOPS, F.count("*").alias("n_rows"), F.count_if(is_late).alias("n_late"))
+    by_shop = spread(bookings.select(*SHOPS.grain, "revenue", is_late.alias("is_late")), SHOPS.keys)
+    return to_panel(by_shop, SHOPS, F.count("*").alias("n_rows"), F.count_if("is_late").alias("n_late"))
 
 
 def _add_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -11,14 +11,13 @@ from tillcast.operators.evaluate import errors_by
 from tillcast.operators.ordering import top_k
 from tillcast.operators.outliers import fit_fences, open_total
 from tillcast.operators.panel import daily_totals, is_closed, to_panel
-from tillcast.operators.placement import spread
+from tillcast.operators.placement import partitions_for, spread
 from tillcast.periods import TRAINING
 from tillcast.plans.features.regression import HISTORY, history_columns
 from tillcast.plans.inputs import SHOP_SERIES, SHOPS, Inputs
 from tillcast.plans.scoring.handed_in import actuals, predictions
 from tillcast.sources.merge_table import DEFAULT_BUCKETS, MergeTable, by_hash, by_month, by_range
 from tillcast.sources.outputs import Outputs
-from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import SCHEMAS, stream_table
 from tillcast.streaming.sinks import for_each_load
 
@@ -122,8 +121,11 @@ def stream_forecast_errors(
     scores = MergeTable(spark, outputs.path("monthly_errors"), SCORE_SCHEMA, by_month("month_start"))
 
     def update(load: str, rows: DataFrame) -> None:
-        booked = materialize(actuals(rows).withColumn("month_start", F.trunc("sale_date", "month")))
-        matched = forecasts.read(forecasts.partitions_of(booked)).join(booked, "row_id")
+        month = F.trunc("sale_date", "month").alias("month_start")
+        booked = rows.select("row_id", "product_group", month, "revenue").dropna(subset="revenue")
+        predicted = forecasts.read(forecasts.partitions_of(booked))
+        count = partitions_for(booked, predicted)
+        matched = predicted.repartition(count, "row_id").join(actuals(booked.repartition(count, "row_id")), "row_id")
         pairs.merge(load, matched.select(pairs.columns), _add_new_pairs)
         scores.follow(pairs, lambda scored: errors_by(scored, ["model", "product_group", "month_start"]))
 

@@ -62,7 +62,7 @@ class Excerpt:
             return kept
         lengths = np.diff(firsts, append=len(kept))
         weights = np.cumprod(np.full(lengths.max(), HASH_BASE))[_counting_up(lengths)]
-        contents = np.add.reduceat(self._tokens[kept].view(np.uint64) * weights, firsts)
+        contents = np.add.reduceat(self._tokens[kept].view(np.uint64) * weights, firsts) + lengths.astype(np.uint64)
         order, is_spare = np.argsort(contents, kind="stable"), np.zeros(len(firsts), bool)
         is_spare[order[most_tiles:]] = contents[order[most_tiles:]] == contents[order[:-most_tiles]]
         return kept[~np.repeat(is_spare, lengths)]

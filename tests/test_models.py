@@ -167,6 +167,17 @@ class TestNetwork:
         shared = mixing.train_network(spec, examples)
         np.testing.assert_allclose(shared.network.weights, alone.network.weights, atol=1e-6)
 
+    def test_examples_are_cached_in_a_fraction_of_their_plain_size(self, spark, examples):
+        def cached_bytes():
+            return {own.id(): own.memSize() + own.diskSize() for own in spark._jsc.sc().getRDDStorageInfo()}
+
+        indicators = F.array(*((F.col("id") % 30 == level).cast("float") for level in range(30)))
+        before, encoded = cached_bytes(), examples.withColumn("features", F.concat("features", indicators))
+        with mixing.dealt_examples(self.SPEC.layout, encoded) as dealt:
+            mixing.train_on(replace(self.SPEC, max_epochs=1), dealt)
+            held = sum(size for number, size in cached_bytes().items() if number not in before)
+        assert 0 < held < 4_000 * 32 * 4 / 3
+
     def test_more_rows_get_more_tasks_before_they_get_more_jobs(self):
         layout, sizes = self.SPEC.layout, (0, 64_000, 64_001, 1_000_000, 16_000_000, 160_000_000)
         assert [layout.tasks_for(rows) for rows in sizes] == [4, 4, 8, 64, 1_024, 1_024]

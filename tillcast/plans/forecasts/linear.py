@@ -17,12 +17,12 @@ from tillcast.models.linear import LinearModel, moments_by, pooled
 from tillcast.operators.encode import fit_levels, indicators, interactions
 from tillcast.operators.panel import daily_totals, union_all
 from tillcast.periods import REPLAY, SPLITS, Splits
-from tillcast.plans.features.regression import FEATURE_TABLE, HISTORY, audit_splits, regression_features, take_stock
+from tillcast.plans.features.regression import HISTORY, audit_splits, reusable_regression_features, take_stock
 from tillcast.plans.forecasts.submission import AMOUNT, write_shop_forecast
 from tillcast.plans.ingest.master import Cleaned
 from tillcast.plans.inputs import EVENT_FLAGS, TOWN_SERIES, Inputs
 from tillcast.session import run_together
-from tillcast.sources.outputs import TIGHT, Outputs
+from tillcast.sources.outputs import Outputs
 from tillcast.sources.scratch import materialize, small_table
 
 FORECAST_TABLE = "linear_forecast"
@@ -103,9 +103,9 @@ def search_specs(features: DataFrame, stock: DataFrame | None = None) -> SpecSea
     return SpecSearch(design, fits, n_val, scores, best, refitted)
 
 
-def audited_search(features: DataFrame, outputs: Outputs) -> SpecSearch:
+def audited_search(features: DataFrame, outputs: Outputs, stock: DataFrame | None = None) -> SpecSearch:
     """Check and report the splits of a stored modelling table while :func:`search_specs` runs on it."""
-    stock = take_stock(features)
+    stock = take_stock(features) if stock is None else stock
     return run_together(outputs.spark, [lambda: audit_splits(stock, outputs), lambda: search_specs(features, stock)])[1]
 
 
@@ -130,20 +130,20 @@ def linear_spec_search(spark: SparkSession, data_dir: str, splits: Splits = SPLI
 
     Validation rows see the true earlier revenue, so the errors are those of forecasting one step ahead.
     """
-    return search_specs(_features(Inputs(spark, data_dir, splits))).comparison()
+    return search_specs(*_features(Inputs(spark, data_dir, splits))).comparison()
 
 
 def linear_model_summary(spark: SparkSession, data_dir: str, splits: Splits = SPLITS) -> DataFrame:
     """Give the coefficients, standard errors and significance of the best linear specification."""
-    return search_specs(_features(Inputs(spark, data_dir, splits))).summary()
+    return search_specs(*_features(Inputs(spark, data_dir, splits))).summary()
 
 
 def linear_forecast_submission(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, splits: Splits = SPLITS, amount: str = AMOUNT
 ) -> DataFrame:
     """Go from the raw tables to the linear forecast of the test period, written as ``forecasts/linear``."""
-    features, outputs = _features(Inputs(spark, data_dir, splits)), Outputs(spark, output_dir)
-    return store_forecast(audited_search(features, outputs), outputs, amount)
+    (features, stock), outputs = _features(Inputs(spark, data_dir, splits)), Outputs(spark, output_dir)
+    return store_forecast(audited_search(features, outputs, stock), outputs, amount)
 
 
 def forecast_horizon_replay(
@@ -157,7 +157,8 @@ def forecast_horizon_replay(
     inputs, outputs = Inputs(spark, data_dir, splits), Outputs(spark, output_dir)
     actuals = materialize(daily_totals(inputs.bookings(splits.test), TOWN_SERIES))
     known_then = union_all([inputs.bookings().where(F.col("sale_date") < splits.test.first), actuals.drop("total")])
-    search = audited_search(_features(inputs, known_then), outputs)
+    features, stock = _features(inputs, known_then)
+    search = audited_search(features, outputs, stock)
     forecast = store_forecast(search, outputs, amount)
 
     week_ahead = (F.datediff("sale_date", F.lit(splits.test.first)) / 7).cast("int") + 1
@@ -171,11 +172,10 @@ def forecast_horizon_replay(
     )
 
 
-def _features(inputs: Inputs, rows: DataFrame | None = None) -> DataFrame:
-    """The modelling table, stored by split so that fitting, validating and forecasting each read only their own."""
+def _features(inputs: Inputs, rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The modelling table, which fitting, validating and forecasting each read without a shuffle, and its stock."""
     with Cleaned.held(inputs, rows) as cleaned:
-        features = regression_features(cleaned, inputs.splits)
-        return Outputs(inputs.spark).store(FEATURE_TABLE, features, partition_by="split", codec=TIGHT)
+        return reusable_regression_features(cleaned, inputs.splits)
 
 
 def _group_terms(levels: list[int]) -> dict[str, Column]:

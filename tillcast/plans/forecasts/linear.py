@@ -16,11 +16,12 @@ from tillcast.models.inference import Regression
 from tillcast.models.linear import LinearModel, moments_by, pooled
 from tillcast.operators.encode import fit_levels, indicators, interactions
 from tillcast.operators.panel import daily_totals, union_all
+from tillcast.operators.placement import SLOT, Slots, partitions_for, spread
 from tillcast.periods import REPLAY, SPLITS, Splits
 from tillcast.plans.features.regression import HISTORY, audit_splits, reusable_regression_features, take_stock
 from tillcast.plans.forecasts.submission import AMOUNT, write_shop_forecast
 from tillcast.plans.ingest.master import Cleaned
-from tillcast.plans.inputs import EVENT_FLAGS, TOWN_SERIES, Inputs
+from tillcast.plans.inputs import EVENT_FLAGS, SHOPS, TOWN_SERIES, Inputs
 from tillcast.session import run_together
 from tillcast.sources.outputs import Outputs
 from tillcast.sources.scratch import materialize, small_table
@@ -155,7 +156,7 @@ def forecast_horizon_replay(
     forecast itself is written as ``forecasts/linear``.
     """
     inputs, outputs = Inputs(spark, data_dir, splits), Outputs(spark, output_dir)
-    actuals = materialize(daily_totals(inputs.bookings(splits.test), TOWN_SERIES))
+    actuals = materialize(daily_totals(spread(inputs.bookings(splits.test), SHOPS.keys), TOWN_SERIES))
     known_then = union_all([inputs.bookings().where(F.col("sale_date") < splits.test.first), actuals.drop("total")])
     features, stock = _features(inputs, known_then)
     search = audited_search(features, outputs, stock)
@@ -163,10 +164,11 @@ def forecast_horizon_replay(
 
     week_ahead = (F.datediff("sale_date", F.lit(splits.test.first)) / 7).cast("int") + 1
     mean_error = F.avg(F.col("forecast") - F.col("total")).alias("mean_error")
+    slots = Slots.by_hash(SHOPS.keys, partitions_for(actuals, forecast))
     return (
-        actuals.dropna(subset="total")
+        slots.deal(actuals.dropna(subset="total"))
         .withColumn("id", text_id("sale_date", "product_group"))
-        .join(forecast, ["town_id", "shop_id", "id"])
+        .join(slots.deal(forecast), ["shop_id", "town_id", "id", SLOT])
         .groupBy("product_group", week_ahead.alias("week_ahead"), F.lit(search.best).alias("spec"))
         .agg(F.count("*").alias("n"), mean_error, *error_columns("total", "forecast", "mae", "rmse", "mape"))
     )
